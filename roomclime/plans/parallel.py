@@ -1,0 +1,18 @@
+"""Running independent Spark actions side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Run the actions at once, so that small jobs share the cluster instead of queueing.
+
+    They keep the caller's job group. Once all have ended, the first failure is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for future in futures:
+        future.result()
