@@ -1,0 +1,176 @@
+"""Build temperature and humidity reports from logger exports."""
+
+import argparse
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import astuple
+
+from pyspark.sql import SparkSession
+
+from roomclime.operators.ingest import archive_lines
+from roomclime.plans.export import export_report
+from roomclime.plans.ingest import IngestError, ingest_files, ingest_rooms, quarantine_lines
+from roomclime.plans.refresh import refresh_report, refresh_rooms
+from roomclime.queries.catalogue import QUERIES
+from roomclime.session import build_session
+from roomclime.settings import DEFAULT_BAND, DEFAULT_STRIDE, ComfortBand
+from roomclime.sources.csv_files import CsvFiles
+from roomclime.sources.scratch import cached
+from roomclime.sources.store import NotPublishedError, TableStore
+from roomclime.sources.tables import read_room_list
+from roomclime.streaming import alerts, cards, cutoff, ingest, report, series
+from roomclime.streaming.uploads import catch_up, read_uploads
+
+STREAMS = {
+    "ingest": ingest.ingest_stream,
+    "report": report.report_stream,
+    "hourly": series.hourly_stream,
+    "hourly-cutoff": cutoff.hourly_cutoff_stream,
+    "weekly": series.weekly_stream,
+    "comparison": series.comparison_stream,
+    "home-cards": cards.home_cards_stream,
+    "alerts": alerts.alerts_stream,
+}
+
+Arguments = argparse.Namespace
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("roomclime").setLevel(logging.INFO)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (IngestError, NotPublishedError, FileNotFoundError) as error:
+        print(f"error: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the nine report tables from the rooms' CSV files."""
+    rooms = read_room_list(spark, args.room_list)
+    refresh_report(rooms, args.input, args.output, args.stride, ComfortBand(*args.band), args.strict)
+
+
+def _refresh_rooms(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild only the listed rooms of a published report."""
+    refresh_rooms(read_room_list(spark, args.room_list), args.input, args.output, args.strict)
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write each room's whole report as a line of JSON, and print the folder."""
+    rooms, band = read_room_list(spark, args.room_list), ComfortBand(*args.band)
+    print(export_report(rooms, args.input, args.output, args.stride, band, args.strict))
+
+
+def _ingest_rooms(spark: SparkSession, args: Arguments) -> None:
+    """Load the listed rooms' CSV files into one table of readings."""
+    rooms, files = read_room_list(spark, args.room_list), CsvFiles.from_folder(spark, args.input)
+    ingest_rooms(rooms, files, TableStore(spark, args.output), args.strict)
+
+
+def _ingest_files(spark: SparkSession, args: Arguments) -> None:
+    """Load every CSV file of a folder, listed or not, as a series in time order."""
+    ingest_files(CsvFiles.from_folder(spark, args.input), TableStore(spark, args.output))
+
+
+def _quarantine(spark: SparkSession, args: Arguments) -> None:
+    """List every CSV line that loading drops, with its place and its causes."""
+    with cached(archive_lines(CsvFiles.from_folder(spark, args.input))) as lines:
+        quarantine_lines(lines, TableStore(spark, args.output))
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Keep tables current from the uploads that arrive in a folder."""
+    uploads = read_uploads(spark, args.input, args.format, args.files_per_batch)
+    stream = STREAMS[args.name](uploads, TableStore(spark, args.output))
+    if args.every is None:
+        catch_up(stream)
+    else:
+        stream.trigger(processingTime=args.every).start().awaitTermination()
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query over a folder of Parquet tables."""
+    result = QUERIES[args.name](spark, args.data_dir)
+    if args.output is None:
+        result.show()
+    else:
+        result.write.parquet(args.output)
+
+
+def _show(spark: SparkSession, args: Arguments) -> None:
+    """List the tables that a job has published, or show the first rows of one."""
+    published = TableStore(spark, args.store).snapshot()
+    if args.table is None:
+        for name in published:
+            print(name, *published.folders(name), sep="\t")
+    else:
+        published.read(args.table).show()
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="roomclime", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable, *argument_groups: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for add_arguments in argument_groups:
+            add_arguments(added)
+        return added
+
+    command("refresh", _refresh, _room_list, _folders, _report_settings)
+    command("refresh-rooms", _refresh_rooms, _room_list, _folders)
+    command("export", _export, _room_list, _folders, _report_settings)
+    command("ingest-rooms", _ingest_rooms, _room_list, _folders)
+    command("ingest-files", _ingest_files, _folders)
+    command("quarantine", _quarantine, _folders)
+    command("stream", _stream, _stream_settings, _folders)
+
+    query = command("query", _query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
+    query.add_argument("data_dir", help="folder of <table>.parquet")
+    query.add_argument("--output", help="new folder for the result; without it, show the first rows")
+
+    show = command("show", _show)
+    show.add_argument("store", help="output folder of a job")
+    show.add_argument("table", nargs="?")
+    return parser
+
+
+def _room_list(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("room_list", help="CSV or Parquet file of entry_no, room and file_path")
+    parser.add_argument("--strict", action="store_true", help="fail if a file lacks a header")
+
+
+def _folders(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("input", help="folder to read")
+    parser.add_argument("output", help="folder in which the tables are published")
+
+
+def _report_settings(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--stride",
+        type=int,
+        default=DEFAULT_STRIDE,
+        help="keep every n-th reading in the day detail (default: %(default)s)",
+    )
+    parser.add_argument(
+        "--band",
+        type=float,
+        nargs=4,
+        default=astuple(DEFAULT_BAND),
+        metavar=("T_LO", "T_HI", "H_LO", "H_HI"),
+        help="comfortable temperature and humidity (default: %(default)s)",
+    )
+
+
+def _stream_settings(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=STREAMS)
+    parser.add_argument("--format", choices=("csv", "parquet"), default="csv")
+    parser.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--every", help='keep running, e.g. "1 minute"; without it, catch up and stop')

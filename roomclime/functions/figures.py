@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roomclime.functions.rounding import divide_half_even, round_binary, truncate
+from roomclime.functions.rounding import round_binary, truncate
 from roomclime.functions.shares import SHARES, band_tests, percent
 from roomclime.settings import MEAN_DECIMALS, ComfortBand
 
@@ -95,11 +95,11 @@ def mean(measure: str, decimals: int | None = None) -> Column:
     """
     scale = 10 ** (MEAN_DECIMALS[measure] if decimals is None else decimals)
     whole, n = F.col(f"{measure}_whole"), F.col(f"{measure}_n")
+    # Taking the nearest whole mean out first leaves a rest that a double holds without loss.
     near = F.rint(whole / n)
-    rest = (whole - near * n).cast("long") * _MILLION + F.col(f"{measure}_millionths")
-    units = near * scale + divide_half_even(rest, n * (_MILLION // scale))
-    # Only absurd values, such as a logger's 3.4e38 error code, leave the exact range.
-    return F.when(F.abs(whole) < 2.0**53, units / scale + 0.0).otherwise(near).alias(measure)
+    rest = (whole - near * n) * _MILLION + F.col(f"{measure}_millionths")
+    units = near * scale + F.rint(rest / (n * (_MILLION / scale)))
+    return (units / scale + 0.0).alias(measure)
 
 
 def shares() -> list[Column]:

@@ -44,17 +44,6 @@ def nearest_away(value: Column) -> Column:
     return _nearest_leaning(value, F.signum(value))
 
 
-def divide_half_even(dividend: Column, divisor: Column) -> Column:
-    """The whole number nearest to the ratio of two ``bigint`` values, ties to even.
-
-    The remainder decides, so it is exact even where the operands have too many digits for a
-    double. ``divisor`` must be positive.
-    """
-    remainder = F.pmod(dividend, divisor)
-    below = F.rint((dividend - remainder) / divisor)
-    return F.rint(below + 0.5 + F.signum(remainder * 2 - divisor) * 0.25)
-
-
 def _product_error(value: Column, scale: float) -> Column:
     """What ``value * scale`` loses when it is rounded to a double (Dekker, 1971)."""
     stretched = value * _SPLITTER

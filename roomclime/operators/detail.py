@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomclime.functions import figures
 from roomclime.functions.aggregates import mean_of_rounded
 from roomclime.functions.labels import clock, day_label
 from roomclime.functions.rounding import nearest_away, round_binary, round_scaled
 from roomclime.functions.shares import band_tests, percent
 from roomclime.operators.grids import pack_hours, unpack_hours
 from roomclime.operators.skew import broadcast_if_small, with_position
+from roomclime.operators.tallies import tally
 from roomclime.settings import (
     DEFAULT_BAND,
     DEFAULT_STRIDE,
@@ -33,15 +35,19 @@ def reading_order(measures: Sequence[str]) -> list[Column]:
 
 
 def daily_detail(
-    readings: DataFrame, stride: int = DEFAULT_STRIDE, measures: Sequence[str] = MEASURES
+    readings: DataFrame,
+    stride: int = DEFAULT_STRIDE,
+    measures: Sequence[str] = MEASURES,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The first and then every ``stride``-th reading of each room and day, rounded.
 
     ``point_no`` numbers a day's points from 0 and ``hm`` is their clock time. A stride of 1 keeps
     everything. Ask only for the ``measures`` that you need, since all readings are shuffled.
+    Pass the :func:`day_sizes` if you have them, to spare a pass.
     """
     return (
-        _numbered_days(readings, measures)
+        _numbered_days(readings, measures, sizes)
         .where(_is_point(stride))
         .select(
             "room",
@@ -54,35 +60,38 @@ def daily_detail(
     )
 
 
+def day_sizes(readings: DataFrame) -> DataFrame:
+    """The number ``n`` of readings of each ``room`` and ``day``."""
+    return tally(readings, ["room", F.to_date("ts").alias("day")], figures.count())
+
+
 def day_catalogue(readings: DataFrame) -> DataFrame:
-    """The days on which each room has readings, each with the room's first and last such day."""
+    """The :func:`day_sizes`, each with its ``label`` and the room's ``first_day`` and ``last_day``."""
     room = Window.partitionBy("room")
-    days = readings.select("room", F.to_date("ts").alias("day")).distinct()
-    return days.select(
-        "room",
-        "day",
-        day_label("day").alias("label"),
-        F.min("day").over(room).alias("first_day"),
-        F.max("day").over(room).alias("last_day"),
+    return day_sizes(readings).withColumns(
+        {
+            "label": day_label("day"),
+            "first_day": F.min("day").over(room),
+            "last_day": F.max("day").over(room),
+        }
     )
 
 
-def last_days(rows: DataFrame) -> DataFrame:
-    """Each room's ``last_day``, from readings or from a stored detail table."""
-    return rows.groupBy("room").agg(F.to_date(F.max("ts")).alias("last_day"))
-
-
-def detail_of_days(detail: DataFrame, days: DataFrame) -> DataFrame:
-    """The curves of the given pairs of ``room`` and ``day``. A day without data gives no rows.
-
-    If ``detail`` is yet to be computed, Spark narrows the readings before it numbers them.
-    """
-    return detail.join(days, ["room", "day"], "left_semi").drop("ts")
+def detail_of_days(
+    readings: DataFrame,
+    days: DataFrame,
+    stride: int = DEFAULT_STRIDE,
+    measures: Sequence[str] = MEASURES,
+) -> DataFrame:
+    """The :func:`daily_detail` of some rows of the :func:`day_sizes`. Other days are not sorted."""
+    wanted = broadcast_if_small(days.select("room", "day", "n"))
+    on_those_days = readings.withColumn("day", F.to_date("ts")).join(wanted, ["room", "day"], "left_semi")
+    return daily_detail(on_those_days, stride, measures, sizes=wanted)
 
 
-def latest_day(detail: DataFrame, last_days: DataFrame) -> DataFrame:
-    """The curve of each room's own last day, which its page opens on."""
-    return detail_of_days(detail, broadcast_if_small(last_days.withColumnRenamed("last_day", "day")))
+def latest_day(readings: DataFrame, stride: int = DEFAULT_STRIDE) -> DataFrame:
+    """The detail of each room's own last day, which its page opens on."""
+    return detail_of_days(readings, day_catalogue(readings).where("day = last_day"), stride)
 
 
 def day_comfort(detail: DataFrame, band: ComfortBand = DEFAULT_BAND) -> DataFrame:
@@ -141,9 +150,13 @@ def detail_sampling_error(
     )
 
 
-def _numbered_days(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
+def _numbered_days(
+    readings: DataFrame, measures: Sequence[str], sizes: DataFrame | None = None
+) -> DataFrame:
+    # The order of equal times goes by all measures up to the last one that is asked for.
+    measures = MEASURES[: max(map(MEASURES.index, measures)) + 1]
     rows = readings.select("room", F.to_date("ts").alias("day"), "ts", *measures)
-    return with_position(rows, ["room", "day"], reading_order(measures))
+    return with_position(rows, ["room", "day"], reading_order(measures), sizes)
 
 
 def _is_point(stride: int) -> Column:

@@ -2,15 +2,16 @@
 
 Every pick has a unique ``pick_id``. A pick for a null or unknown room gets no answer. Many picks
 may name the same room, so all joins from picks to answers are salted where that is needed.
+Wherever a ``detail`` table is taken, that of the :func:`picked_days` is enough.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomclime.functions.aggregates import ordered_rows
 from roomclime.functions.calendar import GRAINS, HOURS_PER_DAY, period_start
 from roomclime.functions.labels import day_label
-from roomclime.operators.detail import day_comfort, day_profile_rows, detail_of_days
+from roomclime.operators.detail import day_comfort, day_profile_rows
 from roomclime.operators.extremes import EXTREME_COLUMNS
 from roomclime.operators.grids import unpack_hours
 from roomclime.operators.skew import SaltedJoin
@@ -124,25 +125,24 @@ def rooms_side_by_side(comparison: DataFrame, compare_picks: DataFrame) -> DataF
     )
 
 
-def day_slice(detail: DataFrame, last_days: DataFrame, day_picks: DataFrame) -> DataFrame:
-    """The curve of every room and day that was picked, once. An unset date means the last day."""
-    dated = day_picks.select("room", F.col("picked_day").alias("day"))
-    undated = last_days.join(dated.where("day is null").select("room").distinct(), "room")
-    return detail_of_days(detail, dated.union(undated.select("room", "last_day")).distinct())
+def picked_days(catalogue: DataFrame, day_picks: DataFrame) -> DataFrame:
+    """The rows of a day catalogue that were picked, once each. An unset date means the last day."""
+    asked = _with_choice(day_picks).select("room", "choice").distinct()
+    days = _by_choice(catalogue.withColumn("is_last", F.col("day") == F.col("last_day")))
+    return days.join(asked, ["room", "choice"], "left_semi").select(*catalogue.columns).distinct()
 
 
-def single_day_grid(detail: DataFrame, last_days: DataFrame, day_picks: DataFrame) -> DataFrame:
+def single_day_grid(detail: DataFrame, day_picks: DataFrame) -> DataFrame:
     """The picked day's 24 hourly temperatures as ``h00`` to ``h23``, for days with data.
 
     An unset date means the room's last day.
     """
     join = _room_join(day_picks)
-    picks = join(day_picks, last_days, ["room"]).select(
-        "pick_id", "room", F.coalesce("picked_day", "last_day").alias("day")
-    )
+    is_last = F.col("day") == F.max("day").over(Window.partitionBy("room"))
+    profiles = _by_choice(day_profile_rows(detail).withColumn("is_last", is_last))
     hours = [f"temp[{hour}] as h{hour:02d}" for hour in range(HOURS_PER_DAY)]
     return (
-        join(picks, day_profile_rows(_picked_days(detail, picks)), ["room", "day"])
+        join(_with_choice(day_picks), profiles, ["room", "choice"])
         .withColumn("label", day_label("day"))
         .selectExpr("pick_id", "room", "day", "label", *hours)
     )
@@ -156,7 +156,7 @@ def day_vs_typical(typical_rows: DataFrame, detail: DataFrame, day_picks: DataFr
     join = _room_join(day_picks)
     picks = day_picks.withColumnRenamed("picked_day", "day")
     typical = typical_rows.withColumnsRenamed({"temp": "typical_temp", "rh": "typical_rh"})
-    profiles = day_profile_rows(_picked_days(detail, picks)).withColumnsRenamed(
+    profiles = day_profile_rows(detail).withColumnsRenamed(
         {"temp": "day_temp", "rh": "day_rh"}
     )
     both = join(join(picks, typical, ["room"]), profiles, ["room", "day"], "left")
@@ -183,7 +183,7 @@ def day_drilldown(
         .join(comfort.select("room", F.col("both_pct").alias("all_both_pct")), "room")
     )
     shown = _with_week_shown(join(picks, rooms, ["room"]))
-    days = day_comfort(_picked_days(detail, picks), band)
+    days = day_comfort(detail, band)
     return join(shown, days, ["room", "day"], "left").select(
         "pick_id",
         "week.week_start",
@@ -197,8 +197,15 @@ def _room_join(picks: DataFrame, rows_per_pick: int = 1) -> SaltedJoin:
     return SaltedJoin(picks, key="room", identity="pick_id", weight=rows_per_pick)
 
 
-def _picked_days(detail: DataFrame, picks: DataFrame) -> DataFrame:
-    return detail.join(picks.select("room", "day").distinct(), ["room", "day"], "left_semi")
+def _with_choice(day_picks: DataFrame) -> DataFrame:
+    return day_picks.withColumn("choice", F.coalesce(F.col("picked_day").cast("string"), F.lit("last")))
+
+
+def _by_choice(days: DataFrame) -> DataFrame:
+    """List each day under every ``choice`` that selects it: its date, and ``last`` if it is."""
+    date = F.col("day").cast("string")
+    choices = F.when(F.col("is_last"), F.array(date, F.lit("last"))).otherwise(F.array(date))
+    return days.withColumn("choice", F.explode(choices))
 
 
 def _with_week_shown(picks: DataFrame) -> DataFrame:

@@ -14,13 +14,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from roomclime.sources.scratch import materialise
 
 CROWDED_GROUP_ROWS = "spark.roomclime.crowdedGroupRows"
 BROADCAST_BYTES = "spark.roomclime.broadcastBytes"
 
-_DEFAULTS = {CROWDED_GROUP_ROWS: 1_000_000, BROADCAST_BYTES: 64 * 2**20}
+_DEFAULTS = {CROWDED_GROUP_ROWS: 1_000_000, BROADCAST_BYTES: 32 * 2**20}
+_WORD = 8
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -28,26 +30,28 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     Left to itself, Spark learns the size only after it has begun to shuffle the other side.
     """
-    stored = materialise(table)
-    return _hinted(stored, _size_in_bytes(stored))
+    return _hinted(materialise(table))
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame | None:
+def crowded_groups(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame | None:
     """The ``keys`` with too many rows for one task, with the ``tasks`` that each needs.
 
-    ``weight`` is the number of rows that one row will turn into. None if no group is crowded.
+    ``weight`` is the number of rows that one row stands for. None if no group is crowded.
     """
-    tasks = F.ceil(F.count("*") * weight / _setting(rows, CROWDED_GROUP_ROWS))
-    stored = materialise(rows.groupBy(*keys).agg(tasks.alias("tasks")).where(F.col("tasks") > 1))
-    return None if stored.isEmpty() else _hinted(stored, _size_in_bytes(stored))
+    tasks = F.ceil(F.sum(F.lit(weight)) / _setting(rows, CROWDED_GROUP_ROWS))
+    crowded = materialise(rows.groupBy(*keys).agg(tasks.alias("tasks")).where("tasks > 1"))
+    return None if crowded.isEmpty() else _hinted(crowded)
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], sizes: DataFrame | None = None
+) -> DataFrame:
     """Add ``position``: each row's place in its group, from 0. The keys are never null.
 
-    Ordinary groups are numbered by a window. Crowded ones are sorted across many tasks.
+    Ordinary groups are numbered by a window. Crowded ones are sorted across many tasks. If counts
+    ``n`` by the keys are at hand, pass them as ``sizes`` to spare a pass over the rows.
     """
-    crowded = crowded_groups(rows, keys)
+    crowded = crowded_groups(rows, keys) if sizes is None else crowded_groups(sizes, keys, F.col("n"))
     if crowded is None:
         return _position_by_window(rows, keys, order)
     ordinary = _position_by_window(rows.join(crowded, list(keys), "left_anti"), keys, order)
@@ -110,13 +114,18 @@ def _position_by_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Co
     )
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The size of the rows as JSON, which follows long texts and arrays as a row count cannot."""
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+def _hinted(table: DataFrame) -> DataFrame:
+    size = table.agg(F.sum(sum(map(_size_in_bytes, table.schema)))).first()[0] or 0
+    return F.broadcast(table) if size <= _setting(table, BROADCAST_BYTES) else table
 
 
-def _hinted(table: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(table) if size <= _setting(table, BROADCAST_BYTES) else table
+def _size_in_bytes(field: StructField) -> Column:
+    """A word for every value, plus the length of a text or of a nested value as JSON."""
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        return F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)) + _WORD
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.coalesce(F.octet_length(field.name), F.lit(0)) + _WORD
+    return F.lit(_WORD)
 
 
 def _setting(rows: DataFrame, name: str) -> int:

@@ -30,8 +30,8 @@ def export_report(
     """
     spark = room_list.sparkSession
     exports = open_rooms(room_list, CsvFiles.from_folder(spark, input_dir), strict)
-    with cached(exports.readings) as readings:
-        return export_tables(report_tables(readings, stride, band), TableStore(spark, output_dir))
+    with cached(exports.readings) as readings, report_tables(readings, stride, band) as tables:
+        return export_tables(tables, TableStore(spark, output_dir))
 
 
 def export_tables(tables: Mapping[str, DataFrame], store: TableStore) -> str:

@@ -5,21 +5,22 @@ that table. ``uploads`` are valid readings from :func:`roomclime.operators.clean
 Every update is safe to run again after a stop.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomclime.functions import figures
+from roomclime.functions.calendar import hour_start
 from roomclime.functions.figures import Figure, Figures
 from roomclime.operators import sketches
 from roomclime.operators.detail import daily_detail
-from roomclime.operators.rollups import mergeable_hours, merge_hours
+from roomclime.operators.rollups import merge_hours, mergeable_hours
 from roomclime.operators.skew import broadcast_if_small
 from roomclime.settings import DEFAULT_STRIDE, READING_COLUMNS
 from roomclime.sources.scratch import materialise
 from roomclime.sources.store import Batch, TableStore
 
-_INSTANT = ["room", "ts"]
 _HOUR = ["room", "hour_start"]
+_INSTANT = [*_HOUR, "ts"]
 _DAY = ["room", "day"]
 _HOUR_OF_DAY = ["room", "hour"]
 
@@ -31,35 +32,33 @@ _HOURLY_VALUES = ("n", "n_uploaded", "temp", "rh", "temp_min", "temp_max")
 
 def store_readings(store: TableStore, readings: DataFrame) -> None:
     """Publish ``readings`` as the history that uploads will correct and extend."""
-    versioned = readings.select(
-        *READING_COLUMNS, F.lit("stored").alias("origin"), F.lit(None).cast(_VERSION_TYPE).alias("version")
-    )
-    _publish_table(store, "readings", versioned)
+    _publish_table(store, "readings", _versioned(readings, F.lit(None)).withColumn("origin", F.lit("stored")))
 
 
 def upsert_uploads(store: TableStore, uploads: DataFrame) -> None:
     """Let the latest upload for a room and time replace all stored rows of that room and time.
 
     Stored rows remember the upload that they came from, so batches may come in any order or twice.
+    Only the stored rows of hours that the batch touches are shuffled.
     """
-    version = F.struct("received_at", "upload_id", "line_no").cast(_VERSION_TYPE)
     latest_first = Window.partitionBy(*_INSTANT).orderBy(F.desc("version"))
     winners = materialise(
-        uploads.select(*READING_COLUMNS, version.alias("version"))
+        _versioned(uploads, F.struct("received_at", "upload_id", "line_no"))
         .withColumn("age", F.row_number().over(latest_first))
         .where("age = 1")
     )
     draft = store.draft()
+    touched = broadcast_if_small(winners.select(*_HOUR).distinct())
     stored = (
-        draft.read("readings", only=broadcast_if_small(winners.select(*_INSTANT)))
+        draft.read("readings", only=touched)
         .select(*_INSTANT, "origin", F.col("version").alias("stored_version"))
         .distinct()
     )
-    origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
     changes = (
         winners.join(stored, _INSTANT, "left")
         .where("stored_version is null or stored_version < version")
-        .select(*READING_COLUMNS, origin.alias("origin"), "version")
+        .withColumn("origin", F.when(F.col("origin") != "inserted", "updated").otherwise("inserted"))
+        .drop("age", "stored_version")
     )
     draft.upsert("readings", changes, _INSTANT)
     draft.publish()
@@ -67,7 +66,7 @@ def upsert_uploads(store: TableStore, uploads: DataFrame) -> None:
 
 def stored_readings(store: TableStore) -> DataFrame:
     """The current readings, with their ``origin``: ``stored``, ``updated`` or ``inserted``."""
-    return store.read("readings").drop("version")
+    return store.read("readings").select(*READING_COLUMNS, "origin")
 
 
 def store_hourly(store: TableStore, readings: DataFrame) -> None:
@@ -131,6 +130,11 @@ def merge_into_day_bands(store: TableStore, uploads: DataFrame, batch_name: str)
     draft.publish(batch)
 
 
+def _versioned(readings: DataFrame, version: Column) -> DataFrame:
+    hour = hour_start("ts").alias("hour_start")
+    return readings.select(*READING_COLUMNS, hour, version.cast(_VERSION_TYPE).alias("version"))
+
+
 def _hour_figures(uploaded: int) -> Figures:
     n_uploaded = {"n_uploaded": Figure(F.lit(uploaded), F.sum)}
     return figures.count() | n_uploaded | figures.totals("temp", "rh") | figures.ranges("temp")

@@ -41,11 +41,14 @@ class RoomExports(NamedTuple):
         return self.lines.where(is_valid())
 
 
-def open_rooms(room_list: DataFrame, files: CsvFiles, strict: bool = False) -> RoomExports:
+def open_rooms(
+    room_list: DataFrame, files: CsvFiles, strict: bool = False, allow_none: bool = False
+) -> RoomExports:
     """Find each listed room's export and check its headers.
 
     Absent files are skipped with a notice, and so are files that lack a header unless ``strict``.
-    Raises :class:`IngestError` for those in strict mode, and always if no room is left.
+    Raises :class:`IngestError` for those in strict mode. It also does if no room is left, so that
+    a wrong folder cannot blank a report, unless ``allow_none`` is set.
     """
     layouts = materialise(ingest.file_layouts(files))
     entries = ingest.room_sources(room_list, layouts)
@@ -54,7 +57,7 @@ def open_rooms(room_list: DataFrame, files: CsvFiles, strict: bool = False) -> R
         raise IngestError(_REFUSED.format(**refused.asDict()))
     _give_notice(sources.where("status = 'absent'"), _ABSENT)
     _give_notice(sources.where("status = 'refused'"), _REFUSED)
-    if sources.where("status = 'loaded'").isEmpty():
+    if not allow_none and sources.where("status = 'loaded'").isEmpty():
         raise IngestError("no listed room has a file with the required headers")
     return RoomExports(sources, ingest.room_lines(files, layouts, sources))
 
@@ -75,9 +78,15 @@ def audited_readings(exports: RoomExports, draft: Draft) -> Iterator[DataFrame]:
         yield exports.readings
 
 
-def ingest_rooms(room_list: DataFrame, files: CsvFiles, store: TableStore, strict: bool = False) -> None:
+def ingest_rooms(
+    room_list: DataFrame,
+    files: CsvFiles,
+    store: TableStore,
+    strict: bool = False,
+    allow_none: bool = False,
+) -> None:
     """Publish all listed rooms' valid ``readings`` and their audit, in the place of earlier ones."""
-    exports = open_rooms(room_list, files, strict)
+    exports = open_rooms(room_list, files, strict, allow_none)
     draft = store.draft()
     with audited_readings(exports, draft) as readings:
         draft.replace("readings", readings)

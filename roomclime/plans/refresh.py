@@ -21,7 +21,7 @@ from roomclime.plans.report import check_summary, report_tables
 from roomclime.settings import DEFAULT_BAND, DEFAULT_STRIDE, ComfortBand
 from roomclime.sources.csv_files import CsvFiles
 from roomclime.sources.scratch import materialise
-from roomclime.sources.store import Draft, Snapshot, TableStore
+from roomclime.sources.store import Draft, NotPublishedError, Snapshot, TableStore
 
 
 def refresh_report(
@@ -69,8 +69,8 @@ def refresh_rooms(
     draft = TableStore(spark, output_dir).draft()
     stride, band = report_settings(draft)
     exports = open_rooms(room_list, CsvFiles.from_folder(spark, input_dir), strict)
-    with audited_readings(exports, draft) as readings:
-        tables = _with_origins(report_tables(readings, stride, band), "file")
+    with audited_readings(exports, draft) as readings, report_tables(readings, stride, band) as report:
+        tables = _with_origins(report, "file")
         run_together(spark, [partial(draft.upsert, *table, ["room"]) for table in tables.items()])
     return draft.publish()
 
@@ -95,7 +95,7 @@ def publish_page_tables(
 def report_settings(report: Snapshot) -> tuple[int, ComfortBand]:
     """The stride and the band that a published report was built with."""
     if "stride" not in report.properties:
-        raise LookupError("no report has been published yet; run a full refresh first")
+        raise NotPublishedError("no report has been published yet; run a full refresh first")
     return report.properties["stride"], ComfortBand(**report.properties["band"])
 
 
@@ -122,8 +122,9 @@ def weeks_with_origin(report: Snapshot) -> DataFrame:
 def _replace_report(
     draft: Draft, readings: DataFrame, origin: str, stride: int, band: ComfortBand
 ) -> None:
-    tables = _with_origins(report_tables(readings, stride, band), origin)
-    run_together(readings.sparkSession, [partial(draft.replace, *table) for table in tables.items()])
+    with report_tables(readings, stride, band) as report:
+        tables = _with_origins(report, origin)
+        run_together(readings.sparkSession, [partial(draft.replace, *table) for table in tables.items()])
     check_summary(draft.read("room_summary"), readings)
     record_settings(draft, stride, band)
 

@@ -1,6 +1,7 @@
 """The nine tables of the report: how they are computed, checked and summed up."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from roomclime.functions import figures
 from roomclime.functions.figures import Figures
 from roomclime.operators import comfort, extremes, grids, rollups
-from roomclime.operators.detail import daily_detail
+from roomclime.operators.detail import daily_detail, day_sizes
 from roomclime.operators.tallies import hour_tallies, tally
 from roomclime.settings import DEFAULT_BAND, DEFAULT_STRIDE, MEASURES, ComfortBand
-from roomclime.sources.scratch import materialise
+from roomclime.sources.scratch import cached
 from roomclime.sources.store import Snapshot
 
 # The report's tables, each with the column that its digest sums up.
@@ -44,18 +45,34 @@ def report_figures(band: ComfortBand) -> Figures:
     )
 
 
+@contextmanager
 def report_tables(
     readings: DataFrame, stride: int = DEFAULT_STRIDE, band: ComfortBand = DEFAULT_BAND
-) -> dict[str, DataFrame]:
-    """The nine tables by name. The readings are tallied by hour once, for eight of them."""
-    hours = materialise(hour_tallies(readings, report_figures(band)))
+) -> Iterator[dict[str, DataFrame]]:
+    """The nine tables by name, to be written within the block.
+
+    Eight of them follow from the hour tallies. Those are kept side by side for each room, which has
+    at most one per hour of the calendar, so none of the eight needs a shuffle of its own.
+    """
+    with cached(hour_tallies(readings, report_figures(band)).repartition("room")) as hours:
+        detail = daily_detail(readings, stride, sizes=day_sizes(hours))
+        yield {"daily_detail": detail} | tables_by_day(hours) | tables_by_room(hours, band)
+
+
+def tables_by_day(hours: DataFrame) -> dict[str, DataFrame]:
+    """The tables whose rows depend only on the hour tallies of their own room and day."""
+    return {
+        "hourly_rollup": hours.select(*rollups.hourly_values(rollups.HOURLY_COLUMNS)),
+        "day_hour_grid": grids.day_hour_grid(hours),
+    }
+
+
+def tables_by_room(hours: DataFrame, band: ComfortBand) -> dict[str, DataFrame]:
+    """The short tables that sum up longer stretches of a room's hour tallies."""
     return {
         "room_summary": extremes.room_summary(hours),
         "weekly_extremes": extremes.weekly_extremes(hours),
         "monthly_extremes": extremes.monthly_extremes(hours),
-        "hourly_rollup": hours.select(*rollups.hourly_values(rollups.HOURLY_COLUMNS)),
-        "daily_detail": daily_detail(readings, stride),
-        "day_hour_grid": grids.day_hour_grid(hours),
         "month_hour_grid": grids.month_hour_grid(hours),
         "typical_day": grids.typical_day(hours),
         "comfort_share": comfort.comfort_share(hours, band),

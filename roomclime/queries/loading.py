@@ -25,7 +25,8 @@ def room_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the listed rooms from the archive, and count the lines read, kept and dropped."""
     store = inputs.new_store(spark, "ingest")
-    ingest_rooms(read_table(spark, data_dir, "room_list"), _archive(spark, data_dir), store)
+    room_list = read_table(spark, data_dir, "room_list")
+    ingest_rooms(room_list, _archive(spark, data_dir), store, allow_none=True)
     return store.read("ingest_audit")
 
 

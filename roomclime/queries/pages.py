@@ -1,11 +1,13 @@
 """What the pages of the report show, as they open and for the picks of their viewers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomclime.operators import comfort, comparison, detail, extremes, grids, overview, picks
 from roomclime.plans.refresh import publish_page_tables
 from roomclime.queries import inputs
-from roomclime.settings import MEASURES
+from roomclime.settings import MEASURES, REQUIRED_MEASURES
 from roomclime.sources.tables import read_table
 
 
@@ -54,20 +56,17 @@ def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each room has data for, with the first and the last, for the day pickers."""
-    return detail.day_catalogue(inputs.readings(spark, data_dir))
+    return detail.day_catalogue(inputs.readings(spark, data_dir)).drop("n")
 
 
 def day_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail curve of every room and day that was picked."""
-    readings = inputs.readings(spark, data_dir)
-    day_picks = read_table(spark, data_dir, "day_picks")
-    return picks.day_slice(detail.daily_detail(readings), detail.last_days(readings), day_picks)
+    return _picked_detail(spark, data_dir, MEASURES).drop("ts")
 
 
 def latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail curve of each room's own most recent day."""
-    readings = inputs.readings(spark, data_dir)
-    return detail.latest_day(detail.daily_detail(readings), detail.last_days(readings))
+    return detail.latest_day(inputs.readings(spark, data_dir)).drop("ts")
 
 
 def day_comfort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +81,15 @@ def day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_day_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-day heat map of each pick: a row of 24 hourly temperatures."""
-    last_days = detail.last_days(inputs.readings(spark, data_dir))
     day_picks = read_table(spark, data_dir, "day_picks")
-    return picks.single_day_grid(inputs.points(spark, data_dir), last_days, day_picks)
+    return picks.single_day_grid(_picked_detail(spark, data_dir), day_picks)
 
 
 def day_vs_typical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each picked day's hourly profile beside the room's typical day."""
     typical = grids.typical_day_rows(inputs.readings(spark, data_dir))
     day_picks = read_table(spark, data_dir, "day_picks")
-    return picks.day_vs_typical(typical, inputs.points(spark, data_dir), day_picks)
+    return picks.day_vs_typical(typical, _picked_detail(spark, data_dir), day_picks)
 
 
 def day_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +98,14 @@ def day_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks.day_drilldown(
         extremes.weekly_extremes(readings),
         comfort.comfort_share(readings),
-        inputs.points(spark, data_dir),
+        _picked_detail(spark, data_dir),
         read_table(spark, data_dir, "day_picks"),
     )
+
+
+def _picked_detail(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = REQUIRED_MEASURES
+) -> DataFrame:
+    readings = inputs.readings(spark, data_dir)
+    days = picks.picked_days(detail.day_catalogue(readings), read_table(spark, data_dir, "day_picks"))
+    return detail.detail_of_days(readings, days, measures=measures)

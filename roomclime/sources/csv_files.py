@@ -26,7 +26,7 @@ HEADERS = {
     "abs_hum": "Abs Humidity(g/m³)",
 }
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 @dataclass(frozen=True)
@@ -62,10 +62,10 @@ class CsvFiles:
 
         As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are not seen.
         """
-        location = Folder(spark, str(folder))
+        location = Folder(spark, folder)
         if not location.exists():
             raise FileNotFoundError(f"the input folder does not exist: {folder}")
-        lines = spark.read.text(literal_path(str(folder)), recursiveFileLookup=True).select(
+        lines = spark.read.text(literal_path(folder), recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("value").alias("line_text"),
             F.col("_metadata.file_block_start").alias("block"),

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def literal_path(path: str) -> str:
     """The path with wildcard characters escaped, so that Spark's readers take it as it is."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
 class Folder:
@@ -16,7 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = self._jvm.org.apache.hadoop.fs.Path(str(path))
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:

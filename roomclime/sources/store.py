@@ -34,6 +34,10 @@ _LAYER = "layer"
 _VERSIONS = "_versions"
 
 
+class NotPublishedError(LookupError):
+    """A store does not hold what was asked for."""
+
+
 class Batch(NamedTuple):
     """Names one input of a store. The batches of one source are numbered in rising order."""
 
@@ -100,7 +104,7 @@ class Snapshot:
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
-            raise LookupError(f"no table {name!r} has been published in {self._root}")
+            raise NotPublishedError(f"no table {name!r} has been published in {self._root}")
         return self._tables[name]
 
     def _folder(self, name: str, layer: _Layer) -> str:

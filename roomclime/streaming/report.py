@@ -11,22 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roomclime.operators import comfort, extremes, grids, rollups
 from roomclime.operators.cleaning import is_valid, parse_cells
 from roomclime.operators.detail import daily_detail
 from roomclime.operators.skew import broadcast_if_small
 from roomclime.operators.tallies import hour_tallies
 from roomclime.plans.parallel import run_together
 from roomclime.plans.refresh import record_settings, report_settings
-from roomclime.plans.report import report_figures
+from roomclime.plans.report import report_figures, tables_by_day, tables_by_room
 from roomclime.settings import DEFAULT_BAND, DEFAULT_STRIDE, ComfortBand
-from roomclime.sources.scratch import cached, materialise
+from roomclime.sources.scratch import cached
 from roomclime.sources.store import Draft, TableStore
 from roomclime.streaming.uploads import publish_batches
 
 log = logging.getLogger(__name__)
 
 _DAY = ["room", "day"]
+_KEYS = {"hourly_rollup": ["room", "hour_start"], "day_hour_grid": _DAY}
 
 
 def report_stream(
@@ -83,19 +83,14 @@ def _update_tallied_tables(
     if "hour_tallies" in draft:
         stored = draft.read("hour_tallies", only=days).drop("day")
         day_hours = hour_tallies(stored.unionByName(day_hours), needed)
-    day_hours = materialise(day_hours.withColumn("day", F.to_date("ts")))
-    draft.upsert("hour_tallies", day_hours, _DAY)
-    room_hours = materialise(draft.read("hour_tallies", only=days.select("room").distinct()))
-
-    hourly = day_hours.select(*rollups.hourly_values(rollups.HOURLY_COLUMNS))
-    updates = [
-        ("hourly_rollup", hourly, ["room", "hour_start"]),
-        ("day_hour_grid", grids.day_hour_grid(day_hours), _DAY),
-        ("room_summary", extremes.room_summary(room_hours), ["room"]),
-        ("weekly_extremes", extremes.weekly_extremes(room_hours), ["room"]),
-        ("monthly_extremes", extremes.monthly_extremes(room_hours), ["room"]),
-        ("month_hour_grid", grids.month_hour_grid(room_hours), ["room"]),
-        ("typical_day", grids.typical_day(room_hours), ["room"]),
-        ("comfort_share", comfort.comfort_share(room_hours, band), ["room"]),
-    ]
-    run_together(room_hours.sparkSession, [partial(draft.upsert, *update) for update in updates])
+    draft.upsert("hour_tallies", day_hours.withColumn("day", F.to_date("ts")), _DAY)
+
+    room_hours = draft.read("hour_tallies", only=days.select("room").distinct())
+    with cached(room_hours.repartition("room")) as hours:
+        hours.count()
+        by_day = tables_by_day(hours.join(days, _DAY, "left_semi"))
+        updates = [
+            partial(draft.upsert, name, rows, _KEYS.get(name, ["room"]))
+            for name, rows in (by_day | tables_by_room(hours, band)).items()
+        ]
+        run_together(hours.sparkSession, updates)

@@ -25,7 +25,7 @@ def read_uploads(
         reader = reader.options(**CSV_OPTIONS)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(literal_path(str(inbox)))
+    return reader.load(literal_path(inbox))
 
 
 def publish_batches(
