@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomclime.sources.scratch import materialise
+from roomclime.sources.scratch import materialise, written_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,4 +42,4 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialise(ordered.where("a <> b").distinct())
+    return written_table(ordered.where("a <> b").distinct())

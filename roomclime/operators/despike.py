@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomclime.functions.calendar import period_start
 from roomclime.operators.skew import broadcast_if_small, crowded_groups
-from roomclime.sources.scratch import materialise
+from roomclime.sources.scratch import materialise, written_table
 
 _MONTH = ["room", "month_start"]
 
@@ -65,4 +65,4 @@ def _attach_by_window(values: DataFrame, name: str, value: Column, weight: Colum
 
 def _attach_by_join(values: DataFrame, name: str, value: Column, weight: Column) -> DataFrame:
     months = values.groupBy(*_MONTH).agg((F.sum(value * weight) / F.sum(weight)).alias(name))
-    return values.join(broadcast_if_small(months), _MONTH)
+    return values.join(broadcast_if_small(written_table(months)), _MONTH)

@@ -55,9 +55,7 @@ def with_position(
     if crowded is None:
         return _position_by_window(rows, keys, order)
     ordinary = _position_by_window(rows.join(crowded, list(keys), "left_anti"), keys, order)
-    return ordinary.unionByName(
-        _position_by_ranges(rows.join(crowded, list(keys), "left_semi"), keys, order)
-    )
+    return ordinary.unionByName(_position_by_ranges(rows, crowded, keys, order))
 
 
 class SaltedJoin:
@@ -93,11 +91,14 @@ def _position_by_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Co
     return rows.withColumn("position", place.cast("long") - 1)
 
 
-def _position_by_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def _position_by_ranges(
+    rows: DataFrame, crowded: DataFrame, keys: Sequence[str], order: Sequence[Column]
+) -> DataFrame:
     """Sort into ranges, number each range, and add the sizes of the group's earlier ranges."""
     # The source partition is the last sort key, so that even identical rows can be split.
     ranges = materialise(
         rows.withColumn("source", F.spark_partition_id())
+        .join(crowded, list(keys), "left_semi")
         .repartitionByRange(*keys, *order, "source")
         .sortWithinPartitions(*keys, *order)
         .withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})

@@ -2,14 +2,23 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roomclime.queries import analysis, learning, loading, pages, quality, report
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (loading, report, pages, quality, analysis, learning)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(loading, report, pages, quality, analysis, learning)

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomclime.sources.filesystem import literal_path
+
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -37,6 +39,18 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_table(rows: DataFrame) -> DataFrame:
+    """The same as a Parquet table, for loops.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply these estimates, and after
+    a dozen steps Spark spends minutes on numbers of a million digits. A table has its real size.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors within the block. Lost blocks are computed again."""

@@ -51,7 +51,7 @@ def test_views_of_the_detail_share_its_one_shuffle(plan_of, name):
 
 
 def test_only_the_last_days_are_shuffled_for_the_latest_day(plan_of):
-    assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin.*LeftSemi", plan_of("latest_day"))
+    assert re.search(r"Exchange hashpartitioning.*\n.*Project.*\n.*BroadcastHashJoin.*LeftSemi", plan_of("latest_day"))
 
 
 def test_top_lists_are_cut_before_the_shuffle(plan_of):

@@ -41,7 +41,7 @@ def test_scattered_rooms(spark, seed, reach):
     chance = random.Random(seed)
 
     def curve() -> list[int]:
-        level, swing, phase = chance.uniform(-300, 500), chance.uniform(0, 300), chance.uniform(0, 2)
+        level, swing, phase = chance.uniform(-3, 5) * reach, chance.uniform(0, 3) * reach, chance.uniform(0, 2)
         return [round(level + swing * math.sin(hour / 4 + phase) + chance.gauss(0, reach / 5)) for hour in range(24)]
 
     sizes = check_zones(spark, {f"Room {number}": curve() for number in range(400)}, reach)
