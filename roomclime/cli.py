@@ -20,7 +20,7 @@ from roomclime.sources.scratch import cached
 from roomclime.sources.store import NotPublishedError, TableStore
 from roomclime.sources.tables import read_room_list
 from roomclime.streaming import alerts, cards, cutoff, ingest, report, series
-from roomclime.streaming.uploads import catch_up, read_uploads
+from roomclime.streaming.uploads import catch_up, read_uploads, start
 
 STREAMS = {
     "ingest": ingest.ingest_stream,
@@ -88,14 +88,16 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     uploads = read_uploads(spark, args.input, args.format, args.files_per_batch)
     stream = STREAMS[args.name](uploads, TableStore(spark, args.output))
     if args.every is None:
-        catch_up(stream)
+        catch_up(spark, stream)
     else:
-        stream.trigger(processingTime=args.every).start().awaitTermination()
+        start(spark, stream.trigger(processingTime=args.every)).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     result = QUERIES[args.name](spark, args.data_dir)
+    if args.order_by:
+        result = result.orderBy(args.order_by, ascending=not args.descending)
     if args.output is None:
         result.show()
     else:
@@ -134,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
     query.add_argument("data_dir", help="folder of <table>.parquet")
+    query.add_argument("--order-by", nargs="+", metavar="COLUMN")
+    query.add_argument("--descending", action="store_true")
     query.add_argument("--output", help="new folder for the result; without it, show the first rows")
 
     show = command("show", _show)

@@ -16,6 +16,12 @@ def mean_of_rounded(value: Column, decimals: int, over: WindowSpec | None = None
     return nearest_away(units if over is None else units.over(over)) / scale + 0.0
 
 
+def sum_of_rounded(value: Column, decimals: int) -> Column:
+    """The exact sum of values with at most ``decimals`` decimals."""
+    scale = 10**decimals
+    return F.sum(F.rint(value * scale)) / scale
+
+
 def ordered_rows(*columns: Column | str) -> Column:
     """A group's rows as an array of structs, ordered by the columns in turn.
 

@@ -23,21 +23,33 @@ _RECENT_DAYS = 7
 _FAR_OUTSIDE = {"temp": 3.0, "rh": 10.0}
 
 
-def train(readings: DataFrame, cutoff: date, model_dir: str, band: ComfortBand = DEFAULT_BAND) -> None:
+def comfort_days(readings: DataFrame, band: ComfortBand = DEFAULT_BAND) -> DataFrame:
+    """What the model reads: each room's daily ``temp`` and ``rh``, and its ``share`` in the band."""
+    needed = figures.in_band(band) | figures.totals("temp", "rh")
+    return tally(readings, ["room", F.to_date("ts").alias("day")], needed).select(
+        "room",
+        "day",
+        figures.mean("temp"),
+        figures.mean("rh"),
+        (F.col("both_inside") / F.col("n")).alias("share"),
+    )
+
+
+def train(days: DataFrame, cutoff: date, model_dir: str, band: ComfortBand = DEFAULT_BAND) -> None:
     """Fit the model to the days before ``cutoff`` and save it in the new folder ``model_dir``."""
-    examples = _examples(readings.where(F.to_date("ts") < cutoff), band)
+    examples = _examples(days.where(F.col("day") < cutoff), band)
     regression = LogisticRegression(regParam=1e-3, tol=1e-4)
     regression.fit(with_prior(examples, len(_features(band)), labels=[0.0, 1.0])).save(model_dir)
 
 
 def score(
-    readings: DataFrame, start: date, model_dir: str, band: ComfortBand = DEFAULT_BAND
+    days: DataFrame, start: date, model_dir: str, band: ComfortBand = DEFAULT_BAND
 ) -> DataFrame:
     """For each day from ``start`` on that follows a logged day, the saved model's ``risk``.
 
     The risk uses only earlier days. ``uncomfortable`` is what then happened.
     """
-    examples = _examples(readings, band).where(F.col("day") >= start)
+    examples = _examples(days, band).where(F.col("day") >= start)
     return (
         LogisticRegressionModel.load(model_dir)
         .transform(examples)
@@ -45,16 +57,8 @@ def score(
     )
 
 
-def _examples(readings: DataFrame, band: ComfortBand) -> DataFrame:
-    needed = figures.in_band(band) | figures.totals("temp", "rh")
+def _examples(days: DataFrame, band: ComfortBand) -> DataFrame:
     in_order = Window.partitionBy("room").orderBy("day")
-    days = tally(readings, ["room", F.to_date("ts").alias("day")], needed).select(
-        "room",
-        "day",
-        figures.mean("temp"),
-        figures.mean("rh"),
-        (F.col("both_inside") / F.col("n")).alias("share"),
-    )
     return (
         days.withColumns(
             {

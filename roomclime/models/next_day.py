@@ -106,5 +106,7 @@ def _with_margin(predicted: DataFrame, coverage: float) -> DataFrame:
     scaled = predicted.withColumn(
         "usual_error", (own_errors + pooled_error * _PRIOR_HOURS) / (F.count("error").over(room) + _PRIOR_HOURS)
     )
-    factor = scaled.agg(F.percentile_approx(F.try_divide("error", "usual_error"), coverage)).first()[0]
+    # Rounded ratios take few distinct values, which makes their exact percentile cheap.
+    ratio = round_scaled(F.try_divide("error", "usual_error"), 2)
+    factor = scaled.agg(F.percentile(ratio, coverage)).first()[0]
     return scaled.withColumn("margin", F.col("usual_error") * (factor or 0.0))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomclime.functions import figures
+from roomclime.functions.aggregates import sum_of_rounded
 from roomclime.functions.calendar import in_seconds, interval_start, minutes, period_start
 from roomclime.functions.figures import Figure, Figures
 from roomclime.functions.shares import SHARES, band_tests, percent
@@ -85,6 +86,25 @@ def comfort_time_weighted(
     )
 
 
+def degree_hours(hourly: DataFrame, band: ComfortBand = DEFAULT_BAND) -> DataFrame:
+    """How far each room strayed from the band in a month, where the shares only tell how often.
+
+    Each of the four sums adds up by how much the hourly means passed one bound: degree-hours for
+    ``too_cold`` and ``too_warm``, and percentage-point-hours for ``too_dry`` and ``too_damp``.
+    """
+    temp, rh = F.col("temp"), F.col("rh")
+    excesses = {
+        "too_cold": band.t_lo - temp,
+        "too_warm": temp - band.t_hi,
+        "too_dry": band.h_lo - rh,
+        "too_damp": rh - band.h_hi,
+    }
+    return hourly.groupBy("room", period_start("hour_start", "month").alias("month_start")).agg(
+        F.count("*").cast("int").alias("n_hours"),
+        *[sum_of_rounded(F.greatest(by, F.lit(0.0)), 2).alias(name) for name, by in excesses.items()],
+    )
+
+
 def comfort_excursions(
     readings: DataFrame, band: ComfortBand = DEFAULT_BAND, max_gap_minutes: int = MAX_GAP_MINUTES
 ) -> DataFrame:

@@ -165,7 +165,7 @@ def day_vs_typical(typical_rows: DataFrame, detail: DataFrame, day_picks: DataFr
 
 
 def day_drilldown(
-    weeks: DataFrame,
+    catalogue: DataFrame,
     comfort: DataFrame,
     detail: DataFrame,
     day_picks: DataFrame,
@@ -178,7 +178,9 @@ def day_drilldown(
     join = _room_join(day_picks)
     picks = day_picks.withColumn("day", F.col("picked_day"))
     rooms = (
-        weeks.groupBy("room")
+        catalogue.select("room", period_start("day", "week").alias("week_start"))
+        .distinct()
+        .groupBy("room")
         .agg(ordered_rows("week_start").alias("weeks"))
         .join(comfort.select("room", F.col("both_pct").alias("all_both_pct")), "room")
     )

@@ -4,15 +4,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomclime.functions import figures
-from roomclime.functions.calendar import hour_number, in_seconds, interval_start, minutes
+from roomclime.functions.calendar import (
+    HOURS_PER_DAY,
+    hour_number,
+    in_seconds,
+    interval_start,
+    minutes,
+    period_start,
+)
 from roomclime.functions.figures import Figure
+from roomclime.functions.humidity import derived_measures
+from roomclime.functions.shares import percent
 from roomclime.operators.runs import runs
 from roomclime.operators.skew import broadcast_if_small
-from roomclime.operators.tallies import tally
+from roomclime.operators.tallies import hour_tallies, tally
 from roomclime.settings import MAX_GAP_MINUTES, READING_COLUMNS
 
 STUCK_MINUTES = 180
 
+# How far a logged value may lie from the derived one, in °C, kPa and g/m³. This allows for
+# loggers that round temperature and humidity to whole numbers.
+HUMIDITY_TOLERANCES = {"dpt": 1.0, "vpd": 0.15, "abs_hum": 0.75}
+
+_DELAY_HOURS = {"hour": 1, "day": HOURS_PER_DAY, "week": 7 * HOURS_PER_DAY}
+
 
 def timestamp_conflicts(readings: DataFrame) -> DataFrame:
     """The times that a room logged more than once. ``n_versions`` is 1 if all rows are copies."""
@@ -60,6 +75,72 @@ def stuck_probes(readings: DataFrame, min_minutes: int = STUCK_MINUTES) -> DataF
     )
 
 
+def daily_completeness(readings: DataFrame) -> DataFrame:
+    """How much of each day a room logged, so that figures of partial days can be told apart.
+
+    ``n_minutes`` counts the distinct minutes with readings. ``complete_pct`` sets them against a
+    full day at the room's usual pace, which is the median over its hours, and stops at 100.
+    """
+    # One bit for each minute of the hour counts distinct minutes without shuffling them.
+    logged = {"minute_bits": Figure(F.expr("shiftleft(1L, minute(ts))"), F.bit_or)}
+    pace = F.median("n_minutes").over(Window.partitionBy("room"))
+    return (
+        hour_tallies(readings, figures.count() | logged)
+        .withColumn("n_minutes", F.bit_count("minute_bits"))
+        .withColumn("pace", pace)
+        .groupBy("room", F.to_date("ts").alias("day"))
+        .agg(
+            F.sum("n").alias("n"),
+            F.count("*").cast("int").alias("n_hours"),
+            F.sum("n_minutes").cast("int").alias("n_minutes"),
+            percent(F.sum(F.least("n_minutes", "pace")), F.max("pace") * HOURS_PER_DAY).alias(
+                "complete_pct"
+            ),
+        )
+    )
+
+
+def humidity_consistency(readings: DataFrame) -> DataFrame:
+    """Whether each room's optional measures agree with its temperature and humidity, by month.
+
+    Of the ``n`` readings, ``n_checked`` have the ``measure`` and allow deriving it, and ``n_off``
+    of those miss the derived value by more than ``HUMIDITY_TOLERANCES``. Many of them point to
+    swapped columns or wrong units, and a few to sensor spikes.
+    """
+    derived = derived_measures(F.col("temp"), F.col("rh"))
+    is_off = {name: F.abs(F.col(name) - derived[name]) > most for name, most in HUMIDITY_TOLERANCES.items()}
+    verdicts = [
+        F.struct(
+            F.lit(name).alias("measure"), F.count(name).alias("n_checked"), F.count_if(name).alias("n_off")
+        )
+        for name in is_off
+    ]
+    return (
+        readings.withColumns(is_off)
+        .groupBy("room", period_start("ts", "month").alias("month_start"))
+        .agg(F.count("*").alias("n"), F.array(*verdicts).alias("verdicts"))
+        .select("room", "month_start", "n", F.inline("verdicts"))
+    )
+
+
+def upload_delays(uploads: DataFrame) -> DataFrame:
+    """How long after being logged each room's rows arrive, to choose when hours may become final.
+
+    The percentages are cumulative. ``n_early`` rows arrived before their time: a clock is wrong.
+    """
+    delay = F.col("received_at") - F.col("ts")
+    within = [
+        percent(F.count_if(delay <= minutes(hours * 60)), F.count("*")).alias(f"within_{name}_pct")
+        for name, hours in _DELAY_HOURS.items()
+    ]
+    return uploads.groupBy("room").agg(
+        F.count("*").alias("n"),
+        F.count_if(delay < minutes(0)).alias("n_early"),
+        *within,
+        F.floor(in_seconds(F.max(delay)) / 3600).cast("long").alias("longest_hours"),
+    )
+
+
 def _hours_near_flat_ones(rows: DataFrame) -> DataFrame:
     """All hours that a stuck stretch of three hours or more can touch, and few others.
 

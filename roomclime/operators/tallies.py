@@ -30,3 +30,8 @@ def tally(rows: DataFrame, keys: Sequence[Column | str], figures: Figures) -> Da
 def hour_tallies(rows: DataFrame, figures: Figures) -> DataFrame:
     """The figures for each room and clock hour, whose start takes the place of ``ts``."""
     return tally(rows, ["room", hour_start("ts").alias("ts")], figures)
+
+
+def day_tallies(rows: DataFrame, figures: Figures) -> DataFrame:
+    """The figures for each room and day, whose start takes the place of ``ts``."""
+    return tally(rows, ["room", F.to_date("ts").cast("timestamp_ntz").alias("ts")], figures)

@@ -19,9 +19,10 @@ from roomclime.settings import DEFAULT_STRIDE, READING_COLUMNS
 from roomclime.sources.scratch import materialise
 from roomclime.sources.store import Batch, TableStore
 
-_HOUR = ["room", "hour_start"]
-_INSTANT = [*_HOUR, "ts"]
+# The day is part of the finer keys so that a batch reads only the stored days that it touches.
 _DAY = ["room", "day"]
+_HOUR = [*_DAY, "hour_start"]
+_INSTANT = [*_HOUR, "ts"]
 _HOUR_OF_DAY = ["room", "hour"]
 
 # Of two uploaded rows for the same room and time, the one that is greater in these wins.
@@ -71,7 +72,7 @@ def stored_readings(store: TableStore) -> DataFrame:
 
 def store_hourly(store: TableStore, readings: DataFrame) -> None:
     """Publish the ``hourly`` table, with the exact sums that later merges need."""
-    _publish_table(store, "hourly", mergeable_hours(readings, _hour_figures(0), _HOURLY_VALUES))
+    _publish_table(store, "hourly", _with_day(mergeable_hours(readings, _hour_figures(0), _HOURLY_VALUES)))
 
 
 def merge_into_hourly(store: TableStore, uploads: DataFrame, batch_name: str) -> None:
@@ -80,15 +81,16 @@ def merge_into_hourly(store: TableStore, uploads: DataFrame, batch_name: str) ->
     if draft.has_applied(batch):
         return
     needed = _hour_figures(1)
-    fresh = materialise(mergeable_hours(uploads, needed, _HOURLY_VALUES))
+    fresh = materialise(_with_day(mergeable_hours(uploads, needed, _HOURLY_VALUES)))
     stored = draft.read("hourly", only=broadcast_if_small(fresh.select(*_HOUR)))
-    draft.upsert("hourly", merge_hours(stored.unionByName(fresh), needed, _HOURLY_VALUES), _HOUR)
+    merged = merge_hours(stored.unionByName(fresh), needed, _HOURLY_VALUES)
+    draft.upsert("hourly", _with_day(merged), _HOUR)
     draft.publish(batch)
 
 
 def stored_hourly(store: TableStore) -> DataFrame:
     """The current hourly values. ``n_uploaded`` of an hour's ``n`` readings came from uploads."""
-    return store.read("hourly").select(*_HOUR, *_HOURLY_VALUES)
+    return store.read("hourly").select("room", "hour_start", *_HOURLY_VALUES)
 
 
 def store_detail(store: TableStore, readings: DataFrame, stride: int = DEFAULT_STRIDE) -> None:
@@ -132,7 +134,12 @@ def merge_into_day_bands(store: TableStore, uploads: DataFrame, batch_name: str)
 
 def _versioned(readings: DataFrame, version: Column) -> DataFrame:
     hour = hour_start("ts").alias("hour_start")
-    return readings.select(*READING_COLUMNS, hour, version.cast(_VERSION_TYPE).alias("version"))
+    typed_version = version.cast(_VERSION_TYPE).alias("version")
+    return _with_day(readings.select(*READING_COLUMNS, hour, typed_version))
+
+
+def _with_day(hours: DataFrame) -> DataFrame:
+    return hours.withColumn("day", F.to_date("hour_start"))
 
 
 def _hour_figures(uploaded: int) -> Figures:

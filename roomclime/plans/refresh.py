@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomclime.functions import figures
-from roomclime.functions.calendar import period_start
 from roomclime.operators import extremes
 from roomclime.operators.comfort import comfort_share
-from roomclime.operators.tallies import tally
+from roomclime.operators.tallies import day_tallies
 from roomclime.plans.ingest import audited_readings, open_rooms
 from roomclime.plans.parallel import run_together
 from roomclime.plans.report import check_summary, report_tables
@@ -79,13 +78,12 @@ def publish_page_tables(
     readings: DataFrame, store: TableStore, band: ComfortBand = DEFAULT_BAND
 ) -> Snapshot:
     """Publish just the three tables that a room's page opens with, in a store of their own."""
-    week = period_start("ts", "week").cast("timestamp_ntz").alias("ts")
     needed = extremes.summary_figures() | figures.peaks("rh") | figures.in_band(band)
-    weeks = materialise(tally(readings, ["room", week], needed))
+    days = materialise(day_tallies(readings, needed))
     tables = {
-        "room_summary": extremes.room_summary(weeks),
-        "weekly_extremes": extremes.weekly_extremes(weeks),
-        "comfort_share": comfort_share(weeks, band),
+        "room_summary": extremes.room_summary(days),
+        "weekly_extremes": extremes.weekly_extremes(days),
+        "comfort_share": comfort_share(days, band),
     }
     draft = store.draft()
     run_together(store.spark, [partial(draft.replace, *table) for table in tables.items()])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomclime.functions import figures
+from roomclime.functions.aggregates import sum_of_rounded
 from roomclime.functions.figures import Figures
 from roomclime.operators import comfort, extremes, grids, rollups
 from roomclime.operators.detail import daily_detail, day_sizes
@@ -112,6 +113,6 @@ def report_digest(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
-            (F.sum(F.rint(F.col("value") * 100)) / 100).alias("total"),
+            sum_of_rounded(F.col("value"), 2).alias("total"),
         )
     )

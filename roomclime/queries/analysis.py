@@ -27,6 +27,11 @@ def comfort_time_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return comfort.comfort_time_weighted(inputs.readings(spark, data_dir))
 
 
+def degree_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each room strayed from the comfort band in each month, and in which direction."""
+    return comfort.degree_hours(inputs.hourly(spark, data_dir))
+
+
 def comfort_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken stretch that a room spent outside the comfort band."""
     return comfort.comfort_excursions(inputs.readings(spark, data_dir))

@@ -29,10 +29,10 @@ def next_hour_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAUL
 
 def discomfort_risk(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """The risk of discomfort on each day from the cutoff on, by a model trained on the days before."""
-    readings = inputs.readings(spark, data_dir)
+    days = materialise(discomfort.comfort_days(inputs.readings(spark, data_dir)))
     model_dir = new_folder(spark, "discomfort-model")
-    discomfort.train(readings, cutoff, model_dir)
-    return discomfort.score(readings, cutoff, model_dir)
+    discomfort.train(days, cutoff, model_dir)
+    return discomfort.score(days, cutoff, model_dir)
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

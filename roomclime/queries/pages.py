@@ -4,10 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomclime.functions import figures
 from roomclime.operators import comfort, comparison, detail, extremes, grids, overview, picks
+from roomclime.operators.tallies import day_tallies
 from roomclime.plans.refresh import publish_page_tables
 from roomclime.queries import inputs
-from roomclime.settings import MEASURES, REQUIRED_MEASURES
+from roomclime.settings import DEFAULT_BAND, MEASURES, REQUIRED_MEASURES
+from roomclime.sources.scratch import materialise
 from roomclime.sources.tables import read_table
 
 
@@ -43,8 +46,8 @@ def week_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extremes of the week or month that each pick names by its position."""
-    readings = inputs.readings(spark, data_dir)
-    weeks, months = extremes.weekly_extremes(readings), extremes.monthly_extremes(readings)
+    days = day_tallies(inputs.readings(spark, data_dir), figures.peaks("temp", "rh"))
+    weeks, months = extremes.weekly_extremes(days), extremes.monthly_extremes(days)
     return picks.period_at(weeks, months, read_table(spark, data_dir, "period_picks"))
 
 
@@ -94,18 +97,22 @@ def day_vs_typical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pick, the week shown and the day's comfort beside the all-time comfort."""
-    readings = inputs.readings(spark, data_dir)
+    days = materialise(day_tallies(inputs.readings(spark, data_dir), figures.in_band(DEFAULT_BAND)))
     return picks.day_drilldown(
-        extremes.weekly_extremes(readings),
-        comfort.comfort_share(readings),
-        _picked_detail(spark, data_dir),
+        detail.day_catalogue(days),
+        comfort.comfort_share(days),
+        _picked_detail(spark, data_dir, tallies=days),
         read_table(spark, data_dir, "day_picks"),
     )
 
 
 def _picked_detail(
-    spark: SparkSession, data_dir: str, measures: Sequence[str] = REQUIRED_MEASURES
+    spark: SparkSession,
+    data_dir: str,
+    measures: Sequence[str] = REQUIRED_MEASURES,
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     readings = inputs.readings(spark, data_dir)
-    days = picks.picked_days(detail.day_catalogue(readings), read_table(spark, data_dir, "day_picks"))
+    catalogue = detail.day_catalogue(readings if tallies is None else tallies)
+    days = picks.picked_days(catalogue, read_table(spark, data_dir, "day_picks"))
     return detail.detail_of_days(readings, days, measures=measures)

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomclime.functions import figures
 from roomclime.operators import comfort, detail, dimensions, extremes, grids, packing, rollups
+from roomclime.operators.tallies import hour_tallies
 from roomclime.queries import inputs
 
 
@@ -68,8 +70,8 @@ def hourly_series_packed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heatmap_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's day and month heat maps as labelled matrices."""
-    readings = inputs.readings(spark, data_dir)
-    return packing.heatmap_matrices(grids.day_hour_rows(readings), grids.month_hour_rows(readings))
+    hours = hour_tallies(inputs.readings(spark, data_dir), figures.totals("temp")).repartition("room")
+    return packing.heatmap_matrices(grids.day_hour_rows(hours), grids.month_hour_rows(hours))
 
 
 def full_detail_packed(spark: SparkSession, data_dir: str) -> DataFrame:

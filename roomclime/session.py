@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. The library works with any other too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,11 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams leave a few checkpoints per batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams without a watermark keep more state than fits on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Size the partitions of cached tables to their data, like those of any other result.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A refresh generates more classes than the default cache holds, and repeats them in a stream.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,3 +24,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or get the running one. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("roomclime").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session within the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -30,6 +30,9 @@ from roomclime.sources.filesystem import Folder, literal_path
 # table has O(log n) layers.
 LAYERS_PER_TIER = 8
 
+# A longer list of dates is not worth handing to the Parquet reader as a filter.
+_MAX_PUSHED_DATES = 100
+
 _LAYER = "layer"
 _VERSIONS = "_versions"
 
@@ -98,7 +101,8 @@ class Snapshot:
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
         """A table's current rows; with ``only``, those that equal one of its rows in its columns.
 
-        ``only`` is applied before layers are reconciled, so the rest is scanned but not moved.
+        ``only`` is applied before layers are reconciled, so other rows are never shuffled. If it
+        has a date column, the parts of the files that hold other dates are not even read.
         """
         return self._read_layers(name, self._table(name), only)
 
@@ -117,7 +121,7 @@ class Snapshot:
             schema=StructType.fromJson(table.schema).add(_LAYER, StringType()),
             basePath=f"{self._root}/{name}",
         )
-        wanted = everything if only is None else everything.join(only, only.columns, "left_semi")
+        wanted = everything if only is None else _matching(everything, only)
         rows = wanted
         updates = [layer for layer in table.layers[1:] if layer.key]
         for key in sorted({tuple(layer.key) for layer in updates}):
@@ -213,6 +217,15 @@ class TableStore:
         return [folder for folder in found if folder not in used]
 
 
+def _matching(rows: DataFrame, only: DataFrame) -> DataFrame:
+    for column in (name for name, kind in only.dtypes if kind == "date"):
+        dates = only.select(F.col(column).cast("string")).distinct().take(_MAX_PUSHED_DATES + 1)
+        if 0 < len(dates) <= _MAX_PUSHED_DATES:
+            listed = ", ".join(f"date'{date}'" for (date,) in dates)
+            rows = rows.where(f"`{column}` in ({listed})")
+    return rows.join(only, only.columns, "left_semi")
+
+
 def _without_superseded(rows: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     newer = updates.select(*key, _LAYER).distinct().alias("newer")
     same_key = [F.col(f"stored.{column}") == F.col(f"newer.{column}") for column in key]

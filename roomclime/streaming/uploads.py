@@ -3,8 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from roomclime.session import session_settings
 from roomclime.sources.filesystem import literal_path
 from roomclime.sources.store import Batch, Draft, TableStore
 from roomclime.sources.tables import SCHEMAS
@@ -12,6 +13,15 @@ from roomclime.sources.tables import SCHEMAS
 # Uploads as CSV: a header line, RFC 4180 quoting, and times of arrival in ISO 8601.
 CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "escape": '"', "multiLine": "true"}
 
+# Streams that accept rows of any age keep more state than fits on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_uploads(
     spark: SparkSession, inbox: str, file_format: str = "csv", files_per_batch: int | None = None
@@ -54,6 +64,19 @@ def publish_batches(
     )
 
 
-def catch_up(stream: DataStreamWriter) -> None:
+def start(spark: SparkSession, stream: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with ``STATE_SETTINGS`` and one state partition per core.
+
+    What the session sets itself takes precedence. The number of state partitions is fixed for good
+    at the first start, so set ``spark.sql.shuffle.partitions`` if the cluster is going to grow.
+    """
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = STATE_SETTINGS | partitions
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    with session_settings(spark, unset):
+        return stream.start()
+
+
+def catch_up(spark: SparkSession, stream: DataStreamWriter) -> None:
     """Process all that has arrived since the stream last ran, and stop."""
-    stream.trigger(availableNow=True).start().awaitTermination()
+    start(spark, stream.trigger(availableNow=True)).awaitTermination()

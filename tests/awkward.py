@@ -149,7 +149,7 @@ def _csv_lines(chance: random.Random) -> list[tuple]:
         "año 1/baño 100%+ (2).csv": export(names[::-1], _STARTS[2]),
         "a%20b/[marked].csv": ["\N{ZERO WIDTH NO-BREAK SPACE}" + marked[0], *marked[1:]],
         "repeated header.csv": export([*names, names[1]], _STARTS[1]),
-        "unlisted.csv": export(names, _STARTS[0]),
+        "_unlisted: 1.txt": export(names, _STARTS[0]),
         "header only.csv": [HEADER],
         "nothing valid.csv": [HEADER, "x,y,z"],
         "misspelt.csv": [HEADER.replace("℃", "°C"), "1/3/2025 8:00,20,50,9,1,8"],

@@ -4,10 +4,9 @@ from pathlib import Path
 import pytest
 
 from roomclime.operators.skew import BROADCAST_BYTES, CROWDED_GROUP_ROWS
-from roomclime.session import build_session
+from roomclime.session import build_session, session_settings
 from roomclime.sources.store import TableStore
 from tests import awkward
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

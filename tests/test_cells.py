@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomclime.functions.cells import finite, parse_number, parse_time, split_cells, unquote
-from tests.support import at, frame, session_settings
+from roomclime.session import session_settings
+from tests.support import at, frame
 
 
 @pytest.fixture(autouse=True, params=["true", "false"])

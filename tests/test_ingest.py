@@ -7,8 +7,9 @@ import pytest
 from roomclime.operators import ingest
 from roomclime.plans import ingest as jobs
 from roomclime.plans.ingest import IngestError, ingest_files, ingest_rooms
+from roomclime.session import session_settings
 from roomclime.sources.csv_files import CsvFiles
-from tests.support import HEADER, at, make_room_list, rows_of, session_settings, write_export
+from tests.support import HEADER, at, make_room_list, rows_of, write_export
 
 LINE = "01/02/2026 00:00,20.0,50,9.0,1.20,8.50"
 READING = (at("2026-02-01 00:00"), 20.0, 50.0, 9.0, 1.2, 8.5)

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from roomclime.models import day_shapes, discomfort, next_day, next_hour, unusual_days
 from roomclime.operators.rollups import hourly_rollup
 from roomclime.queries import inputs, learning
+from roomclime.session import session_settings
 from tests.support import (
     assert_same_rows,
     at,
     make_readings,
     rows_of,
-    session_settings,
     stated_in_sql,
 )
 

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from roomclime.queries.catalogue import QUERIES
-from tests.support import physical_plan, session_settings
+from roomclime.session import session_settings
+from tests.support import physical_plan
 
 
 @pytest.fixture

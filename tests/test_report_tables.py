@@ -7,8 +7,9 @@ import pytest
 from roomclime import ComfortBand
 from roomclime.operators import comfort, comparison, detail, extremes, grids, packing, picks, rollups
 from roomclime.operators.dimensions import calendar_labels
+from roomclime.session import session_settings
 from roomclime.sources.tables import SCHEMAS
-from tests.support import at, frame, make_readings, rows_of, session_settings
+from tests.support import at, frame, make_readings, rows_of
 
 
 @pytest.fixture(scope="module")

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomclime.operators.skew import BROADCAST_BYTES, SaltedJoin, broadcast_if_small, with_position
-from tests.support import assert_same_rows, frame, physical_plan, rows_of, session_settings
+from roomclime.session import session_settings
+from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 
 def largest_task_share(rows) -> float:

@@ -34,7 +34,7 @@ def deliver(spark, inbox, store):
         if rows is not None:
             number = len(list(inbox.iterdir()))
             pq.write_table(arrow_table(rows, SCHEMAS["upload_rows"]), inbox / f"{number}.parquet")
-        catch_up(stream(read_uploads(spark, str(inbox), "parquet", files_per_batch=1), store))
+        catch_up(spark, stream(read_uploads(spark, str(inbox), "parquet", files_per_batch=1), store))
 
     return run
 
@@ -83,7 +83,7 @@ def test_uploads_can_arrive_as_csv(spark, inbox, store):
         '7,2,"Sala, ""A""",2025-03-09T02:45:00,yesterday,"21,5",50,,,',
     ]
     (inbox / "upload.csv").write_text("\n".join(lines))
-    catch_up(ingest.ingest_stream(read_uploads(spark, str(inbox)), store))
+    catch_up(spark, ingest.ingest_stream(read_uploads(spark, str(inbox)), store))
     sender = ('Sala, "A"', at("2025-03-09 02:45"))
     assert rows_of(store.read("readings")) == [
         (7, 1, *sender, at("2025-03-09 02:30"), 21.5, 50.0, None, None, 8.0)
