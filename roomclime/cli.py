@@ -51,8 +51,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the nine report tables from the rooms' CSV files."""
-    rooms = read_room_list(spark, args.room_list)
-    refresh_report(rooms, args.input, args.output, args.stride, ComfortBand(*args.band), args.strict)
+    rooms, band = read_room_list(spark, args.room_list), ComfortBand(*args.band)
+    refresh_report(rooms, args.input, args.output, args.stride, band, args.strict)
 
 
 def _refresh_rooms(spark: SparkSession, args: Arguments) -> None:
@@ -138,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="folder of <table>.parquet")
     query.add_argument("--order-by", nargs="+", metavar="COLUMN")
     query.add_argument("--descending", action="store_true")
-    query.add_argument("--output", help="new folder for the result; without it, show the first rows")
+    query.add_argument("--output", help="new folder for the result (default: show some rows)")
 
     show = command("show", _show)
     show.add_argument("store", help="output folder of a job")
@@ -177,4 +177,6 @@ def _stream_settings(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=STREAMS)
     parser.add_argument("--format", choices=("csv", "parquet"), default="csv")
     parser.add_argument("--files-per-batch", type=int)
-    parser.add_argument("--every", help='keep running, e.g. "1 minute"; without it, catch up and stop')
+    parser.add_argument(
+        "--every", help='keep running, e.g. "1 minute" (default: catch up and stop)'
+    )

@@ -43,6 +43,11 @@ def hour_number(ts: Column | str) -> Column:
     return F.unix_date(F.to_date(ts)).cast("long") * HOURS_PER_DAY + F.hour(ts)
 
 
+def hours_of_day() -> Column:
+    """The array of the hours 0 to 23."""
+    return F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
+
+
 def minutes(count: int) -> Column:
     """A length of time, to add to a time or to compare with the difference of two."""
     return F.make_dt_interval(mins=F.lit(count))

@@ -19,7 +19,7 @@ _KELVIN_AT_ZERO = 273.15
 
 
 def derived_measures(temp: Column, rh: Column) -> dict[str, Column]:
-    """``dpt``, ``vpd`` and ``abs_hum``; null for impossible readings and outside the formula's range."""
+    """``dpt``, ``vpd`` and ``abs_hum``; null where the formula does not apply."""
     exponent = temp * _SLOPE / (temp + _OFFSET)
     saturation = F.exp(exponent) * _KILOPASCALS_AT_ZERO
     pressure = saturation * rh / 100

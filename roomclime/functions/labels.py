@@ -26,7 +26,9 @@ MONTH_NAMES = (
 NO_VALUE = "—"
 
 # Keys of comparison buckets, which sort in time order as text.
-_BUCKET_KEY_FORMATS = {"day": "yyyy-MM-dd", "week": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}
+_BUCKET_KEY_FORMATS = {
+    "day": "yyyy-MM-dd", "week": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"
+}
 
 
 def iso_day(day: Column | str) -> Column:

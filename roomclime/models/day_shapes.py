@@ -8,7 +8,7 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomclime.functions.calendar import HOURS_PER_DAY
@@ -27,30 +27,34 @@ def cluster_days(hourly: DataFrame, store: TableStore, kinds: int = 6) -> DataFr
     """
     assigned = _assign(materialise(day_shapes(hourly)), kinds)
     mean_shape = F.array(*[F.expr(f"avg(shape[{hour}])") for hour in range(HOURS_PER_DAY)])
-    draft = store.draft()
-    draft.replace(
-        "day_shapes",
-        assigned.groupBy("cluster").agg(F.count("*").alias("n_days"), mean_shape.alias("mean_shape")),
+    kinds_of_day = assigned.groupBy("cluster").agg(
+        F.count("*").alias("n_days"), mean_shape.alias("mean_shape")
     )
-    # One row per kind.
+    draft = store.draft()
+    draft.replace("day_shapes", kinds_of_day)
+    # The table has at most one row per kind.
     means = F.broadcast(draft.publish().read("day_shapes"))
     squares = F.zip_with("shape", "mean_shape", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(means, "cluster").select("room", "day", "cluster", distance.alias("distance"))
+    distance = F.sqrt(_array_sum(squares)).alias("distance")
+    return assigned.join(means, "cluster").select("room", "day", "cluster", distance)
 
 
 def day_shapes(hourly: DataFrame) -> DataFrame:
     """The ``shape`` of each room and day that has all 24 hours."""
     by_day = hourly.withColumn("day", F.to_date("hour_start"))
-    total = F.aggregate("temp", F.lit(0.0), lambda total, temp: total + temp)
+    levels = F.array_repeat(_array_sum(F.col("temp")) / HOURS_PER_DAY, HOURS_PER_DAY)
+    shape = F.zip_with("temp", levels, lambda temp, level: temp - level)
     return (
         pack(by_day, ["room", "day"], "hour_start", {"temp": F.col("temp")})
         .where(F.size("temp") == HOURS_PER_DAY)
-        .withColumn("level", total / HOURS_PER_DAY)
-        .select("room", "day", "level", F.transform("temp", lambda temp: temp - F.col("level")).alias("shape"))
+        .select("room", "day", shape.alias("shape"))
     )
 
 
+def _array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def _assign(shapes: DataFrame, kinds: int) -> DataFrame:
     count = shapes.count()
     if count == 0:

@@ -24,7 +24,7 @@ _FAR_OUTSIDE = {"temp": 3.0, "rh": 10.0}
 
 
 def comfort_days(readings: DataFrame, band: ComfortBand = DEFAULT_BAND) -> DataFrame:
-    """What the model reads: each room's daily ``temp`` and ``rh``, and its ``share`` in the band."""
+    """What the model reads: each room's daily ``temp``, ``rh`` and ``share`` in the band."""
     needed = figures.in_band(band) | figures.totals("temp", "rh")
     return tally(readings, ["room", F.to_date("ts").alias("day")], needed).select(
         "room",

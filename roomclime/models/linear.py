@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +29,9 @@ def with_prior(examples: DataFrame, n_features: int, labels: Sequence[float]) ->
         feature_vector(unit).alias("features"), F.explode(F.lit(list(labels))).alias("label")
     )
     return examples.select("features", "label").union(prior)
+
+
+def fit_changes(examples: DataFrame, n_features: int) -> LinearRegressionModel:
+    """Fit a ``label`` that is a change, and so 0 without news, by least squares in one pass."""
+    regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6)
+    return regression.fit(with_prior(examples, n_features, labels=[0.0]))

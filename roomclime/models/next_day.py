@@ -1,112 +1,120 @@
 """A forecast of each room's coming day, hour by hour, with intervals.
 
-The forecast is the room's recent daily profile, plus the part of the last day's departure from it
-that tends to last. How much lasts is fitted for each measure over all pairs of consecutive days.
-The same pairs give the errors from which the intervals are sized: each room by its own errors,
-and all rooms together so that the wanted share of past hours would have been covered.
+The starting point is the last day's level plus the room's recent daily cycle. A regression over all
+pairs of consecutive days then learns how much of the last day's oddities lasts, and how fast the
+level returns to that of the week. Its errors size the intervals: each room's by its own errors, and
+all of them together so that the wanted share of past hours would have been covered.
 """
 
 from functools import reduce
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomclime.functions.calendar import HOURS_PER_DAY
 from roomclime.functions.rounding import round_scaled
-from roomclime.models.linear import clipped, feature_vector, with_prior
+from roomclime.models.linear import clipped, feature_vector, fit_changes
 from roomclime.operators.grids import pack_hours, unpack_hours
 from roomclime.settings import MEAN_DECIMALS, REQUIRED_MEASURES
 from roomclime.sources.scratch import materialise
 
-# The profile is taken over this many logged days.
-_RECENT_DAYS = 7
+_CYCLE_DAYS = 14
+_LEVEL_DAYS = 7
 
-# A departure from the profile by more than this, in °C and %, is treated as a fault.
-_MAX_DEPARTURE = {"temp": 6.0, "rh": 25.0}
+# A departure by more than this, in °C and %, is taken for a fault and counts as only this much.
+_MAX_DEPARTURE = {"temp": 10.0, "rh": 30.0}
 
 # A room's own errors outweigh those of all rooms once it has this many hours of them.
-_PRIOR_HOURS = 24
+_PRIOR_HOURS = 48
 
 
 def next_day_forecast(hourly: DataFrame, coverage: float = 0.9) -> DataFrame:
-    """24 rows per room and ``metric`` (``temp``, ``rh``) for the day after the room's last one.
+    """24 rows per room for the day after its last one, with the expected ``temp`` and ``rh``.
 
-    ``low`` and ``high`` are meant to hold the share ``coverage`` of the hours to come. They are
-    null only if no room has two consecutive days to learn from.
+    ``<measure>_low`` and ``<measure>_high`` are meant to hold the share ``coverage`` of the hours
+    to come. They are null only if no room has two consecutive days to learn from.
     """
-    cells = hourly.select(
-        "room", F.to_date("hour_start").alias("day"), F.hour("hour_start").alias("hour"), *REQUIRED_MEASURES
+    cells = hourly.repartition("room").withColumns(
+        {"day": F.to_date("hour_start"), "hour": F.hour("hour_start")}
     )
-    dense = unpack_hours(pack_hours(cells.repartition("room"), ["room", "day"], REQUIRED_MEASURES), REQUIRED_MEASURES)
-    series = dense.unpivot(["room", "day", "hour"], list(REQUIRED_MEASURES), "metric", "value")
-    history = materialise(_at_end_of_each_day(series))
-    return reduce(DataFrame.union, [_forecast(history, metric, coverage) for metric in REQUIRED_MEASURES])
+    days = materialise(pack_hours(cells, ["room", "day"], REQUIRED_MEASURES)).repartition("room")
+    forecasts = [_forecast(days, measure, coverage) for measure in REQUIRED_MEASURES]
+    return reduce(lambda left, right: left.join(right, ["room", "hour_start"]), forecasts)
 
 
-def _at_end_of_each_day(series: DataFrame) -> DataFrame:
-    """What was known of each hour of the day when a day ended, and its value on the next day."""
-    room = Window.partitionBy("room", "metric")
-    same_day = Window.partitionBy("room", "metric", "day")
-    same_hour = Window.partitionBy("room", "metric", "hour").orderBy("day")
-    recent = F.percentile("value", 0.5).over(same_hour.rowsBetween(1 - _RECENT_DAYS, 0))
-    is_followed = F.lead("day").over(same_hour) == F.date_add("day", 1)
-    departure = F.col("departure")
-    return (
-        series.withColumns({"recent": recent, "outcome": F.when(is_followed, F.lead("value").over(same_hour))})
-        .withColumn("profile", F.coalesce("recent", F.median("value").over(same_day)))
-        .withColumn("departure", F.col("value") - F.col("profile"))
-        .withColumns(
-            {
-                "day_departure": F.median(departure).over(same_day),
-                "last_departure": F.max_by(departure, F.when(departure.isNotNull(), F.col("hour"))).over(same_day),
-                "is_last_day": F.col("day") == F.max("day").over(room),
-            }
-        )
+def _forecast(days: DataFrame, measure: str, coverage: float) -> DataFrame:
+    limit = _MAX_DEPARTURE[measure]
+    features = _features(limit)
+    start = F.col("level") + F.col("cycle")
+    hours = unpack_hours(days.select("room", "day", F.col(measure).alias("value")), ["value"])
+    examples = materialise(_at_end_of_each_day(hours, limit)).withColumns(
+        {"features": feature_vector(features), "label": clipped(F.col("outcome") - start, limit)}
     )
+    model = fit_changes(examples.dropna(subset="label"), len(features))
 
+    expected, margin = start + F.col("prediction"), F.col("margin")
+    values = {"": expected, "_low": expected - margin, "_high": expected + margin}
+    rounded = [
+        round_scaled(value, MEAN_DECIMALS[measure]).alias(measure + suffix)
+        for suffix, value in values.items()
+    ]
+    tomorrow = F.timestamp_add("HOUR", "hour", F.date_add("day", 1).cast("timestamp_ntz"))
+    last_days = _last_days_with_margin(model.transform(examples), coverage)
+    return last_days.select("room", tomorrow.alias("hour_start"), *rounded)
 
-def _forecast(history: DataFrame, metric: str, coverage: float) -> DataFrame:
-    limit = _MAX_DEPARTURE[metric]
-    features = _features(limit)
-    examples = history.where(F.col("metric") == metric).withColumns(
-        {"features": feature_vector(features), "label": clipped(F.col("outcome") - F.col("profile"), limit)}
-    )
-    regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6)
-    model = regression.fit(with_prior(examples.where("label is not null"), len(features), labels=[0.0]))
-    predicted = model.transform(examples).withColumn("error", F.abs(F.col("label") - F.col("prediction")))
 
-    centre = F.col("profile") + F.col("prediction")
-    values = {"forecast": centre, "low": centre - F.col("margin"), "high": centre + F.col("margin")}
-    next_midnight = F.date_add("day", 1).cast("timestamp_ntz")
+def _at_end_of_each_day(hours: DataFrame, limit: float) -> DataFrame:
+    """What was known of each hour of the day when a day ended, and its value on the next day."""
+    same_day = Window.partitionBy("room", "day")
+    same_hour = Window.partitionBy("room", "hour").orderBy("day_number")
+    cycle_days = same_hour.rowsBetween(1 - _CYCLE_DAYS, 0)
+    level_days = same_hour.rangeBetween(1 - _LEVEL_DAYS, 0)
+
+    value, flat = F.col("value"), F.col("flat")
+    swing = clipped(value - F.avg(value).over(same_day), limit)
+    # The mean of a day with few hours is itself part of the cycle, so such a day counts little.
+    weight = F.when(value.isNotNull(), (F.count(value).over(same_day) / HOURS_PER_DAY) ** 4)
+    weighted_swings = F.sum(F.col("swing") * F.col("weight")).over(cycle_days)
+    last_flat = F.max_by(flat, F.when(flat.isNotNull(), F.col("hour"))).over(same_day)
+    next_day = F.lead("day").over(same_hour)
     return (
-        _with_margin(predicted, coverage)
-        .where("is_last_day")
-        .select(
-            "room",
-            "metric",
-            F.timestamp_add("HOUR", "hour", next_midnight).alias("hour_start"),
-            *[round_scaled(value, MEAN_DECIMALS[metric]).alias(name) for name, value in values.items()],
+        hours.withColumns({"swing": swing, "weight": weight, "day_number": F.unix_date("day")})
+        .withColumn("cycle", weighted_swings / F.sum("weight").over(cycle_days))
+        .fillna({"cycle": 0.0})
+        .withColumn("flat", value - F.col("cycle"))
+        .withColumns({"level": F.median(flat).over(same_day), "last_flat": last_flat})
+        .withColumns(
+            {
+                "recent_level": F.avg("level").over(level_days),
+                "outcome": F.when(next_day == F.date_add("day", 1), F.lead(value).over(same_hour)),
+                "is_last_day": next_day.isNull(),
+            }
         )
+        .drop("value", "swing", "weight")
     )
 
 
 def _features(limit: float) -> list[Column]:
-    nearness = 1 - F.col("hour") / HOURS_PER_DAY
-    same_hour, whole_day, last_hour = (
-        clipped(F.col(name), limit) for name in ("departure", "day_departure", "last_departure")
-    )
-    return [same_hour, whole_day, last_hour, (last_hour - whole_day) * nearness]
+    def departure(name: str) -> Column:
+        return clipped(F.col(name) - F.col("level"), limit)
 
+    lateness = F.col("hour") / HOURS_PER_DAY
+    return [
+        departure("flat"),
+        departure("last_flat"),
+        departure("last_flat") * lateness,
+        departure("recent_level") * lateness,
+    ]
 
-def _with_margin(predicted: DataFrame, coverage: float) -> DataFrame:
+
+def _last_days_with_margin(predicted: DataFrame, coverage: float) -> DataFrame:
+    error = F.abs(F.col("label") - F.col("prediction"))
+    pooled_error = F.lit(predicted.agg(F.avg(error)).first()[0]).cast("double")
     room = Window.partitionBy("room")
-    pooled_error = F.lit(predicted.agg(F.avg("error")).first()[0]).cast("double")
-    own_errors = F.coalesce(F.sum("error").over(room), F.lit(0.0))
-    scaled = predicted.withColumn(
-        "usual_error", (own_errors + pooled_error * _PRIOR_HOURS) / (F.count("error").over(room) + _PRIOR_HOURS)
-    )
+    errors = F.coalesce(F.sum(error).over(room), F.lit(0.0)) + pooled_error * _PRIOR_HOURS
+    hours = F.count(error).over(room) + _PRIOR_HOURS
+    scaled = predicted.withColumn("usual_error", errors / hours)
     # Rounded ratios take few distinct values, which makes their exact percentile cheap.
-    ratio = round_scaled(F.try_divide("error", "usual_error"), 2)
-    factor = scaled.agg(F.percentile(ratio, coverage)).first()[0]
-    return scaled.withColumn("margin", F.col("usual_error") * (factor or 0.0))
+    ratio = round_scaled(F.try_divide(error, "usual_error"), 2)
+    factor = scaled.agg(F.percentile(ratio, coverage)).first()[0] or 0.0
+    return scaled.where("is_last_day").withColumn("margin", F.col("usual_error") * factor)

@@ -8,12 +8,12 @@ common to all rooms stands in for its own.
 import math
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomclime.functions.calendar import HOURS_PER_DAY, hour_number
-from roomclime.models.linear import clipped, feature_vector, with_prior
+from roomclime.models.linear import clipped, feature_vector, fit_changes
 
 # A room that changes by more degrees in an hour has a faulty probe more often than not.
 _MAX_CHANGE = 2.0
@@ -25,8 +25,7 @@ _RECENT_DAYS = 28
 def train(hourly: DataFrame, cutoff: date, model_dir: str) -> None:
     """Fit the model to the hours before ``cutoff`` and save it in the new folder ``model_dir``."""
     examples = _examples(hourly.where(F.to_date("hour_start") < cutoff))
-    regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6)
-    regression.fit(with_prior(examples, len(_features()), labels=[0.0])).save(model_dir)
+    fit_changes(examples, len(_features())).save(model_dir)
 
 
 def forecast(hourly: DataFrame, start: date, model_dir: str) -> DataFrame:
@@ -50,9 +49,11 @@ def forecast(hourly: DataFrame, start: date, model_dir: str) -> DataFrame:
 
 def _examples(hourly: DataFrame) -> DataFrame:
     def hours_ago(name: str, hours: int) -> Column:
-        return F.first(name).over(Window.partitionBy("room").orderBy("number").rangeBetween(-hours, -hours))
+        in_order = Window.partitionBy("room").orderBy("number")
+        return F.first(name).over(in_order.rangeBetween(-hours, -hours))
 
-    earlier_days = Window.partitionBy("room", "hour").orderBy("number").rowsBetween(-_RECENT_DAYS, -1)
+    same_hour = Window.partitionBy("room", "hour").orderBy("number")
+    earlier_days = same_hour.rowsBetween(-_RECENT_DAYS, -1)
     return (
         hourly.withColumns({"number": hour_number("hour_start"), "hour": F.hour("hour_start")})
         .withColumn("previous", hours_ago("temp", 1))

@@ -18,6 +18,9 @@ _SEASON_DAYS = 14
 # The smallest differences that loggers resolve. No room counts as steadier than this.
 _RESOLUTION = {"temp": 0.1, "rh": 0.5, "dpt": 0.1, "vpd": 0.01, "abs_hum": 0.05}
 
+# Values are counted in whole tenths of their resolution, so that sums do not depend on row order.
+_STEPS_PER_RESOLUTION = 10
+
 # Turns a median absolute deviation into a standard deviation, for normal data.
 _MAD_TO_DEVIATION = 1.4826
 
@@ -29,26 +32,16 @@ def unusual_day_scores(hourly: DataFrame) -> DataFrame:
     ``measure``, ``aspect`` and ``deviation`` describe the largest of them, and ``place`` ranks the
     room's days from the most unusual one.
     """
-    level_off = F.col("level") - F.col("usual_level")
-    shape_off = F.col("roughness") - F.col("usual_roughness")
-    deviations = _day_summaries(hourly).select(
-        "room",
-        "day",
-        "measure",
-        "n_hours",
-        _in_deviations(level_off).alias("level"),
-        # Following the daily cycle more closely than usual is not a fault.
-        F.greatest(_in_deviations(shape_off), F.lit(0.0)).alias("shape"),
-    )
     deviation = F.col("deviation")
+    hundredths = F.rint(deviation * 100)
     most_unusual_first = Window.partitionBy("room").orderBy(F.desc("score"), "day")
     return (
-        deviations.unpivot(["room", "day", "measure", "n_hours"], ["level", "shape"], "aspect", "deviation")
-        .withColumn("deviation", round_scaled(deviation, 3))
+        _deviations(_day_summaries(hourly))
+        .unpivot(["room", "day", "measure", "n_hours"], ["level", "shape"], "aspect", "deviation")
         .groupBy("room", "day")
         .agg(
             F.max("n_hours").cast("int").alias("n_hours"),
-            round_scaled(F.sqrt(F.avg(deviation * deviation)), 3).alias("score"),
+            round_scaled(F.sqrt(F.avg(hundredths * hundredths)) / 100, 3).alias("score"),
             F.max(F.struct(F.abs(deviation), "measure", "aspect", "deviation")).alias("largest"),
         )
         .select(
@@ -65,33 +58,47 @@ def unusual_day_scores(hourly: DataFrame) -> DataFrame:
 
 
 def _day_summaries(hourly: DataFrame) -> DataFrame:
-    """Each day's level and roughness without the daily cycle, beside the room's usual ones."""
-    value = F.col("value")
-    season = _within().orderBy(F.unix_date("day")).rangeBetween(-_SEASON_DAYS, _SEASON_DAYS)
-    values = F.create_map(*[part for name in MEASURES for part in (F.lit(name), F.col(name))])
+    """Each day's ``level`` and ``roughness`` in each measure, once the daily cycle is taken out."""
+    in_steps = [
+        F.struct(
+            F.lit(measure).alias("measure"),
+            F.rint(F.col(measure) / _RESOLUTION[measure] * _STEPS_PER_RESOLUTION).alias("value"),
+        )
+        for measure in MEASURES
+    ]
+    value, flat = F.col("value"), F.col("flat")
+    variance = F.avg(flat * flat) - F.avg(flat) * F.avg(flat)
     return (
         hourly.repartition("room")
-        .select(
-            "room",
-            F.to_date("hour_start").alias("day"),
-            F.hour("hour_start").alias("hour"),
-            F.explode(values).alias("measure", "value"),
-        )
-        .where(value.isNotNull())
-        .withColumn("swing", value - F.avg(value).over(_within("day")))
-        .withColumn("value", value - F.median("swing").over(_within("hour")))
+        .withColumns({"day": F.to_date("hour_start"), "hour": F.hour("hour_start")})
+        .select("room", "day", "hour", F.inline(F.array(*in_steps)))
+        .dropna(subset="value")
+        .withColumn("swing", F.rint(value - F.avg(value).over(_within("day"))))
+        .withColumn("flat", value - F.median("swing").over(_within("hour")))
         .groupBy("room", "measure", "day")
-        .agg(F.count("*").alias("n_hours"), F.avg(value).alias("level"), F.stddev_pop(value).alias("roughness"))
-        .withColumns(
-            {"usual_level": F.percentile("level", 0.5).over(season), "usual_roughness": F.median("roughness").over(_within())}
+        .agg(
+            F.count("*").alias("n_hours"),
+            F.avg(flat).alias("level"),
+            F.sqrt(F.greatest(variance, F.lit(0.0))).alias("roughness"),
         )
     )
 
 
-def _in_deviations(difference: Column) -> Column:
-    resolution = F.coalesce(*[F.when(F.col("measure") == name, step) for name, step in _RESOLUTION.items()])
+def _deviations(days: DataFrame) -> DataFrame:
+    season = _within().orderBy(F.unix_date("day")).rangeBetween(-_SEASON_DAYS, _SEASON_DAYS)
+    differences = {
+        "level": F.col("level") - F.percentile("level", 0.5).over(season),
+        "shape": F.col("roughness") - F.median("roughness").over(_within()),
+    }
+    # Following the daily cycle more closely than usual is not a fault.
+    shape = F.greatest(_in_deviations("shape"), F.lit(0.0))
+    deviations = {"level": _in_deviations("level"), "shape": shape}
+    return days.withColumns(differences).withColumns(deviations)
+
+
+def _in_deviations(difference: str) -> Column:
     spread = F.median(F.abs(difference)).over(_within()) * _MAD_TO_DEVIATION
-    return difference / F.greatest(spread, resolution)
+    return round_scaled(F.col(difference) / F.greatest(spread, F.lit(_STEPS_PER_RESOLUTION)), 2)
 
 
 def _within(*columns: str) -> WindowSpec:

@@ -26,7 +26,8 @@ def comfort_share(readings: DataFrame, band: ComfortBand = DEFAULT_BAND) -> Data
     place of readings must have been counted against the same band.
     """
     bounds = [F.lit(float(bound)).alias(name) for name, bound in asdict(band).items()]
-    return tally(readings, ["room"], figures.in_band(band)).select("room", *bounds, *figures.shares())
+    counts = tally(readings, ["room"], figures.in_band(band))
+    return counts.select("room", *bounds, *figures.shares())
 
 
 def comfort_by_band(readings: DataFrame, bands: Mapping[int, ComfortBand]) -> DataFrame:
@@ -82,7 +83,10 @@ def comfort_time_weighted(
     covered = seconds(F.lit(True)).cast("double")
     return timed.groupBy("room").agg(
         (covered / 60).alias("covered_minutes"),
-        *[percent(seconds(F.col(f"{name}_inside")), covered).alias(f"{name}_pct") for name in SHARES],
+        *[
+            percent(seconds(F.col(f"{name}_inside")), covered).alias(f"{name}_pct")
+            for name in SHARES
+        ],
     )
 
 
@@ -101,7 +105,10 @@ def degree_hours(hourly: DataFrame, band: ComfortBand = DEFAULT_BAND) -> DataFra
     }
     return hourly.groupBy("room", period_start("hour_start", "month").alias("month_start")).agg(
         F.count("*").cast("int").alias("n_hours"),
-        *[sum_of_rounded(F.greatest(by, F.lit(0.0)), 2).alias(name) for name, by in excesses.items()],
+        *[
+            sum_of_rounded(F.greatest(by, F.lit(0.0)), 2).alias(name)
+            for name, by in excesses.items()
+        ],
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roomclime.functions.aggregates import mean_of_rounded
 from roomclime.functions.calendar import GRAINS, period_start
+from roomclime.functions.cases import case_of
 from roomclime.functions.labels import bucket_key, bucket_label
 from roomclime.functions.rounding import round_scaled
 
@@ -27,7 +28,7 @@ def room_comparison(hourly: DataFrame, grains: Sequence[str] = GRAINS) -> DataFr
     """Each room's temperature and humidity per day, week, month and year, in one pass."""
 
     def by_grain(text: Callable[[str, str], Column]) -> Column:
-        return F.coalesce(*[F.when(F.col("grain") == grain, text("start", grain)) for grain in grains])
+        return case_of("grain", {grain: text("start", grain) for grain in grains})
 
     buckets = [
         F.struct(F.lit(grain).alias("grain"), period_start("hour_start", grain).alias("start"))

@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomclime.sources.scratch import materialise, written_table
@@ -32,9 +32,12 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node")) for end in "ab"]
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node"))
+
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
+        edges.withColumn("first", F.least(ranked("a"), ranked("b")))
+        .withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
         .agg(F.min("first")["node"].alias("component"))
     )

@@ -1,6 +1,7 @@
 """Monthly temperature extremes with the sensor spikes clipped away."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ _SLACK = 1 + 1e-9
 _Attach = Callable[[DataFrame, str, Column, Column], DataFrame]
 
 
-def despiked_extremes(readings: DataFrame, deviations: float = 3.5, max_passes: int = 10) -> DataFrame:
+def despiked_extremes(
+    readings: DataFrame, deviations: float = 3.5, max_passes: int = 10
+) -> DataFrame:
     """Each room's lowest and highest temperature of a month after repeated sigma clipping.
 
     A pass drops, for good, all values more than so many standard ``deviations`` from the mean of
@@ -29,12 +32,13 @@ def despiked_extremes(readings: DataFrame, deviations: float = 3.5, max_passes:
     """
     month = period_start("ts", "month").alias("month_start")
     histogram = materialise(readings.groupBy("room", month, "temp").agg(F.count("*").alias("n")))
-    crowded = crowded_groups(histogram, _MONTH)
+    clip = partial(_clip, deviations=deviations, max_passes=max_passes)
+    crowded = crowded_groups(histogram, _MONTH, weight=max_passes)
     if crowded is None:
-        return _clip(histogram, _attach_by_window, deviations, max_passes)
-    ordinary = _clip(histogram.join(crowded, _MONTH, "left_anti"), _attach_by_window, deviations, max_passes)
+        return clip(histogram, _attach_by_window)
+    ordinary = histogram.join(crowded, _MONTH, "left_anti")
     spread = materialise(histogram.join(crowded, _MONTH, "left_semi"))
-    return ordinary.union(_clip(spread, _attach_by_join, deviations, max_passes))
+    return clip(ordinary, _attach_by_window).union(clip(spread, _attach_by_join))
 
 
 def _clip(histogram: DataFrame, attach: _Attach, deviations: float, max_passes: int) -> DataFrame:

@@ -66,7 +66,7 @@ def day_sizes(readings: DataFrame) -> DataFrame:
 
 
 def day_catalogue(readings: DataFrame) -> DataFrame:
-    """The :func:`day_sizes`, each with its ``label`` and the room's ``first_day`` and ``last_day``."""
+    """The :func:`day_sizes` with a ``label``, and the room's ``first_day`` and ``last_day``."""
     room = Window.partitionBy("room")
     return day_sizes(readings).withColumns(
         {
@@ -85,8 +85,8 @@ def detail_of_days(
 ) -> DataFrame:
     """The :func:`daily_detail` of some rows of the :func:`day_sizes`. Other days are not sorted."""
     wanted = broadcast_if_small(days.select("room", "day", "n"))
-    on_those_days = readings.withColumn("day", F.to_date("ts")).join(wanted, ["room", "day"], "left_semi")
-    return daily_detail(on_those_days, stride, measures, sizes=wanted)
+    dated = readings.withColumn("day", F.to_date("ts"))
+    return daily_detail(dated.join(wanted, ["room", "day"], "left_semi"), stride, measures, wanted)
 
 
 def latest_day(readings: DataFrame, stride: int = DEFAULT_STRIDE) -> DataFrame:
@@ -95,7 +95,7 @@ def latest_day(readings: DataFrame, stride: int = DEFAULT_STRIDE) -> DataFrame:
 
 
 def day_comfort(detail: DataFrame, band: ComfortBand = DEFAULT_BAND) -> DataFrame:
-    """The percentage of each day's points inside the temperature range, the humidity range and both."""
+    """The percentage of each day's points inside either range of the band, and inside both."""
     n_points = F.count("*")
     shares = [
         percent(F.count_if(test), n_points, nearest_away).alias(f"{name}_pct")
@@ -106,7 +106,9 @@ def day_comfort(detail: DataFrame, band: ComfortBand = DEFAULT_BAND) -> DataFram
 
 def day_profile_rows(detail: DataFrame) -> DataFrame:
     """One row per room and day, with the 24 hourly means of its points in ``temp`` and ``rh``."""
-    means = [mean_of_rounded(F.col(name), MEAN_DECIMALS[name]).alias(name) for name in REQUIRED_MEASURES]
+    means = [
+        mean_of_rounded(F.col(name), MEAN_DECIMALS[name]).alias(name) for name in REQUIRED_MEASURES
+    ]
     cells = detail.groupBy("room", "day", F.hour("ts").alias("hour")).agg(*means)
     return pack_hours(cells, ["room", "day"], REQUIRED_MEASURES)
 
@@ -124,7 +126,9 @@ def detail_sampling_error(
     ``missed_high`` and ``missed_low`` are the degrees by which the readings pass the points'
     extremes. ``full_both_pct`` and ``detail_both_pct`` are the comfort shares of the two.
     """
-    points = {f"point_{name}": F.when(_is_point(stride), _as_point(name)) for name in REQUIRED_MEASURES}
+    points = {
+        f"point_{name}": F.when(_is_point(stride), _as_point(name)) for name in REQUIRED_MEASURES
+    }
     days = (
         _numbered_days(readings, REQUIRED_MEASURES)
         .withColumns(points)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomclime.functions.aggregates import ordered_rows
-from roomclime.functions.calendar import HOURS_PER_DAY
+from roomclime.functions.calendar import hours_of_day
 from roomclime.functions.labels import day_label, hour_label, iso_day, when_label
 from roomclime.operators import packing
 from roomclime.operators.extremes import EXTREME_COLUMNS
@@ -63,7 +63,8 @@ def _periods(periods: DataFrame, order: str, *bounds: Column) -> DataFrame:
     extremes = [
         when_label(name).alias(name) if name.endswith("_when") else name for name in EXTREME_COLUMNS
     ]
-    return packing.pack(periods, ["room"], order, {"periods": F.struct(*extremes, *bounds, "label")})
+    record = F.struct(*extremes, *bounds, "label")
+    return packing.pack(periods, ["room"], order, {"periods": record})
 
 
 def _days(detail: DataFrame) -> DataFrame:
@@ -86,4 +87,4 @@ def _pattern(typical: DataFrame) -> DataFrame:
 
 
 def _hours() -> Column:
-    return F.transform(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)), hour_label).alias("hours")
+    return F.transform(hours_of_day(), hour_label).alias("hours")

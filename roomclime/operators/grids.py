@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomclime.functions import figures
-from roomclime.functions.calendar import HOURS_PER_DAY
+from roomclime.functions.calendar import hours_of_day
 from roomclime.functions.labels import hour_label, month_name
 from roomclime.operators.tallies import tally
 
@@ -57,17 +57,17 @@ def pack_hours(cells: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
     """Fold cells with at most one row per key and ``hour`` into arrays of 24 slots per key."""
 
     def slots(value: str) -> Column:
-        hours = F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
-        return F.transform(hours, lambda hour: F.try_element_at("by_hour", hour)[value]).alias(value)
+        return F.transform(hours_of_day(), lambda hour: F.try_element_at("by_hour", hour)[value])
 
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour", F.struct(*values))))
-    return cells.groupBy(*keys).agg(by_hour.alias("by_hour")).select(*keys, *map(slots, values))
+    rows = cells.groupBy(*keys).agg(by_hour.alias("by_hour"))
+    return rows.select(*keys, *[slots(value).alias(value) for value in values])
 
 
 def unpack_hours(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     """Unfold arrays of 24 slots into 24 rows with ``hour``. A null array gives null values."""
     keys = [name for name in rows.columns if name not in values]
-    hours = rows.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
+    hours = rows.withColumn("hour", F.explode(hours_of_day()))
     return hours.select(*keys, "hour", *[F.get(value, "hour").alias(value) for value in values])
 
 

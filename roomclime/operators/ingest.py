@@ -14,7 +14,7 @@ from roomclime.sources.csv_files import HEADERS, CsvFiles
 def file_layouts(files: CsvFiles) -> DataFrame:
     """Each file's verdict as in :func:`header_check`, with its ``file_id`` and ``places``.
 
-    ``places`` holds the cell of each required header, counted from 1; of a repeated name, the first.
+    ``places`` holds the first cell that has each required header, counted from 1.
     """
     names = F.coalesce(F.transform(split_cells(F.col("header")), unquote), F.array())
     required = F.lit(list(HEADERS.values()))
@@ -46,7 +46,7 @@ def room_sources(room_list: DataFrame, layouts: DataFrame) -> DataFrame:
     usable = F.col("usable")
     last_usable = entries.where(usable).groupBy("room").agg(F.max("entry_no").alias("entry_no"))
     first_refused = entries.where(~usable).agg(F.min("entry_no").alias("entry_no"))
-    deciding = last_usable.select("entry_no").union(first_refused).withColumn("decides", F.lit(True))
+    deciding = last_usable.drop("room").union(first_refused).withColumn("decides", F.lit(True))
     decides = F.col("decides").isNotNull()
     status = (
         F.when(usable.isNull(), "absent")
@@ -68,7 +68,7 @@ def room_lines(files: CsvFiles, layouts: DataFrame, sources: DataFrame) -> DataF
 
     Rooms that share a file each get its lines. The header is among them, as an unreadable line.
     """
-    loaded = sources.where(F.col("status") == "loaded").join(layouts, "file_path")
+    loaded = _loaded(sources).join(layouts, "file_path")
     return _parse_lines(files.lines, loaded.select("file_id", "places", "room"), keep=["room"])
 
 
@@ -85,7 +85,7 @@ def ingest_audit(lines: DataFrame, sources: DataFrame) -> DataFrame:
         (n_read - n_kept).alias("n_dropped"),
         *[(n_read - F.count(column)).alias(f"bad_{cause}") for cause, column in CAUSES.items()],
     )
-    return sources.where(F.col("status") == "loaded").select("room", "file_path").join(counts, "room")
+    return _loaded(sources).join(counts, "room")
 
 
 def file_readings(files: CsvFiles, layouts: DataFrame) -> DataFrame:
@@ -115,6 +115,10 @@ def archive_lines(files: CsvFiles) -> DataFrame:
     return numbered.select("file_path", (F.col("position") + 1).alias("line_no"), "line_text")
 
 
+def _loaded(sources: DataFrame) -> DataFrame:
+    return sources.where("status = 'loaded'").select("room", "file_path")
+
+
 def _usable(layouts: DataFrame) -> DataFrame:
     return layouts.where("usable").select("file_id", "places", "file_path")
 

@@ -42,18 +42,17 @@ def heatmap_median_polish(readings: DataFrame, sweeps: int = 4) -> DataFrame:
         _cell_tallies(readings)
         .select("room", "day", "hour", figures.mean("temp", HEAT_MAP_DECIMALS))
         .repartition("room")
-        .withColumns(
-            {"day_effect": F.lit(0.0), "hour_effect": F.lit(0.0), "residual": F.rint(F.col("temp") * scale)}
-        )
+        .withColumns({"day_effect": F.lit(0.0), "hour_effect": F.lit(0.0)})
+        .withColumn("residual", F.rint(F.col("temp") * scale))
     )
+    residual, median = F.col("residual"), F.col("median")
     for line in ("day", "hour") * sweeps:
-        effect = f"{line}_effect"
-        cells = cells.withColumn("median", F.median("residual").over(Window.partitionBy("room", line)))
-        cells = cells.withColumns(
-            {effect: F.col(effect) + F.col("median"), "residual": F.col("residual") - F.col("median")}
-        )
+        effect, same_line = f"{line}_effect", Window.partitionBy("room", line)
+        cells = cells.withColumn("median", F.median(residual).over(same_line))
+        cells = cells.withColumns({effect: F.col(effect) + median, "residual": residual - median})
     parts = ("day_effect", "hour_effect", "residual")
-    return cells.withColumns({name: round_scaled(F.col(name) / scale, 9) for name in parts}).drop("median")
+    in_degrees = {name: round_scaled(F.col(name) / scale, 9) for name in parts}
+    return cells.withColumns(in_degrees).drop("median")
 
 
 def _cell_tallies(readings: DataFrame) -> DataFrame:

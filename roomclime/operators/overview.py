@@ -21,20 +21,20 @@ def home_overview(reports: DataFrame) -> DataFrame:
 
     ``reports`` holds ``room`` and its nested ``report``, with at least ``HOME_PAGE_SCHEMA``.
     """
-    card = ["week_start", "temp_max", "temp_min", "rh_max", "rh_min"]
-    rooms = reports.select("room", "report.hourly.*", F.element_at("report.weeks", -1).alias("week"))
-    hours = rooms.select(
-        "room",
-        "week.*",
-        F.to_date("week.start_iso").alias("week_start"),
-        F.inline(F.arrays_zip("t", "temp")),
+    extremes = ["temp_max", "temp_min", "rh_max", "rh_min"]
+    last_week = F.element_at("report.weeks", -1)
+    return (
+        reports.select("room", "report.hourly.*", last_week.alias("week"))
+        .select("room", "week.*", F.inline(F.arrays_zip("t", "temp")))
+        .withColumns({"bucket_key": F.substring("t", 1, 7), "week_start": F.to_date("start_iso")})
+        .groupBy("room", "bucket_key", "week_start", *extremes)
+        .agg(bucket_mean("temp"))
+        .select("room", "bucket_key", "temp", "week_start", *extremes)
     )
-    month = F.substring_index("t", "-", 2).alias("bucket_key")
-    return hours.groupBy("room", month, *card).agg(bucket_mean("temp")).select("room", "bucket_key", "temp", *card)
 
 
 def room_overview(summary: DataFrame, weeks: DataFrame, comfort: DataFrame) -> DataFrame:
-    """Each room's header line, the cards of its last week, its all-time comfort and its last day."""
+    """Each room's header line, its last week's cards, its all-time comfort and its last day."""
 
     def degrees(name: str) -> Column:
         return F.concat(number_label(F.col(name), 1), F.lit(" °C")).alias(f"{name}_card")
@@ -43,7 +43,9 @@ def room_overview(summary: DataFrame, weeks: DataFrame, comfort: DataFrame) -> D
         return F.format_string("%s%%", name).alias(f"{name}_card")
 
     header = F.format_string(
-        "Del %s al %s · %s lecturas", day_label("date_start"), day_label("date_end"), count_label("n")
+        "Del %s al %s · %s lecturas", day_label(
+            "date_start"
+        ), day_label("date_end"), count_label("n")
     )
     return (
         summary.select("room", header.alias("header"), F.col("date_end").alias("last_day"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roomclime.functions.aggregates import ordered_rows
 from roomclime.functions.calendar import GRAINS, HOURS_PER_DAY, period_start
+from roomclime.functions.cases import case_of
 from roomclime.functions.labels import day_label
 from roomclime.operators.detail import day_comfort, day_profile_rows
 from roomclime.operators.extremes import EXTREME_COLUMNS
@@ -28,7 +29,8 @@ def week_lookup(weeks: DataFrame, day_picks: DataFrame) -> DataFrame:
     before the first such week, shows the ``first``. Any other shows the ``last``, also in a gap.
     """
     join = _room_join(day_picks)
-    room_weeks = weeks.groupBy("room").agg(ordered_rows("week_start", *EXTREME_COLUMNS).alias("weeks"))
+    in_order = ordered_rows("week_start", *EXTREME_COLUMNS)
+    room_weeks = weeks.groupBy("room").agg(in_order.alias("weeks"))
     resolved = _with_week_shown(join(day_picks, room_weeks, ["room"]))
     return resolved.select("pick_id", "room", "resolution", "week.*")
 
@@ -79,7 +81,7 @@ def hourly_trend(
         F.collect_list(F.struct("hour_start", *MEASURES)).alias("hours"),
     )
     metric = F.col("metric")
-    value = F.coalesce(*[F.when(metric == measure, F.col(measure)) for measure in MEASURES])
+    value = case_of("metric", {measure: F.col(measure) for measure in MEASURES})
     return (
         join(picks, hours_by_week, ["room"])
         .where(in_zoom("first_hour", "last_hour"))
@@ -173,7 +175,7 @@ def day_drilldown(
 ) -> DataFrame:
     """One row per pick: the week shown, and the picked day's comfort beside the all-time comfort.
 
-    The week is chosen as in :func:`week_lookup`. ``band`` is the one that ``comfort`` was made with.
+    The week is chosen as in :func:`week_lookup`. ``comfort`` must be made with the same ``band``.
     """
     join = _room_join(day_picks)
     picks = day_picks.withColumn("day", F.col("picked_day"))
@@ -200,7 +202,8 @@ def _room_join(picks: DataFrame, rows_per_pick: int = 1) -> SaltedJoin:
 
 
 def _with_choice(day_picks: DataFrame) -> DataFrame:
-    return day_picks.withColumn("choice", F.coalesce(F.col("picked_day").cast("string"), F.lit("last")))
+    date = F.col("picked_day").cast("string")
+    return day_picks.withColumn("choice", F.coalesce(date, F.lit("last")))
 
 
 def _by_choice(days: DataFrame) -> DataFrame:

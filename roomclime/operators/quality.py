@@ -32,7 +32,8 @@ _DELAY_HOURS = {"hour": 1, "day": HOURS_PER_DAY, "week": 7 * HOURS_PER_DAY}
 def timestamp_conflicts(readings: DataFrame) -> DataFrame:
     """The times that a room logged more than once. ``n_versions`` is 1 if all rows are copies."""
     versions = tally(readings, READING_COLUMNS, figures.count())
-    needed = figures.count() | {"n_versions": Figure(F.lit(1), F.sum)} | figures.ranges("temp", "rh")
+    n_versions = {"n_versions": Figure(F.lit(1), F.sum)}
+    needed = figures.count() | n_versions | figures.ranges("temp", "rh")
     return tally(versions, ["room", "ts"], needed).where("n > 1")
 
 
@@ -66,7 +67,8 @@ def stuck_probes(readings: DataFrame, min_minutes: int = STUCK_MINUTES) -> DataF
     """
     rows = readings.withColumn("hour", hour_number("ts"))
     if min_minutes >= STUCK_MINUTES:
-        rows = rows.join(broadcast_if_small(_hours_near_flat_ones(rows)), ["room", "hour"], "left_semi")
+        suspects = broadcast_if_small(_hours_near_flat_ones(rows))
+        rows = rows.join(suspects, ["room", "hour"], "left_semi")
     steps = tally(rows, ["room", "ts", "temp", "rh"], figures.count())
     return (
         runs(steps, ["temp", "rh"], figures.count(), MAX_GAP_MINUTES, hour_number("ts"))
@@ -84,6 +86,7 @@ def daily_completeness(readings: DataFrame) -> DataFrame:
     # One bit for each minute of the hour counts distinct minutes without shuffling them.
     logged = {"minute_bits": Figure(F.expr("shiftleft(1L, minute(ts))"), F.bit_or)}
     pace = F.median("n_minutes").over(Window.partitionBy("room"))
+    complete = percent(F.sum(F.least("n_minutes", "pace")), F.max("pace") * HOURS_PER_DAY)
     return (
         hour_tallies(readings, figures.count() | logged)
         .withColumn("n_minutes", F.bit_count("minute_bits"))
@@ -93,9 +96,7 @@ def daily_completeness(readings: DataFrame) -> DataFrame:
             F.sum("n").alias("n"),
             F.count("*").cast("int").alias("n_hours"),
             F.sum("n_minutes").cast("int").alias("n_minutes"),
-            percent(F.sum(F.least("n_minutes", "pace")), F.max("pace") * HOURS_PER_DAY).alias(
-                "complete_pct"
-            ),
+            complete.alias("complete_pct"),
         )
     )
 
@@ -108,10 +109,15 @@ def humidity_consistency(readings: DataFrame) -> DataFrame:
     swapped columns or wrong units, and a few to sensor spikes.
     """
     derived = derived_measures(F.col("temp"), F.col("rh"))
-    is_off = {name: F.abs(F.col(name) - derived[name]) > most for name, most in HUMIDITY_TOLERANCES.items()}
+    is_off = {
+        name: F.abs(F.col(name) - derived[name]) > most
+        for name, most in HUMIDITY_TOLERANCES.items()
+    }
     verdicts = [
         F.struct(
-            F.lit(name).alias("measure"), F.count(name).alias("n_checked"), F.count_if(name).alias("n_off")
+            F.lit(name).alias("measure"), F.count(name).alias(
+                "n_checked"
+            ), F.count_if(name).alias("n_off")
         )
         for name in is_off
     ]

@@ -1,4 +1,4 @@
-"""Top lists of rooms and days. Spark cuts each task's rows to the list's length before it shuffles."""
+"""Top lists of rooms and days. Each task cuts its rows to a list's length before the shuffle."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ _DAY_LISTS = {
 def least_comfortable_rooms(
     readings: DataFrame, band: ComfortBand = DEFAULT_BAND, places: int = 10
 ) -> DataFrame:
-    """The rooms of each month with the lowest comfort share; ties go by more readings, then name."""
+    """Each month's rooms with the lowest comfort share; ties go by more readings, then name."""
     month = period_start("ts", "month").alias("month_start")
     worst_first = Window.partitionBy("month_start").orderBy("both_pct", F.desc("n"), "room")
     return (

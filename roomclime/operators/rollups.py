@@ -84,9 +84,7 @@ def rolling_day_trend(hourly: DataFrame) -> DataFrame:
 
     The window is a span of time, so after an outage it holds fewer values, not older ones.
     """
-    last_day = (
-        Window.partitionBy("room").orderBy("hour_number").rangeBetween(1 - HOURS_PER_DAY, 0)
-    )
+    last_day = Window.partitionBy("room").orderBy("hour_number").rangeBetween(1 - HOURS_PER_DAY, 0)
     return hourly.withColumn("hour_number", hour_number("hour_start")).select(
         "room",
         "hour_start",

@@ -33,7 +33,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return _hinted(materialise(table))
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame | None:
+def crowded_groups(
+    rows: DataFrame, keys: Sequence[str], weight: Column | int = 1
+) -> DataFrame | None:
     """The ``keys`` with too many rows for one task, with the ``tasks`` that each needs.
 
     ``weight`` is the number of rows that one row stands for. None if no group is crowded.
@@ -51,7 +53,8 @@ def with_position(
     Ordinary groups are numbered by a window. Crowded ones are sorted across many tasks. If counts
     ``n`` by the keys are at hand, pass them as ``sizes`` to spare a pass over the rows.
     """
-    crowded = crowded_groups(rows, keys) if sizes is None else crowded_groups(sizes, keys, F.col("n"))
+    counted, weight = (rows, 1) if sizes is None else (sizes, F.col("n"))
+    crowded = crowded_groups(counted, keys, weight)
     if crowded is None:
         return _position_by_window(rows, keys, order)
     ordinary = _position_by_window(rows.join(crowded, list(keys), "left_anti"), keys, order)
@@ -66,7 +69,7 @@ class SaltedJoin:
     ``weight`` is the number of result rows to expect per request.
     """
 
-    def __init__(self, requests: DataFrame, key: str, identity: str, weight: int = 1):
+    def __init__(self, requests: DataFrame, key: str, identity: str, weight: Column | int = 1):
         self._key = key
         self._identity = identity
         self._crowded = crowded_groups(requests, [key], weight)

@@ -37,7 +37,10 @@ def indoor_outdoor_gap(hourly: DataFrame, outdoor_room: str = OUTDOOR_ROOM) -> D
 
 
 def outdoor_response_fit(
-    hourly: DataFrame, outdoor_room: str = OUTDOOR_ROOM, max_lag_hours: int = 12, min_pairs: int = 24
+    hourly: DataFrame,
+    outdoor_room: str = OUTDOOR_ROOM,
+    max_lag_hours: int = 12,
+    min_pairs: int = 24,
 ) -> DataFrame:
     """How strongly and how late each other room's temperature follows the outdoor one.
 
@@ -53,7 +56,7 @@ def outdoor_response_fit(
     earlier_outdoors = (
         series.where(F.col("room") == outdoor_room)
         .withColumn("lag_hours", F.explode(F.sequence(F.lit(0), F.lit(max_lag_hours))))
-        .select((F.col("hour") + F.col("lag_hours")).alias("hour"), "lag_hours", F.col("temp").alias("outdoor"))
+        .selectExpr("hour + lag_hours as hour", "lag_hours", "temp as outdoor")
     )
     moments = (
         series.where(F.col("room") != outdoor_room)

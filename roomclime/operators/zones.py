@@ -1,28 +1,31 @@
 """Climate zones: rooms whose typical days are alike, directly or through other rooms.
 
 Many rooms are alike, so the links between them number the square of the rooms and are never
-listed. Rooms are first tied into *bundles*, each linked to its leader. Only bundles in
-neighbouring cells of a grid are compared, by their leaders. Single rooms are compared only where
-two bundles are still in different zones although their envelopes come close. The result is exact.
+listed. Rooms are placed in a grid in which linked ones lie in the same or in neighbouring cells.
+A few leaders per cell give enough links to tie most rooms into *groups*. A link matters only if it
+joins two groups, so the exact search that follows skips the bulk of the rooms: those in the main
+group of their surroundings. The idea is that of Afforest (Sutton, Ben-Nun and Barak, 2018).
 """
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomclime.functions.calendar import HOURS_PER_DAY
 from roomclime.operators.components import connected_components, relabel
 from roomclime.operators.skew import SaltedJoin, broadcast_if_small
 from roomclime.settings import MEAN_DECIMALS
-from roomclime.sources.scratch import materialise
+from roomclime.sources.scratch import materialise, written_table
 
-# The hours that span the grid. Each later set refines the one before, and the last is complete.
-_GRID_HOURS = range(3, HOURS_PER_DAY, 6)
-_BUNDLING_HOURS = (_GRID_HOURS, range(0, HOURS_PER_DAY, 3), range(HOURS_PER_DAY))
+# The hours that span the grid, each with the place value of its axis in a cell's number.
+_AXIS_LENGTH = 10_000
+_AXES = {hour: _AXIS_LENGTH**axis for axis, hour in enumerate((3, 9, 15, 21))}
 
-# About how many partners a row meets in a comparison; it tells SaltedJoin when to spread one.
-_PARTNERS = 1000
+_LEADERS_PER_CELL = 4
+
+# Comparing two curves costs about this much of a shuffled row.
+_COMPARISON_COST = 0.02
 
 
 def climate_zones(typical_rows: DataFrame, tolerance: float = 1.0) -> DataFrame:
@@ -36,98 +39,69 @@ def climate_zones(typical_rows: DataFrame, tolerance: float = 1.0) -> DataFrame:
     scale = 10 ** MEAN_DECIMALS["temp"]
     reach = round(tolerance * scale)
     curve = F.transform("temp", lambda temp: F.rint(temp * scale))
-    rooms = materialise(typical_rows.select("room", curve.alias("curve")))
+    cell = F.when(F.forall("curve", F.isnotnull), _cell(reach))
+    alone = typical_rows.select("room", curve.alias("curve"), F.col("room").alias("group"))
+    rooms = materialise(alone.withColumn("cell", cell))
 
-    members = _bundled(rooms.where(F.forall("curve", F.isnotnull)), reach)
-    pairs = materialise(_close_bundles(_envelopes(members), reach))
-    by_leaders = materialise(connected_components(pairs.where("leaders_linked")))
-    by_members = connected_components(_links_by_members(pairs, by_leaders, members, reach))
+    placed = F.col("cell").isNotNull()
+    first_groups = connected_components(_links_to_leaders(rooms.where(placed), reach))
+    grouped = written_table(relabel(rooms, "group", first_groups))
+    joined_groups = connected_components(_links_between_groups(grouped.where(placed), reach))
+    zoned = materialise(relabel(grouped.select("room", "group"), "group", joined_groups))
 
-    zoned = rooms.select("room", F.col("room").alias("group"))
-    for labels in (members.selectExpr("room as node", "bundle as component"), by_leaders, by_members):
-        zoned = relabel(zoned, "group", labels)
-    zoned = materialise(zoned)
     zones = zoned.groupBy("group").agg(F.min("room").alias("zone"), F.count("*").alias("zone_size"))
     return zoned.join(broadcast_if_small(zones), "group").drop("group")
 
 
-def _bundled(rooms: DataFrame, reach: int) -> DataFrame:
-    """Give each room a ``bundle``: the leader of its cell, in the coarsest grid that links them.
-
-    All rooms in a cell of the complete grid are linked, so none is left over.
-    """
-    members = rooms.withColumn("bundle", F.lit(None).cast("string"))
-    for hours in _BUNDLING_HOURS:
-        loose = members.where("bundle is null").withColumn("cell", _cell("curve", hours, reach))
-        leaders = loose.groupBy("cell").agg(F.min(F.struct(F.xxhash64("room"), "room", "curve")).alias("leader"))
-        bundle = F.when(_linked("curve", "leader.curve", reach), F.col("leader.room"))
-        tried = loose.join(broadcast_if_small(leaders), "cell").select("room", "curve", bundle.alias("bundle"))
-        members = materialise(members.where("bundle is not null").union(tried))
-    return members
-
-
-def _envelopes(members: DataFrame) -> DataFrame:
-    """Each bundle's ``leader`` curve, and the ``low`` and ``high`` of its members in each hour."""
-
-    def by_hour(aggregate: str) -> Column:
-        return F.array(*[F.expr(f"{aggregate}(curve[{hour}])") for hour in range(HOURS_PER_DAY)])
+def _links_to_leaders(rooms: DataFrame, reach: int) -> DataFrame:
+    """Links from rooms to their cell's leaders, and among the leaders of neighbouring cells."""
+    by_lot = Window.partitionBy("cell").orderBy(F.xxhash64("room"), "room")
+    leaders = rooms.withColumn("lot", F.row_number().over(by_lot))
+    leaders = broadcast_if_small(leaders.where(F.col("lot") <= _LEADERS_PER_CELL).drop("lot"))
+    visits = rooms.union(_in_cells_around(leaders))
+    return _links(visits.join(_as_hosts(leaders), "cell"), reach)
 
-    leader = F.max(F.when(F.col("room") == F.col("bundle"), F.col("curve")))
-    envelope = F.struct(leader.alias("leader"), by_hour("min").alias("low"), by_hour("max").alias("high"))
-    return materialise(members.groupBy("bundle").agg(envelope.alias("envelope")))
 
-
-def _close_bundles(bundles: DataFrame, reach: int) -> DataFrame:
-    """The bundles ``a`` and ``b`` whose envelopes allow a link, each such pair once."""
-
-    def side(name: str) -> DataFrame:
-        cell = _cell("envelope.leader", _GRID_HOURS, reach).alias("cell")
-        return bundles.select(F.col("bundle").alias(name), F.col("envelope").alias(f"of_{name}"), cell)
-
-    stay = (0,) * len(_GRID_HOURS)
-    forward = [list(step) for step in product((-1, 0, 1), repeat=len(stay)) if step >= stay]
-    visits = (
-        side("a")
-        .withColumn("step", F.explode(F.lit(forward)))
-        .withColumn("cell", F.zip_with("cell", "step", lambda index, step: index + step))
+def _links_between_groups(rooms: DataFrame, reach: int) -> DataFrame:
+    """All pairs of groups that some two of their rooms link."""
+    curves = rooms.select("cell", "group", "curve").distinct()
+    cells = broadcast_if_small(
+        curves.groupBy("cell", "group")
+        .count()
+        .groupBy("cell")
+        .agg(F.max(F.struct("count", "group"))["group"].alias("main"), F.sum("count").alias("size"))
     )
-    join = SaltedJoin(visits, key="cell", identity="a", weight=_PARTNERS)
-    return (
-        join(visits, side("b"), ["cell"])
-        .where((F.col("step") != F.lit(list(stay))) | (F.col("a") < F.col("b")))
-        .where(_within("of_a.low", "of_b.high", reach) & _within("of_b.low", "of_a.high", reach))
-        .withColumn("leaders_linked", _linked("of_a.leader", "of_b.leader", reach))
-        .select("a", "b", "leaders_linked", "of_a", "of_b")
+    # Of two rooms in different groups, at least one is not in the main group of both their cells.
+    visits = (
+        _in_cells_around(curves.join(cells.selectExpr("cell", "main as main_at_home"), "cell"))
+        .join(cells, "cell")
+        .where((F.col("group") != F.col("main")) | (F.col("group") != F.col("main_at_home")))
     )
+    join = SaltedJoin(visits, key="cell", identity="curve", weight=F.col("size") * _COMPARISON_COST)
+    return _links(join(visits, _as_hosts(curves), ["cell"]), reach)
 
 
-def _links_by_members(pairs: DataFrame, labels: DataFrame, members: DataFrame, reach: int) -> DataFrame:
-    """Edges between the components of ``labels`` that are linked, though not by their leaders."""
-
-    def frontier(own: str, other: str) -> DataFrame:
-        is_near = _within("curve", f"of_{other}.high", reach) & _within(f"of_{other}.low", "curve", reach)
-        return members.join(doubtful, F.col("bundle") == F.col(own)).where(is_near)
+def _as_hosts(rooms: DataFrame) -> DataFrame:
+    return rooms.select("cell", F.col("group").alias("host_group"), F.col("curve").alias("host"))
 
-    placed = pairs.withColumns({"zone_a": F.col("a"), "zone_b": F.col("b"), "pair": F.struct("a", "b")})
-    placed = relabel(relabel(placed.where("not leaders_linked"), "zone_a", labels), "zone_b", labels)
-    doubtful = broadcast_if_small(placed.where("zone_a <> zone_b"))
-    ours = frontier("a", "b").select("pair", "zone_a", "zone_b", "room", "curve")
-    theirs = frontier("b", "a").select("pair", F.col("curve").alias("other")).distinct()
-    join = SaltedJoin(ours, key="pair", identity="room", weight=_PARTNERS)
-    linked = join(ours, theirs, ["pair"]).where(_linked("curve", "other", reach))
-    return linked.selectExpr("zone_a as a", "zone_b as b")
 
+def _links(meetings: DataFrame, reach: int) -> DataFrame:
+    close = [f"abs(curve[{hour}] - host[{hour}]) <= {reach}" for hour in range(HOURS_PER_DAY)]
+    linked = meetings.where(" and ".join(close)).where(F.col("group") != F.col("host_group"))
+    return linked.select(F.col("group").alias("a"), F.col("host_group").alias("b"))
 
-def _cell(curve: str, hours: range, reach: int) -> Column:
-    """A curve's grid cell. Linked curves lie in the same or in neighbouring cells."""
-    return F.transform(F.lit(list(hours)), lambda hour: F.floor(F.get(curve, hour) / (reach + 1)))
 
+def _cell(reach: int) -> Column:
+    def index(hour: int) -> Column:
+        # Absurd temperatures share the outermost cells.
+        unbounded = F.col("curve")[hour] / (reach + 1) + _AXIS_LENGTH / 2
+        return F.floor(F.greatest(F.lit(1), F.least(unbounded, F.lit(_AXIS_LENGTH - 2))))
 
-def _within(upper: str, lower: str, reach: int) -> Column:
-    """Whether the first curve never rises more than ``reach`` above the second."""
-    hours = range(HOURS_PER_DAY)
-    return F.expr(" and ".join(f"{upper}[{hour}] - {lower}[{hour}] <= {reach}" for hour in hours))
+    return sum(index(hour) * place for hour, place in _AXES.items())
 
 
-def _linked(one: str, other: str, reach: int) -> Column:
-    return _within(one, other, reach) & _within(other, one, reach)
+def _in_cells_around(rooms: DataFrame) -> DataFrame:
+    """Each room once in its own cell and once in every neighbouring one."""
+    steps = [sum(moves) for moves in product(*[(-place, 0, place) for place in _AXES.values()])]
+    stepped = rooms.withColumn("step", F.explode(F.lit(steps)))
+    return stepped.withColumn("cell", F.col("cell") + F.col("step")).drop("step")

@@ -33,7 +33,8 @@ _HOURLY_VALUES = ("n", "n_uploaded", "temp", "rh", "temp_min", "temp_max")
 
 def store_readings(store: TableStore, readings: DataFrame) -> None:
     """Publish ``readings`` as the history that uploads will correct and extend."""
-    _publish_table(store, "readings", _versioned(readings, F.lit(None)).withColumn("origin", F.lit("stored")))
+    history = _versioned(readings, F.lit(None)).withColumn("origin", F.lit("stored"))
+    _publish_table(store, "readings", history)
 
 
 def upsert_uploads(store: TableStore, uploads: DataFrame) -> None:
@@ -55,10 +56,11 @@ def upsert_uploads(store: TableStore, uploads: DataFrame) -> None:
         .select(*_INSTANT, "origin", F.col("version").alias("stored_version"))
         .distinct()
     )
+    origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
     changes = (
         winners.join(stored, _INSTANT, "left")
         .where("stored_version is null or stored_version < version")
-        .withColumn("origin", F.when(F.col("origin") != "inserted", "updated").otherwise("inserted"))
+        .withColumn("origin", origin)
         .drop("age", "stored_version")
     )
     draft.upsert("readings", changes, _INSTANT)
@@ -72,7 +74,8 @@ def stored_readings(store: TableStore) -> DataFrame:
 
 def store_hourly(store: TableStore, readings: DataFrame) -> None:
     """Publish the ``hourly`` table, with the exact sums that later merges need."""
-    _publish_table(store, "hourly", _with_day(mergeable_hours(readings, _hour_figures(0), _HOURLY_VALUES)))
+    hours = mergeable_hours(readings, _hour_figures(uploaded=False), _HOURLY_VALUES)
+    _publish_table(store, "hourly", _with_day(hours))
 
 
 def merge_into_hourly(store: TableStore, uploads: DataFrame, batch_name: str) -> None:
@@ -80,7 +83,7 @@ def merge_into_hourly(store: TableStore, uploads: DataFrame, batch_name: str) ->
     draft, batch = store.draft(), Batch(f"hourly/{batch_name}")
     if draft.has_applied(batch):
         return
-    needed = _hour_figures(1)
+    needed = _hour_figures(uploaded=True)
     fresh = materialise(_with_day(mergeable_hours(uploads, needed, _HOURLY_VALUES)))
     stored = draft.read("hourly", only=broadcast_if_small(fresh.select(*_HOUR)))
     merged = merge_hours(stored.unionByName(fresh), needed, _HOURLY_VALUES)
@@ -128,7 +131,8 @@ def merge_into_day_bands(store: TableStore, uploads: DataFrame, batch_name: str)
         return
     fresh = materialise(sketches.day_band_sketches(uploads))
     stored = draft.read("day_bands", only=broadcast_if_small(fresh.select(*_HOUR_OF_DAY)))
-    draft.upsert("day_bands", sketches.merge_day_band_sketches(stored.unionByName(fresh)), _HOUR_OF_DAY)
+    merged = sketches.merge_day_band_sketches(stored.unionByName(fresh))
+    draft.upsert("day_bands", merged, _HOUR_OF_DAY)
     draft.publish(batch)
 
 
@@ -142,8 +146,8 @@ def _with_day(hours: DataFrame) -> DataFrame:
     return hours.withColumn("day", F.to_date("hour_start"))
 
 
-def _hour_figures(uploaded: int) -> Figures:
-    n_uploaded = {"n_uploaded": Figure(F.lit(uploaded), F.sum)}
+def _hour_figures(uploaded: bool) -> Figures:
+    n_uploaded = {"n_uploaded": Figure(F.lit(int(uploaded)), F.sum)}
     return figures.count() | n_uploaded | figures.totals("temp", "rh") | figures.ranges("temp")
 
 

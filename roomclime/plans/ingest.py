@@ -3,14 +3,12 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from roomclime.operators import ingest
 from roomclime.operators.cleaning import is_valid
-from roomclime.plans.parallel import run_together
 from roomclime.sources.csv_files import CsvFiles
 from roomclime.sources.scratch import cached, materialise
 from roomclime.sources.store import Draft, TableStore
@@ -69,11 +67,8 @@ def audited_readings(exports: RoomExports, draft: Draft) -> Iterator[DataFrame]:
     The draft gets ``room_sources`` and ``ingest_audit``, which say what was skipped and dropped.
     """
     with cached(exports.lines) as lines:
-        tables = {
-            "room_sources": exports.sources,
-            "ingest_audit": ingest.ingest_audit(lines, exports.sources),
-        }
-        run_together(lines.sparkSession, [partial(draft.replace, *table) for table in tables.items()])
+        audit = ingest.ingest_audit(lines, exports.sources)
+        draft.replace_all({"room_sources": exports.sources, "ingest_audit": audit})
         _give_notice(draft.read("ingest_audit").where("n_dropped > 0"), _DROPPED, logging.INFO)
         yield exports.readings
 
@@ -85,7 +80,7 @@ def ingest_rooms(
     strict: bool = False,
     allow_none: bool = False,
 ) -> None:
-    """Publish all listed rooms' valid ``readings`` and their audit, in the place of earlier ones."""
+    """Publish the listed rooms' valid ``readings`` and their audit, replacing earlier ones."""
     exports = open_rooms(room_list, files, strict, allow_none)
     draft = store.draft()
     with audited_readings(exports, draft) as readings:

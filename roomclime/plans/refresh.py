@@ -5,7 +5,6 @@ the earlier report, and it can simply be run again.
 """
 
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from roomclime.operators import extremes
 from roomclime.operators.comfort import comfort_share
 from roomclime.operators.tallies import day_tallies
 from roomclime.plans.ingest import audited_readings, open_rooms
-from roomclime.plans.parallel import run_together
 from roomclime.plans.report import check_summary, report_tables
 from roomclime.settings import DEFAULT_BAND, DEFAULT_STRIDE, ComfortBand
 from roomclime.sources.csv_files import CsvFiles
@@ -68,9 +66,11 @@ def refresh_rooms(
     draft = TableStore(spark, output_dir).draft()
     stride, band = report_settings(draft)
     exports = open_rooms(room_list, CsvFiles.from_folder(spark, input_dir), strict)
-    with audited_readings(exports, draft) as readings, report_tables(readings, stride, band) as report:
-        tables = _with_origins(report, "file")
-        run_together(spark, [partial(draft.upsert, *table, ["room"]) for table in tables.items()])
+    with (
+        audited_readings(exports, draft) as readings,
+        report_tables(readings, stride, band) as tables,
+    ):
+        draft.upsert_all(_with_origins(tables, "file"), key=["room"])
     return draft.publish()
 
 
@@ -86,7 +86,7 @@ def publish_page_tables(
         "comfort_share": comfort_share(days, band),
     }
     draft = store.draft()
-    run_together(store.spark, [partial(draft.replace, *table) for table in tables.items()])
+    draft.replace_all(tables)
     return draft.publish()
 
 
@@ -120,9 +120,8 @@ def weeks_with_origin(report: Snapshot) -> DataFrame:
 def _replace_report(
     draft: Draft, readings: DataFrame, origin: str, stride: int, band: ComfortBand
 ) -> None:
-    with report_tables(readings, stride, band) as report:
-        tables = _with_origins(report, origin)
-        run_together(readings.sparkSession, [partial(draft.replace, *table) for table in tables.items()])
+    with report_tables(readings, stride, band) as tables:
+        draft.replace_all(_with_origins(tables, origin))
     check_summary(draft.read("room_summary"), readings)
     record_settings(draft, stride, band)
 

@@ -23,7 +23,9 @@ def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_uploads(read_table(spark, data_dir, "upload_rows"))
 
 
-def hourly(spark: SparkSession, data_dir: str, columns: Sequence[str] = REQUIRED_MEASURES) -> DataFrame:
+def hourly(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = REQUIRED_MEASURES
+) -> DataFrame:
     """The hourly table of the stored history, by default with temperature and humidity only."""
     return hourly_rollup(readings(spark, data_dir), columns)
 

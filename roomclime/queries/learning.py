@@ -19,7 +19,9 @@ def day_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_shapes.cluster_days(hourly, inputs.new_store(spark, "day-shapes"))
 
 
-def next_hour_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def next_hour_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """A forecast of each hour from the cutoff on, by a model trained on the hours before."""
     hourly = materialise(inputs.hourly(spark, data_dir, ["temp"]))
     model_dir = new_folder(spark, "next-hour-model")
@@ -28,7 +30,7 @@ def next_hour_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAUL
 
 
 def discomfort_risk(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """The risk of discomfort on each day from the cutoff on, by a model trained on the days before."""
+    """The risk of discomfort on each day from the cutoff on, learned from the days before."""
     days = materialise(discomfort.comfort_days(inputs.readings(spark, data_dir)))
     model_dir = new_folder(spark, "discomfort-model")
     discomfort.train(days, cutoff, model_dir)
@@ -36,7 +38,7 @@ def discomfort_risk(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_C
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each room's hourly temperature and humidity on the day after its last, with 90 % intervals."""
+    """Each room's hourly temperature and humidity on the day after its last, with intervals."""
     return next_day.next_day_forecast(inputs.hourly(spark, data_dir))
 
 

@@ -52,7 +52,7 @@ def detail_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_typical_day_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentile bands around each room's typical day: stored sketches, with the uploads merged in."""
+    """Percentile bands around the typical day, from stored sketches with the uploads merged in."""
     store = inputs.new_store(spark, "day-bands")
     incremental.store_day_bands(store, inputs.readings(spark, data_dir))
     incremental.merge_into_day_bands(store, inputs.uploads(spark, data_dir), "upload_rows")

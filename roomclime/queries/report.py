@@ -70,7 +70,7 @@ def hourly_series_packed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heatmap_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's day and month heat maps as labelled matrices."""
-    hours = hour_tallies(inputs.readings(spark, data_dir), figures.totals("temp")).repartition("room")
+    hours = hour_tallies(inputs.readings(spark, data_dir), figures.totals("temp"))
     return packing.heatmap_matrices(grids.day_hour_rows(hours), grids.month_hour_rows(hours))
 
 

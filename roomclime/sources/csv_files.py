@@ -54,7 +54,8 @@ class CsvFiles:
             .agg(F.max("header").alias("header"))
         )
         line_text = header.otherwise(F.col("line_text")).alias("line_text")
-        return cls(headers, csv_lines.select(file_id, line_text, F.col("line_no").alias("line_order")))
+        line_order = F.col("line_no").alias("line_order")
+        return cls(headers, csv_lines.select(file_id, line_text, line_order))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> CsvFiles:
@@ -74,8 +75,9 @@ class CsvFiles:
         line_order = F.struct("block", "row")
         # Data lines are blanked first, so that each task folds a file into a row or two.
         names_a_column = reduce(or_, map(F.col("line_text").contains, HEADERS.values()))
+        text = F.when(names_a_column, F.col("line_text")).alias("text")
         headers = (
-            lines.groupBy("file_id", "block", F.when(names_a_column, F.col("line_text")).alias("text"))
+            lines.groupBy("file_id", "block", text)
             .agg(F.min("row").alias("row"))
             .groupBy("file_id")
             .agg(F.min_by("text", line_order).alias("header"))

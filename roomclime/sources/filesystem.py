@@ -15,8 +15,8 @@ class Folder:
     """A folder on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._make_path(str(path))
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -60,5 +60,5 @@ class Folder:
         return self._path.suffix(f"/{name}")
 
     def _glob(self, pattern: str):
-        wildcard = self._jvm.org.apache.hadoop.fs.Path(f"{literal_path(self._path.toString())}/{pattern}")
+        wildcard = self._make_path(f"{literal_path(self._path.toString())}/{pattern}")
         return self._fs.globStatus(wildcard) or []

@@ -16,14 +16,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from roomclime.session import run_together
 from roomclime.sources.filesystem import Folder, literal_path
 
 # This many layers of one tier are rewritten as one of the next, so that after n updates a
@@ -158,6 +160,14 @@ class Draft(Snapshot):
             layers[-LAYERS_PER_TIER:] = [folded]
         self._tables[name] = _Table(table.schema, table.file_format, layers)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, side by side."""
+        run_together(self._spark, [partial(self.replace, *table) for table in tables.items()])
+
+    def upsert_all(self, tables: Mapping[str, DataFrame], key: Sequence[str]) -> None:
+        """Upsert into several tables by the same key, side by side."""
+        run_together(self._spark, [partial(self.upsert, *table, key) for table in tables.items()])
+
     def publish(self, batch: Batch | None = None) -> Snapshot:
         """Show all writes at once, recording the batch that they came from; returns the result.
 
@@ -213,8 +223,8 @@ class TableStore:
         """
         latest = self.snapshot()
         used = {folder for name in latest for folder in latest.folders(name)}
-        found = [f"{self.root}/{path}" for path in Folder(self.spark, self.root).matches(f"*/{_LAYER}=*")]
-        return [folder for folder in found if folder not in used]
+        layers = Folder(self.spark, self.root).matches(f"*/{_LAYER}=*")
+        return sorted({f"{self.root}/{layer}" for layer in layers} - used)
 
 
 def _matching(rows: DataFrame, only: DataFrame) -> DataFrame:

@@ -46,11 +46,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_room_list(spark: SparkSession, path: str) -> DataFrame:
-    """A room list from Parquet, or from a ``.csv`` file with the header ``entry_no,room,file_path``."""
+    """A room list from Parquet, or from a ``.csv`` file headed ``entry_no,room,file_path``."""
     reader = spark.read.schema(SCHEMAS["room_list"])
     if not str(path).endswith(".csv"):
         return reader.parquet(literal_path(path))
-    return reader.csv(literal_path(path), header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    return reader.csv(
+        literal_path(path), header=True, enforceSchema=False, escape='"', mode="FAILFAST"
+    )
 
 
 def read_bands(spark: SparkSession, data_dir: str) -> dict[int, ComfortBand]:

@@ -56,5 +56,5 @@ def current_alerts(store: TableStore) -> DataFrame:
 def _changes(stored: DataFrame, fresh: DataFrame, max_gap_minutes: int) -> DataFrame:
     merged = merge_spans(stored.unionByName(fresh), episode_figures(), max_gap_minutes)
     before = stored.select(*_ALERT_KEY, F.col("n").alias("n_before"))
-    changed = merged.join(before, _ALERT_KEY, "full").where(~F.col("n").eqNullSafe(F.col("n_before")))
+    changed = merged.join(before, _ALERT_KEY, "full").where("n is distinct from n_before")
     return changed.select(*EPISODE_COLUMNS)

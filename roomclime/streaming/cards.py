@@ -38,6 +38,7 @@ def home_cards_stream(upload_rows: DataFrame, store: TableStore) -> DataStreamWr
 
 def home_cards(store: TableStore) -> DataFrame:
     """The current cards. Of readings with the same time, the one uploaded last is the newest."""
+    extremes = figures.card_extremes("temp", "rh")
     return store.read(_CARDS).select(
-        "room", "newest.ts", "newest.temp", "newest.rh", "week_start", *figures.card_extremes("temp", "rh")
+        "room", "newest.ts", "newest.temp", "newest.rh", "week_start", *extremes
     )

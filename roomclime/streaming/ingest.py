@@ -21,4 +21,5 @@ def ingest_stream(upload_rows: DataFrame, store: TableStore) -> DataStreamWriter
             draft.append("readings", parsed.where(is_valid()).drop(*TEXT_COLUMNS.values()))
             draft.append("quarantine", rejected_rows(parsed))
 
-    return publish_batches(upload_rows.dropDuplicates(["upload_id", "line_no"]), store, "ingest", write)
+    first_deliveries = upload_rows.dropDuplicates(["upload_id", "line_no"])
+    return publish_batches(first_deliveries, store, "ingest", write)

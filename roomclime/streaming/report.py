@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roomclime.operators.cleaning import is_valid, parse_cells
-from roomclime.operators.detail import daily_detail
+from roomclime.operators.detail import daily_detail, day_sizes
 from roomclime.operators.skew import broadcast_if_small
 from roomclime.operators.tallies import hour_tallies
-from roomclime.plans.parallel import run_together
 from roomclime.plans.refresh import record_settings, report_settings
 from roomclime.plans.report import report_figures, tables_by_day, tables_by_room
+from roomclime.session import run_together
 from roomclime.settings import DEFAULT_BAND, DEFAULT_STRIDE, ComfortBand
 from roomclime.sources.scratch import cached
 from roomclime.sources.store import Draft, TableStore
@@ -26,7 +26,9 @@ from roomclime.streaming.uploads import publish_batches
 log = logging.getLogger(__name__)
 
 _DAY = ["room", "day"]
-_KEYS = {"hourly_rollup": ["room", "hour_start"], "day_hour_grid": _DAY}
+
+# What a batch replaces in the long tables. In the others it replaces whole rooms.
+_KEYS = {"daily_detail": _DAY, "day_hour_grid": _DAY, "hourly_rollup": ["room", "hour_start"]}
 
 
 def report_stream(
@@ -40,57 +42,63 @@ def report_stream(
     The three long tables are rewritten for the room-days that a batch touches, and the six short
     ones for the rooms. ``dropped_rows`` counts the invalid rows of each room and batch.
     """
-    latest = store.snapshot()
-    if latest.version and ("hour_tallies" not in latest or report_settings(latest) != (stride, band)):
-        raise ValueError(f"{store.root} was not written by a report stream with these settings")
+    _require_own_store(store, stride, band)
 
     def write(draft: Draft, batch: DataFrame) -> None:
         with cached(batch) as parsed:
-            _report_dropped(draft, parsed)
             readings = parsed.where(is_valid()).withColumn("day", F.to_date("ts"))
             days = broadcast_if_small(readings.select(*_DAY).distinct())
-            run_together(
-                store.spark,
-                [
-                    partial(_update_detail, draft, readings, days, stride),
-                    partial(_update_tallied_tables, draft, readings, days, band),
-                ],
-            )
+            bookkeeping = [
+                partial(draft.append, "readings", readings),
+                partial(_merge_hour_tallies, draft, readings, days, band),
+                partial(_report_dropped, draft, parsed),
+            ]
+            run_together(store.spark, bookkeeping)
+        _update_report(draft, days, stride, band)
         record_settings(draft, stride, band)
 
     return publish_batches(parse_cells(upload_rows, ["room"]), store, "report", write)
 
 
+def _require_own_store(store: TableStore, stride: int, band: ComfortBand) -> None:
+    latest = store.snapshot()
+    if latest.version == 0:
+        return
+    if "hour_tallies" not in latest or report_settings(latest) != (stride, band):
+        raise ValueError(f"{store.root} was not written by a report stream with these settings")
+
+
 def _report_dropped(draft: Draft, parsed: DataFrame) -> None:
     version = draft.version + 1
-    counts = [F.count("*").alias("n_read"), (F.count("*") - F.count_if(is_valid())).alias("n_dropped")]
-    draft.append("dropped_rows", parsed.groupBy(F.lit(version).alias("version"), "room").agg(*counts))
+    n_read = F.count("*")
+    counts = [n_read.alias("n_read"), (n_read - F.count_if(is_valid())).alias("n_dropped")]
+    by_room = parsed.groupBy(F.lit(version).alias("version"), "room").agg(*counts)
+    draft.append("dropped_rows", by_room)
     if log.isEnabledFor(logging.INFO):
         total = parsed.agg(*counts).first()
         log.info("Report version %d: dropped %d of %d rows", version, total.n_dropped, total.n_read)
 
 
-def _update_detail(draft: Draft, readings: DataFrame, days: DataFrame, stride: int) -> None:
-    draft.append("readings", readings)
-    draft.upsert("daily_detail", daily_detail(draft.read("readings", only=days), stride), _DAY)
-
-
-def _update_tallied_tables(
+def _merge_hour_tallies(
     draft: Draft, readings: DataFrame, days: DataFrame, band: ComfortBand
 ) -> None:
     needed = report_figures(band)
-    day_hours = hour_tallies(readings, needed)
+    hours = hour_tallies(readings, needed)
     if "hour_tallies" in draft:
         stored = draft.read("hour_tallies", only=days).drop("day")
-        day_hours = hour_tallies(stored.unionByName(day_hours), needed)
-    draft.upsert("hour_tallies", day_hours.withColumn("day", F.to_date("ts")), _DAY)
+        hours = hour_tallies(stored.unionByName(hours), needed)
+    draft.upsert("hour_tallies", hours.withColumn("day", F.to_date("ts")), _DAY)
+
 
-    room_hours = draft.read("hour_tallies", only=days.select("room").distinct())
-    with cached(room_hours.repartition("room")) as hours:
-        hours.count()
-        by_day = tables_by_day(hours.join(days, _DAY, "left_semi"))
+def _update_report(draft: Draft, days: DataFrame, stride: int, band: ComfortBand) -> None:
+    rooms = days.select("room").distinct()
+    with cached(draft.read("hour_tallies", only=rooms).repartition("room")) as room_hours:
+        day_hours = room_hours.join(days, _DAY, "left_semi")
+        detail = daily_detail(draft.read("readings", only=days), stride, sizes=day_sizes(day_hours))
+        tables = {"daily_detail": detail} | tables_by_day(day_hours)
+        tables |= tables_by_room(room_hours, band)
         updates = [
             partial(draft.upsert, name, rows, _KEYS.get(name, ["room"]))
-            for name, rows in (by_day | tables_by_room(hours, band)).items()
+            for name, rows in tables.items()
         ]
-        run_together(hours.sparkSession, updates)
+        run_together(days.sparkSession, updates)

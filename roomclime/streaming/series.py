@@ -42,7 +42,7 @@ def day_vs_typical_stream(
 
     ``typical`` is a stored ``typical_day`` table. The uploads do not change it.
     """
-    usual = typical.select("room", "hour", F.col("temp").alias("typical_temp"), F.col("rh").alias("typical_rh"))
+    usual = typical.selectExpr("room", "hour", "temp as typical_temp", "rh as typical_rh")
     hours = (
         hourly_rollup(clean_uploads(upload_rows), REQUIRED_MEASURES)
         .withColumn("hour", F.hour("hour_start"))

@@ -26,7 +26,7 @@ STATE_SETTINGS = {
 def read_uploads(
     spark: SparkSession, inbox: str, file_format: str = "csv", files_per_batch: int | None = None
 ) -> DataFrame:
-    """The ``csv`` or ``parquet`` files that appear in a folder, with the columns of ``upload_rows``.
+    """The ``csv`` or ``parquet`` files of ``upload_rows`` that appear in a folder.
 
     Files are taken oldest first, and must appear whole, for instance by a rename.
     """

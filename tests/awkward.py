@@ -116,13 +116,17 @@ def _readings(chance: random.Random) -> list[tuple]:
     rows += chance.choices(rows, k=150)
     rows += [(OUTDOOR_ROOM, at("2025-03-09 02:30"), 20.25, 54.5)] * 1500
     rows += [("One reading", at("2025-01-05 23:59:59"), -0.04, -0.7)]
-    rows += [("No valid reading", None, 20.0, 50.0), ("No valid reading", _STARTS[1], math.nan, 50.0)]
+    rows += [
+        ("No valid reading", None, 20.0, 50.0), ("No valid reading", _STARTS[1], math.nan, 50.0)
+    ]
     chance.shuffle(rows)
     return rows
 
 
 def _cells(chance: random.Random, ts: datetime, *values: float) -> list[str]:
-    time = chance.choice((f"{ts:%d/%m/%Y %H:%M}", f"{ts.day}/{ts.month}/{ts.year} {ts.hour}:{ts:%M:%S}"))
+    time = chance.choice(
+        (f"{ts:%d/%m/%Y %H:%M}", f"{ts.day}/{ts.month}/{ts.year} {ts.hour}:{ts:%M:%S}")
+    )
     numbers = [chance.choice(_ODD_NUMBERS) if chance.random() < 0.07 else str(x) for x in values]
     return [chance.choice(_ODD_TIMES) if chance.random() < 0.1 else time, *numbers]
 
@@ -187,9 +191,13 @@ def _upload_rows(chance: random.Random, readings: list[tuple]) -> list[tuple]:
         stored = [row[1] for row in readings if row[0] == room and row[1] is not None]
         series += [(ts, *series[0][1:]) for ts in stored[: chance.randrange(4)]]
         hour = series[0][0].replace(minute=0, second=0, microsecond=0)
-        delay = timedelta(hours=chance.choice((-2, 3, 25, 25, 26, 900)), seconds=chance.randrange(2))
+        delay = timedelta(
+            hours=chance.choice((-2, 3, 25, 25, 26, 900)), seconds=chance.randrange(2)
+        )
         lines = [[cell or None for cell in _cells(chance, *row)] for row in series]
-        delivery = [(upload_id, no, room, hour + delay, *cells) for no, cells in enumerate(lines, 1)]
+        delivery = [
+            (upload_id, no, room, hour + delay, *cells) for no, cells in enumerate(lines, 1)
+        ]
         rows += delivery * chance.choice((1, 1, 1, 2))
     chance.shuffle(rows)
     return rows
@@ -213,10 +221,17 @@ def _picks(chance: random.Random, times: list[datetime]) -> dict[str, list[tuple
     return {
         "day_picks": [(no, room(), (ts := time()) and ts.date()) for no in ids],
         "period_picks": [
-            (no, room(), one("week", "month", "Week", "day", None), one(-1, 0, 1, 2, 2**31 - 1, None))
+            (
+                no,
+                room(),
+                one("week", "month", "Week", "day", None),
+                one(-1, 0, 1, 2, 2**31 - 1, None),
+            )
             for no in ids
         ],
-        "trend_picks": [(no, room(), some((*MEASURES, "TEMP", None)), time(), time()) for no in ids],
+        "trend_picks": [
+            (no, room(), some((*MEASURES, "TEMP", None)), time(), time()) for no in ids
+        ],
         "compare_picks": [
             (
                 no,

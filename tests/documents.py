@@ -23,7 +23,9 @@ def _report(rows: dict[str, list[dict]]) -> dict:
         return sorted(rows[table], key=itemgetter(*key))
 
     def grouped(table: str, outer: str, inner: str) -> list[list[dict]]:
-        return [list(group) for _, group in groupby(ordered(table, outer, inner), itemgetter(outer))]
+        return [
+            list(group) for _, group in groupby(ordered(table, outer, inner), itemgetter(outer))
+        ]
 
     hours = ordered("hourly_rollup", "hour_start")
     day_rows = grouped("day_hour_grid", "day", "hour")
@@ -31,7 +33,9 @@ def _report(rows: dict[str, list[dict]]) -> dict:
     return {
         "summary": _record(rows["room_summary"][0]),
         "weeks": [_week(row) for row in ordered("weekly_extremes", "week_start")],
-        "months": [_record(row, "month_start") for row in ordered("monthly_extremes", "month_start")],
+        "months": [
+            _record(row, "month_start") for row in ordered("monthly_extremes", "month_start")
+        ],
         "hourly": {"t": [f"{row['hour_start']:%Y-%m-%dT%H:%M}" for row in hours]}
         | _arrays(hours, "temp", "temp_min", "temp_max", "rh", "dpt", "vpd", "abs_hum"),
         "daily_detail": {
@@ -58,7 +62,9 @@ def _record(row: dict, *left_out: str) -> dict:
 
 def _week(row: dict) -> dict:
     start, end = row["week_start"], row["week_end"]
-    bounds = {"start": _text(start), "end": _text(end), "start_iso": str(start), "end_iso": str(end)}
+    bounds = {
+        "start": _text(start), "end": _text(end), "start_iso": str(start), "end_iso": str(end)
+    }
     return _record(row, "week_start", "week_end") | bounds
 
 

@@ -42,7 +42,9 @@ def test_other_times_are_unreadable(spark):
 def test_numbers(spark):
     readable = {"21": 21.0, "+21.": 21.0, ".5": 0.5, " -3.5 ": -3.5, "2.1E+01": 21.0, "1e-400": 0.0}
     unreadable = ["19,6", "68F", "2d", "NaN", "inf", "1e999", "0x1p3", "1 2", ".", "", "21\n", None]
-    expected = readable | dict.fromkeys([*unreadable, "\N{ARABIC-INDIC DIGIT TWO}", "1" * 50_000 + "x"])
+    expected = readable | dict.fromkeys(
+        [*unreadable, "\N{ARABIC-INDIC DIGIT TWO}", "1" * 50_000 + "x"]
+    )
     assert read(spark, expected, lambda cell: finite(parse_number(cell))) == expected
 
 

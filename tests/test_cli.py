@@ -25,7 +25,9 @@ def room_list(tmp_path) -> str:
 
 
 def test_refresh_and_show(room_list, folders, store, capsys):
-    assert main(["refresh", room_list, *folders, "--stride", "1", "--band", "0", "30", "0", "99"]) == 0
+    assert main(
+        ["refresh", room_list, *folders, "--stride", "1", "--band", "0", "30", "0", "99"]
+    ) == 0
     assert main(["refresh-rooms", room_list, *folders]) == 0
     assert rows_of(store.read("comfort_share"), "room", "both_pct") == [('Sala, "A"', 100.0)]
     assert main(["show", store.root]) == main(["show", store.root, "daily_detail"]) == 0
@@ -59,7 +61,9 @@ def test_stream(tmp_path, store):
     (tmp_path / "inbox").mkdir()
     rows = upload(1, "Sala", "2025-03-02", "1/3/2025 8:00,20,50")
     pq.write_table(arrow_table(rows, SCHEMAS["upload_rows"]), tmp_path / "inbox/1.parquet")
-    assert main(["stream", "hourly", str(tmp_path / "inbox"), store.root, "--format", "parquet"]) == 0
+    assert main(
+        ["stream", "hourly", str(tmp_path / "inbox"), store.root, "--format", "parquet"]
+    ) == 0
     assert rows_of(store.read("hourly"), "room", "temp") == [("Sala", 20.0)]
 
 

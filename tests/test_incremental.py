@@ -55,9 +55,13 @@ def test_the_latest_upload_wins_in_any_order_of_batches(store, history, uploads,
     assert written_last(store, "readings").isEmpty()
 
 
-def test_merged_hours_equal_a_full_rollup_and_a_retry_counts_once(store, history, uploads, batches, everything):
+def test_merged_hours_equal_a_full_rollup_and_a_retry_counts_once(
+    store, history, uploads, batches, everything
+):
     def hours_of(rows):
-        return Counter((room, ts.replace(minute=0, second=0)) for room, ts in rows_of(rows, "room", "ts"))
+        return Counter(
+            (room, ts.replace(minute=0, second=0)) for room, ts in rows_of(rows, "room", "ts")
+        )
 
     incremental.store_hourly(store, history)
     for number in (1, 1, 0, 2, 0):

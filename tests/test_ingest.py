@@ -62,7 +62,9 @@ def test_each_file_binds_by_its_own_header(inbox, load):
         return ",".join(f'"{cell}"' for cell in ["x, y", *reversed(line.split(","))])
 
     write_export(inbox / "a/100%+ (2).csv", backwards(LINE), header=backwards(HEADER))
-    write_export(inbox / "b=1/a%20b.csv", LINE, header="\N{BYTE ORDER MARK}" + HEADER, ending="\r\n")
+    write_export(
+        inbox / "b=1/a%20b.csv", LINE, header="\N{BYTE ORDER MARK}" + HEADER, ending="\r\n"
+    )
     readings = load(("A", "a/100%+ (2).csv"), ("B", "b=1/a%20b.csv"), ("C", "b=1/a%20b.csv"))
     assert rows_of(readings) == [(room, *READING) for room in "ABC"]
 

@@ -63,12 +63,13 @@ def test_discomfort_is_predicted_better_than_by_its_rate(spark, sample_dir):
 
 def test_nothing_from_the_predicted_time_on_is_used(spark, awkward_dir, tmp_path):
     def predictions(readings, folder):
-        hourly = hourly_rollup(readings, ["temp"])
+        hourly, daily = hourly_rollup(readings, ["temp"]), discomfort.comfort_days(readings)
         next_hour.train(hourly, CUTOFF, f"{folder}/hour")
-        discomfort.train(readings, CUTOFF, f"{folder}/day")
-        hours = next_hour.forecast(hourly, CUTOFF, f"{folder}/hour").where("hour_start = timestamp_ntz'2025-01-01'")
-        days = discomfort.score(readings, CUTOFF, f"{folder}/day").where(F.col("day") == CUTOFF)
-        return rows_of(hours, "room", "predicted"), rows_of(days, "room", "risk")
+        discomfort.train(daily, CUTOFF, f"{folder}/day")
+        hours = next_hour.forecast(hourly, CUTOFF, f"{folder}/hour")
+        first_hour = hours.where(f"hour_start = timestamp_ntz'{CUTOFF}'")
+        days = discomfort.score(daily, CUTOFF, f"{folder}/day").where(F.col("day") == CUTOFF)
+        return rows_of(first_hour, "room", "predicted"), rows_of(days, "room", "risk")
 
     readings = inputs.readings(spark, awkward_dir)
     heat_wave = F.when(F.to_date("ts") >= CUTOFF, 35.0).otherwise(F.col("temp"))
@@ -80,12 +81,14 @@ def test_nothing_from_the_predicted_time_on_is_used(spark, awkward_dir, tmp_path
 
 
 def test_without_history_the_models_stay_neutral(spark, tmp_path):
-    readings = make_readings(spark, [("New", "2025-02-01 23:00", 20.0, 50.0), ("New", "2025-02-02 00:00", 30.0, 50.0)])
-    hourly = hourly_rollup(readings)
+    readings = make_readings(
+        spark, [("New", "2025-02-01 23:00", 20.0, 50.0), ("New", "2025-02-02 00:00", 30.0, 50.0)]
+    )
+    hourly, daily = hourly_rollup(readings), discomfort.comfort_days(readings)
     next_hour.train(hourly, CUTOFF, f"{tmp_path}/hour")
-    discomfort.train(readings, CUTOFF, f"{tmp_path}/day")
+    discomfort.train(daily, CUTOFF, f"{tmp_path}/day")
     assert next_hour.forecast(hourly, CUTOFF, f"{tmp_path}/hour").first().predicted == 20.0
-    assert discomfort.score(readings, CUTOFF, f"{tmp_path}/day").first().risk == pytest.approx(0.5)
+    assert discomfort.score(daily, CUTOFF, f"{tmp_path}/day").first().risk == pytest.approx(0.5)
 
 
 def test_days_are_grouped_around_their_mean_shapes(spark, sample_dir, store, hourly_temps):
@@ -111,21 +114,32 @@ def test_days_are_grouped_around_their_mean_shapes(spark, sample_dir, store, hou
         assert_same_rows(learning.day_shape_clusters(spark, sample_dir), result, tolerance=1e-9)
 
 
-def test_a_held_out_day_is_forecast_better_than_by_the_typical_day(spark, data_root):
-    hourly = inputs.hourly(spark, str(data_root / "sf0.1")).withColumn("day", F.to_date("hour_start"))
-    marked = hourly.withColumn("held_out", F.col("day") == F.max("day").over(Window.partitionBy("room")))
-    past = marked.where("not held_out")
-    forecasts = next_day.next_day_forecast(past, coverage=0.9).toPandas()
-    assert set(forecasts.groupby(["room", "metric"]).size()) == {24}
-    assert ((forecasts.low < forecasts.forecast) & (forecasts.forecast < forecasts.high)).all()
-
-    hours = marked.withColumn("hour", F.hour("hour_start")).toPandas()
-    for metric in ("temp", "rh"):
-        typical = hours[~hours.held_out].groupby(["room", "hour"])[metric].mean().rename("typical")
-        tried = hours[hours.held_out].merge(forecasts[forecasts.metric == metric]).merge(typical.reset_index())
-        assert len(tried) > 500
-        assert (tried.forecast - tried[metric]).abs().mean() < 0.7 * (tried.typical - tried[metric]).abs().mean()
-        assert tried[metric].between(tried.low, tried.high).mean() == pytest.approx(0.9, abs=0.07)
+def test_a_held_out_day_is_forecast_better_than_by_simple_rules(spark, data_root):
+    hourly = inputs.hourly(spark, str(data_root / "sf0.1"))
+    day = F.to_date("hour_start")
+    marked = hourly.withColumn("held_out", day == F.max(day).over(Window.partitionBy("room")))
+    known = marked.where("not held_out").drop("held_out")
+    forecasts = next_day.next_day_forecast(known).toPandas()
+    assert set(forecasts.groupby("room").size()) == {24}
+
+    key, past = ["room", "hour_start"], known.toPandas()
+    typical = past.groupby(["room", past.hour_start.dt.hour.rename("hour")])[["temp", "rh"]].mean()
+    tried = (
+        forecasts.assign(hour=forecasts.hour_start.dt.hour)
+        .merge(hourly.toPandas(), on=key, suffixes=("", "_actual"))
+        .merge(past.assign(hour_start=past.hour_start + DAY), on=key, suffixes=("", "_before"))
+        .merge(typical, on=["room", "hour"], suffixes=("", "_typical"))
+    )
+    assert len(tried) > 500
+    for measure in ("temp", "rh"):
+        actual = tried[f"{measure}_actual"]
+        error, of_day_before, of_typical_day = (
+            (tried[measure + rule] - actual).abs().mean() for rule in ("", "_before", "_typical")
+        )
+        assert error < 0.9 * of_day_before
+        assert error < 0.7 * of_typical_day
+        covered = actual.between(tried[f"{measure}_low"], tried[f"{measure}_high"])
+        assert covered.mean() == pytest.approx(0.9, abs=0.07)
 
 
 def test_planted_faults_get_the_highest_scores_and_the_seasons_do_not(spark):
@@ -142,6 +156,8 @@ def test_planted_faults_get_the_highest_scores_and_the_seasons_do_not(spark):
     scores = unusual_days.unusual_day_scores(hourly_rollup(make_readings(spark, rows)))
     ranked = rows_of(scores.where("room = 'Sala'"), "place", "score", "day", "measure", "aspect")
     assert len(ranked) == 150
-    assert {row[2:] for row in ranked[:2]} == {(open_window, "temp", "shape"), (leak, "rh", "level")}
+    assert {row[2:] for row in ranked[:2]} == {
+        (open_window, "temp", "shape"), (leak, "rh", "level")
+    }
     assert ranked[1][1] > 4 * ranked[2][1]
     assert rows_of(scores.where("room = 'New'"), "score") == [(0.0,)]

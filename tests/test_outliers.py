@@ -48,7 +48,8 @@ def test_clipping_at_its_limits(spark):
     }
     rows = [(room, "2025-01-01", temp, 50.0) for room, temps in months.items() for temp in temps]
     result = despiked_extremes(make_readings(spark, rows))
-    assert_same_rows(result, [(room, rows_of(result)[0][1], *clipped(temps)) for room, temps in months.items()])
+    expected = [(room, *clipped(temps)) for room, temps in months.items()]
+    assert_same_rows(result.drop("month_start"), expected)
     assert [passes for _, passes in rows_of(result, "room", "rounds")] == [0, 0, 1, 10]
 
 
@@ -65,8 +66,8 @@ def test_median_polish(spark, any_dir):
             middle = median(residuals[cell] for cell in cells)
             effects[line] += middle
             residuals.update({cell: residuals[cell] - middle for cell in cells})
-    expected = [
-        (room, day, hour, temps[room, day, hour], *map(float, (effects[room, day], effects[room, hour], residual)))
-        for (room, day, hour), residual in residuals.items()
-    ]
+    expected = []
+    for (room, day, hour), temp in temps.items():
+        parts = effects[room, day], effects[room, hour], residuals[room, day, hour]
+        expected.append((room, day, hour, temp, *map(float, parts)))
     assert_same_rows(analysis.heatmap_median_polish(spark, any_dir), expected)

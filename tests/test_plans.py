@@ -46,17 +46,24 @@ def test_plain_aggregates_read_four_columns_once_and_merge_before_their_one_shuf
     assert "ReadSchema: struct<room:string,ts:timestamp_ntz,temp:double,rh:double>" in plan
 
 
-@pytest.mark.parametrize("name", ["daily_detail", "day_comfort", "day_profile", "detail_sampling_error"])
+@pytest.mark.parametrize(
+    "name", ["daily_detail", "day_comfort", "day_profile", "detail_sampling_error"]
+)
 def test_views_of_the_detail_share_its_one_shuffle(plan_of, name):
     assert plan_of(name).count("Exchange") == 1
 
 
 def test_only_the_last_days_are_shuffled_for_the_latest_day(plan_of):
-    assert re.search(r"Exchange hashpartitioning.*\n.*Project.*\n.*BroadcastHashJoin.*LeftSemi", plan_of("latest_day"))
+    assert re.search(
+        r"Exchange hashpartitioning.*\n.*Project.*\n.*BroadcastHashJoin.*LeftSemi",
+        plan_of("latest_day"),
+    )
 
 
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
-    assert re.search(r"Exchange .*\n.*WindowGroupLimit.*Partial", plan_of("least_comfortable_rooms"))
+    assert re.search(
+        r"Exchange .*\n.*WindowGroupLimit.*Partial", plan_of("least_comfortable_rooms")
+    )
 
 
 def test_each_cell_is_parsed_once(plan_of):

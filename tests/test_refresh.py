@@ -41,11 +41,15 @@ def test_the_nine_tables_equal_their_statements(spark, awkward_dir, store):
         assert_same_rows(report.read(name), stated_in_sql(name, awkward_dir))
 
 
-def test_a_refresh_follows_its_settings_and_replaces_the_earlier_report(spark, tmp_path, store, history):
+def test_a_refresh_follows_its_settings_and_replaces_the_earlier_report(
+    spark, tmp_path, store, history
+):
     refresh.refresh_from_readings(history, store)
     write_export(tmp_path / "in/sala.csv", *LINES, "junk")
     rooms = make_room_list(spark, ("Sala", "sala.csv"))
-    report = refresh.refresh_report(rooms, str(tmp_path / "in"), store.root, 2, ComfortBand(t_hi=22))
+    report = refresh.refresh_report(
+        rooms, str(tmp_path / "in"), store.root, 2, ComfortBand(t_hi=22)
+    )
     assert digest(report) == [
         ("Sala", "comfort_share", 1, 50.0, 50.0, 50.0),
         ("Sala", "daily_detail", 3, 20.0, 24.0, 66.0),

@@ -5,7 +5,16 @@ from datetime import date
 import pytest
 
 from roomclime import ComfortBand
-from roomclime.operators import comfort, comparison, detail, extremes, grids, packing, picks, rollups
+from roomclime.operators import (
+    comfort,
+    comparison,
+    detail,
+    extremes,
+    grids,
+    packing,
+    picks,
+    rollups,
+)
 from roomclime.operators.dimensions import calendar_labels
 from roomclime.session import session_settings
 from roomclime.sources.tables import SCHEMAS
@@ -49,7 +58,9 @@ def test_weeks_run_monday_to_sunday_and_ties_go_to_the_earliest_time(year):
 
 
 def test_monthly_extremes_keep_years_apart_but_the_heat_map_merges_them(year):
-    labels = [label for _, label in rows_of(extremes.monthly_extremes(year), "month_start", "label")]
+    labels = [
+        label for _, label in rows_of(extremes.monthly_extremes(year), "month_start", "label")
+    ]
     assert labels == ["Diciembre 2025", "Enero 2026", "Febrero 2026", "Enero 2027"]
     cells = rows_of(grids.month_hour_grid(year), "month_name", "hour", "temp")
     assert len(cells) == 3 * 24
@@ -69,14 +80,17 @@ def test_comfort_counts_the_bounds_as_inside(year):
 
 
 def test_the_comparison_weighs_hours_where_the_daily_table_weighs_readings(year):
-    buckets = dict(rows_of(comparison.room_comparison(rollups.hourly_rollup(year), ["day", "year"]), "bucket_key", "temp"))
+    compared = comparison.room_comparison(rollups.hourly_rollup(year), ["day", "year"])
+    buckets = dict(rows_of(compared, "bucket_key", "temp"))
     assert (buckets["2026-01-26"], buckets["2026"]) == (20.0, 21.67)
     assert dict(rows_of(rollups.daily_stats(year), "day", "temp_avg"))[date(2026, 1, 26)] == 15.0
 
 
 def test_a_date_in_a_gap_shows_the_last_week(spark, year):
     days = [date(2025, 6, 1), None, date(2026, 1, 4), date(2026, 1, 15), date(2028, 1, 1)]
-    day_picks = frame(spark, [(no, "Sala", day) for no, day in enumerate(days)], SCHEMAS["day_picks"])
+    day_picks = frame(
+        spark, [(no, "Sala", day) for no, day in enumerate(days)], SCHEMAS["day_picks"]
+    )
     shown = picks.week_lookup(extremes.weekly_extremes(year), day_picks)
     assert rows_of(shown, "pick_id", "resolution", "week_start") == [
         (0, "first", date(2025, 12, 29)),
@@ -125,7 +139,11 @@ def test_pages_hold_a_whole_day_in_order(morning):
 
 @pytest.mark.parametrize(
     ("zone", "skipped"),
-    [("America/New_York", "2025-03-09 02:30"), ("America/Santiago", "2024-09-08 00:30"), ("Asia/Kathmandu", "2025-01-01 00:30")],
+    [
+        ("America/New_York", "2025-03-09 02:30"),
+        ("America/Santiago", "2024-09-08 00:30"),
+        ("Asia/Kathmandu", "2025-01-01 00:30"),
+    ],
 )
 def test_no_session_zone_shifts_a_time(spark, zone, skipped):
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):

@@ -77,8 +77,12 @@ def test_means_are_exact_and_ties_go_to_even(spark, decimals):
     ]
     rows = [(key, millionths / 1e6) for key, group in enumerate(groups) for millionths in group]
     totals = tally(frame(spark, rows, "key int, temp double"), ["key"], figures.totals("temp"))
-    expected = [float(round(Fraction(sum(group), len(group) * 10**6), decimals)) for group in groups]
-    assert rows_of(totals.select("key", figures.mean("temp", decimals))) == list(enumerate(expected))
+    expected = [
+        float(round(Fraction(sum(group), len(group) * 10**6), decimals)) for group in groups
+    ]
+    assert rows_of(
+        totals.select("key", figures.mean("temp", decimals))
+    ) == list(enumerate(expected))
 
 
 def test_a_mean_of_trillions_of_readings_neither_overflows_nor_misses_one(spark):
@@ -98,5 +102,6 @@ def test_an_absurd_value_does_not_fail_a_mean(spark):
 
 def test_means_of_rounded_values_send_halves_away_from_zero(spark):
     rows = [(1, 20.12), (1, 20.13), (2, -20.12), (2, -20.13), (3, None), (4, 0.01), (4, -0.01)]
-    means = frame(spark, rows, "key int, x double").groupBy("key").agg(mean_of_rounded(F.col("x"), 2))
+    rounded = frame(spark, rows, "key int, x double")
+    means = rounded.groupBy("key").agg(mean_of_rounded(F.col("x"), 2))
     assert rows_of(means) == [(1, 20.13), (2, -20.13), (3, None), (4, 0.0)]

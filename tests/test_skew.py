@@ -18,7 +18,9 @@ def largest_task_share(rows) -> float:
 def skewed(spark, value):
     """4,000 rows, of which nine in ten have the key ``hot``."""
     key = F.when(F.col("id") % 10 > 0, "hot").otherwise((F.col("id") % 700).cast("string"))
-    return spark.range(0, 4000, numPartitions=16).select("id", key.alias("key"), value.alias("value"))
+    return spark.range(0, 4000, numPartitions=16).select(
+        "id", key.alias("key"), value.alias("value")
+    )
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -39,7 +41,9 @@ def test_a_crowded_group_is_numbered_by_many_tasks(spark, distinct_values):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_requests_for_one_key_are_answered_by_many_tasks(spark, how):
     requests = skewed(spark, F.lit(0))
-    answers = frame(spark, [("hot", 1), ("hot", 2), ("10", 3), ("unasked", 4)], "key string, answer int")
+    answers = frame(
+        spark, [("hot", 1), ("hot", 2), ("10", 3), ("unasked", 4)], "key string, answer int"
+    )
     joined = SaltedJoin(requests, key="key", identity="id")(requests, answers, ["key"], how)
     plain = requests.join(answers, "key", how)
     assert_same_rows(joined, plain)
@@ -52,7 +56,9 @@ def test_the_measured_size_decides_on_a_broadcast(spark):
         joined = spark.range(100).join(broadcast_if_small(lookup), "id")
         return "BroadcastHashJoin" in physical_plan(joined)
 
-    with session_settings(spark, {BROADCAST_BYTES: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(
+        spark, {BROADCAST_BYTES: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    ):
         assert is_broadcast(text_length=10)
         assert not is_broadcast(text_length=1000)
 
@@ -60,7 +66,9 @@ def test_the_measured_size_decides_on_a_broadcast(spark):
 def test_adaptive_execution_splits_a_crowded_key_of_an_updated_table(spark, store):
     draft = store.draft()
     draft.replace("t", skewed(spark, F.sha2(F.col("id").cast("string"), 256)))
-    draft.upsert("t", frame(spark, [(0, "10", "new")], "id bigint, key string, value string"), ["key"])
+    draft.upsert(
+        "t", frame(spark, [(0, "10", "new")], "id bigint, key string, value string"), ["key"]
+    )
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",

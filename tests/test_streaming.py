@@ -34,14 +34,16 @@ def deliver(spark, inbox, store):
         if rows is not None:
             number = len(list(inbox.iterdir()))
             pq.write_table(arrow_table(rows, SCHEMAS["upload_rows"]), inbox / f"{number}.parquet")
-        catch_up(spark, stream(read_uploads(spark, str(inbox), "parquet", files_per_batch=1), store))
+        catch_up(
+            spark, stream(read_uploads(spark, str(inbox), "parquet", files_per_batch=1), store)
+        )
 
     return run
 
 
 @pytest.fixture
 def deliver_with_crashes(deliver, awkward_dir, monkeypatch):
-    """Deliver the awkward uploads in random order, crashing before one publish and after another."""
+    """Deliver the awkward uploads out of order, crashing after one publish and before another."""
     table = pq.read_table(f"{awkward_dir}/upload_rows.parquet")
     rows = [tuple(row.values()) for row in table.to_pylist()]
     publish = Draft.publish
@@ -54,9 +56,10 @@ def deliver_with_crashes(deliver, awkward_dir, monkeypatch):
     def run(stream):
         deliver(stream, rows[0::3])
         for part, published in ((rows[1::3], True), (rows[2::3], False)):
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+            with monkeypatch.context() as patch:
                 patch.setattr(Draft, "publish", partialmethod(crash, published=published))
-                deliver(stream, part)
+                with pytest.raises(StreamingQueryException, match="on purpose"):
+                    deliver(stream, part)
             deliver(stream)
 
     return run
@@ -67,7 +70,9 @@ def uploads(spark, awkward_dir):
     return inputs.uploads(spark, awkward_dir)
 
 
-def test_every_line_is_loaded_or_quarantined_once(deliver_with_crashes, store, uploads, awkward_dir):
+def test_every_line_is_loaded_or_quarantined_once(
+    deliver_with_crashes, store, uploads, awkward_dir
+):
     deliver_with_crashes(ingest.ingest_stream)
     assert_same_rows(store.read("readings"), uploads.distinct())
     line = ("upload_id", "line_no")
@@ -135,7 +140,12 @@ def test_a_late_row_joins_two_alerts(deliver, store):
         times = rows_of(alerts.current_alerts(store), "start_ts", "end_ts", "n")
         return [(f"{start:%H:%M}", f"{end:%H:%M}", n) for start, end, n in times]
 
-    lines = ["1/3/2025 8:00,25,50", "1/3/2025 8:10,20,50", "1/3/2025 9:00,20,61", "1/3/2025 9:30:01,17,50"]
+    lines = [
+        "1/3/2025 8:00,25,50",
+        "1/3/2025 8:10,20,50",
+        "1/3/2025 9:00,20,61",
+        "1/3/2025 9:30:01,17,50",
+    ]
     deliver(alerts.alerts_stream, upload(1, "A", "2025-03-01 10:00", *lines))
     assert alert_times() == [("08:00", "08:00", 1), ("09:00", "09:00", 1), ("09:30", "09:30", 1)]
     late = ["1/3/2025 8:30,30,50", "1/3/2025 7:30,30,50"]
@@ -172,14 +182,18 @@ def test_arriving_hours_stand_beside_the_stored_typical_day(spark, deliver, stor
 def test_hours_become_final_and_late_rows_are_set_aside(deliver, store):
     def state_after(upload_id, room, received_at, *lines):
         deliver(cutoff.hourly_cutoff_stream, upload(upload_id, room, received_at, *lines))
-        return [rows_of(store.read(name), "room", "n", "temp") for name in ("open_hours", "final_hours")]
+        return [
+            rows_of(store.read(name), "room", "n", "temp") for name in ("open_hours", "final_hours")
+        ]
 
     assert state_after(0, "A", "2025-03-01 08:00", "junk") == [[], []]
     assert state_after(1, "A", "2025-03-01 09:00", "1/3/2025 8:30,20,50") == [[("A", 1, 20)], []]
     wrong_clock = ("B", 1, 5)
     assert state_after(2, "B", "2025-03-01 10:00", "1/3/2031 8:00,5,50")[1] == []
-    assert state_after(3, "A", "2025-03-02 09:00", "1/3/2025 8:00,22,50")[0] == [("A", 2, 21), wrong_clock]
-    assert state_after(4, "A", "2025-03-02 09:00:01", "1/3/2025 8:59,99,50") == [[wrong_clock], [("A", 2, 21)]]
+    just_in_time = state_after(3, "A", "2025-03-02 09:00", "1/3/2025 8:00,22,50")
+    assert just_in_time == [[("A", 2, 21), wrong_clock], []]
+    too_late = state_after(4, "A", "2025-03-02 09:00:01", "1/3/2025 8:59,99,50")
+    assert too_late == [[wrong_clock], [("A", 2, 21)]]
     assert rows_of(store.read("late_rows"), "upload_id", "temp") == [(4, 99.0)]
 
     held_up = state_after(5, "A", "2025-03-01 12:00", "1/3/2025 8:10,24,50")
