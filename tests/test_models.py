@@ -127,17 +127,19 @@ def test_a_held_out_day_is_forecast_better_than_by_simple_rules(spark, data_root
     tried = (
         forecasts.assign(hour=forecasts.hour_start.dt.hour)
         .merge(hourly.toPandas(), on=key, suffixes=("", "_actual"))
-        .merge(past.assign(hour_start=past.hour_start + DAY), on=key, suffixes=("", "_before"))
         .merge(typical, on=["room", "hour"], suffixes=("", "_typical"))
     )
-    assert len(tried) > 500
+    day_before = past.assign(hour_start=past.hour_start + DAY)
+    also_logged_before = tried.merge(day_before, on=key, suffixes=("", "_before"))
+    assert len(also_logged_before) > 500
+
+    def error(hours, measure: str, rule: str = "") -> float:
+        return (hours[measure + rule] - hours[f"{measure}_actual"]).abs().mean()
+
     for measure in ("temp", "rh"):
+        for hours, rule, bound in ((tried, "_typical", 0.7), (also_logged_before, "_before", 0.9)):
+            assert error(hours, measure) < bound * error(hours, measure, rule)
         actual = tried[f"{measure}_actual"]
-        error, of_day_before, of_typical_day = (
-            (tried[measure + rule] - actual).abs().mean() for rule in ("", "_before", "_typical")
-        )
-        assert error < 0.9 * of_day_before
-        assert error < 0.7 * of_typical_day
         covered = actual.between(tried[f"{measure}_low"], tried[f"{measure}_high"])
         assert covered.mean() == pytest.approx(0.9, abs=0.07)
 
