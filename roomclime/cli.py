@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import astuple
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -51,36 +52,35 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the nine report tables from the rooms' CSV files."""
-    rooms, band = read_room_list(spark, args.room_list), ComfortBand(*args.band)
-    refresh_report(rooms, args.input, args.output, args.stride, band, args.strict)
+    refresh_report(**_exports(spark, args), stride=args.stride, band=ComfortBand(*args.band))
 
 
 def _refresh_rooms(spark: SparkSession, args: Arguments) -> None:
     """Rebuild only the listed rooms of a published report."""
-    refresh_rooms(read_room_list(spark, args.room_list), args.input, args.output, args.strict)
+    refresh_rooms(**_exports(spark, args))
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write each room's whole report as a line of JSON, and print the folder."""
-    rooms, band = read_room_list(spark, args.room_list), ComfortBand(*args.band)
-    print(export_report(rooms, args.input, args.output, args.stride, band, args.strict))
+    band = ComfortBand(*args.band)
+    print(export_report(**_exports(spark, args), stride=args.stride, band=band, days=args.days))
 
 
 def _ingest_rooms(spark: SparkSession, args: Arguments) -> None:
     """Load the listed rooms' CSV files into one table of readings."""
-    rooms, files = read_room_list(spark, args.room_list), CsvFiles.from_folder(spark, args.input)
-    ingest_rooms(rooms, files, TableStore(spark, args.output), args.strict)
+    rooms = read_room_list(spark, args.room_list)
+    ingest_rooms(rooms, _files(spark, args), TableStore(spark, args.output), args.strict)
 
 
 def _ingest_files(spark: SparkSession, args: Arguments) -> None:
     """Load every CSV file of a folder, listed or not, as a series in time order."""
-    ingest_files(CsvFiles.from_folder(spark, args.input), TableStore(spark, args.output))
+    ingest_files(_files(spark, args), TableStore(spark, args.output))
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
     """List every CSV line that loading drops, with its place and its causes."""
-    with cached(archive_lines(CsvFiles.from_folder(spark, args.input))) as lines:
-        quarantine_lines(lines, TableStore(spark, args.output))
+    with cached(archive_lines(_files(spark, args))) as lines:
+        quarantine_lines(lines, TableStore(spark, args.output), args.time_formats)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -114,6 +114,20 @@ def _show(spark: SparkSession, args: Arguments) -> None:
         published.read(args.table).show()
 
 
+def _files(spark: SparkSession, args: Arguments) -> CsvFiles:
+    return CsvFiles.from_folder(spark, args.input, args.time_formats)
+
+
+def _exports(spark: SparkSession, args: Arguments) -> dict:
+    return {
+        "room_list": read_room_list(spark, args.room_list),
+        "input_dir": args.input,
+        "output_dir": args.output,
+        "strict": args.strict,
+        "time_formats": args.time_formats,
+    }
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roomclime", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -125,12 +139,12 @@ def _parser() -> argparse.ArgumentParser:
             add_arguments(added)
         return added
 
-    command("refresh", _refresh, _room_list, _folders, _report_settings)
-    command("refresh-rooms", _refresh_rooms, _room_list, _folders)
-    command("export", _export, _room_list, _folders, _report_settings)
-    command("ingest-rooms", _ingest_rooms, _room_list, _folders)
-    command("ingest-files", _ingest_files, _folders)
-    command("quarantine", _quarantine, _folders)
+    command("refresh", _refresh, _room_list, _csv_folders, _report_settings)
+    command("refresh-rooms", _refresh_rooms, _room_list, _csv_folders)
+    command("export", _export, _room_list, _csv_folders, _report_settings, _days)
+    command("ingest-rooms", _ingest_rooms, _room_list, _csv_folders)
+    command("ingest-files", _ingest_files, _csv_folders)
+    command("quarantine", _quarantine, _csv_folders)
     command("stream", _stream, _stream_settings, _folders)
 
     query = command("query", _query)
@@ -156,6 +170,28 @@ def _folders(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("output", help="folder in which the tables are published")
 
 
+def _csv_folders(parser: argparse.ArgumentParser) -> None:
+    _folders(parser)
+    parser.add_argument(
+        "--time-format",
+        action="append",
+        default=[],
+        dest="time_formats",
+        metavar="PATTERN",
+        help='also read times like "yyyy-MM-dd HH:mm"; may be repeated',
+    )
+
+
+def _days(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--days",
+        type=date.fromisoformat,
+        nargs=2,
+        metavar=("FIRST", "LAST"),
+        help="use only the readings of these days, given like 2026-01-31",
+    )
+
+
 def _report_settings(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--stride",

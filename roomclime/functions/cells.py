@@ -1,5 +1,7 @@
 """From CSV text to cells, and from cells to times and numbers. Unreadable text gives null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,14 +27,16 @@ def unquote(cell: Column) -> Column:
     return F.when(enclosed, F.substring(cell, 2, F.length(cell) - 2)).otherwise(cell)
 
 
-def parse_time(cell: Column) -> Column:
+def parse_time(cell: Column, other_formats: Sequence[str] = ()) -> Column:
     """Read ``day/month/year hour:minute[:second]`` as a wall-clock time.
 
-    One pass of the pattern puts the fields in ISO order and wipes out any other text. The cast
-    then refuses dates and clock times that do not exist.
+    Failing that, ``other_formats`` are tried in turn: Spark patterns like ``yyyy-MM-dd HH:mm``.
     """
+    # One pass of the pattern puts the fields in ISO order and wipes out any other text. The cast
+    # then refuses dates and clock times that do not exist.
     iso = F.regexp_replace(cell, f"{_DAY_FIRST_TIME}|{_ANY_TEXT}", "$3-$2-$1 $4")
-    return iso.try_cast("timestamp_ntz")
+    others = [_parse_formatted_time(cell, pattern) for pattern in other_formats]
+    return F.coalesce(iso.try_cast("timestamp_ntz"), *others)
 
 
 def parse_number(cell: Column) -> Column:
@@ -48,3 +52,10 @@ def is_finite(value: Column) -> Column:
 def finite(value: Column) -> Column:
     """The value, with NaN and the infinities turned into null."""
     return F.when(is_finite(value), value)
+
+
+def _parse_formatted_time(cell: Column, pattern: str) -> Column:
+    # Only the zoned parser forgives bad text. Reading in UTC keeps the session's zone out of it.
+    in_utc = F.try_to_timestamp(F.concat(F.trim(cell), F.lit(" Z")), F.lit(f"{pattern} X"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(in_utc), epoch)

@@ -30,10 +30,12 @@ def valid_readings(rows: DataFrame) -> DataFrame:
     return rows.where(is_valid()).withColumns(optional)
 
 
-def parse_cells(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+def parse_cells(
+    rows: DataFrame, keep: Sequence[str], time_formats: Sequence[str] = ()
+) -> DataFrame:
     """The ``keep`` columns with ``ts`` and the measures read from text, null where unreadable."""
     typed = F.struct(
-        parse_time(F.col(TEXT_COLUMNS["ts"])).alias("ts"),
+        parse_time(F.col(TEXT_COLUMNS["ts"]), time_formats).alias("ts"),
         *[parse_number(F.col(TEXT_COLUMNS[measure])).alias(measure) for measure in MEASURES],
     )
     # Spark copies a projection into every filter that it pushes past it. It pushes none past a

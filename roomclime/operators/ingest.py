@@ -1,5 +1,7 @@
 """Checking CSV exports, assigning them to rooms and reading their lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from roomclime.sources.csv_files import HEADERS, CsvFiles
 
 
 def file_layouts(files: CsvFiles) -> DataFrame:
-    """Each file's verdict as in :func:`header_check`, with its ``file_id`` and ``places``.
+    """Each file's verdict as in :func:`header_check`, with ``file_id``, ``n_lines`` and ``places``.
 
     ``places`` holds the first cell that has each required header, counted from 1.
     """
@@ -23,6 +25,7 @@ def file_layouts(files: CsvFiles) -> DataFrame:
     return files.headers.withColumn("names", names).select(
         "file_id",
         "file_path",
+        "n_lines",
         (F.size(missing) == 0).alias("usable"),
         F.size(missing).alias("n_missing"),
         F.array_join(missing, "|").alias("missing"),
@@ -69,7 +72,7 @@ def room_lines(files: CsvFiles, layouts: DataFrame, sources: DataFrame) -> DataF
     Rooms that share a file each get its lines. The header is among them, as an unreadable line.
     """
     loaded = _loaded(sources).join(layouts, "file_path")
-    return _parse_lines(files.lines, loaded.select("file_id", "places", "room"), keep=["room"])
+    return _parse_lines(files, loaded.select("file_id", "places", "room"), keep=["room"])
 
 
 def ingest_audit(lines: DataFrame, sources: DataFrame) -> DataFrame:
@@ -88,23 +91,20 @@ def ingest_audit(lines: DataFrame, sources: DataFrame) -> DataFrame:
     return _loaded(sources).join(counts, "room")
 
 
-def file_readings(files: CsvFiles, layouts: DataFrame) -> DataFrame:
-    """The valid readings of every usable file, listed or not, tagged with ``file_path``."""
-    return _parse_lines(files.lines, _usable(layouts), keep=["file_path"]).where(is_valid())
-
-
-def file_series(readings: DataFrame) -> DataFrame:
-    """Number the rows of :func:`file_readings` in time order, from 0 in each file, as ``seq``."""
-    numbered = with_position(readings, ["file_path"], reading_order(MEASURES))
+def file_series(files: CsvFiles, layouts: DataFrame) -> DataFrame:
+    """The valid readings of every usable file, listed or not, with their ``seq`` in time order."""
+    readings = _parse_lines(files, _usable(layouts), keep=["file_path"]).where(is_valid())
+    sizes = layouts.select("file_path", F.col("n_lines").alias("n"))
+    numbered = with_position(readings, ["file_path"], reading_order(MEASURES), sizes)
     return numbered.select("file_path", F.col("position").alias("seq"), "ts", *MEASURES)
 
 
-def rejected_lines(csv_lines: DataFrame) -> DataFrame:
+def rejected_lines(csv_lines: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """The data lines that loading drops from the usable files of an archive, with ``reasons``."""
-    files = CsvFiles.from_archive(csv_lines)
-    lines = files.lines.withColumnRenamed("line_order", "line_no").where(F.col("line_no") > 1)
-    keep = ["file_path", "line_no", "line_text"]
-    return rejected_rows(_parse_lines(lines, _usable(file_layouts(files)), keep))
+    files = CsvFiles.from_archive(csv_lines, time_formats)
+    keep = ["file_path", "line_order", "line_text"]
+    rejected = rejected_rows(_parse_lines(files, _usable(file_layouts(files)), keep))
+    return rejected.withColumnRenamed("line_order", "line_no").where("line_no > 1")
 
 
 def archive_lines(files: CsvFiles) -> DataFrame:
@@ -123,14 +123,14 @@ def _usable(layouts: DataFrame) -> DataFrame:
     return layouts.where("usable").select("file_id", "places", "file_path")
 
 
-def _parse_lines(lines: DataFrame, layouts: DataFrame, keep: list[str]) -> DataFrame:
+def _parse_lines(files: CsvFiles, layouts: DataFrame, keep: list[str]) -> DataFrame:
     def cell(index: int) -> Column:
         return unquote(F.try_element_at("cells", F.col("places")[index]))
 
     texts = [cell(index).alias(TEXT_COLUMNS[column]) for index, column in enumerate(HEADERS)]
     split = (
-        lines.where(F.trim("line_text") != "")
+        files.lines.where(F.trim("line_text") != "")
         .join(broadcast_if_small(layouts), "file_id")
         .withColumn("cells", split_cells(F.col("line_text")))
     )
-    return parse_cells(split.select(*keep, *texts), keep)
+    return parse_cells(split.select(*keep, *texts), keep, files.time_formats)

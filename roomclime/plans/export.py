@@ -1,8 +1,10 @@
 """The report as UTF-8 JSON for the page: one line per room, ``{"room": …, "report": {…}}``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roomclime.operators.document import room_reports
 from roomclime.plans.ingest import open_rooms
@@ -23,14 +25,21 @@ def export_report(
     stride: int = DEFAULT_STRIDE,
     band: ComfortBand = DEFAULT_BAND,
     strict: bool = False,
+    time_formats: Sequence[str] = (),
+    days: tuple[date, date] | None = None,
 ) -> str:
     """From the rooms' CSV files to their nested reports; returns the folder of JSON files.
 
-    See :func:`roomclime.plans.ingest.open_rooms` for ``strict`` and for what is skipped.
+    A room's report is one row, which grows with its file. ``days`` limits the reports to the
+    readings from a first to a last day. The other arguments are those of
+    :func:`roomclime.plans.refresh.refresh_report`.
     """
     spark = room_list.sparkSession
-    exports = open_rooms(room_list, CsvFiles.from_folder(spark, input_dir), strict)
-    with cached(exports.readings) as readings, report_tables(readings, stride, band) as tables:
+    files = CsvFiles.from_folder(spark, input_dir, time_formats)
+    readings = open_rooms(room_list, files, strict).readings
+    if days is not None:
+        readings = readings.where(F.to_date("ts").between(*days))
+    with cached(readings), report_tables(readings, stride, band) as tables:
         return export_tables(tables, TableStore(spark, output_dir))
 
 

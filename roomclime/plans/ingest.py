@@ -1,7 +1,7 @@
 """Jobs that load the loggers' CSV exports."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -93,16 +93,17 @@ def ingest_files(files: CsvFiles, store: TableStore) -> None:
     layouts = materialise(ingest.file_layouts(files))
     _give_notice(layouts.where("not usable"), _REFUSED)
     draft = store.draft()
-    draft.replace("header_check", ingest.header_check(layouts))
-    with cached(ingest.file_readings(files, layouts)) as readings:
-        draft.replace("file_series", ingest.file_series(readings))
+    series = ingest.file_series(files, layouts)
+    draft.replace_all({"header_check": ingest.header_check(layouts), "file_series": series})
     draft.publish()
 
 
-def quarantine_lines(csv_lines: DataFrame, store: TableStore) -> None:
+def quarantine_lines(
+    csv_lines: DataFrame, store: TableStore, time_formats: Sequence[str] = ()
+) -> None:
     """Publish the lines that loading drops as ``rejected_lines``, so that they can be repaired."""
     draft = store.draft()
-    draft.replace("rejected_lines", ingest.rejected_lines(csv_lines))
+    draft.replace("rejected_lines", ingest.rejected_lines(csv_lines, time_formats))
     draft.publish()
 
 

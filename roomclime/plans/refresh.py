@@ -4,6 +4,7 @@ Each job publishes its tables in one step at the very end. If it stops before th
 the earlier report, and it can simply be run again.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -28,14 +29,16 @@ def refresh_report(
     stride: int = DEFAULT_STRIDE,
     band: ComfortBand = DEFAULT_BAND,
     strict: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> Snapshot:
     """The full refresh: from the rooms' CSV files in ``input_dir`` to the report's nine tables.
 
     They replace the earlier report in ``output_dir``, beside ``room_sources`` and ``ingest_audit``.
-    See :func:`roomclime.plans.ingest.open_rooms` for ``strict`` and for what is skipped.
+    See :func:`roomclime.plans.ingest.open_rooms` for ``strict`` and for what is skipped, and
+    :class:`roomclime.sources.csv_files.CsvFiles` for ``time_formats``.
     """
     spark = room_list.sparkSession
-    exports = open_rooms(room_list, CsvFiles.from_folder(spark, input_dir), strict)
+    exports = open_rooms(room_list, CsvFiles.from_folder(spark, input_dir, time_formats), strict)
     draft = TableStore(spark, output_dir).draft()
     with audited_readings(exports, draft) as readings:
         _replace_report(draft, readings, "file", stride, band)
@@ -55,7 +58,11 @@ def refresh_from_readings(
 
 
 def refresh_rooms(
-    room_list: DataFrame, input_dir: str, output_dir: str, strict: bool = False
+    room_list: DataFrame,
+    input_dir: str,
+    output_dir: str,
+    strict: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> Snapshot:
     """Rebuild only the listed rooms of a published report, with that report's stride and band.
 
@@ -65,7 +72,7 @@ def refresh_rooms(
     spark = room_list.sparkSession
     draft = TableStore(spark, output_dir).draft()
     stride, band = report_settings(draft)
-    exports = open_rooms(room_list, CsvFiles.from_folder(spark, input_dir), strict)
+    exports = open_rooms(room_list, CsvFiles.from_folder(spark, input_dir, time_formats), strict)
     with (
         audited_readings(exports, draft) as readings,
         report_tables(readings, stride, band) as tables,

@@ -7,6 +7,7 @@ each line later meets the header of its own file.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -33,32 +34,36 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 class CsvFiles:
     """A set of exports. The two tables join on ``file_id``.
 
-    ``headers`` has a row per file: ``file_id``, ``file_path`` and ``header``, which may be null
-    if the first line names no required column. ``lines`` has a row per line, the first one
-    included: ``file_id``, ``line_text`` and ``line_order``, which rises through a file.
+    ``headers`` has a row per file: ``file_id``, ``file_path``, ``n_lines`` and ``header``, which
+    may be null if the first line names no required column. ``lines`` has a row per line, the first
+    one included: ``file_id``, ``line_text`` and ``line_order``, which rises through a file.
+    ``time_formats`` are Spark patterns for times that are not written day first.
     """
 
     headers: DataFrame
     lines: DataFrame
+    time_formats: Sequence[str] = ()
 
     @classmethod
-    def from_archive(cls, csv_lines: DataFrame) -> CsvFiles:
+    def from_archive(cls, csv_lines: DataFrame, time_formats: Sequence[str] = ()) -> CsvFiles:
         """The files in a table of ``file_path``, ``line_no`` (from 1) and ``line_text``."""
         file_id = F.col("file_path").alias("file_id")
         without_mark = F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", "")
         header = F.when(F.col("line_no") == 1, without_mark)
         headers = (
-            csv_lines.select("file_path", header.alias("header"))
-            .distinct()
+            csv_lines.groupBy("file_path", header.alias("header"))
+            .count()
             .groupBy(file_id, "file_path")
-            .agg(F.max("header").alias("header"))
+            .agg(F.max("header").alias("header"), F.sum("count").alias("n_lines"))
         )
         line_text = header.otherwise(F.col("line_text")).alias("line_text")
         line_order = F.col("line_no").alias("line_order")
-        return cls(headers, csv_lines.select(file_id, line_text, line_order))
+        return cls(headers, csv_lines.select(file_id, line_text, line_order), time_formats)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> CsvFiles:
+    def from_folder(
+        cls, spark: SparkSession, folder: str, time_formats: Sequence[str] = ()
+    ) -> CsvFiles:
         """The UTF-8 files in a folder and its subfolders, named by their path relative to it.
 
         As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are not seen.
@@ -78,12 +83,13 @@ class CsvFiles:
         text = F.when(names_a_column, F.col("line_text")).alias("text")
         headers = (
             lines.groupBy("file_id", "block", text)
-            .agg(F.min("row").alias("row"))
+            .agg(F.min("row").alias("row"), F.count("*").alias("count"))
             .groupBy("file_id")
-            .agg(F.min_by("text", line_order).alias("header"))
+            .agg(F.min_by("text", line_order).alias("header"), F.sum("count").alias("n_lines"))
             .withColumn("file_path", _relative_path(F.col("file_id"), location.absolute_path()))
         )
-        return cls(headers, lines.select("file_id", "line_text", line_order.alias("line_order")))
+        ordered_lines = lines.select("file_id", "line_text", line_order.alias("line_order"))
+        return cls(headers, ordered_lines, time_formats)
 
 
 def _relative_path(uri: Column, folder: str) -> Column:

@@ -11,7 +11,13 @@ from roomclime.sources.store import Batch, Draft, TableStore
 from roomclime.sources.tables import SCHEMAS
 
 # Uploads as CSV: a header line, RFC 4180 quoting, and times of arrival in ISO 8601.
-CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "escape": '"', "multiLine": "true"}
+CSV_OPTIONS = {
+    "header": "true",
+    "enforceSchema": "false",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": "true",
+}
 
 # Streams that accept rows of any age keep more state than fits on the heap.
 STATE_SETTINGS = {

@@ -185,7 +185,7 @@ def _room_list() -> list[tuple]:
 def _upload_rows(chance: random.Random, readings: list[tuple]) -> list[tuple]:
     rows = []
     for upload_id in chance.sample(range(1000), 60):
-        room = chance.choice((*ROOMS[:5], "Only uploads"))
+        room = chance.choice((*ROOMS[:5], "#Only\\,\r\nuploads\0\t"))
         start = chance.choice(_STARTS[4:]) + timedelta(minutes=15 * chance.randrange(150))
         series = _series(chance, start, 12, 22.5)
         stored = [row[1] for row in readings if row[0] == room and row[1] is not None]

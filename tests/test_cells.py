@@ -39,6 +39,19 @@ def test_other_times_are_unreadable(spark):
     assert read(spark, texts, parse_time) == dict.fromkeys(texts)
 
 
+def test_further_time_formats_can_be_admitted(spark):
+    expected = {
+        "1/2/2026 0:00": at("2026-02-01 00:00"),
+        " 2025-03-09 02:30 ": at("2025-03-09 02:30"),
+        "03.11.2024 1:30 AM": at("2024-11-03 01:30"),
+        "2025-02-30 10:00": None,
+        "2025-3-9 2:30": None,
+        "2025-03-09 02:30 junk": None,
+    }
+    formats = ["yyyy-MM-dd HH:mm", "dd.MM.yyyy h:mm a"]
+    assert read(spark, expected, lambda cell: parse_time(cell, formats)) == expected
+
+
 def test_numbers(spark):
     readable = {"21": 21.0, "+21.": 21.0, ".5": 0.5, " -3.5 ": -3.5, "2.1E+01": 21.0, "1e-400": 0.0}
     unreadable = ["19,6", "68F", "2d", "NaN", "inf", "1e999", "0x1p3", "1 2", ".", "", "21\n", None]

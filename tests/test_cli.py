@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roomclime.cli import main
+from roomclime.plans.export import read_export
 from roomclime.sources.tables import SCHEMAS
 from tests.support import HEADER, arrow_table, rows_of, upload, write_export
 
@@ -43,6 +44,14 @@ def test_export_prints_its_folder(room_list, folders, capsys):
     assert exported["report"]["comfort"]["temp_pct"] == 50
 
 
+def test_an_export_can_take_other_times_and_be_kept_to_some_days(room_list, folders, store):
+    lines = [f"2026-03-0{day} 08:00,2{day},50" for day in range(1, 5)]
+    write_export(Path(folders[0]) / "sala.csv", *lines)
+    options = ["--time-format", "yyyy-MM-dd HH:mm", "--days", "2026-03-02", "2026-03-03"]
+    assert main(["export", room_list, *folders, *options]) == 0
+    assert json.loads(read_export(store).first().report)["hourly"]["temp"] == [22, 23]
+
+
 def test_ingest_and_quarantine(room_list, folders, store):
     assert main(["ingest-rooms", room_list, *folders]) == 0
     assert main(["ingest-files", *folders]) == main(["quarantine", *folders]) == 0
@@ -70,3 +79,8 @@ def test_stream(tmp_path, store):
 def test_query(spark, awkward_dir, tmp_path):
     assert main(["query", "room_summary", awkward_dir, "--output", str(tmp_path / "out")]) == 0
     assert ("One reading", 1) in rows_of(spark.read.parquet(str(tmp_path / "out")), "room", "n")
+
+
+def test_the_daily_table_can_be_sorted(awkward_dir, capsys):
+    assert main(["query", "daily_stats", awkward_dir, "--order-by", "n", "--descending"]) == 0
+    assert "Intemperie|2025-03-09" in capsys.readouterr().out.splitlines()[3]
