@@ -64,4 +64,7 @@ def _assign(shapes: DataFrame, kinds: int) -> DataFrame:
     laid_out = vectors.repartition(math.ceil(count / _SHAPES_PER_TASK), "room", "day")
     k_means = KMeans(k=kinds, seed=_SEED, maxIter=100, tol=0.01, predictionCol="cluster")
     with cached(laid_out.sortWithinPartitions("room", "day").select("features")) as training:
-        return k_means.fit(training).transform(vectors)
+        # Spread-out seeds tend to spend clusters on days with a sensor spike, and random ones to
+        # miss a rare kind of day. The closer fit of the two is kept.
+        models = [k_means.setInitMode(seeding).fit(training) for seeding in ("k-means||", "random")]
+    return min(models, key=lambda model: round(model.summary.trainingCost, 3)).transform(vectors)

@@ -21,6 +21,10 @@ _RESOLUTION = {"temp": 0.1, "rh": 0.5, "dpt": 0.1, "vpd": 0.01, "abs_hum": 0.05}
 # Values are counted in whole tenths of their resolution, so that sums do not depend on row order.
 _STEPS_PER_RESOLUTION = 10
 
+# The spread, in those steps, that is assumed for a room. It weighs as much as this many own days.
+_PRIOR_SPREAD = {"level": 80, "shape": 20}
+_PRIOR_DAYS = 4
+
 # Turns a median absolute deviation into a standard deviation, for normal data.
 _MAD_TO_DEVIATION = 1.4826
 
@@ -85,20 +89,28 @@ def _day_summaries(hourly: DataFrame) -> DataFrame:
 
 
 def _deviations(days: DataFrame) -> DataFrame:
-    season = _within().orderBy(F.unix_date("day")).rangeBetween(-_SEASON_DAYS, _SEASON_DAYS)
+    season = _within().orderBy("day_number").rangeBetween(-_SEASON_DAYS, _SEASON_DAYS)
     differences = {
         "level": F.col("level") - F.percentile("level", 0.5).over(season),
         "shape": F.col("roughness") - F.median("roughness").over(_within()),
+        # A day with hardly any around it is its own median, and says nothing about the spread.
+        "has_neighbours": F.count("*").over(season) >= _PRIOR_DAYS,
     }
     # Following the daily cycle more closely than usual is not a fault.
     shape = F.greatest(_in_deviations("shape"), F.lit(0.0))
-    deviations = {"level": _in_deviations("level"), "shape": shape}
-    return days.withColumns(differences).withColumns(deviations)
+    return (
+        days.withColumn("day_number", F.unix_date("day"))
+        .withColumns(differences)
+        .withColumns({"level": _in_deviations("level"), "shape": shape})
+    )
 
 
-def _in_deviations(difference: str) -> Column:
-    spread = F.median(F.abs(difference)).over(_within()) * _MAD_TO_DEVIATION
-    return round_scaled(F.col(difference) / F.greatest(spread, F.lit(_STEPS_PER_RESOLUTION)), 2)
+def _in_deviations(aspect: str) -> Column:
+    size = F.when(F.col("has_neighbours"), F.abs(aspect))
+    own_spread, n_days = F.median(size).over(_within()), F.count(size).over(_within())
+    evidence = F.coalesce(own_spread * _MAD_TO_DEVIATION * n_days, F.lit(0.0))
+    spread = (evidence + _PRIOR_SPREAD[aspect] * _PRIOR_DAYS) / (n_days + _PRIOR_DAYS)
+    return round_scaled(F.col(aspect) / F.greatest(spread, F.lit(_STEPS_PER_RESOLUTION)), 2)
 
 
 def _within(*columns: str) -> WindowSpec:

@@ -17,7 +17,7 @@ from roomclime.operators.rollups import merge_hours, mergeable_hours
 from roomclime.operators.skew import broadcast_if_small
 from roomclime.settings import DEFAULT_STRIDE, READING_COLUMNS
 from roomclime.sources.scratch import materialise
-from roomclime.sources.store import Batch, TableStore
+from roomclime.sources.store import Batch, NotPublishedError, TableStore
 
 # The day is part of the finer keys so that a batch reads only the stored days that it touches.
 _DAY = ["room", "day"]
@@ -109,11 +109,13 @@ def backfill_detail(store: TableStore, history: DataFrame, uploads: DataFrame) -
 
     ``history`` holds all readings that came before these uploads.
     """
+    draft = store.draft()
+    if "detail" not in draft:
+        raise NotPublishedError(f"no detail has been stored in {store.root}")
     day = F.to_date("ts").alias("day")
     late = materialise(uploads.select(*READING_COLUMNS))
     touched = broadcast_if_small(late.select("room", day).distinct())
     earlier = history.select(*READING_COLUMNS, day).join(touched, _DAY, "left_semi").drop("day")
-    draft = store.draft()
     rebuilt = daily_detail(earlier.unionByName(late), draft.properties["detail_stride"])
     draft.upsert("detail", rebuilt.withColumn("rebuilt", F.lit(True)), _DAY)
     draft.publish()
@@ -154,4 +156,5 @@ def _hour_figures(uploaded: bool) -> Figures:
 def _publish_table(store: TableStore, name: str, rows: DataFrame) -> None:
     draft = store.draft()
     draft.replace(name, rows)
+    draft.forget_batches(f"{name}/")
     draft.publish()

@@ -52,7 +52,10 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _Layer:
-    """One write. Its rows supersede earlier rows with the same ``key``; without one they add."""
+    """One write. Its rows supersede earlier rows with the same ``key``; without one they add.
+
+    ``tier`` counts how often its rows were folded. A whole table has none, and is left alone.
+    """
 
     name: str
     key: list[str]
@@ -168,6 +171,11 @@ class Draft(Snapshot):
         """Upsert into several tables by the same key, side by side."""
         run_together(self._spark, [partial(self.upsert, *table, key) for table in tables.items()])
 
+    def forget_batches(self, source_prefix: str) -> None:
+        """Let the batches of some sources count again, once the table that held them is rebuilt."""
+        for source in [source for source in self._applied if source.startswith(source_prefix)]:
+            del self._applied[source]
+
     def publish(self, batch: Batch | None = None) -> Snapshot:
         """Show all writes at once, recording the batch that they came from; returns the result.
 
@@ -216,6 +224,13 @@ class TableStore:
         """Start the next version from the latest one."""
         return Draft(self.spark, self.root)
 
+    def compact(self) -> Snapshot:
+        """Rewrite each table that has several layers as one plain Parquet folder."""
+        draft = self.draft()
+        layered = [name for name in draft if len(draft.folders(name)) > 1]
+        draft.replace_all({name: draft.read(name) for name in layered})
+        return draft.publish()
+
     def unused_folders(self) -> list[str]:
         """The layers that the latest version does not use: old ones, and those of stopped jobs.
 
@@ -229,10 +244,9 @@ class TableStore:
 
 def _matching(rows: DataFrame, only: DataFrame) -> DataFrame:
     for column in (name for name, kind in only.dtypes if kind == "date"):
-        dates = only.select(F.col(column).cast("string")).distinct().take(_MAX_PUSHED_DATES + 1)
-        if 0 < len(dates) <= _MAX_PUSHED_DATES:
-            listed = ", ".join(f"date'{date}'" for (date,) in dates)
-            rows = rows.where(f"`{column}` in ({listed})")
+        dates = only.select(column).distinct().take(_MAX_PUSHED_DATES + 1)
+        if len(dates) <= _MAX_PUSHED_DATES:
+            rows = rows.where(F.col(column).isin([date for (date,) in dates]))
     return rows.join(only, only.columns, "left_semi")
 
 

@@ -41,18 +41,21 @@ MAX_BANDS = 1000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, with its declared schema, so that no job runs to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
+    """One table of a data folder."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files with the declared schema of the named table, so no job runs to infer it."""
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(path))
 
 
 def read_room_list(spark: SparkSession, path: str) -> DataFrame:
     """A room list from Parquet, or from a ``.csv`` file headed ``entry_no,room,file_path``."""
-    reader = spark.read.schema(SCHEMAS["room_list"])
     if not str(path).endswith(".csv"):
-        return reader.parquet(literal_path(path))
-    return reader.csv(
-        literal_path(path), header=True, enforceSchema=False, escape='"', mode="FAILFAST"
-    )
+        return read_parquet(spark, path, "room_list")
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    return reader.csv(literal_path(path), SCHEMAS["room_list"])
 
 
 def read_bands(spark: SparkSession, data_dir: str) -> dict[int, ComfortBand]:

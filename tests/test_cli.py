@@ -6,6 +6,7 @@ import pytest
 
 from roomclime.cli import main
 from roomclime.plans.export import read_export
+from roomclime.sources.store import TableStore
 from roomclime.sources.tables import SCHEMAS
 from tests.support import HEADER, arrow_table, rows_of, upload, write_export
 
@@ -25,6 +26,14 @@ def room_list(tmp_path) -> str:
     return str(path)
 
 
+@pytest.fixture
+def inbox(tmp_path) -> str:
+    (tmp_path / "inbox").mkdir()
+    rows = upload(1, 'Sala, "A"', "2026-04-02", "1/4/2026 8:00,20,50")
+    pq.write_table(arrow_table(rows, SCHEMAS["upload_rows"]), tmp_path / "inbox/1.parquet")
+    return str(tmp_path / "inbox")
+
+
 def test_refresh_and_show(room_list, folders, store, capsys):
     assert main(
         ["refresh", room_list, *folders, "--stride", "1", "--band", "0", "30", "0", "99"]
@@ -66,14 +75,24 @@ def test_errors_in_the_input_give_a_message_and_a_status(room_list, folders, sto
     assert "nowhere" in capsys.readouterr().err
 
 
-def test_stream(tmp_path, store):
-    (tmp_path / "inbox").mkdir()
-    rows = upload(1, "Sala", "2025-03-02", "1/3/2025 8:00,20,50")
-    pq.write_table(arrow_table(rows, SCHEMAS["upload_rows"]), tmp_path / "inbox/1.parquet")
-    assert main(
-        ["stream", "hourly", str(tmp_path / "inbox"), store.root, "--format", "parquet"]
-    ) == 0
-    assert rows_of(store.read("hourly"), "room", "temp") == [("Sala", 20.0)]
+def test_stream(room_list, folders, inbox, spark, store, tmp_path):
+    live = TableStore(spark, str(tmp_path / "live"))
+    command = ["stream", "day-vs-typical", inbox, live.root, "--format", "parquet"]
+    assert main(command) == 1
+    assert main(["refresh", room_list, *folders]) == main([*command, "--report", store.root]) == 0
+    assert rows_of(live.read("day_vs_typical"), "temp", "typical_temp") == [(20.0, 23.0)]
+
+
+@pytest.mark.parametrize("table", ["readings", "hourly", "detail", "day_bands"])
+def test_store_merge_and_compact(awkward_dir, inbox, store, capsys, table):
+    history = f"{awkward_dir}/readings.parquet"
+    assert main(["store", table, history, store.root]) == 0
+    before = store.read(table)
+    assert main(["merge", table, inbox, store.root, "--batch", "a", "--history", history]) == 0
+    layers = store.snapshot().folders(table)
+    assert main(["compact", store.root]) == 0
+    assert capsys.readouterr().out.splitlines() == layers
+    assert rows_of(store.read(table).exceptAll(before), "room") == [('Sala, "A"',)]
 
 
 def test_query(spark, awkward_dir, tmp_path):

@@ -74,6 +74,13 @@ def test_merged_hours_equal_a_full_rollup_and_a_retry_counts_once(
     assert written_last(store, "hourly").count() == len(hours_of(batches[2]))
 
 
+def test_a_batch_counts_again_after_the_table_was_rebuilt(store, history, uploads):
+    for _ in range(2):
+        incremental.store_hourly(store, history)
+        incremental.merge_into_hourly(store, uploads, "all")
+    assert incremental.stored_hourly(store).agg(F.sum("n_uploaded")).first()[0] == uploads.count()
+
+
 def test_backfills_in_turn_equal_a_full_thinning(store, history, batches, everything):
     incremental.store_detail(store, history, stride=3)
     for batch in batches:

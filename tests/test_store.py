@@ -1,10 +1,11 @@
 import random
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from roomclime.sources.store import LAYERS_PER_TIER, Batch, NotPublishedError, TableStore
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -66,6 +67,22 @@ def test_many_updates_are_folded_into_few_layers(store, table, key):
     assert len(store.snapshot().folders("t")) == 4
 
 
+def test_a_compacted_table_is_one_plain_folder(store, table):
+    publish(store, table(("a", 1, 1), ("b", 1, 1)))
+    publish(store, table(("a", 1, 2)), key=["room"])
+    (folder,) = store.compact().folders("t")
+    assert rows_of(store.spark.read.parquet(folder)) == [("a", 1, 2), ("b", 1, 1)]
+
+
+@pytest.mark.parametrize("wanted", [0, 2, 150])
+def test_a_short_list_of_wanted_dates_reaches_the_parquet_reader(spark, store, wanted):
+    rows = [(date(2025, 1, 1) + timedelta(days=number),) for number in range(200)]
+    publish(store, frame(spark, rows, "day date"))
+    found = store.snapshot().read("t", only=frame(spark, rows[:wanted], "day date"))
+    assert ("PushedFilters: [In(day" in physical_plan(found)) == (wanted == 2)
+    assert rows_of(found) == rows[:wanted]
+
+
 def test_rows_with_other_columns_are_refused(store, table):
     publish(store, table(("a", 1, 1)))
     with pytest.raises(ValueError, match="value"):
