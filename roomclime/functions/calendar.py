@@ -53,6 +53,11 @@ def minutes(count: int) -> Column:
     return F.make_dt_interval(mins=F.lit(count))
 
 
-def in_seconds(length: Column) -> Column:
-    """A length of time, such as the difference of two times, as an exact number of seconds."""
-    return length.cast("decimal(20, 6)")
+def in_minutes(length: Column) -> Column:
+    """A length of time, such as the difference of two times, as a number of minutes."""
+    return in_microseconds(length) / 60_000_000
+
+
+def in_microseconds(length: Column) -> Column:
+    """A length of time as a whole number, which is exact."""
+    return (length.cast("decimal(20, 6)") * 1_000_000).cast("long")

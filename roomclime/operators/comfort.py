@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from roomclime.functions import figures
 from roomclime.functions.aggregates import sum_of_rounded
-from roomclime.functions.calendar import in_seconds, interval_start, minutes, period_start
+from roomclime.functions.calendar import (
+    in_microseconds,
+    in_minutes,
+    interval_start,
+    minutes,
+    period_start,
+)
 from roomclime.functions.figures import Figure, Figures
 from roomclime.functions.shares import SHARES, band_tests, percent
 from roomclime.operators.runs import merge_spans, runs
@@ -76,18 +82,14 @@ def comfort_time_weighted(
         .where(F.col("block") == F.unix_date(day))
         .withColumn("length", F.when(gap <= minutes(max_gap_minutes), gap).otherwise(minutes(1)))
     )
+    covered = F.sum("length")
 
-    def seconds(counts: Column) -> Column:
-        return in_seconds(F.sum(F.when(counts, F.col("length")).otherwise(minutes(0))))
+    def share(name: str) -> Column:
+        inside = F.sum(F.when(F.col(f"{name}_inside"), F.col("length")).otherwise(minutes(0)))
+        return percent(in_microseconds(inside), in_microseconds(covered)).alias(f"{name}_pct")
 
-    covered = seconds(F.lit(True)).cast("double")
-    return timed.groupBy("room").agg(
-        (covered / 60).alias("covered_minutes"),
-        *[
-            percent(seconds(F.col(f"{name}_inside")), covered).alias(f"{name}_pct")
-            for name in SHARES
-        ],
-    )
+    covered_minutes = in_minutes(covered).alias("covered_minutes")
+    return timed.groupBy("room").agg(covered_minutes, *map(share, SHARES))
 
 
 def degree_hours(hourly: DataFrame, band: ComfortBand = DEFAULT_BAND) -> DataFrame:

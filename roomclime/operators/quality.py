@@ -7,7 +7,7 @@ from roomclime.functions import figures
 from roomclime.functions.calendar import (
     HOURS_PER_DAY,
     hour_number,
-    in_seconds,
+    in_minutes,
     interval_start,
     minutes,
     period_start,
@@ -53,7 +53,7 @@ def logging_gaps(readings: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) ->
         .where(gap > minutes(max_gap_minutes))
         .withColumns(
             {
-                "minutes": F.floor(in_seconds(gap) / 60).cast("long"),
+                "minutes": F.floor(in_minutes(gap)),
                 "empty_hours": F.greatest(hours_between, F.lit(0)),
             }
         )
@@ -143,7 +143,7 @@ def upload_delays(uploads: DataFrame) -> DataFrame:
         F.count("*").alias("n"),
         F.count_if(delay < minutes(0)).alias("n_early"),
         *within,
-        F.floor(in_seconds(F.max(delay)) / 3600).cast("long").alias("longest_hours"),
+        F.floor(in_minutes(F.max(delay)) / 60).alias("longest_hours"),
     )
 
 

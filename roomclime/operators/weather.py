@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roomclime.functions.calendar import hour_number
 from roomclime.operators.comparison import bucket_mean
 from roomclime.operators.skew import broadcast_if_small
-from roomclime.settings import OUTDOOR_ROOM
+from roomclime.settings import MEAN_DECIMALS, OUTDOOR_ROOM
 
 
 def indoor_outdoor_gap(hourly: DataFrame, outdoor_room: str = OUTDOOR_ROOM) -> DataFrame:
@@ -48,15 +48,15 @@ def outdoor_response_fit(
     ``min_pairs`` hours and neither side constant. The lag with the best ``r2`` to six decimals
     wins, and of equals the shortest.
     """
-
-    def varies(name: str) -> Column:
-        return F.min(name) < F.max(name)
-
-    series = hourly.select("room", hour_number("hour_start").alias("hour"), "temp")
+    # Sums of whole hundredths are exact, so a constant series shows no spread at all.
+    scale = 10 ** MEAN_DECIMALS["temp"]
+    series = hourly.select(
+        "room", hour_number("hour_start").alias("hour"), F.rint(F.col("temp") * scale).alias("y")
+    )
     earlier_outdoors = (
         series.where(F.col("room") == outdoor_room)
         .withColumn("lag_hours", F.explode(F.sequence(F.lit(0), F.lit(max_lag_hours))))
-        .selectExpr("hour + lag_hours as hour", "lag_hours", "temp as outdoor")
+        .selectExpr("hour + lag_hours as hour", "lag_hours", "y as x")
     )
     moments = (
         series.where(F.col("room") != outdoor_room)
@@ -64,16 +64,27 @@ def outdoor_response_fit(
         .groupBy("room", "lag_hours")
         .agg(
             F.count("*").alias("n_pairs"),
-            F.regr_slope("temp", "outdoor").alias("slope"),
-            F.regr_intercept("temp", "outdoor").alias("intercept"),
-            F.regr_r2("temp", "outdoor").alias("r2"),
-            (varies("temp") & varies("outdoor")).alias("varies"),
+            F.sum("x").alias("x"),
+            F.sum("y").alias("y"),
+            *[_scaled_covariance(*pair).alias(pair) for pair in ("xx", "xy", "yy")],
         )
     )
+    slope = F.col("xy") / F.col("xx")
+    fit = {
+        "slope": slope,
+        "intercept": (F.col("y") - slope * F.col("x")) / (F.col("n_pairs") * scale),
+        "r2": slope * (F.col("xy") / F.col("yy")),
+    }
     best_first = Window.partitionBy("room").orderBy(F.round("r2", 6).desc(), "lag_hours")
     return (
-        moments.where(F.col("varies") & (F.col("n_pairs") >= min_pairs))
+        moments.where((F.col("n_pairs") >= min_pairs) & (F.col("xx") > 0) & (F.col("yy") > 0))
+        .withColumns(fit)
         .withColumn("place", F.row_number().over(best_first))
         .where("place = 1")
-        .drop("varies", "place")
+        .select("room", "lag_hours", "n_pairs", *fit)
     )
+
+
+def _scaled_covariance(one: str, other: str) -> Column:
+    """The covariance of two columns, times the square of the number of rows."""
+    return F.count("*") * F.sum(F.col(one) * F.col(other)) - F.sum(one) * F.sum(other)

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where that costs a further shuffle.
@@ -27,7 +29,15 @@ def build_session(
 ) -> SparkSession:
     """Start a session, or get the running one. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("roomclime").config(map=SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs within a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomclime.session import is_local
 from roomclime.sources.filesystem import literal_path
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="roomclime-")
     if context.getCheckpointDir() is None:

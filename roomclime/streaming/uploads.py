@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from roomclime.session import session_settings
+from roomclime.session import SHUFFLE_PARTITIONS, is_local, session_settings
 from roomclime.sources.filesystem import literal_path
 from roomclime.sources.store import Batch, Draft, TableStore
 from roomclime.sources.tables import SCHEMAS
@@ -71,13 +71,14 @@ def publish_batches(
 
 
 def start(spark: SparkSession, stream: DataStreamWriter) -> StreamingQuery:
-    """Start a stream with ``STATE_SETTINGS`` and one state partition per core.
+    """Start a stream with ``STATE_SETTINGS`` and, on a single machine, a partition per core.
 
     What the session sets itself takes precedence. The number of state partitions is fixed for good
-    at the first start, so set ``spark.sql.shuffle.partitions`` if the cluster is going to grow.
+    at the first start, so on a cluster set ``spark.sql.shuffle.partitions`` with room to grow.
     """
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = STATE_SETTINGS | partitions
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     with session_settings(spark, unset):
         return stream.start()

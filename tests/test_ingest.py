@@ -44,16 +44,16 @@ def load(spark, inbox, store):
 
 
 def test_only_a_missing_time_temperature_or_humidity_drops_a_line(inbox, store, load, caplog):
-    write_export(inbox / "sala _data.csv", *DIRTY)
+    write_export(inbox / "sala norte.csv", *DIRTY)
     with caplog.at_level(logging.INFO, "roomclime"):
-        readings = load(("Sala", "sala _data.csv"))
+        readings = load(("Sala", "sala norte.csv"))
     assert rows_of(readings) == [
         ("Sala", at("2026-01-02 00:00"), -3.5, 155.9, 9.0, 1.2, 8.5),
         ("Sala", *READING),
         ("Sala", *READING),
         ("Sala", at("2026-02-13 00:00"), 21.0, 51.0, None, None, 8.5),
     ]
-    assert rows_of(store.read("ingest_audit")) == [("Sala", "sala _data.csv", 8, 4, 4, 2, 2, 2)]
+    assert rows_of(store.read("ingest_audit")) == [("Sala", "sala norte.csv", 8, 4, 4, 2, 2, 2)]
     assert "'Sala': dropped 4 of 8 lines" in caplog.text
 
 
