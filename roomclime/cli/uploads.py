@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomclime.operators.cleaning import clean_uploads, valid_readings
 from roomclime.plans import incremental
+from roomclime.plans.live_report import merge_into_report
+from roomclime.sources.scratch import cached
 from roomclime.sources.store import TableStore
 from roomclime.sources.tables import read_parquet
 from roomclime.streaming import alerts, cards, cutoff, ingest, report, series
@@ -29,6 +31,7 @@ _STORED_TABLES = {
     "hourly": incremental.store_hourly,
     "detail": incremental.store_detail,
     "day_bands": incremental.store_day_bands,
+    "report": partial(merge_into_report, batch_name="history"),
 }
 
 
@@ -64,6 +67,9 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
             incremental.backfill_detail(store, _history(spark, args), uploads)
         case "day_bands":
             incremental.merge_into_day_bands(store, uploads, _required(args, "batch"))
+        case "report":
+            with cached(uploads):
+                merge_into_report(store, uploads, _required(args, "batch"))
 
 
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -96,7 +102,7 @@ def _merge_options(parser: ArgumentParser) -> None:
     parser.add_argument("table", choices=_STORED_TABLES)
     parser.add_argument("uploads", help="Parquet files of upload_rows")
     parser.add_argument("output", help="folder in which the table is published")
-    parser.add_argument("--batch", help="for hourly and day_bands: a name, which counts once")
+    parser.add_argument("--batch", help="for hourly, day_bands and report: a name; counts once")
     parser.add_argument("--history", help="for detail: all readings before these uploads")
 
 

@@ -14,7 +14,7 @@ from roomclime.functions.cases import case_of
 from roomclime.functions.labels import day_label
 from roomclime.operators.detail import day_comfort, day_profile_rows
 from roomclime.operators.extremes import EXTREME_COLUMNS
-from roomclime.operators.grids import unpack_hours
+from roomclime.operators.grids import pack_hours, unpack_hours
 from roomclime.operators.skew import SaltedJoin
 from roomclime.settings import DEFAULT_BAND, MEASURES, REQUIRED_MEASURES, ComfortBand
 
@@ -150,18 +150,13 @@ def single_day_grid(detail: DataFrame, day_picks: DataFrame) -> DataFrame:
     )
 
 
-def day_vs_typical(typical_rows: DataFrame, detail: DataFrame, day_picks: DataFrame) -> DataFrame:
-    """24 rows per pick: the room's typical day and, where it has points, the picked day's profile.
-
-    ``typical_rows`` comes from :func:`roomclime.operators.grids.typical_day_rows`.
-    """
+def day_vs_typical(typical: DataFrame, detail: DataFrame, day_picks: DataFrame) -> DataFrame:
+    """24 rows per pick: the room's typical day and, where it has points, the picked day."""
     join = _room_join(day_picks)
     picks = day_picks.withColumnRenamed("picked_day", "day")
-    typical = typical_rows.withColumnsRenamed({"temp": "typical_temp", "rh": "typical_rh"})
-    profiles = day_profile_rows(detail).withColumnsRenamed(
-        {"temp": "day_temp", "rh": "day_rh"}
-    )
-    both = join(join(picks, typical, ["room"]), profiles, ["room", "day"], "left")
+    usual = pack_hours(typical, ["room"], ["temp", "rh"]).toDF("room", "typical_temp", "typical_rh")
+    profiles = day_profile_rows(detail).withColumnsRenamed({"temp": "day_temp", "rh": "day_rh"})
+    both = join(join(picks, usual, ["room"]), profiles, ["room", "day"], "left")
     curves = ["typical_temp", "typical_rh", "day_temp", "day_rh"]
     return unpack_hours(both.select("pick_id", *curves), curves)
 

@@ -5,7 +5,6 @@ the earlier report, and it can simply be run again.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +14,11 @@ from roomclime.operators import extremes
 from roomclime.operators.comfort import comfort_share
 from roomclime.operators.tallies import day_tallies
 from roomclime.plans.ingest import audited_readings, open_rooms
-from roomclime.plans.report import check_summary, report_tables
+from roomclime.plans.report import check_summary, record_settings, report_settings, report_tables
 from roomclime.settings import DEFAULT_BAND, DEFAULT_STRIDE, ComfortBand
 from roomclime.sources.csv_files import CsvFiles
 from roomclime.sources.scratch import materialise
-from roomclime.sources.store import Draft, NotPublishedError, Snapshot, TableStore
+from roomclime.sources.store import Draft, Snapshot, TableStore
 
 
 def refresh_report(
@@ -67,7 +66,8 @@ def refresh_rooms(
     """Rebuild only the listed rooms of a published report, with that report's stride and band.
 
     A file with valid readings replaces its room's whole history, or adds the room. Other rooms
-    are neither computed nor written again. Running it twice changes nothing.
+    are neither computed nor written again. Running it twice changes nothing. ``room_sources`` and
+    ``ingest_audit`` then describe this list alone.
     """
     spark = room_list.sparkSession
     draft = TableStore(spark, output_dir).draft()
@@ -78,6 +78,7 @@ def refresh_rooms(
         report_tables(readings, stride, band) as tables,
     ):
         draft.upsert_all(_with_origins(tables, "file"), key=["room"])
+        check_summary(tables["room_summary"], readings)
     return draft.publish()
 
 
@@ -97,27 +98,6 @@ def publish_page_tables(
     return draft.publish()
 
 
-def report_settings(report: Snapshot) -> tuple[int, ComfortBand]:
-    """The stride and the band that a published report was built with."""
-    if "stride" not in report.properties:
-        raise NotPublishedError("no report has been published yet; run a full refresh first")
-    return report.properties["stride"], ComfortBand(**report.properties["band"])
-
-
-def record_settings(draft: Draft, stride: int, band: ComfortBand) -> None:
-    """Publish the stride and the band with the report, so that later updates use the same."""
-    draft.properties.update(stride=stride, band=asdict(band))
-
-
-def report_sizes(report: Snapshot) -> DataFrame:
-    """Per room, the summary's count and last date, and the rows of three tables behind them."""
-    sizes = report.read("room_summary").select("room", "n", "date_end")
-    counted = {"n_weeks": "weekly_extremes", "n_hours": "hourly_rollup", "n_detail": "daily_detail"}
-    for name, table in counted.items():
-        sizes = sizes.join(report.read(table).groupBy("room").agg(F.count("*").alias(name)), "room")
-    return sizes
-
-
 def weeks_with_origin(report: Snapshot) -> DataFrame:
     """The published weekly extremes, and whether a room came from a ``file`` or was ``stored``."""
     weeks = report.read("weekly_extremes").join(report.read("room_origins"), "room")

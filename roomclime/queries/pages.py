@@ -90,7 +90,7 @@ def single_day_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_vs_typical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each picked day's hourly profile beside the room's typical day."""
-    typical = grids.typical_day_rows(inputs.readings(spark, data_dir))
+    typical = grids.typical_day(inputs.readings(spark, data_dir))
     day_picks = read_table(spark, data_dir, "day_picks")
     return picks.day_vs_typical(typical, _picked_detail(spark, data_dir), day_picks)
 

@@ -1,23 +1,13 @@
-"""The whole report as a stream, in the place of rerunning the refresh by hand.
-
-Beside the nine tables the store keeps the ``readings``, from which touched days are thinned anew,
-and their ``hour_tallies``, from which the other eight tables follow.
-"""
+"""The whole report as a stream, in the place of rerunning the refresh by hand."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roomclime.operators.cleaning import is_valid, parse_cells
-from roomclime.operators.detail import daily_detail, day_sizes
-from roomclime.operators.skew import broadcast_if_small
-from roomclime.operators.tallies import hour_tallies
-from roomclime.plans.refresh import record_settings, report_settings
-from roomclime.plans.report import report_figures, tables_by_day, tables_by_room
-from roomclime.session import run_together
+from roomclime.plans.live_report import add_readings, require_live_report
 from roomclime.settings import DEFAULT_BAND, DEFAULT_STRIDE, ComfortBand
 from roomclime.sources.scratch import cached
 from roomclime.sources.store import Draft, TableStore
@@ -25,11 +15,6 @@ from roomclime.streaming.uploads import publish_batches
 
 log = logging.getLogger(__name__)
 
-_DAY = ["room", "day"]
-
-# What a batch replaces in the long tables. In the others it replaces whole rooms.
-_KEYS = {"daily_detail": _DAY, "day_hour_grid": _DAY, "hourly_rollup": ["room", "hour_start"]}
-
 
 def report_stream(
     upload_rows: DataFrame,
@@ -39,35 +24,19 @@ def report_stream(
 ) -> DataStreamWriter:
     """Keep the report's nine tables current, publishing them together after each batch.
 
-    The three long tables are rewritten for the room-days that a batch touches, and the six short
-    ones for the rooms. ``dropped_rows`` counts the invalid rows of each room and batch.
+    See :mod:`roomclime.plans.live_report` for how, and for starting from a stored history.
+    ``dropped_rows`` counts each room's invalid rows, by the ``version`` that their batch made.
     """
-    _require_own_store(store, stride, band)
+    require_live_report(store.snapshot(), stride, band)
 
     def write(draft: Draft, batch: DataFrame) -> None:
         with cached(batch) as parsed:
-            readings = parsed.where(is_valid()).withColumn("day", F.to_date("ts"))
-            days = broadcast_if_small(readings.select(*_DAY).distinct())
-            bookkeeping = [
-                partial(draft.append, "readings", readings),
-                partial(_merge_hour_tallies, draft, readings, days, band),
-                partial(_report_dropped, draft, parsed),
-            ]
-            run_together(store.spark, bookkeeping)
-        _update_report(draft, days, stride, band)
-        record_settings(draft, stride, band)
+            _report_dropped(draft, parsed)
+            add_readings(draft, parsed.where(is_valid()), stride, band)
 
     return publish_batches(parse_cells(upload_rows, ["room"]), store, "report", write)
 
 
-def _require_own_store(store: TableStore, stride: int, band: ComfortBand) -> None:
-    latest = store.snapshot()
-    if latest.version == 0:
-        return
-    if "hour_tallies" not in latest or report_settings(latest) != (stride, band):
-        raise ValueError(f"{store.root} was not written by a report stream with these settings")
-
-
 def _report_dropped(draft: Draft, parsed: DataFrame) -> None:
     version = draft.version + 1
     n_read = F.count("*")
@@ -77,28 +46,3 @@ def _report_dropped(draft: Draft, parsed: DataFrame) -> None:
     if log.isEnabledFor(logging.INFO):
         total = parsed.agg(*counts).first()
         log.info("Report version %d: dropped %d of %d rows", version, total.n_dropped, total.n_read)
-
-
-def _merge_hour_tallies(
-    draft: Draft, readings: DataFrame, days: DataFrame, band: ComfortBand
-) -> None:
-    needed = report_figures(band)
-    hours = hour_tallies(readings, needed)
-    if "hour_tallies" in draft:
-        stored = draft.read("hour_tallies", only=days).drop("day")
-        hours = hour_tallies(stored.unionByName(hours), needed)
-    draft.upsert("hour_tallies", hours.withColumn("day", F.to_date("ts")), _DAY)
-
-
-def _update_report(draft: Draft, days: DataFrame, stride: int, band: ComfortBand) -> None:
-    rooms = days.select("room").distinct()
-    with cached(draft.read("hour_tallies", only=rooms).repartition("room")) as room_hours:
-        day_hours = room_hours.join(days, _DAY, "left_semi")
-        detail = daily_detail(draft.read("readings", only=days), stride, sizes=day_sizes(day_hours))
-        tables = {"daily_detail": detail} | tables_by_day(day_hours)
-        tables |= tables_by_room(room_hours, band)
-        updates = [
-            partial(draft.upsert, name, rows, _KEYS.get(name, ["room"]))
-            for name, rows in tables.items()
-        ]
-        run_together(days.sparkSession, updates)

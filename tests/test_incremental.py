@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from roomclime.operators.detail import daily_detail
 from roomclime.operators.rollups import hourly_rollup
 from roomclime.plans import incremental
+from roomclime.plans.live_report import merge_into_report
+from roomclime.plans.report import report_tables
 from roomclime.queries import inputs
 from roomclime.settings import READING_COLUMNS
 from tests.support import assert_same_rows, rows_of
@@ -89,3 +91,17 @@ def test_backfills_in_turn_equal_a_full_thinning(store, history, batches, everyt
     assert_same_rows(store.read("detail").drop("rebuilt"), daily_detail(everything, 3))
     touched = {(room, ts.date()) for room, ts in rows_of(batches[-1], "room", "ts")}
     assert set(rows_of(written_last(store, "detail"), "room", "day")) == touched
+
+
+def test_a_live_report_with_a_past_equals_a_full_refresh(store, history, uploads, everything):
+    for name, readings in (("history", history), ("uploads", uploads), ("uploads", uploads)):
+        merge_into_report(store, readings, name)
+    with report_tables(everything) as tables:
+        for name, expected in tables.items():
+            assert_same_rows(store.read(name), expected)
+
+
+def test_a_live_report_needs_a_store_of_its_own(store, history):
+    incremental.store_readings(store, history)
+    with pytest.raises(ValueError, match="its own"):
+        merge_into_report(store, history, "history")

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomclime import ComfortBand
+from roomclime.operators import comparison, detail, picks
 from roomclime.operators.extremes import room_summary
 from roomclime.plans import refresh
 from roomclime.plans.report import (
@@ -10,9 +11,11 @@ from roomclime.plans.report import (
     check_summary,
     published_tables,
     report_digest,
+    report_sizes,
 )
 from roomclime.queries import inputs
 from roomclime.sources.store import Draft, NotPublishedError
+from roomclime.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
     make_readings,
@@ -41,6 +44,26 @@ def test_the_nine_tables_equal_their_statements(spark, awkward_dir, store):
         assert_same_rows(report.read(name), stated_in_sql(name, awkward_dir))
 
 
+def test_the_pages_can_be_answered_from_the_published_tables_alone(spark, awkward_dir, store):
+    read = refresh.refresh_from_readings(inputs.readings(spark, awkward_dir), store).read
+    day_picks, period_picks, trend_picks = (
+        read_table(spark, awkward_dir, f"{kind}_picks") for kind in ("day", "period", "trend")
+    )
+    weeks, hourly, points = read("weekly_extremes"), read("hourly_rollup"), read("daily_detail")
+    days = detail.day_catalogue(points)
+    answers = {
+        "room_comparison": comparison.room_comparison(hourly),
+        "week_lookup": picks.week_lookup(weeks, day_picks),
+        "period_at": picks.period_at(weeks, read("monthly_extremes"), period_picks),
+        "hourly_trend": picks.hourly_trend(hourly, trend_picks),
+        "single_day_grid": picks.single_day_grid(points, day_picks),
+        "day_vs_typical": picks.day_vs_typical(read("typical_day"), points, day_picks),
+        "day_drilldown": picks.day_drilldown(days, read("comfort_share"), points, day_picks),
+    }
+    for name, answer in answers.items():
+        assert_same_rows(answer, stated_in_sql(name, awkward_dir))
+
+
 def test_a_refresh_follows_its_settings_and_replaces_the_earlier_report(
     spark, tmp_path, store, history
 ):
@@ -78,7 +101,7 @@ def test_a_stopped_refresh_is_never_seen_and_can_be_run_again(store, history, mo
     assert store.unused_folders()
     assert digest(store.snapshot()) == before
 
-    sizes = refresh.report_sizes(refresh.refresh_from_readings(longer, store))
+    sizes = report_sizes(refresh.refresh_from_readings(longer, store))
     assert rows_of(sizes.drop("date_end")) == [(room, 4, 2, 2, 2) for room in "ABC"]
 
 
