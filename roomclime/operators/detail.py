@@ -95,13 +95,17 @@ def latest_day(readings: DataFrame, stride: int = DEFAULT_STRIDE) -> DataFrame:
 
 
 def day_comfort(detail: DataFrame, band: ComfortBand = DEFAULT_BAND) -> DataFrame:
-    """The percentage of each day's points inside either range of the band, and inside both."""
+    """The percentage of each day's points inside either range of the band, and inside both.
+
+    A point that lacks its temperature or its humidity does not count.
+    """
     n_points = F.count("*")
     shares = [
         percent(F.count_if(test), n_points, nearest_away).alias(f"{name}_pct")
         for name, test in band_tests(band).items()
     ]
-    return detail.groupBy("room", "day").agg(n_points.alias("n_points"), *shares)
+    complete = detail.dropna(subset=list(REQUIRED_MEASURES))
+    return complete.groupBy("room", "day").agg(n_points.alias("n_points"), *shares)
 
 
 def day_profile_rows(detail: DataFrame) -> DataFrame:

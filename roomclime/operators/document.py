@@ -31,7 +31,8 @@ def room_reports(tables: Mapping[str, DataFrame]) -> DataFrame:
         "comfort": _record(tables["comfort_share"]),
     }
     named = [section.toDF("room", name) for name, section in sections.items()]
-    joined = reduce(lambda left, right: left.join(right, "room"), named)
+    # Spark cannot tell how long the arrays are, and would take these tables for small ones.
+    joined = reduce(lambda left, right: left.join(right.hint("merge"), "room"), named)
     return joined.select("room", F.struct(*sections).alias("report"))
 
 

@@ -10,19 +10,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomclime.operators.detail import daily_detail, day_sizes
 from roomclime.operators.skew import broadcast_if_small
 from roomclime.operators.tallies import hour_tallies
 from roomclime.plans.report import (
+    cached_by_room,
     record_settings,
     report_figures,
     report_settings,
-    tables_by_day,
-    tables_by_room,
+    tables_from_tallies,
 )
 from roomclime.session import run_together
 from roomclime.settings import DEFAULT_BAND, DEFAULT_STRIDE, READING_COLUMNS, ComfortBand
-from roomclime.sources.scratch import cached
 from roomclime.sources.store import Batch, Draft, Snapshot, TableStore
 
 _DAY = ["room", "day"]
@@ -82,11 +80,10 @@ def _merge_hour_tallies(
 
 def _update_tables(draft: Draft, days: DataFrame, stride: int, band: ComfortBand) -> None:
     rooms = days.select("room").distinct()
-    with cached(draft.read("hour_tallies", only=rooms).repartition("room")) as room_hours:
+    with cached_by_room(draft.read("hour_tallies", only=rooms)) as room_hours:
         day_hours = room_hours.join(days, _DAY, "left_semi")
-        detail = daily_detail(draft.read("readings", only=days), stride, sizes=day_sizes(day_hours))
-        tables = {"daily_detail": detail} | tables_by_day(day_hours)
-        tables |= tables_by_room(room_hours, band)
+        readings = draft.read("readings", only=days)
+        tables = tables_from_tallies(readings, day_hours, room_hours, stride, band)
         updates = [
             partial(draft.upsert, name, rows, _KEYS.get(name, ["room"]))
             for name, rows in tables.items()

@@ -1,7 +1,7 @@
 """The nine tables of the report: how they are computed, checked and summed up."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict
 from functools import reduce
 
@@ -14,6 +14,7 @@ from roomclime.functions.figures import Figures
 from roomclime.operators import comfort, extremes, grids, rollups
 from roomclime.operators.detail import daily_detail, day_sizes
 from roomclime.operators.tallies import hour_tallies, tally
+from roomclime.session import run_together
 from roomclime.settings import DEFAULT_BAND, DEFAULT_STRIDE, MEASURES, ComfortBand
 from roomclime.sources.scratch import cached
 from roomclime.sources.store import Draft, NotPublishedError, Snapshot
@@ -51,34 +52,46 @@ def report_figures(band: ComfortBand) -> Figures:
 def report_tables(
     readings: DataFrame, stride: int = DEFAULT_STRIDE, band: ComfortBand = DEFAULT_BAND
 ) -> Iterator[dict[str, DataFrame]]:
-    """The nine tables by name, to be written within the block.
+    """The nine tables by name, to be written within the block."""
+    with cached_by_room(hour_tallies(readings, report_figures(band))) as hours:
+        yield tables_from_tallies(readings, hours, hours, stride, band)
 
-    Eight of them follow from the hour tallies. Those are kept side by side for each room, which has
-    at most one per hour of the calendar, so none of the eight needs a shuffle of its own.
+
+def cached_by_room(hours: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Keep each room's hour tallies side by side and in order, so that no table shuffles them.
+
+    A room has at most one per hour of the calendar, however many readings it has.
     """
-    with cached(hour_tallies(readings, report_figures(band)).repartition("room")) as hours:
-        detail = daily_detail(readings, stride, sizes=day_sizes(hours))
-        yield {"daily_detail": detail} | tables_by_day(hours) | tables_by_room(hours, band)
-
-
-def tables_by_day(hours: DataFrame) -> dict[str, DataFrame]:
-    """The tables whose rows depend only on the hour tallies of their own room and day."""
-    return {
-        "hourly_rollup": hours.select(*rollups.hourly_values(rollups.HOURLY_COLUMNS)),
-        "day_hour_grid": grids.day_hour_grid(hours),
-    }
-
-
-def tables_by_room(hours: DataFrame, band: ComfortBand) -> dict[str, DataFrame]:
-    """The short tables that sum up longer stretches of a room's hour tallies."""
-    return {
-        "room_summary": extremes.room_summary(hours),
-        "weekly_extremes": extremes.weekly_extremes(hours),
-        "monthly_extremes": extremes.monthly_extremes(hours),
-        "month_hour_grid": grids.month_hour_grid(hours),
-        "typical_day": grids.typical_day(hours),
-        "comfort_share": comfort.comfort_share(hours, band),
-    }
+    return cached(hours.repartition("room").sortWithinPartitions("room", "ts"))
+
+
+def tables_from_tallies(
+    readings: DataFrame, day_hours: DataFrame, room_hours: DataFrame, stride: int, band: ComfortBand
+) -> dict[str, DataFrame]:
+    """The rows of the nine tables that depend on some whole room-days.
+
+    ``readings`` and the hour tallies ``day_hours`` are those of these days. ``room_hours`` are all
+    hour tallies of their rooms.
+    """
+
+    def from_readings() -> dict[str, DataFrame]:
+        return {"daily_detail": daily_detail(readings, stride, sizes=day_sizes(day_hours))}
+
+    def from_tallies() -> dict[str, DataFrame]:
+        return {
+            "hourly_rollup": day_hours.select(*rollups.hourly_values(rollups.HOURLY_COLUMNS)),
+            "day_hour_grid": grids.day_hour_grid(day_hours),
+            "room_summary": extremes.room_summary(room_hours),
+            "weekly_extremes": extremes.weekly_extremes(room_hours),
+            "monthly_extremes": extremes.monthly_extremes(room_hours),
+            "month_hour_grid": grids.month_hour_grid(room_hours),
+            "typical_day": grids.typical_day(room_hours),
+            "comfort_share": comfort.comfort_share(room_hours, band),
+        }
+
+    # Sizing the days computes the tallies. The other plans are put together meanwhile.
+    detail, others = run_together(readings.sparkSession, [from_readings, from_tallies])
+    return detail | others
 
 
 def published_tables(report: Snapshot) -> dict[str, DataFrame]:

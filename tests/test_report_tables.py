@@ -130,6 +130,14 @@ def test_views_of_a_day_read_the_rounded_points(morning):
     assert [row[3] for row in rows_of(grids.day_hour_grid(morning))[8:10]] == [28.0, 26.8]
 
 
+def test_views_of_a_day_skip_missing_values(spark):
+    day, ts = date(2026, 3, 10), at("2026-03-10 00:30")
+    rows = [("Sala", day, ts, temp, rh) for temp, rh in ((20, 50), (30, None), (None, 70))]
+    points = frame(spark, rows, "room string, day date, ts timestamp_ntz, temp double, rh double")
+    assert rows_of(detail.day_comfort(points)) == [("Sala", day, 1, 100, 100, 100)]
+    assert rows_of(detail.day_profile(points))[0] == ("Sala", day, 0, 25, 60)
+
+
 def test_pages_hold_a_whole_day_in_order(morning):
     points = detail.daily_detail(morning, stride=1).where("day = '2026-03-10'")
     pages = rows_of(packing.detail_pages(points, page_size=5), "page", "hm", "dpt")
