@@ -109,9 +109,10 @@ def humidity_consistency(readings: DataFrame) -> DataFrame:
     swapped columns or wrong units, and a few to sensor spikes.
     """
     derived = derived_measures(F.col("temp"), F.col("rh"))
+    # In saturated air the dew point is the temperature, so a difference can lie on the tolerance.
     is_off = {
-        name: F.abs(F.col(name) - derived[name]) > most
-        for name, most in HUMIDITY_TOLERANCES.items()
+        name: round_scaled(F.abs(F.col(name) - derived[name]), 6) > tolerance
+        for name, tolerance in HUMIDITY_TOLERANCES.items()
     }
     verdicts = [
         F.struct(

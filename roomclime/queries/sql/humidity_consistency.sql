@@ -9,9 +9,9 @@ WITH derived AS (
 ), tested AS (
     SELECT room, date_trunc('month', ts)::DATE AS month_start,
            unnest(['dpt', 'vpd', 'abs_hum']) AS measure,
-           unnest([abs(dpt - 243.04 * exponent / (17.625 - exponent)) > 1,
-                   abs(vpd - (saturation - pressure)) > 0.15,
-                   abs(abs_hum - 2166.8 * pressure / (temp + 273.15)) > 0.75]) AS is_off
+           unnest([round(abs(dpt - 243.04 * exponent / (17.625 - exponent)), 6) > 1,
+                   round(abs(vpd - (saturation - pressure)), 6) > 0.15,
+                   round(abs(abs_hum - 2166.8 * pressure / (temp + 273.15)), 6) > 0.75]) AS is_off
     FROM derived
 )
 SELECT room, month_start, count(*) AS n, measure, count(is_off) AS n_checked,
