@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from roomclime.sources.pruning import pruned
 from roomclime.sources.scratch import materialise, written_table
 
 CROWDED_GROUP_ROWS = "spark.roomclime.crowdedGroupRows"
@@ -99,9 +100,9 @@ def _position_by_ranges(
 ) -> DataFrame:
     """Sort into ranges, number each range, and add the sizes of the group's earlier ranges."""
     # The source partition is the last sort key, so that even identical rows can be split.
+    marked = pruned(rows, crowded, keys[0]).withColumn("source", F.spark_partition_id())
     ranges = written_table(
-        rows.withColumn("source", F.spark_partition_id())
-        .join(crowded, list(keys), "left_semi")
+        marked.join(crowded, list(keys), "left_semi")
         .repartitionByRange(*keys, *order, "source")
         .sortWithinPartitions(*keys, *order)
         .withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})

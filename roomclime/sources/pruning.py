@@ -1,0 +1,19 @@
+"""Reading only the parts of a large table that a small one refers to."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A longer list of values is not worth handing to the Parquet reader as a filter.
+MAX_PUSHED_VALUES = 100
+
+
+def pruned(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows, less some that a join with ``wanted`` on that column would drop anyway.
+
+    A join alone reads everything. If ``wanted`` has few values in the column, they become a filter
+    by which the scan skips whole row groups and pages.
+    """
+    values = wanted.select(column).distinct().take(MAX_PUSHED_VALUES + 1)
+    if len(values) > MAX_PUSHED_VALUES:
+        return rows
+    return rows.where(F.col(column).isin([value for (value,) in values]))

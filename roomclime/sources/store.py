@@ -27,14 +27,12 @@ from pyspark.sql.types import StringType, StructType
 
 from roomclime.session import run_together
 from roomclime.sources.filesystem import Folder, literal_path
+from roomclime.sources.pruning import pruned
 
 # This many layers of one tier are rewritten as one of the next, so that after n updates a
 # table has O(log n) layers.
 LAYERS_PER_TIER = 8
 
-# A longer list of dates is not worth handing to the Parquet reader as a filter.
-_MAX_PUSHED_DATES = 100
-
 _LAYER = "layer"
 _VERSIONS = "_versions"
 
@@ -107,7 +105,7 @@ class Snapshot:
         """A table's current rows; with ``only``, those that equal one of its rows in its columns.
 
         ``only`` is applied before layers are reconciled, so other rows are never shuffled. If it
-        has a date column, the parts of the files that hold other dates are not even read.
+        names only a few dates, the parts of the files that hold others are not even read.
         """
         return self._read_layers(name, self._table(name), only)
 
@@ -243,10 +241,9 @@ class TableStore:
 
 
 def _matching(rows: DataFrame, only: DataFrame) -> DataFrame:
-    for column in (name for name, kind in only.dtypes if kind == "date"):
-        dates = only.select(column).distinct().take(_MAX_PUSHED_DATES + 1)
-        if len(dates) <= _MAX_PUSHED_DATES:
-            rows = rows.where(F.col(column).isin([date for (date,) in dates]))
+    for column, kind in only.dtypes:
+        if kind == "date":
+            rows = pruned(rows, only, column)
     return rows.join(only, only.columns, "left_semi")
 
 
