@@ -42,11 +42,8 @@ def room_overview(summary: DataFrame, weeks: DataFrame, comfort: DataFrame) -> D
     def percentage(name: str) -> Column:
         return F.format_string("%s%%", name).alias(f"{name}_card")
 
-    header = F.format_string(
-        "Del %s al %s · %s lecturas", day_label(
-            "date_start"
-        ), day_label("date_end"), count_label("n")
-    )
+    first, last = day_label("date_start"), day_label("date_end")
+    header = F.format_string("Del %s al %s · %s lecturas", first, last, count_label("n"))
     return (
         summary.select("room", header.alias("header"), F.col("date_end").alias("last_day"))
         .join(latest_week(weeks), "room")

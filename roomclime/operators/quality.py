@@ -117,9 +117,9 @@ def humidity_consistency(readings: DataFrame) -> DataFrame:
     }
     verdicts = [
         F.struct(
-            F.lit(name).alias("measure"), F.count(name).alias(
-                "n_checked"
-            ), F.count_if(name).alias("n_off")
+            F.lit(name).alias("measure"),
+            F.count(name).alias("n_checked"),
+            F.count_if(name).alias("n_off"),
         )
         for name in is_off
     ]

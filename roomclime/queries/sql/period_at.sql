@@ -1,7 +1,8 @@
 -- uses: period_extremes
 WITH periods AS (
     SELECT room, grain,
-           (row_number() OVER (PARTITION BY room, grain ORDER BY period_start) - 1)::INT AS period_index,
+           (row_number() OVER (PARTITION BY room, grain ORDER BY period_start) - 1)::INT
+               AS period_index,
            (count(*) OVER (PARTITION BY room, grain))::INT AS n_periods,
            * EXCLUDE (room, grain)
     FROM period_extremes

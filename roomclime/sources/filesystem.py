@@ -23,6 +23,10 @@ class Folder:
         """Whether there is a folder at this path."""
         return self._fs.isDirectory(self._path)
 
+    def uri(self) -> str:
+        """The folder's full address, with the file system that Spark resolves its path to."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._fs.makeQualified(self._path).toUri().getPath()

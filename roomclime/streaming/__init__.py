@@ -2,5 +2,5 @@
 
 Each ``…_stream`` function takes the stream of :func:`roomclime.streaming.uploads.read_uploads`
 and a store of its own, and returns a ``DataStreamWriter`` for ``start`` or ``catch_up`` there.
-Late rows count, and the tables end up as one batch run over all uploads would leave them.
+The tables end up as one batch run over all uploads would leave them, whatever their order.
 """

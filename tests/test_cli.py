@@ -35,9 +35,8 @@ def inbox(tmp_path) -> str:
 
 
 def test_refresh_and_show(room_list, folders, store, capsys):
-    assert main(
-        ["refresh", room_list, *folders, "--stride", "1", "--band", "0", "30", "0", "99"]
-    ) == 0
+    settings = ["--stride", "1", "--band", "0", "30", "0", "99"]
+    assert main(["refresh", room_list, *folders, *settings]) == 0
     assert main(["refresh-rooms", room_list, *folders]) == 0
     assert rows_of(store.read("comfort_share"), "room", "both_pct") == [('Sala, "A"', 100.0)]
     assert main(["show", store.root]) == main(["show", store.root, "daily_detail"]) == 0

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from roomclime.plans.report import report_tables
+from roomclime.queries import inputs
 from roomclime.queries.catalogue import QUERIES
 from roomclime.session import session_settings
 from tests.support import physical_plan
@@ -60,6 +62,14 @@ def test_only_the_last_days_are_shuffled_for_the_latest_day(plan_of):
     )
 
 
+def test_only_the_detail_of_a_refresh_needs_a_shuffle_of_its_own(spark, awkward_dir):
+    with report_tables(inputs.readings(spark, awkward_dir)) as tables:
+        for name, table in tables.items():
+            table.collect()
+            above_the_tallies = physical_plan(table).partition("InMemoryRelation")[0]
+            assert ("Exchange" in above_the_tallies) == (name == "daily_detail"), name
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(
         r"Exchange .*\n.*WindowGroupLimit.*Partial", plan_of("least_comfortable_rooms")

@@ -80,9 +80,8 @@ def test_means_are_exact_and_ties_go_to_even(spark, decimals):
     expected = [
         float(round(Fraction(sum(group), len(group) * 10**6), decimals)) for group in groups
     ]
-    assert rows_of(
-        totals.select("key", figures.mean("temp", decimals))
-    ) == list(enumerate(expected))
+    means = totals.select("key", figures.mean("temp", decimals))
+    assert rows_of(means) == list(enumerate(expected))
 
 
 def test_a_mean_of_trillions_of_readings_neither_overflows_nor_misses_one(spark):

@@ -59,9 +59,8 @@ def test_a_chain_of_links_at_the_limit_is_one_zone(spark):
 
 def test_a_room_that_lacks_an_hour_is_alone(spark):
     rows = [("B", [20.0] * 24), ("C", [20.0] * 24), ("A", [20.0] * 23 + [None])]
-    assert rows_of(
-        zones.climate_zones(frame(spark, rows, SCHEMA))
-    ) == [("A", "A", 1), ("B", "B", 2), ("C", "B", 2)]
+    result = zones.climate_zones(frame(spark, rows, SCHEMA))
+    assert rows_of(result) == [("A", "A", 1), ("B", "B", 2), ("C", "B", 2)]
 
 
 def test_a_crowd_of_alike_rooms_gives_a_few_edges_per_room(spark, monkeypatch):
