@@ -48,6 +48,11 @@ def hours_of_day() -> Column:
     return F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
 
 
+def minute_bit(ts: str) -> Column:
+    """A ``bigint`` with the bit of the time's minute set, to collect minutes with ``bit_or``."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.minute(ts))
+
+
 def minutes(count: int) -> Column:
     """A length of time, to add to a time or to compare with the difference of two."""
     return F.make_dt_interval(mins=F.lit(count))

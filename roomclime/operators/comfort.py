@@ -12,14 +12,17 @@ from roomclime.functions.calendar import (
     in_microseconds,
     in_minutes,
     interval_start,
+    minute_bit,
     minutes,
     period_start,
 )
 from roomclime.functions.figures import Figure, Figures
 from roomclime.functions.shares import SHARES, band_tests, percent
 from roomclime.operators.runs import merge_spans, runs
+from roomclime.operators.skew import broadcast_if_small
 from roomclime.operators.tallies import tally
 from roomclime.settings import DEFAULT_BAND, MAX_GAP_MINUTES, ComfortBand
+from roomclime.sources.scratch import materialise
 
 ALERT_GAP_MINUTES = 30
 EPISODE_COLUMNS = ("room", "start_ts", "end_ts", "n", "temp_min", "temp_max", "rh_min", "rh_max")
@@ -66,20 +69,16 @@ def comfort_time_weighted(
     Each logged time lasts until the room's next one, or for a minute if an outage or nothing
     follows. It is inside a range if all its readings are.
     """
-    instants = readings.groupBy("room", "ts").agg(
-        *[F.bool_and(test).alias(f"{name}_inside") for name, test in band_tests(band).items()]
-    )
-    # Each day is measured apart. It is lent the next day's first instants to end its last one.
-    day = F.to_date("ts")
-    first_borrower = F.to_date(F.col("ts") - minutes(max_gap_minutes))
-    blocked = instants.withColumn(
-        "block", F.explode(F.sequence(F.unix_date(first_borrower), F.unix_date(day)))
-    )
+    # Each day is measured apart. It is lent the next day's first hours to end its last time.
+    first_borrower = F.to_date(F.col("base") - minutes(max_gap_minutes))
+    blocks = F.sequence(F.unix_date(first_borrower), F.unix_date(F.to_date("base")))
+    blocked = _minute_bitmaps(readings, band).withColumn("block", F.explode(blocks))
     following = F.lead("ts").over(Window.partitionBy("room", "block").orderBy("ts"))
     gap = F.col("following") - F.col("ts")
     timed = (
-        blocked.withColumn("following", following)
-        .where(F.col("block") == F.unix_date(day))
+        _logged_times(blocked.repartition("room", "block"))
+        .withColumn("following", following)
+        .where(F.col("block") == F.unix_date(F.to_date("ts")))
         .withColumn("length", F.when(gap <= minutes(max_gap_minutes), gap).otherwise(minutes(1)))
     )
     covered = F.sum("length")
@@ -122,9 +121,18 @@ def comfort_excursions(
     A logged time is outside if any of its readings is. A time inside the band ends a stretch, and
     so does an outage.
     """
-    outside = {"outside": Figure(~band_tests(band)["both"], F.bool_or)}
-    instants = tally(readings, ["room", "ts"], episode_figures() | outside)
-    stretches = runs(instants, ["outside"], episode_figures(), max_gap_minutes, F.to_date("ts"))
+    is_outside = ~band_tests(band)["both"]
+    needed = episode_figures() | figures.span() | {"outside": Figure(is_outside, F.bool_or)}
+    # No outage fits inside an interval of that length. So unless the room crossed the band's edge
+    # in it, the interval is one span, and its readings need not be shuffled.
+    rows = readings.withColumn("interval", interval_start("ts", max_gap_minutes))
+    all_outside = {"all_outside": Figure(is_outside, F.bool_and)}
+    intervals = materialise(tally(rows, ["room", "interval"], needed | all_outside))
+    mixed = intervals.where("outside <> all_outside").select("room", "interval")
+    in_mixed = rows.join(broadcast_if_small(mixed), ["room", "interval"], "left_semi")
+    instants = tally(in_mixed, ["room", "ts"], needed).drop("ts")
+    spans = intervals.where("outside = all_outside").select(*instants.columns).union(instants)
+    stretches = runs(spans, ["outside"], episode_figures(), max_gap_minutes, F.to_date("start_ts"))
     return stretches.where("outside").select(*EPISODE_COLUMNS)
 
 
@@ -145,3 +153,26 @@ def comfort_alerts(
 def episode_figures() -> Figures:
     """What an excursion or an alert reports besides its times."""
     return figures.count() | figures.ranges("temp", "rh")
+
+
+def _minute_bitmaps(readings: DataFrame, band: ComfortBand) -> DataFrame:
+    """Each room's logged times and their verdicts, as one bit per minute after a ``base`` time.
+
+    That shuffles a row per hour in the place of sixty. Times with seconds get a base of their own.
+    """
+    base = F.col("ts") - F.make_dt_interval(mins=F.minute("ts"))
+    bit = minute_bit("ts")
+    outside = [
+        F.bit_or(F.when(test, 0).otherwise(bit)).alias(f"{name}_outside")
+        for name, test in band_tests(band).items()
+    ]
+    return readings.groupBy("room", base.alias("base")).agg(F.bit_or(bit).alias("logged"), *outside)
+
+
+def _logged_times(bitmaps: DataFrame) -> DataFrame:
+    inside = {f"{name}_inside": F.bit_get(f"{name}_outside", "minute") == 0 for name in SHARES}
+    return (
+        bitmaps.withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(59))))
+        .where(F.bit_get("logged", "minute") == 1)
+        .withColumns(inside | {"ts": F.timestamp_add("MINUTE", "minute", "base")})
+    )

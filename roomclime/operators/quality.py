@@ -9,6 +9,7 @@ from roomclime.functions.calendar import (
     hour_number,
     in_minutes,
     interval_start,
+    minute_bit,
     minutes,
     period_start,
 )
@@ -32,7 +33,10 @@ _DELAY_HOURS = {"hour": 1, "day": HOURS_PER_DAY, "week": 7 * HOURS_PER_DAY}
 
 def timestamp_conflicts(readings: DataFrame) -> DataFrame:
     """The times that a room logged more than once. ``n_versions`` is 1 if all rows are copies."""
-    versions = tally(readings, READING_COLUMNS, figures.count())
+    rows = readings.withColumn("hour", hour_number("ts"))
+    in_suspect_hours = rows.join(broadcast_if_small(_repeated_minutes(rows)), ["room", "hour"])
+    suspects = in_suspect_hours.where(F.bit_get("repeated", F.minute("ts")) == 1)
+    versions = tally(suspects, READING_COLUMNS, figures.count())
     n_versions = {"n_versions": Figure(F.lit(1), F.sum)}
     needed = figures.count() | n_versions | figures.ranges("temp", "rh")
     return tally(versions, ["room", "ts"], needed).where("n > 1")
@@ -70,9 +74,9 @@ def stuck_probes(readings: DataFrame, min_minutes: int = STUCK_MINUTES) -> DataF
     if min_minutes >= STUCK_MINUTES:
         suspects = broadcast_if_small(_hours_near_flat_ones(rows))
         rows = rows.join(suspects, ["room", "hour"], "left_semi")
-    steps = tally(rows, ["room", "ts", "temp", "rh"], figures.count())
+    spans = tally(rows, ["room", "ts", "temp", "rh"], figures.count() | figures.span())
     return (
-        runs(steps, ["temp", "rh"], figures.count(), MAX_GAP_MINUTES, hour_number("ts"))
+        runs(spans, ["temp", "rh"], figures.count(), MAX_GAP_MINUTES, hour_number("start_ts"))
         .where(F.col("end_ts") - F.col("start_ts") >= minutes(min_minutes))
         .select("room", "start_ts", "end_ts", "n", "temp", "rh")
     )
@@ -85,7 +89,7 @@ def daily_completeness(readings: DataFrame) -> DataFrame:
     full day at the room's usual pace, which is the median over its hours, and stops at 100.
     """
     # One bit for each minute of the hour counts distinct minutes without shuffling them.
-    logged = {"minute_bits": Figure(F.expr("shiftleft(1L, minute(ts))"), F.bit_or)}
+    logged = {"minute_bits": Figure(minute_bit("ts"), F.bit_or)}
     pace = F.median("n_minutes").over(Window.partitionBy("room"))
     complete = percent(F.sum(F.least("n_minutes", "pace")), F.max("pace") * HOURS_PER_DAY)
     return (
@@ -149,6 +153,19 @@ def upload_delays(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_minutes(rows: DataFrame) -> DataFrame:
+    """The hours in which some minute has several readings, with a bitmap that covers all of those.
+
+    A minute that was logged twice shows in the ``or`` of the hour's bits but not in their ``xor``.
+    If such pairs do not explain the hour's count, every minute of it is suspect.
+    """
+    logged = F.bit_or(minute_bit("ts"))
+    twice = logged.bitwiseXOR(F.bit_xor(minute_bit("ts")))
+    only_pairs = F.count("*") == F.bit_count(logged) + F.bit_count(twice)
+    repeated = F.when(only_pairs, twice).otherwise(logged)
+    return rows.groupBy("room", "hour").agg(repeated.alias("repeated")).where("repeated <> 0")
+
+
 def _hours_near_flat_ones(rows: DataFrame) -> DataFrame:
     """All hours that a stuck stretch of three hours or more can touch, and few others.
 

@@ -15,17 +15,16 @@ from roomclime.operators.tallies import tally
 
 
 def runs(
-    steps: DataFrame, state: Sequence[str], needed: Figures, max_gap_minutes: int, block: Column
+    spans: DataFrame, state: Sequence[str], needed: Figures, max_gap_minutes: int, block: Column
 ) -> DataFrame:
-    """The longest spans of a room's consecutive steps with the same ``state`` and no longer gap.
+    """Join a room's consecutive spans while they have the same ``state`` and no longer gap.
 
-    ``steps`` are tallies of ``needed``, unique by room, ``ts`` and ``state``, and are taken in that
-    order. No task sees a room's whole series: runs are first found within each ``block`` (a value
-    that rises with ``ts``, such as its date), and only the first and the last run of each block
-    then meet those of the other blocks.
+    The spans do not overlap, and those of the same time go by their state. No task sees a room's
+    whole series: runs are first found within each ``block`` (a value that rises with ``start_ts``,
+    such as its date), and only the first and the last run of a block then meet those of the others.
     """
     needed = needed | figures.span()
-    blocked = steps.withColumns({"block": block, "start_ts": F.col("ts"), "end_ts": F.col("ts")})
+    blocked = spans.withColumn("block", block)
     in_block = Window.partitionBy("room", "block")
     pieces = tally(
         _number_runs(blocked, in_block, state, max_gap_minutes),

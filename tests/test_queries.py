@@ -13,6 +13,7 @@ STATED = sorted(QUERIES.keys() & {path.stem for path in Path(sql.__file__).paren
 # The queries that choose their plan by the size of groups or of lookup tables.
 ADAPTIVE = [
     "climate_zones",
+    "comfort_excursions",
     "daily_detail",
     "day_drilldown",
     "day_slice",
@@ -28,6 +29,7 @@ ADAPTIVE = [
     "rooms_side_by_side",
     "single_day_grid",
     "stuck_probes",
+    "timestamp_conflicts",
     "week_lookup",
 ]
 
