@@ -115,7 +115,10 @@ def backfill_detail(store: TableStore, history: DataFrame, uploads: DataFrame) -
     day = F.to_date("ts").alias("day")
     late = materialise(uploads.select(*READING_COLUMNS))
     touched = broadcast_if_small(late.select("room", day).distinct())
-    earlier = history.select(*READING_COLUMNS, day).join(touched, _DAY, "left_semi").drop("day")
+    # The bound lets the scan skip all that is older than the oldest upload's day.
+    first_day = late.agg(F.to_date(F.min("ts")).cast("timestamp_ntz")).scalar()
+    recent = history.where(F.col("ts") >= first_day).select(*READING_COLUMNS, day)
+    earlier = recent.join(touched, _DAY, "left_semi").drop("day")
     rebuilt = daily_detail(earlier.unionByName(late), draft.properties["detail_stride"])
     draft.upsert("detail", rebuilt.withColumn("rebuilt", F.lit(True)), _DAY)
     draft.publish()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from roomclime.functions.calendar import minutes
 from roomclime.operators.cleaning import clean_uploads
 from roomclime.operators.comfort import (
     ALERT_GAP_MINUTES,
@@ -42,7 +43,9 @@ def alerts_stream(
         if _ALERTS in draft:
             fresh = materialise(changes)
             stored = draft.read(_ALERTS, only=fresh.select("room").distinct()).where(_IS_CURRENT)
-            changes = _changes(materialise(stored), fresh, max_gap_minutes)
+            earliest_reach = fresh.agg(F.min("start_ts") - minutes(max_gap_minutes)).scalar()
+            in_reach = materialise(stored.where(F.col("end_ts") >= earliest_reach))
+            changes = _changes(in_reach, fresh, max_gap_minutes)
         draft.upsert(_ALERTS, changes, _ALERT_KEY)
 
     return publish_batches(clean_uploads(upload_rows), store, _ALERTS, write)
