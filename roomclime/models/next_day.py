@@ -55,7 +55,7 @@ def _forecast(days: DataFrame, measure: str, coverage: float) -> DataFrame:
     expected, margin = start + F.col("prediction"), F.col("margin")
     values = {"": expected, "_low": expected - margin, "_high": expected + margin}
     rounded = [
-        round_scaled(value, MEAN_DECIMALS[measure]).alias(measure + suffix)
+        round_scaled(_possible(measure, value), MEAN_DECIMALS[measure]).alias(measure + suffix)
         for suffix, value in values.items()
     ]
     tomorrow = F.timestamp_add("HOUR", "hour", F.date_add("day", 1).cast("timestamp_ntz"))
@@ -63,6 +63,11 @@ def _forecast(days: DataFrame, measure: str, coverage: float) -> DataFrame:
     return last_days.select("room", tomorrow.alias("hour_start"), *rounded)
 
 
+def _possible(measure: str, value: Column) -> Column:
+    """Relative humidity lies between 0 and 100, wherever an interval would reach."""
+    return clipped(value - 50, 50) + 50 if measure == "rh" else value
+
+
 def _at_end_of_each_day(hours: DataFrame, limit: float) -> DataFrame:
     """What was known of each hour of the day when a day ended, and its value on the next day."""
     same_day = Window.partitionBy("room", "day")

@@ -53,6 +53,16 @@ def typical_day(readings: DataFrame) -> DataFrame:
     return cells.select("room", "hour", label, "temp", "rh")
 
 
+def beside_typical(hours: DataFrame, typical: DataFrame) -> DataFrame:
+    """Add to rows by ``room`` and ``hour_start`` the values of the :func:`typical_day` then.
+
+    ``typical_temp`` and ``typical_rh`` are null if the room has none at that hour of the day.
+    """
+    usual = typical.selectExpr("room", "hour", "temp as typical_temp", "rh as typical_rh")
+    keyed = hours.withColumn("hour", F.hour("hour_start"))
+    return keyed.join(usual, ["room", "hour"], "left").drop("hour")
+
+
 def pack_hours(cells: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Fold cells with at most one row per key and ``hour`` into arrays of 24 slots per key."""
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roomclime.models import day_shapes, discomfort, next_day, next_hour, unusual_days
+from roomclime.operators import grids
 from roomclime.queries import inputs
 from roomclime.settings import MEASURES
 from roomclime.sources.scratch import materialise, new_folder
@@ -38,8 +39,9 @@ def discomfort_risk(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_C
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each room's hourly temperature and humidity on the day after its last, with intervals."""
-    return next_day.next_day_forecast(inputs.hourly(spark, data_dir))
+    """Each room's day after its last, hour by hour with intervals, beside its typical day."""
+    forecast = next_day.next_day_forecast(inputs.hourly(spark, data_dir))
+    return grids.beside_typical(forecast, grids.typical_day(inputs.readings(spark, data_dir)))
 
 
 def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:

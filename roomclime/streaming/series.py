@@ -14,6 +14,7 @@ from roomclime.functions.labels import bucket_key
 from roomclime.operators.cleaning import clean_uploads
 from roomclime.operators.comparison import bucket_mean
 from roomclime.operators.extremes import weekly_extremes
+from roomclime.operators.grids import beside_typical
 from roomclime.operators.packing import SERIES_COLUMNS
 from roomclime.operators.rollups import hourly_rollup
 from roomclime.operators.skew import broadcast_if_small
@@ -42,13 +43,7 @@ def day_vs_typical_stream(
 
     ``typical`` is a stored ``typical_day`` table. The uploads do not change it.
     """
-    usual = typical.selectExpr("room", "hour", "temp as typical_temp", "rh as typical_rh")
-    hours = (
-        hourly_rollup(clean_uploads(upload_rows), REQUIRED_MEASURES)
-        .withColumn("hour", F.hour("hour_start"))
-        .join(usual, ["room", "hour"], "left")
-        .drop("hour")
-    )
+    hours = beside_typical(hourly_rollup(clean_uploads(upload_rows), REQUIRED_MEASURES), typical)
     return _upsert_changes(hours, store, "day_vs_typical", ["room", "hour_start"])
 
 

@@ -144,6 +144,25 @@ def test_a_held_out_day_is_forecast_better_than_by_simple_rules(spark, data_root
         assert covered.mean() == pytest.approx(0.9, abs=0.07)
 
 
+def test_every_room_gets_a_possible_forecast_beside_its_typical_day(spark, awkward_dir):
+    result = learning.next_day_forecast(spark, awkward_dir).withColumn("hour", F.hour("hour_start"))
+    forecasts, typical = result.toArrow(), stated_in_sql("typical_day", awkward_dir)
+    assert_same_rows(
+        rows_of(forecasts, "room", "hour", "typical_temp", "typical_rh"),
+        rows_of(typical, "room", "hour", "temp", "rh"),
+    )
+    for low, expected, high in rows_of(forecasts, "rh_low", "rh", "rh_high"):
+        assert 0 <= low <= expected <= high <= 100
+
+
+@pytest.mark.parametrize("query", [learning.next_day_forecast, learning.unusual_day_scores])
+def test_a_rerun_with_other_partitions_gives_the_same_rows(spark, sample_dir, query):
+    first = rows_of(query(spark, sample_dir))
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        assert_same_rows(query(spark, sample_dir), first)
+
+
 def test_planted_faults_get_the_highest_scores_and_the_seasons_do_not(spark):
     def reading(ts):
         cycle, season = math.sin(ts.hour * math.pi / 12), (ts - start).days / 30

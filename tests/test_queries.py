@@ -6,7 +6,7 @@ import pytest
 
 from roomclime.queries import sql
 from roomclime.queries.catalogue import QUERIES
-from tests.support import assert_same_rows, stated_in_sql
+from tests.support import assert_same_rows, rows_of, run_sql, stated_in_sql
 
 STATED = sorted(QUERIES.keys() & {path.stem for path in Path(sql.__file__).parent.glob("*.sql")})
 
@@ -60,3 +60,10 @@ def test_with_the_plans_for_large_data(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_a_statement_can_be_run_over_another_result(awkward_dir, tmp_path):
+    uses = "-- uses: valid_readings = valid_uploads, room_summary"
+    (tmp_path / "uploaded.sql").write_text(f"{uses}\nSELECT sum(n) FROM room_summary\n")
+    total = run_sql(sql.statement("uploaded", tmp_path), awkward_dir)
+    assert rows_of(total) == [(stated_in_sql("valid_uploads", awkward_dir).num_rows,)]
