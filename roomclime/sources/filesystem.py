@@ -50,11 +50,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """:meth:`create_bytes` for a UTF-8 file."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. It must not exist yet."""
         unfinished, target = self._child(f".{uuid.uuid4().hex}.tmp"), self._child(name)
         stream = self._fs.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(unfinished, target):
