@@ -1,0 +1,31 @@
+"""Making this library importable by the Python processes on the executors."""
+
+import io
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from roomclime.sources.filesystem import Folder
+from roomclime.sources.scratch import new_folder
+
+_PACKAGE = Path(__file__).parents[1]
+_supplied_applications: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Hand the sources to the executors, present and future, once per application.
+
+    A library that was itself loaded from an archive, as with ``--py-files``, is there already.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
+        return
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            archive.write(source, source.relative_to(_PACKAGE.parent))
+    folder, name = Folder(spark, new_folder(spark, "code")), f"{_PACKAGE.name}-sources.zip"
+    folder.create_bytes(name, packed.getvalue())
+    context.addPyFile(f"{folder.uri()}/{name}")
+    _supplied_applications.add(context.applicationId)
