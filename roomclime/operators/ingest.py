@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from roomclime.functions.cells import split_cells, unquote
 from roomclime.operators.cleaning import CAUSES, TEXT_COLUMNS, is_valid, parse_cells, rejected_rows
 from roomclime.operators.detail import reading_order
-from roomclime.operators.skew import broadcast_if_small, with_position
+from roomclime.operators.skew import with_position
 from roomclime.settings import MEASURES
 from roomclime.sources.csv_files import HEADERS, CsvFiles
+from roomclime.sources.scratch import materialise
 
+_FILE = ("file_path", "n_bytes", "places")
 
-def file_layouts(files: CsvFiles) -> DataFrame:
-    """Each file's verdict as in :func:`header_check`, with ``file_id``, ``n_lines`` and ``places``.
+
+def file_layouts(files: CsvFiles, wanted: DataFrame | None = None) -> DataFrame:
+    """The verdict as in :func:`header_check` on all files or the wanted ones, with their sizes.
 
     ``places`` holds the first cell that has each required header, counted from 1.
     """
@@ -22,10 +25,10 @@ def file_layouts(files: CsvFiles) -> DataFrame:
     required = F.lit(list(HEADERS.values()))
     places = F.transform(required, lambda name: F.array_position("names", name).cast("int"))
     missing = F.array_except(required, "names")
-    return files.headers.withColumn("names", names).select(
-        "file_id",
+    return files.headers(wanted).withColumn("names", names).select(
         "file_path",
-        "n_lines",
+        "n_bytes",
+        "most_readings",
         (F.size(missing) == 0).alias("usable"),
         F.size(missing).alias("n_missing"),
         F.array_join(missing, "|").alias("missing"),
@@ -72,7 +75,7 @@ def room_lines(files: CsvFiles, layouts: DataFrame, sources: DataFrame) -> DataF
     Rooms that share a file each get its lines. The header is among them, as an unreadable line.
     """
     loaded = _loaded(sources).join(layouts, "file_path")
-    return _parse_lines(files, loaded.select("file_id", "places", "room"), keep=["room"])
+    return _parse_lines(files, loaded.select(*_FILE, "room"), keep=["room"])
 
 
 def ingest_audit(lines: DataFrame, sources: DataFrame) -> DataFrame:
@@ -91,10 +94,44 @@ def ingest_audit(lines: DataFrame, sources: DataFrame) -> DataFrame:
     return _loaded(sources).join(counts, "room")
 
 
+def room_index(sources: DataFrame, audit: DataFrame, summary: DataFrame) -> DataFrame:
+    """One row per listed room: whether and where the page shows it, and the lines that it lost.
+
+    ``status`` is ``exported``, or ``empty`` if its file gave no readings; without a usable file it
+    is ``refused`` if any of its files exists, and else ``absent``. Exported rooms get a
+    ``position`` from 0 by their first usable entry, so a later entry replaces a room's data but
+    keeps its place.
+    """
+    status = F.col("status")
+    rooms = sources.groupBy("room").agg(
+        F.min(F.when(status.isin("loaded", "replaced"), F.col("entry_no"))).alias("first_usable"),
+        F.bool_or(status == "refused").alias("any_refused"),
+    )
+    outcome = (
+        F.when(F.isnotnull("n"), "exported")
+        .when(F.isnotnull("first_usable"), "empty")
+        .when(F.col("any_refused"), "refused")
+        .otherwise("absent")
+    )
+    judged = materialise(
+        rooms.join(audit.select("room", "file_path", "n_dropped"), "room", "left")
+        .join(summary.select("room", "n"), "room", "left")
+        .withColumn("status", outcome)
+    )
+    return with_position(judged, ["status"], [F.col("first_usable")]).select(
+        "room",
+        "status",
+        F.when(status == "exported", F.col("position")).alias("position"),
+        "file_path",
+        "n_dropped",
+        F.coalesce("n", F.lit(0)).alias("n"),
+    )
+
+
 def file_series(files: CsvFiles, layouts: DataFrame) -> DataFrame:
     """The valid readings of every usable file, listed or not, with their ``seq`` in time order."""
     readings = _parse_lines(files, _usable(layouts), keep=["file_path"]).where(is_valid())
-    sizes = layouts.select("file_path", F.col("n_lines").alias("n"))
+    sizes = layouts.select("file_path", F.col("most_readings").alias("n"))
     numbered = with_position(readings, ["file_path"], reading_order(MEASURES), sizes)
     return numbered.select("file_path", F.col("position").alias("seq"), "ts", *MEASURES)
 
@@ -109,9 +146,10 @@ def rejected_lines(csv_lines: DataFrame, time_formats: Sequence[str] = ()) -> Da
 
 def archive_lines(files: CsvFiles) -> DataFrame:
     """The files as an archive table: ``file_path``, ``line_no`` from 1, and ``line_text``."""
-    paths = broadcast_if_small(files.headers.select("file_id", "file_path"))
-    lines = files.lines.join(paths, "file_id").drop("file_id")
-    numbered = with_position(lines, ["file_path"], [F.col("line_order")])
+    headers = files.headers()
+    lines = files.lines(headers.select("file_path", "n_bytes"))
+    sizes = headers.select("file_path", F.col("most_readings").alias("n"))
+    numbered = with_position(lines, ["file_path"], [F.col("line_order")], sizes)
     return numbered.select("file_path", (F.col("position") + 1).alias("line_no"), "line_text")
 
 
@@ -120,7 +158,7 @@ def _loaded(sources: DataFrame) -> DataFrame:
 
 
 def _usable(layouts: DataFrame) -> DataFrame:
-    return layouts.where("usable").select("file_id", "places", "file_path")
+    return layouts.where("usable").select(*_FILE)
 
 
 def _parse_lines(files: CsvFiles, layouts: DataFrame, keep: list[str]) -> DataFrame:
@@ -129,8 +167,8 @@ def _parse_lines(files: CsvFiles, layouts: DataFrame, keep: list[str]) -> DataFr
 
     texts = [cell(index).alias(TEXT_COLUMNS[column]) for index, column in enumerate(HEADERS)]
     split = (
-        files.lines.where(F.trim("line_text") != "")
-        .join(broadcast_if_small(layouts), "file_id")
+        files.lines(layouts)
+        .where(F.trim("line_text") != "")
         .withColumn("cells", split_cells(F.col("line_text")))
     )
     return parse_cells(split.select(*keep, *texts), keep, files.time_formats)

@@ -15,7 +15,7 @@ from roomclime.sources.store import Draft, TableStore
 
 log = logging.getLogger(__name__)
 
-# The log names this many cases of a kind. The published tables list them all.
+# The log names this many cases of a kind. Every job also publishes a table that lists them all.
 MAX_NOTICES = 100
 
 _ABSENT = "Skipping {room!r}: there is no file {file_path!r}"
@@ -42,13 +42,14 @@ class RoomExports(NamedTuple):
 def open_rooms(
     room_list: DataFrame, files: CsvFiles, strict: bool = False, allow_none: bool = False
 ) -> RoomExports:
-    """Find each listed room's export and check its headers.
+    """Find each listed room's export and check its headers. No other file is opened.
 
     Absent files are skipped with a notice, and so are files that lack a header unless ``strict``.
     Raises :class:`IngestError` for those in strict mode. It also does if no room is left, so that
-    a wrong folder cannot blank a report, unless ``allow_none`` is set.
+    a wrong folder cannot blank a report, unless ``allow_none`` is set. A listed file that cannot
+    be opened raises :class:`roomclime.sources.csv_files.UnreadableFileError`.
     """
-    layouts = materialise(ingest.file_layouts(files))
+    layouts = materialise(ingest.file_layouts(files, room_list))
     entries = ingest.room_sources(room_list, layouts)
     sources = materialise(entries.join(layouts.select("file_path", "missing"), "file_path", "left"))
     if strict and (refused := sources.where("stops_strict_run").first()):

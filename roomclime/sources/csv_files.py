@@ -1,21 +1,26 @@
-"""The loggers' CSV exports, from a folder of files or from an archive table of their lines.
+"""The loggers' CSV exports, from their files or from an archive table of their lines.
 
 Every file has its own header, and columns bind by name. Spark's CSV reader applies one header to
-all files of a scan, so the files are read as lines, which also lets large ones be split, and
-each line later meets the header of its own file.
+all files of a scan. So the headers are fetched first, and then the lines of just those files that
+are to be loaded, each line together with what its header said.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomclime.sources.filesystem import Folder, literal_path
+from roomclime.operators.skew import broadcast_if_small
+from roomclime.sources import text_files
+from roomclime.sources.filesystem import Folder
+from roomclime.sources.scratch import written_table
+from roomclime.sources.workers import ship_library
 
 # The headers that a logger's export must have, by the column that each one fills.
 HEADERS = {
@@ -27,73 +32,173 @@ HEADERS = {
     "abs_hum": "Abs Humidity(g/m³)",
 }
 
+# A longer file is read by several tasks.
+SPLIT_BYTES = 4 * 2**20
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_SHORTEST_READING = len("1/1/2000 0:00,0,0\n")
+_TASK_BYTES = 128 * 2**20
+_FILES_PER_TASK = 1000
 
 
-@dataclass(frozen=True)
-class CsvFiles:
-    """A set of exports. The two tables join on ``file_id``.
+class UnreadableFileError(OSError):
+    """A file that is needed exists, but cannot be opened."""
 
-    ``headers`` has a row per file: ``file_id``, ``file_path``, ``n_lines`` and ``header``, which
-    may be null if the first line names no required column. ``lines`` has a row per line, the first
-    one included: ``file_id``, ``line_text`` and ``line_order``, which rises through a file.
-    ``time_formats`` are Spark patterns for times that are not written day first.
-    """
 
-    headers: DataFrame
-    lines: DataFrame
-    time_formats: Sequence[str] = ()
+class CsvFiles(ABC):
+    """A set of exports. ``time_formats`` are Spark patterns for times that are not day first."""
 
-    @classmethod
-    def from_archive(cls, csv_lines: DataFrame, time_formats: Sequence[str] = ()) -> CsvFiles:
+    time_formats: Sequence[str]
+
+    @staticmethod
+    def from_archive(csv_lines: DataFrame, time_formats: Sequence[str] = ()) -> CsvFiles:
         """The files in a table of ``file_path``, ``line_no`` (from 1) and ``line_text``."""
-        file_id = F.col("file_path").alias("file_id")
-        without_mark = F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", "")
-        header = F.when(F.col("line_no") == 1, without_mark)
-        headers = (
-            csv_lines.groupBy("file_path", header.alias("header"))
-            .count()
-            .groupBy(file_id, "file_path")
-            .agg(F.max("header").alias("header"), F.sum("count").alias("n_lines"))
-        )
-        line_text = header.otherwise(F.col("line_text")).alias("line_text")
-        line_order = F.col("line_no").alias("line_order")
-        return cls(headers, csv_lines.select(file_id, line_text, line_order), time_formats)
+        return _Archive(csv_lines, time_formats)
 
-    @classmethod
+    @staticmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, time_formats: Sequence[str] = ()
+        spark: SparkSession,
+        folder: str,
+        time_formats: Sequence[str] = (),
+        split_bytes: int = SPLIT_BYTES,
     ) -> CsvFiles:
-        """The UTF-8 files in a folder and its subfolders, named by their path relative to it.
+        """The UTF-8 files of any name in a folder and its subfolders, by their relative paths.
 
-        As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are not seen.
+        A wanted path that is absolute, or has a scheme like ``s3://``, may lie anywhere else.
         """
         location = Folder(spark, folder)
         if not location.exists():
             raise FileNotFoundError(f"the input folder does not exist: {folder}")
-        lines = spark.read.text(literal_path(folder), recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("value").alias("line_text"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-        line_order = F.struct("block", "row")
-        # Data lines are blanked first, so that each task folds a file into a row or two.
-        names_a_column = reduce(or_, map(F.col("line_text").contains, HEADERS.values()))
-        text = F.when(names_a_column, F.col("line_text")).alias("text")
-        headers = (
-            lines.groupBy("file_id", "block", text)
-            .agg(F.min("row").alias("row"), F.count("*").alias("count"))
-            .groupBy("file_id")
-            .agg(F.min_by("text", line_order).alias("header"), F.sum("count").alias("n_lines"))
-            .withColumn("file_path", _relative_path(F.col("file_id"), location.absolute_path()))
+        ship_library(spark)
+        return _Files(spark, location.uri(), time_formats, split_bytes)
+
+    @abstractmethod
+    def headers(self, wanted: DataFrame | None = None) -> DataFrame:
+        """A row for each file, or for each ``file_path`` in ``wanted`` that exists.
+
+        It has the ``file_path``, the ``header`` (null without a first line), ``n_bytes`` if known,
+        and ``most_readings``, a bound on its valid lines. Files that are not wanted stay unopened.
+        """
+
+    @abstractmethod
+    def lines(self, files: DataFrame) -> DataFrame:
+        """Each row of ``files`` once per line of its file, the first line included.
+
+        ``files`` has ``file_path`` and ``n_bytes`` from :meth:`headers`, and any further columns.
+        This adds ``line_text``, and ``line_order``, which rises through a file.
+        """
+
+
+@dataclass(frozen=True)
+class _Archive(CsvFiles):
+    csv_lines: DataFrame
+    time_formats: Sequence[str]
+
+    def headers(self, wanted: DataFrame | None = None) -> DataFrame:
+        header = F.when(F.col("line_order") == 1, F.col("line_text")).alias("header")
+        found = (
+            self._lines()
+            .groupBy("file_path", header)
+            .count()
+            .groupBy("file_path")
+            .agg(F.max("header").alias("header"), F.sum("count").alias("most_readings"))
+            .withColumn("n_bytes", F.lit(None).cast("long"))
         )
-        ordered_lines = lines.select("file_id", "line_text", line_order.alias("line_order"))
-        return cls(headers, ordered_lines, time_formats)
+        return found if wanted is None else found.join(wanted, "file_path", "left_semi")
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        return self._lines().join(broadcast_if_small(files), "file_path")
+
+    def _lines(self) -> DataFrame:
+        without_mark = F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", "")
+        text = F.when(F.col("line_no") == 1, without_mark).otherwise(F.col("line_text"))
+        order = F.col("line_no").alias("line_order")
+        return self.csv_lines.select("file_path", text.alias("line_text"), order)
+
 
+@dataclass(frozen=True)
+class _Files(CsvFiles):
+    spark: SparkSession
+    folder: str
+    time_formats: Sequence[str]
+    split_bytes: int
+
+    def headers(self, wanted: DataFrame | None = None) -> DataFrame:
+        paths = self._all_paths() if wanted is None else wanted.select("file_path")
+        distinct = paths.repartition(self._tasks(paths.count()), "file_path").distinct()
+        schema = "file_path string, header string, n_bytes long, error string"
+        found = written_table(distinct.mapInArrow(partial(_read_headers, self.folder), schema))
+        if failed := found.where("error is not null").orderBy("file_path").first():
+            raise UnreadableFileError(f"cannot read {failed.file_path!r}: {failed.error}")
+        most_readings = F.ceil(F.col("n_bytes") / _SHORTEST_READING)
+        return found.drop("error").withColumn("most_readings", most_readings)
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        n_files, n_bytes = files.agg(F.count("*"), F.sum("n_bytes")).first()
+        is_whole = F.col("file_path").rlike(text_files.COMPRESSED)
+        length = F.when(is_whole, 2**62).otherwise(self.split_bytes)
+        starts = F.sequence(F.lit(0).cast("long"), F.col("n_bytes"), length)
+        splits = (
+            files.withColumn("start", F.explode(starts))
+            .withColumn("stop", F.col("start") + length)
+            .repartition(self._tasks(n_files, n_bytes or 0))
+        )
+        added = {"block": F.lit(0).cast("long"), "lines": F.lit(None).cast("array<binary>")}
+        blocks = splits.mapInArrow(
+            partial(_read_splits, self.folder), splits.withColumns(added).schema
+        )
+        return blocks.select("*", F.posexplode("lines").alias("row", "line")).select(
+            *files.columns,
+            F.col("line").cast("string").alias("line_text"),
+            F.struct("start", "block", "row").alias("line_order"),
+        )
 
-def _relative_path(uri: Column, folder: str) -> Column:
-    escaped = F.regexp_replace(uri, "^[^/]*(?://[^/]*)?", "")
-    # A URI leaves a plus sign as it is, but url_decode would read it as a space.
-    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(folder.rstrip("/")) + 2))
+    def _all_paths(self) -> DataFrame:
+        """One task lists the folder itself, and many its subfolders."""
+        schema = "file_path string, is_file boolean"
+        root = self.spark.range(1, numPartitions=1).selectExpr("'' file_path", "false is_file")
+        top = root.mapInArrow(partial(_list, self.folder, False), schema)
+        spread = top.repartition(self._tasks())
+        listed = spread.mapInArrow(partial(_list, self.folder, True), schema)
+        return written_table(listed.where("is_file").select("file_path"))
+
+    def _tasks(self, n_files: int = 0, n_bytes: int = 0) -> int:
+        needed = n_files // _FILES_PER_TASK + n_bytes // _TASK_BYTES
+        return max(needed, self.spark.sparkContext.defaultParallelism)
+
+
+_Batches = Iterator[pa.RecordBatch]
+
+
+def _list(folder: str, recursive: bool, batches: _Batches) -> _Batches:
+    for batch in batches:
+        yield batch.filter(batch["is_file"])
+        for path in [row["file_path"] for row in batch.to_pylist() if not row["is_file"]]:
+            if columns := list(zip(*text_files.entries(folder, path, recursive))):
+                yield pa.record_batch(columns, schema=batch.schema)
+
+
+def _read_headers(folder: str, batches: _Batches) -> _Batches:
+    text = pa.string()
+    schema = pa.schema({"file_path": text, "header": text, "n_bytes": pa.int64(), "error": text})
+    for batch in batches:
+        rows = []
+        for path in batch["file_path"].to_pylist():
+            try:
+                if (n_bytes := text_files.file_size(folder, path)) is not None:
+                    header = text_files.first_line(folder, path)
+                    rows.append({"file_path": path, "header": header, "n_bytes": n_bytes})
+            except (OSError, pa.ArrowException) as error:
+                rows.append({"file_path": path, "error": str(error)})
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _read_splits(folder: str, batches: _Batches) -> _Batches:
+    for batch in batches:
+        for row, split in enumerate(batch.select(["file_path", "start", "stop"]).to_pylist()):
+            try:
+                for block, lines in enumerate(text_files.line_blocks(folder, *split.values())):
+                    numbered = batch.slice(row, 1).append_column("block", pa.array([block]))
+                    yield numbered.append_column("lines", lines)
+            except OSError as error:
+                raise UnreadableFileError(f"cannot read {split['file_path']!r}: {error}") from error

@@ -1,5 +1,6 @@
 """Loading CSV files. The exports, and the damage in them, are made up for the tests."""
 
+import gzip
 import logging
 
 import pytest
@@ -7,9 +8,9 @@ import pytest
 from roomclime.operators import ingest
 from roomclime.plans import ingest as jobs
 from roomclime.plans.ingest import IngestError, ingest_files, ingest_rooms
-from roomclime.session import session_settings
-from roomclime.sources.csv_files import CsvFiles
-from tests.support import HEADER, at, make_room_list, rows_of, write_export
+from roomclime.sources import text_files
+from roomclime.sources.csv_files import CsvFiles, UnreadableFileError
+from tests.support import HEADER, at, make_room_list, physical_plan, rows_of, write_export
 
 LINE = "01/02/2026 00:00,20.0,50,9.0,1.20,8.50"
 READING = (at("2026-02-01 00:00"), 20.0, 50.0, 9.0, 1.2, 8.5)
@@ -123,11 +124,77 @@ def test_every_usable_file_becomes_a_series_in_time_order(spark, inbox, store, c
 def test_a_file_that_is_read_in_many_splits_keeps_its_header_and_line_numbers(spark, inbox):
     lines = [*DIRTY, WITHOUT_VPD] * 20
     write_export(inbox / "long.csv", *lines)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        files = CsvFiles.from_folder(spark, str(inbox))
-        assert files.lines.rdd.getNumPartitions() > 10
-        assert rows_of(files.headers, "file_path", "header") == [("long.csv", HEADER)]
-        archive = ingest.archive_lines(files)
-        assert rows_of(archive, "line_no", "line_text") == list(enumerate([HEADER, *lines], 1))
-        rejected = rows_of(ingest.rejected_lines(archive), "line_no", "reasons")
+    files = CsvFiles.from_folder(spark, str(inbox), split_bytes=500)
+    assert files.lines(files.headers()).select("line_order.start").distinct().count() > 10
+    assert rows_of(files.headers(), "file_path", "header") == [("long.csv", HEADER)]
+    archive = ingest.archive_lines(files)
+    assert rows_of(archive, "line_no", "line_text") == list(enumerate([HEADER, *lines], 1))
+    rejected = rows_of(ingest.rejected_lines(archive), "line_no", "reasons")
     assert rejected[:4] == [(4, "date"), (6, "temp"), (7, "rh"), (8, "date|temp|rh")]
+
+
+@pytest.mark.parametrize("ending", ["", "\n", "\r\n"])
+def test_splits_of_any_length_give_each_line_once(tmp_path, ending):
+    text = f"\N{BYTE ORDER MARK}ab\r\n\n\nc℃\rdefgh\r\n\r\ni{ending}".encode()
+    (tmp_path / "a").write_bytes(text)
+    for length in range(1, len(text) + 2):
+        found = [
+            line.decode()
+            for start in range(0, len(text) + 1, length)
+            for block in text_files.line_blocks(tmp_path.as_uri(), "a", start, start + length)
+            for line in block[0].as_py()
+        ]
+        assert found == ["ab", "", "", "c℃", "defgh", "", "i"]
+
+
+def test_files_load_whatever_they_are_called(spark, inbox, store, load):
+    paths = [
+        "_a.csv", ".a.csv", "_old/a.csv", ".x/_y/a", "export 10:15.csv", "*.csv", "a._COPYING_"
+    ]
+    for path in paths:
+        write_export(inbox / path, LINE)
+    assert rows_of(load(*zip(paths, paths))) == [(path, *READING) for path in sorted(paths)]
+    ingest_files(CsvFiles.from_folder(spark, str(inbox)), store)
+    assert rows_of(store.read("file_series")) == [(path, 0, *READING) for path in sorted(paths)]
+
+
+def test_listed_files_may_lie_anywhere_and_be_compressed(inbox, tmp_path, store, load):
+    elsewhere = tmp_path / "elsewhere/100%.csv"
+    write_export(elsewhere, LINE)
+    (inbox / "a folder").mkdir(parents=True)
+    (inbox / "packed.csv.gz").write_bytes(gzip.compress(elsewhere.read_bytes()))
+    (inbox / "empty.csv").touch()
+    paths = [str(elsewhere), f"file://{elsewhere}", "../elsewhere/100%.csv", "packed.csv.gz"]
+    readings = load(*zip("ABCDEF", [*paths, "empty.csv", "a folder"]))
+    assert rows_of(readings) == [(room, *READING) for room in "ABCD"]
+    assert rows_of(
+        store.read("room_sources"), "room", "status"
+    )[4:] == [("E", "refused"), ("F", "absent")]
+
+
+def test_a_file_that_cannot_be_opened_matters_only_if_it_is_listed(inbox, store, load):
+    write_export(inbox / "good.csv", LINE)
+    (inbox / "broken.csv.gz").write_text("not compressed at all")
+    assert load(("A", "good.csv")).count() == 1
+    with pytest.raises(UnreadableFileError, match="broken.csv.gz"):
+        load(("A", "good.csv"), ("A", "broken.csv.gz"))
+    assert store.snapshot().version == 1
+
+
+def test_only_the_lines_of_loaded_files_are_read_and_none_is_joined_or_shuffled(
+    spark, inbox, monkeypatch
+):
+    def watched(self, wanted):
+        scans.append(lines(self, wanted))
+        return scans[-1]
+
+    write_export(inbox / "new.csv", LINE)
+    for name in ("replaced", "unlisted"):
+        write_export(inbox / f"{name}.csv", *[LINE] * 1000)
+    files, scans = CsvFiles.from_folder(spark, str(inbox)), []
+    lines = type(files).lines
+    monkeypatch.setattr(type(files), "lines", watched)
+    exports = jobs.open_rooms(make_room_list(spark, ("A", "replaced.csv"), ("A", "new.csv")), files)
+    assert [scan.count() for scan in scans] == [2]
+    above_the_scan = physical_plan(exports.readings).partition("MapInArrow")[0]
+    assert "Join" not in above_the_scan and "Exchange" not in above_the_scan
