@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from roomclime.sources.pruning import pruned
 from roomclime.sources.scratch import materialise, written_table
 
 CROWDED_GROUP_ROWS = "spark.roomclime.crowdedGroupRows"
@@ -99,8 +98,11 @@ def _position_by_ranges(
     rows: DataFrame, crowded: DataFrame, keys: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:
     """Sort into ranges, number each range, and add the sizes of the group's earlier ranges."""
+    # A join alone reads everything. With these bounds, the scan skips the row groups of other keys.
+    bounds = crowded.agg(F.min(keys[0]), F.max(keys[0])).first()
+    nearby = rows.where(F.col(keys[0]).between(*bounds))
     # The source partition is the last sort key, so that even identical rows can be split.
-    marked = pruned(rows, crowded, keys[0]).withColumn("source", F.spark_partition_id())
+    marked = nearby.withColumn("source", F.spark_partition_id())
     ranges = written_table(
         marked.join(crowded, list(keys), "left_semi")
         .repartitionByRange(*keys, *order, "source")

@@ -16,10 +16,11 @@ from roomclime.operators.detail import daily_detail
 from roomclime.operators.rollups import merge_hours, mergeable_hours
 from roomclime.operators.skew import broadcast_if_small
 from roomclime.settings import DEFAULT_STRIDE, READING_COLUMNS
-from roomclime.sources.scratch import materialise
+from roomclime.sources.scratch import materialise, written_table
 from roomclime.sources.store import Batch, NotPublishedError, TableStore
 
-# The day is part of the finer keys so that a batch reads only the stored days that it touches.
+# Tables are partitioned by day and room, so that a batch reads only the folders that it touches.
+_FOLDERS = ["day", "room"]
 _DAY = ["room", "day"]
 _HOUR = [*_DAY, "hour_start"]
 _INSTANT = [*_HOUR, "ts"]
@@ -34,7 +35,7 @@ _HOURLY_VALUES = ("n", "n_uploaded", "temp", "rh", "temp_min", "temp_max")
 def store_readings(store: TableStore, readings: DataFrame) -> None:
     """Publish ``readings`` as the history that uploads will correct and extend."""
     history = _versioned(readings, F.lit(None)).withColumn("origin", F.lit("stored"))
-    _publish_table(store, "readings", history)
+    _publish_table(store, "readings", history, _FOLDERS)
 
 
 def upsert_uploads(store: TableStore, uploads: DataFrame) -> None:
@@ -75,7 +76,7 @@ def stored_readings(store: TableStore) -> DataFrame:
 def store_hourly(store: TableStore, readings: DataFrame) -> None:
     """Publish the ``hourly`` table, with the exact sums that later merges need."""
     hours = mergeable_hours(readings, _hour_figures(uploaded=False), _HOURLY_VALUES)
-    _publish_table(store, "hourly", _with_day(hours))
+    _publish_table(store, "hourly", _with_day(hours), _FOLDERS)
 
 
 def merge_into_hourly(store: TableStore, uploads: DataFrame, batch_name: str) -> None:
@@ -104,10 +105,11 @@ def store_detail(store: TableStore, readings: DataFrame, stride: int = DEFAULT_S
     draft.publish()
 
 
-def backfill_detail(store: TableStore, history: DataFrame, uploads: DataFrame) -> None:
+def backfill_detail(store: TableStore, history: DataFrame | TableStore, uploads: DataFrame) -> None:
     """Thin anew every room-day that the uploads touch, as one late row shifts all points after it.
 
-    ``history`` holds all readings that came before these uploads.
+    ``history`` holds all readings that came before these uploads. A table is scanned once. Of a
+    store from :func:`store_readings`, only the folders of the touched days are read.
     """
     draft = store.draft()
     if "detail" not in draft:
@@ -115,18 +117,22 @@ def backfill_detail(store: TableStore, history: DataFrame, uploads: DataFrame) -
     day = F.to_date("ts").alias("day")
     late = materialise(uploads.select(*READING_COLUMNS))
     touched = broadcast_if_small(late.select("room", day).distinct())
-    # The bound lets the scan skip all that is older than the oldest upload's day.
-    first_day = late.agg(F.to_date(F.min("ts")).cast("timestamp_ntz")).scalar()
-    recent = history.where(F.col("ts") >= first_day).select(*READING_COLUMNS, day)
-    earlier = recent.join(touched, _DAY, "left_semi").drop("day")
-    rebuilt = daily_detail(earlier.unionByName(late), draft.properties["detail_stride"])
+    if isinstance(history, TableStore):
+        earlier = history.snapshot().read("readings", only=touched)
+    else:
+        # The bound lets the scan skip all that is older than the oldest upload's day.
+        first_day = late.agg(F.to_date(F.min("ts")).cast("timestamp_ntz")).scalar()
+        recent = history.where(F.col("ts") >= first_day).select(*READING_COLUMNS, day)
+        earlier = recent.join(touched, _DAY, "left_semi")
+    whole_days = written_table(earlier.select(*READING_COLUMNS).unionByName(late))
+    rebuilt = daily_detail(whole_days, draft.properties["detail_stride"])
     draft.upsert("detail", rebuilt.withColumn("rebuilt", F.lit(True)), _DAY)
     draft.publish()
 
 
 def store_day_bands(store: TableStore, readings: DataFrame) -> None:
     """Publish ``day_bands``: a percentile sketch for each room and hour of the day."""
-    _publish_table(store, "day_bands", sketches.day_band_sketches(readings))
+    _publish_table(store, "day_bands", sketches.day_band_sketches(readings), ["room"])
 
 
 def merge_into_day_bands(store: TableStore, uploads: DataFrame, batch_name: str) -> None:
@@ -156,8 +162,9 @@ def _hour_figures(uploaded: bool) -> Figures:
     return figures.count() | n_uploaded | figures.totals("temp", "rh") | figures.ranges("temp")
 
 
-def _publish_table(store: TableStore, name: str, rows: DataFrame) -> None:
+def _publish_table(store: TableStore, name: str, rows: DataFrame, folders: list[str]) -> None:
     draft = store.draft()
+    draft.partition(name, folders)
     draft.replace(name, rows)
     draft.forget_batches(f"{name}/")
     draft.publish()

@@ -1,30 +1,43 @@
 """A report that takes further readings without a full refresh, batch by batch or from a stream.
 
 Beside the nine tables its store keeps the ``readings``, from which touched days are thinned anew,
-and their ``hour_tallies``, from which the other eight tables follow. The three long tables are
-rewritten for the room-days that a batch touches, and the six short ones for its rooms.
+and three tables of tallies. The three long tables are rewritten for the room-days that a batch
+touches, from ``hour_tallies``. The six short ones are rewritten for its rooms, from
+``period_tallies`` and ``clock_tallies``, which together have some 350 rows per room and year.
+Since all these must stay in step, no other job may write them.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomclime.functions.calendar import period_start
 from roomclime.operators.skew import broadcast_if_small
-from roomclime.operators.tallies import hour_tallies
+from roomclime.operators.tallies import hour_tallies, tally
 from roomclime.plans.report import (
-    cached_by_room,
+    REPORT_TABLES,
+    day_tables,
     record_settings,
     report_figures,
     report_settings,
-    tables_from_tallies,
+    room_tables,
 )
 from roomclime.session import run_together
 from roomclime.settings import DEFAULT_BAND, DEFAULT_STRIDE, READING_COLUMNS, ComfortBand
+from roomclime.sources.scratch import materialise
 from roomclime.sources.store import Batch, Draft, Snapshot, TableStore
 
 _DAY = ["room", "day"]
 
+# The tables that a batch reads, and the columns by which they are partitioned.
+_FOLDERS = {
+    "readings": ["day", "room"],
+    "hour_tallies": ["day", "room"],
+    "period_tallies": ["room"],
+    "clock_tallies": ["room"],
+}
+
 # What a batch replaces in the long tables. In the others it replaces whole rooms.
 _KEYS = {"daily_detail": _DAY, "day_hour_grid": _DAY, "hourly_rollup": ["room", "hour_start"]}
 
@@ -47,45 +60,52 @@ def merge_into_report(
 
 
 def add_readings(draft: Draft, readings: DataFrame, stride: int, band: ComfortBand) -> None:
-    """Update all tables of the draft. ``readings`` is read three times, so cache it if costly."""
+    """Update all tables of the draft. ``readings`` is read twice, so cache it if costly."""
     require_live_report(draft, stride, band)
-    dated = readings.select(*READING_COLUMNS, F.to_date("ts").alias("day"))
-    days = broadcast_if_small(dated.select(*_DAY).distinct())
-    keep_readings = partial(draft.append, "readings", dated)
-    keep_tallies = partial(_merge_hour_tallies, draft, dated, days, band)
-    run_together(readings.sparkSession, [keep_readings, keep_tallies])
-    _update_tables(draft, days, stride, band)
+    draft.reserve("a live report", [*REPORT_TABLES, *_FOLDERS])
+    for name, columns in _FOLDERS.items():
+        draft.partition(name, columns)
+    spark, needed = readings.sparkSession, report_figures(band)
+    hours = materialise(_dated(hour_tallies(readings, needed)))
+    days = broadcast_if_small(hours.select(*_DAY).distinct())
+    rooms = broadcast_if_small(days.select("room").distinct())
+
+    def merge(name: str, start: Column, touched: DataFrame) -> DataFrame:
+        """Count the new hours into a table of tallies, and return its touched rows."""
+        keys = [*touched.columns, "ts"]
+        tallies = hours.withColumn("ts", start.cast("timestamp_ntz")).select(*keys, *needed)
+        if name in draft:
+            tallies = tallies.unionByName(draft.read(name, only=touched))
+        merged = materialise(tally(tallies, keys, needed))
+        draft.upsert(name, merged, touched.columns)
+        return merged
+
+    week, month = period_start("ts", "week"), period_start("ts", "month")
+    hour_of_month = month.cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("ts"))
+    keep = [
+        partial(draft.append, "readings", _dated(readings.select(*READING_COLUMNS))),
+        partial(merge, "hour_tallies", F.col("ts"), days),
+        partial(merge, "period_tallies", F.greatest(week, month), rooms),
+        partial(merge, "clock_tallies", hour_of_month, rooms),
+    ]
+    _, day_hours, periods, clock = run_together(spark, keep)
+    tables = day_tables(draft.read("readings", only=days), day_hours, stride)
+    updates = [
+        partial(draft.upsert, name, rows, _KEYS.get(name, ["room"]))
+        for name, rows in (tables | room_tables(periods, clock, band)).items()
+    ]
+    run_together(spark, updates)
     record_settings(draft, stride, band)
 
 
 def require_live_report(store: Snapshot, stride: int, band: ComfortBand) -> None:
     """Raise ``ValueError`` if the store holds tables that these updates would not fit."""
-    if "hour_tallies" in store:
+    if all(name in store for name in _FOLDERS):
         if report_settings(store) != (stride, band):
             raise ValueError(f"the report was started with other settings: {store.properties}")
     elif "readings" in store or "room_summary" in store:
         raise ValueError("the store holds another job's tables; a live report needs its own")
 
 
-def _merge_hour_tallies(
-    draft: Draft, readings: DataFrame, days: DataFrame, band: ComfortBand
-) -> None:
-    needed = report_figures(band)
-    hours = hour_tallies(readings, needed)
-    if "hour_tallies" in draft:
-        stored = draft.read("hour_tallies", only=days).drop("day")
-        hours = hour_tallies(stored.unionByName(hours), needed)
-    draft.upsert("hour_tallies", hours.withColumn("day", F.to_date("ts")), _DAY)
-
-
-def _update_tables(draft: Draft, days: DataFrame, stride: int, band: ComfortBand) -> None:
-    rooms = days.select("room").distinct()
-    with cached_by_room(draft.read("hour_tallies", only=rooms)) as room_hours:
-        day_hours = room_hours.join(days, _DAY, "left_semi")
-        readings = draft.read("readings", only=days)
-        tables = tables_from_tallies(readings, day_hours, room_hours, stride, band)
-        updates = [
-            partial(draft.upsert, name, rows, _KEYS.get(name, ["room"]))
-            for name, rows in tables.items()
-        ]
-        run_together(days.sparkSession, updates)
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.to_date("ts"))

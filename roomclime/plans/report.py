@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +54,11 @@ def report_tables(
 ) -> Iterator[dict[str, DataFrame]]:
     """The nine tables by name, to be written within the block."""
     with cached_by_room(hour_tallies(readings, report_figures(band))) as hours:
-        yield tables_from_tallies(readings, hours, hours, stride, band)
+        # Sizing the days for the detail computes the tallies. The other plans are built meanwhile.
+        long = partial(day_tables, readings, hours, stride)
+        short = partial(room_tables, hours, hours, band)
+        by_day, by_room = run_together(readings.sparkSession, [long, short])
+        yield by_day | by_room
 
 
 def cached_by_room(hours: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -65,33 +69,29 @@ def cached_by_room(hours: DataFrame) -> AbstractContextManager[DataFrame]:
     return cached(hours.repartition("room").sortWithinPartitions("room", "ts"))
 
 
-def tables_from_tallies(
-    readings: DataFrame, day_hours: DataFrame, room_hours: DataFrame, stride: int, band: ComfortBand
-) -> dict[str, DataFrame]:
-    """The rows of the nine tables that depend on some whole room-days.
+def day_tables(readings: DataFrame, hours: DataFrame, stride: int) -> dict[str, DataFrame]:
+    """The three long tables, for whole room-days of readings and their hour tallies."""
+    return {
+        "daily_detail": daily_detail(readings, stride, sizes=day_sizes(hours)),
+        "hourly_rollup": hours.select(*rollups.hourly_values(rollups.HOURLY_COLUMNS)),
+        "day_hour_grid": grids.day_hour_grid(hours),
+    }
 
-    ``readings`` and the hour tallies ``day_hours`` are those of these days. ``room_hours`` are all
-    hour tallies of their rooms.
-    """
 
-    def from_readings() -> dict[str, DataFrame]:
-        return {"daily_detail": daily_detail(readings, stride, sizes=day_sizes(day_hours))}
-
-    def from_tallies() -> dict[str, DataFrame]:
-        return {
-            "hourly_rollup": day_hours.select(*rollups.hourly_values(rollups.HOURLY_COLUMNS)),
-            "day_hour_grid": grids.day_hour_grid(day_hours),
-            "room_summary": extremes.room_summary(room_hours),
-            "weekly_extremes": extremes.weekly_extremes(room_hours),
-            "monthly_extremes": extremes.monthly_extremes(room_hours),
-            "month_hour_grid": grids.month_hour_grid(room_hours),
-            "typical_day": grids.typical_day(room_hours),
-            "comfort_share": comfort.comfort_share(room_hours, band),
-        }
-
-    # Sizing the days computes the tallies. The other plans are put together meanwhile.
-    detail, others = run_together(readings.sparkSession, [from_readings, from_tallies])
-    return detail | others
+def room_tables(periods: DataFrame, clock: DataFrame, band: ComfortBand) -> dict[str, DataFrame]:
+    """The six short tables, from two sets of tallies that each stand for whole rooms.
+
+    No tally in ``periods`` spans two weeks or months, and none in ``clock`` two months or hours of
+    the day. Hour tallies can serve as both.
+    """
+    return {
+        "room_summary": extremes.room_summary(periods),
+        "weekly_extremes": extremes.weekly_extremes(periods),
+        "monthly_extremes": extremes.monthly_extremes(periods),
+        "month_hour_grid": grids.month_hour_grid(clock),
+        "typical_day": grids.typical_day(clock),
+        "comfort_share": comfort.comfort_share(periods, band),
+    }
 
 
 def published_tables(report: Snapshot) -> dict[str, DataFrame]:

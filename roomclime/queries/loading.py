@@ -43,11 +43,12 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history's detail, then repair the days that the uploads touch."""
+    """Store the history and its detail, then repair the days that the uploads touch."""
     history = inputs.readings(spark, data_dir)
     store = inputs.new_store(spark, "detail")
+    incremental.store_readings(store, history)
     incremental.store_detail(store, history)
-    incremental.backfill_detail(store, history, inputs.uploads(spark, data_dir))
+    incremental.backfill_detail(store, store, inputs.uploads(spark, data_dir))
     return store.read("detail").select("room", "day", "point_no", "ts", "temp", "rh", "rebuilt")
 
 

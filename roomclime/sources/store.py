@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -27,7 +27,7 @@ from pyspark.sql.types import StringType, StructType
 
 from roomclime.session import run_together
 from roomclime.sources.filesystem import Folder, literal_path
-from roomclime.sources.pruning import pruned
+from roomclime.sources.partitioning import Level, arranged, in_folders_of
 
 # This many layers of one tier are rewritten as one of the next, so that after n updates a
 # table has O(log n) layers.
@@ -41,6 +41,10 @@ class NotPublishedError(LookupError):
     """A store does not hold what was asked for."""
 
 
+class ReservedTableError(ValueError):
+    """A table is kept in step with others by one job, and another job tried to write it."""
+
+
 class Batch(NamedTuple):
     """Names one input of a store. The batches of one source are numbered in rising order."""
 
@@ -65,6 +69,13 @@ class _Table:
     schema: dict
     file_format: str
     layers: list[_Layer]
+    levels: list[Level]
+
+    @classmethod
+    def from_json(cls, table: dict) -> _Table:
+        layers = [_Layer(**layer) for layer in table["layers"]]
+        levels = [Level(**level) for level in table.get("levels", [])]
+        return cls(table["schema"], table["file_format"], layers, levels)
 
 
 class Snapshot:
@@ -73,19 +84,20 @@ class Snapshot:
     ``properties`` holds a few JSON values that were published with them, such as their settings.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self._spark = spark
         self._root = root
         self._versions = Folder(spark, f"{root}/{_VERSIONS}")
-        latest = self._versions.last_name("*.json")
-        manifest = json.loads(self._versions.read_text(latest)) if latest else {}
+        found = self._versions.last_name("*.json" if version is None else f"{version:010d}.json")
+        if version is not None and not found:
+            raise NotPublishedError(f"no version {version} has been published in {root}")
+        manifest = json.loads(self._versions.read_text(found)) if found else {}
         self.version: int = manifest.get("version", 0)
         self.properties: dict = manifest.get("properties", {})
         self._applied: dict[str, int] = manifest.get("applied", {})
-        self._tables = {
-            name: _Table(**table | {"layers": [_Layer(**layer) for layer in table["layers"]]})
-            for name, table in manifest.get("tables", {}).items()
-        }
+        self._reserved: dict[str, str] = manifest.get("reserved", {})
+        tables = manifest.get("tables", {})
+        self._tables = {name: _Table.from_json(table) for name, table in tables.items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -104,8 +116,8 @@ class Snapshot:
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
         """A table's current rows; with ``only``, those that equal one of its rows in its columns.
 
-        ``only`` is applied before layers are reconciled, so other rows are never shuffled. If it
-        names only a few dates, the parts of the files that hold others are not even read.
+        ``only`` is applied before layers are reconciled, so other rows are never shuffled. Of a
+        partitioned table, the folders that hold none of them are not even read.
         """
         return self._read_layers(name, self._table(name), only)
 
@@ -118,29 +130,60 @@ class Snapshot:
         return f"{self._root}/{name}/{_LAYER}={layer.name}"
 
     def _read_layers(self, name: str, table: _Table, only: DataFrame | None = None) -> DataFrame:
-        everything = self._spark.read.load(
+        schema = StructType.fromJson(table.schema)
+        columns = list(schema.names)
+        for folder in (_LAYER, *[level.name for level in table.levels]):
+            if folder not in columns:
+                schema.add(folder, StringType())
+        wanted = everything = self._spark.read.load(
             [literal_path(self._folder(name, layer)) for layer in table.layers],
             format=table.file_format,
-            schema=StructType.fromJson(table.schema).add(_LAYER, StringType()),
+            schema=schema,
             basePath=f"{self._root}/{name}",
         )
-        wanted = everything if only is None else _matching(everything, only)
+        if only is not None:
+            nearby = in_folders_of(everything, table.levels, only)
+            wanted = nearby.join(only, only.columns, "left_semi")
         rows = wanted
         updates = [layer for layer in table.layers[1:] if layer.key]
         for key in sorted({tuple(layer.key) for layer in updates}):
             names = [layer.name for layer in updates if tuple(layer.key) == key]
             rivals = wanted if only is None or set(only.columns) <= set(key) else everything
             rows = _without_superseded(rows, rivals.where(F.col(_LAYER).isin(names)), key)
-        return rows.select(*everything.drop(_LAYER).columns)
+        return rows.select(*columns)
 
 
 class Draft(Snapshot):
     """The next version of a store. It reads its own writes; others see them after ``publish``."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._job: str | None = None
+        self._partition_columns: dict[str, Sequence[str]] = {}
+
+    def partition(self, name: str, by: Sequence[str]) -> None:
+        """Cut a table into folders by these columns, should this draft create or replace it.
+
+        See :mod:`roomclime.sources.partitioning`. Later updates follow the table's own folders.
+        """
+        self._partition_columns[name] = by
+
+    def reserve(self, job: str, names: Iterable[str]) -> None:
+        """Act as ``job``, which alone may write these tables from now on.
+
+        That is for tables that must stay in step, like a result and the tallies behind it.
+        """
+        self._job = job
+        self._reserved = dict.fromkeys(names, job) | self._reserved
+
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
-        """Make ``rows`` the whole table, as ``parquet`` or ``json``."""
-        layer = self._write(name, rows, file_format, key=[], tier=None)
-        self._tables[name] = _Table(rows.schema.jsonValue(), file_format, [layer])
+        """Make ``rows`` the whole table, as ``parquet``, ``json`` or ``text``."""
+        self._require_access(name)
+        self._write_whole(name, rows, self._new_table(name, rows, file_format))
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table's current rows as one layer."""
+        self._write_whole(name, self.read(name), self._table(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table, creating it if need be."""
@@ -151,15 +194,15 @@ class Draft(Snapshot):
 
         The key need not be unique: with ``["room"]`` whole rooms are replaced. It is never null.
         """
+        self._require_access(name)
         key = list(key)
-        table = self._tables.get(name) or _Table(rows.schema.jsonValue(), "parquet", [])
+        table = self._tables.get(name) or self._new_table(name, rows, "parquet")
         _require_columns(name, StructType.fromJson(table.schema), rows.schema)
-        layers = [*table.layers, self._write(name, rows, table.file_format, key, tier=0)]
+        layers = [*table.layers, self._write(name, rows, table, key, tier=0)]
         while _is_full_tier(newest := layers[-LAYERS_PER_TIER:]):
-            merged = self._read_layers(name, _Table(table.schema, table.file_format, newest))
-            folded = self._write(name, merged, table.file_format, key, newest[0].tier + 1)
-            layers[-LAYERS_PER_TIER:] = [folded]
-        self._tables[name] = _Table(table.schema, table.file_format, layers)
+            merged = self._read_layers(name, replace(table, layers=newest))
+            layers[-LAYERS_PER_TIER:] = [self._write(name, merged, table, key, newest[0].tier + 1)]
+        self._tables[name] = replace(table, layers=layers)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, side by side."""
@@ -186,20 +229,40 @@ class Draft(Snapshot):
             "version": version,
             "properties": self.properties,
             "applied": self._applied,
+            "reserved": self._reserved,
             "tables": {name: asdict(table) for name, table in self._tables.items()},
         }
         self._versions.create_text(f"{version:010d}.json", json.dumps(manifest))
         return Snapshot(self._spark, self._root)
 
+    def _require_access(self, name: str) -> None:
+        if (owner := self._reserved.get(name, self._job)) != self._job:
+            raise ReservedTableError(
+                f"{name!r} in {self._root} is kept by {owner}; use a new folder"
+            )
+
+    def _new_table(self, name: str, rows: DataFrame, file_format: str) -> _Table:
+        levels = [Level.of(rows, column) for column in self._partition_columns.get(name, ())]
+        return _Table(rows.schema.jsonValue(), file_format, [], levels)
+
+    def _write_whole(self, name: str, rows: DataFrame, table: _Table) -> None:
+        layer = self._write(name, rows, table, key=[], tier=None)
+        self._tables[name] = replace(table, layers=[layer])
+
     def _write(
-        self, name: str, rows: DataFrame, file_format: str, key: list[str], tier: int | None
+        self, name: str, rows: DataFrame, table: _Table, key: list[str], tier: int | None
     ) -> _Layer:
         # Layer names sort in the order of writing. The random part keeps a restarted job
         # clear of what the stopped one left behind.
         earlier = self._tables[name].layers if name in self else []
         number = int(earlier[-1].name.partition("-")[0]) + 1 if earlier else 1
         layer = _Layer(f"{number:010d}-{uuid.uuid4().hex}", key, tier)
-        rows.write.save(self._folder(name, layer), format=file_format, ignoreNullFields=False)
+        arranged(rows, table.levels).write.save(
+            self._folder(name, layer),
+            format=table.file_format,
+            partitionBy=[level.name for level in table.levels],
+            ignoreNullFields=False,
+        )
         return layer
 
 
@@ -210,9 +273,9 @@ class TableStore:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    def snapshot(self) -> Snapshot:
-        """The latest version. Read several tables from one snapshot to get a consistent set."""
-        return Snapshot(self.spark, self.root)
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The latest version, or an earlier one. The tables of one snapshot are consistent."""
+        return Snapshot(self.spark, self.root, version)
 
     def read(self, name: str) -> DataFrame:
         """One table of the latest version."""
@@ -223,10 +286,10 @@ class TableStore:
         return Draft(self.spark, self.root)
 
     def compact(self) -> Snapshot:
-        """Rewrite each table that has several layers as one plain Parquet folder."""
+        """Rewrite each table that has several layers as one Parquet folder."""
         draft = self.draft()
         layered = [name for name in draft if len(draft.folders(name)) > 1]
-        draft.replace_all({name: draft.read(name) for name in layered})
+        run_together(self.spark, [partial(draft.compact, name) for name in layered])
         return draft.publish()
 
     def unused_folders(self) -> list[str]:
@@ -240,13 +303,6 @@ class TableStore:
         return sorted({f"{self.root}/{layer}" for layer in layers} - used)
 
 
-def _matching(rows: DataFrame, only: DataFrame) -> DataFrame:
-    for column, kind in only.dtypes:
-        if kind == "date":
-            rows = pruned(rows, only, column)
-    return rows.join(only, only.columns, "left_semi")
-
-
 def _without_superseded(rows: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     newer = updates.select(*key, _LAYER).distinct().alias("newer")
     same_key = [F.col(f"stored.{column}") == F.col(f"newer.{column}") for column in key]

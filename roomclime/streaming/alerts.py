@@ -46,6 +46,7 @@ def alerts_stream(
             earliest_reach = fresh.agg(F.min("start_ts") - minutes(max_gap_minutes)).scalar()
             in_reach = materialise(stored.where(F.col("end_ts") >= earliest_reach))
             changes = _changes(in_reach, fresh, max_gap_minutes)
+        draft.partition(_ALERTS, ["room"])
         draft.upsert(_ALERTS, changes, _ALERT_KEY)
 
     return publish_batches(clean_uploads(upload_rows), store, _ALERTS, write)

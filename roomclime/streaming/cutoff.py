@@ -49,6 +49,7 @@ def hourly_cutoff_stream(
             hours = materialise(hours)
         draft.properties["clock"] = seen.clock
         is_final = cutoff < _clock(draft)
+        draft.partition("final_hours", ["hour_start", "room"])
         draft.upsert("final_hours", hours.where(is_final), _HOUR)
         draft.replace("open_hours", hours.where(~is_final))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from roomclime.functions.calendar import period_start
 from roomclime.functions.labels import bucket_key
 from roomclime.operators.cleaning import clean_uploads
 from roomclime.operators.comparison import bucket_mean
@@ -53,21 +54,22 @@ def comparison_stream(upload_rows: DataFrame, store: TableStore) -> DataStreamWr
     A second streaming aggregation could not take back an hour's earlier mean. So the hourly means
     are kept in a table too, and the months that a batch touches are averaged anew from it.
     """
-    month = ["room", "bucket_key"]
+    month = ["month_start", "room"]
 
     def write(draft: Draft, batch: DataFrame) -> None:
+        draft.partition("comparison_hours", month)
         with cached(batch) as changed:
             draft.upsert("comparison_hours", changed, [*month, "hour_start"])
             touched = broadcast_if_small(changed.select(*month).distinct())
         months = (
             draft.read("comparison_hours", only=touched)
-            .groupBy(*month)
+            .groupBy("room", bucket_key("month_start", "month").alias("bucket_key"))
             .agg(F.count("*").alias("n_hours"), bucket_mean("temp"), bucket_mean("rh"))
         )
-        draft.upsert("comparison", months, month)
+        draft.upsert("comparison", months, ["room", "bucket_key"])
 
     hours = hourly_rollup(clean_uploads(upload_rows), REQUIRED_MEASURES)
-    keyed = hours.withColumn("bucket_key", bucket_key("hour_start", "month"))
+    keyed = hours.withColumn("month_start", period_start("hour_start", "month"))
     return publish_batches(keyed, store, "comparison", write)
 
 

@@ -1,12 +1,13 @@
 """The source that all streams read and the sink that they publish through."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roomclime.session import SHUFFLE_PARTITIONS, is_local, session_settings
-from roomclime.sources.filesystem import literal_path
+from roomclime.sources.filesystem import Folder, literal_path
 from roomclime.sources.store import Batch, Draft, TableStore
 from roomclime.sources.tables import SCHEMAS
 
@@ -29,6 +30,10 @@ STATE_SETTINGS = {
 }
 
 
+class CheckpointLostError(RuntimeError):
+    """A stream no longer knows what it has published, so going on would lose or double rows."""
+
+
 def read_uploads(
     spark: SparkSession, inbox: str, file_format: str = "csv", files_per_batch: int | None = None
 ) -> DataFrame:
@@ -52,10 +57,17 @@ def publish_batches(
     ``write`` gets the draft and the batch; after an aggregation, that is the groups that changed.
     The batch's number is published with its tables. If the stream stops between publishing and
     noting so in its checkpoint, it offers the batch again, and the store declines it.
+    If the checkpoint was lost or set back, the stream fails with :class:`CheckpointLostError`.
     """
+    checkpoint = f"{store.root}/_streams/{name}"
 
     def publish(batch_rows: DataFrame, number: int) -> None:
         draft, batch = store.draft(), Batch(f"stream/{name}", number)
+        # Spark draws a new id whenever it starts a stream without a checkpoint.
+        stream_id = json.loads(Folder(store.spark, checkpoint).read_text("metadata"))["id"]
+        known_id = draft.properties.setdefault("stream_ids", {}).setdefault(name, stream_id)
+        if known_id != stream_id or draft.has_applied(Batch(batch.source, number + 1)):
+            raise CheckpointLostError(f"{checkpoint} is not the checkpoint of the published tables")
         if draft.has_applied(batch):
             # The state of the stream advances only if the batch is computed.
             batch_rows.write.format("noop").mode("append").save()
@@ -65,7 +77,7 @@ def publish_batches(
 
     return (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
 

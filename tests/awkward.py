@@ -71,14 +71,14 @@ def write_tables(folder: Path, seed: int = 1) -> None:
             (7, "reversed", 24.0, 18.0, 45.0, 60.0),
         ],
     }
-    _write(folder, tables | _picks(chance, times))
+    write_rows(folder, tables | _picks(chance, times))
 
 
 def write_empty_tables(folder: Path) -> None:
-    _write(folder, dict.fromkeys(SCHEMAS, []))
+    write_rows(folder, dict.fromkeys(SCHEMAS, []))
 
 
-def _write(folder: Path, tables: dict[str, list[tuple]]) -> None:
+def write_rows(folder: Path, tables: dict[str, list[tuple]]) -> None:
     for name, rows in tables.items():
         pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{name}.parquet")
 

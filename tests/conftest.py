@@ -2,11 +2,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from roomclime.operators.skew import BROADCAST_BYTES, CROWDED_GROUP_ROWS
+from roomclime.queries.catalogue import QUERIES
 from roomclime.session import build_session, session_settings
 from roomclime.sources.store import TableStore
 from tests import awkward
+from tests.support import physical_plan, rows_of, with_typed_times
 
 
 @pytest.fixture(scope="session")
@@ -69,3 +72,35 @@ def as_if_huge(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """Run a ready-made query over the given rows of ``readings`` and of other tables."""
+
+    def run(name: str, readings: list[tuple], **tables: list[tuple]) -> list[tuple]:
+        folder = tmp_path_factory.mktemp(name)
+        awkward.write_rows(folder, {"readings": with_typed_times(readings)} | tables)
+        return rows_of(QUERIES[name](spark, str(folder)))
+
+    return run
+
+
+@pytest.fixture
+def plans_run(spark, monkeypatch) -> list[str]:
+    """Gathers the plans of all that is written, checkpointed or collected during a test."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def watch(owner: type, name: str) -> None:
+        def watched(self, *args, **options):
+            plans.append(physical_plan(self._df if owner is DataFrameWriter else self))
+            return action(self, *args, **options)
+
+        action = getattr(owner, name)
+        monkeypatch.setattr(owner, name, watched)
+
+    for owner, names in {DataFrameWriter: "save parquet", frame_type: "checkpoint collect"}.items():
+        for name in names.split():
+            watch(owner, name)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans

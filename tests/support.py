@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomclime.operators.cleaning import valid_readings
 from roomclime.queries import sql
+from roomclime.session import session_settings
 from roomclime.sources.csv_files import HEADERS
 from roomclime.sources.tables import SCHEMAS
 
@@ -45,8 +46,11 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
 
 def make_readings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Valid readings from ``(room, time, temp, rh, …)``, where the time may be ISO text."""
-    typed = [(room, at(ts) if isinstance(ts, str) else ts, *values) for room, ts, *values in rows]
-    return valid_readings(frame(spark, typed, SCHEMAS["readings"]))
+    return valid_readings(frame(spark, with_typed_times(rows), SCHEMAS["readings"]))
+
+
+def with_typed_times(rows: Iterable[Sequence]) -> list[tuple]:
+    return [(room, at(ts) if isinstance(ts, str) else ts, *values) for room, ts, *values in rows]
 
 
 def make_room_list(spark: SparkSession, *entries: tuple[str, str]) -> DataFrame:
@@ -102,6 +106,17 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def records_read(result: DataFrame) -> int:
+    """Compute a result, and count the rows that its scans took from files."""
+    with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        computed = result.select("*")
+        computed.collect()
+    leaves = computed._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    from_files = [scan for scan in scans if scan.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in from_files)
+
+
 def _sort_key(value):
     if isinstance(value, tuple | list):
         return (1, tuple(map(_sort_key, value)))

@@ -1,6 +1,8 @@
 """Merging uploads into stored tables gives what a full run over everything would."""
 
 from collections import Counter
+from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +11,12 @@ from roomclime.operators.detail import daily_detail
 from roomclime.operators.rollups import hourly_rollup
 from roomclime.plans import incremental
 from roomclime.plans.live_report import merge_into_report
+from roomclime.plans.refresh import refresh_from_readings
 from roomclime.plans.report import report_tables
 from roomclime.queries import inputs
 from roomclime.settings import READING_COLUMNS
-from tests.support import assert_same_rows, rows_of
+from roomclime.sources.store import ReservedTableError, Snapshot
+from tests.support import assert_same_rows, at, make_readings, records_read, rows_of
 
 
 @pytest.fixture
@@ -37,7 +41,8 @@ def everything(history, uploads):
 
 
 def written_last(store, table):
-    return store.spark.read.parquet(store.snapshot().folders(table)[-1])
+    reader = store.spark.read.schema(store.read(table).schema)
+    return reader.parquet(store.snapshot().folders(table)[-1])
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 1, 0, 1)])
@@ -105,3 +110,59 @@ def test_a_live_report_needs_a_store_of_its_own(store, history):
     incremental.store_readings(store, history)
     with pytest.raises(ValueError, match="its own"):
         merge_into_report(store, history, "history")
+
+
+def test_a_refresh_cannot_leave_a_live_report_with_stale_tallies(spark, store):
+    rows = [("A", f"2025-03-03 0{hour}:00", 20.0 + hour, 50.0) for hour in range(7)]
+    merge_into_report(store, make_readings(spark, rows[:1]), "first")
+    with pytest.raises(ReservedTableError, match="live report"):
+        refresh_from_readings(make_readings(spark, rows[1:6]), store)
+    with pytest.raises(ReservedTableError, match="live report"):
+        incremental.store_readings(store, make_readings(spark, rows))
+    merge_into_report(store, make_readings(spark, rows[6:]), "second")
+    assert rows_of(store.read("room_summary"), "n", "temp_max") == [(2, 26.0)]
+    assert store.read("hourly_rollup").count() == 2
+
+
+def store_with_detail(store, readings):
+    incremental.store_readings(store, readings)
+    incremental.store_detail(store, readings)
+
+
+@pytest.mark.parametrize(
+    ("start", "update"),
+    [
+        (incremental.store_readings, lambda into, rows, _: incremental.upsert_uploads(into, rows)),
+        (store_with_detail, lambda into, rows, _: incremental.backfill_detail(into, into, rows)),
+        (incremental.store_hourly, incremental.merge_into_hourly),
+        (partial(merge_into_report, batch_name="history"), merge_into_report),
+    ],
+    ids=["readings", "detail", "hourly", "report"],
+)
+def test_a_batch_reads_only_its_own_months_of_its_own_rooms(
+    spark, store, monkeypatch, start, update
+):
+    def hours(room: str, numbers: range):
+        rows = [(room, at("2025-01-01") + timedelta(hours=hour), 20.0, 50.0) for hour in numbers]
+        sender = {"received_at": F.col("ts"), "upload_id": F.lit(1), "line_no": F.lit(1)}
+        return make_readings(spark, rows).withColumns(sender)
+
+    def measured(self, name, only=None):
+        counts.append(records_read(rows := read(self, name, only)))
+        return rows
+
+    # These two rooms hash to different buckets.
+    start(store, hours("A", range(200 * 24)).union(hours("C", range(200 * 24))))
+    read = Snapshot.read
+    monkeypatch.setattr(Snapshot, "read", measured)
+    for n_days, n_stored_days in ((1, 31), (110, 120)):
+        counts = []
+        update(store, hours("A", range(0, n_days * 24, 24)), f"{n_days} days")
+        assert 0 <= max(counts) - n_stored_days * 24 <= n_days + 2
+
+
+def test_a_backfill_scans_a_plain_history_once(store, history, uploads, plans_run):
+    incremental.store_detail(store, history)
+    plans_run.clear()
+    incremental.backfill_detail(store, history, uploads)
+    assert "".join(plans_run).count("readings.parquet") == 1

@@ -4,8 +4,16 @@ from pathlib import Path
 
 import pytest
 
-from roomclime.sources.store import LAYERS_PER_TIER, Batch, NotPublishedError, TableStore
-from tests.support import frame, physical_plan, rows_of
+from roomclime.session import session_settings
+from roomclime.sources.partitioning import PARTITION_PERIOD
+from roomclime.sources.store import (
+    LAYERS_PER_TIER,
+    Batch,
+    NotPublishedError,
+    ReservedTableError,
+    TableStore,
+)
+from tests.support import frame, records_read, rows_of
 
 
 @pytest.fixture
@@ -74,13 +82,46 @@ def test_a_compacted_table_is_one_plain_folder(store, table):
     assert rows_of(store.spark.read.parquet(folder)) == [("a", 1, 2), ("b", 1, 1)]
 
 
-@pytest.mark.parametrize("wanted", [0, 2, 150])
-def test_a_short_list_of_wanted_dates_reaches_the_parquet_reader(spark, store, wanted):
-    rows = [(date(2025, 1, 1) + timedelta(days=number),) for number in range(200)]
-    publish(store, frame(spark, rows, "day date"))
-    found = store.snapshot().read("t", only=frame(spark, rows[:wanted], "day date"))
-    assert ("PushedFilters: [In(day" in physical_plan(found)) == (wanted == 2)
-    assert rows_of(found) == rows[:wanted]
+@pytest.mark.parametrize(("n_days", "n_read"), [(0, 0), (1, 31), (150, 151)])
+def test_only_the_folders_of_the_wanted_rooms_and_days_are_read(spark, store, n_days, n_read):
+    # These two rooms hash to different buckets.
+    days = [date(2025, 1, 1) + timedelta(days=number) for number in range(300)]
+    rows = [(room, day) for room in ("A", "C") for day in days]
+    draft = store.draft()
+    draft.partition("t", ["day", "room"])
+    draft.replace("t", frame(spark, rows, "room string, day date"))
+    found = draft.publish().read("t", only=frame(spark, rows[:n_days], "room string, day date"))
+    assert (rows_of(found), records_read(found)) == (rows[:n_days], n_read)
+
+
+def test_a_table_keeps_its_folders_through_updates_and_compaction(spark, store):
+    def days(*rows):
+        return frame(
+            spark, [(date(2025, 1, day), value) for day, value in rows], "day date, value int"
+        )
+
+    with session_settings(spark, {PARTITION_PERIOD: "day"}):
+        draft = store.draft()
+        draft.partition("t", ["day"])
+        draft.replace("t", days((1, 0), (2, 0), (3, 0)))
+        draft.publish()
+    publish(store, days(), key=["day"])
+    publish(store, days((2, 1), (4, 1)), key=["day"])
+    for version, n_read in ((store.snapshot(), 3), (store.compact(), 1)):
+        found = version.read("t", only=days((2, 0)).select("day"))
+        assert (rows_of(found, "value"), records_read(found)) == ([(1,)], n_read)
+
+
+def test_a_reserved_table_is_written_by_its_own_job_alone(store, table):
+    for value in (1, 2):
+        draft = store.draft()
+        draft.reserve("the owner", ["t"])
+        draft.upsert("t", table(("a", 1, value)), ["room"])
+        draft.publish()
+    for key in (None, ["room"]):
+        with pytest.raises(ReservedTableError, match="the owner"):
+            publish(store, table(), key)
+    assert rows_of(store.compact().read("t")) == [("a", 1, 2)]
 
 
 def test_rows_with_other_columns_are_refused(store, table):

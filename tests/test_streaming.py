@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial, partialmethod
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from roomclime.queries import inputs
 from roomclime.sources.store import Draft
 from roomclime.sources.tables import SCHEMAS
 from roomclime.streaming import alerts, cards, cutoff, ingest, report, series
-from roomclime.streaming.uploads import catch_up, read_uploads
+from roomclime.streaming.uploads import CheckpointLostError, catch_up, read_uploads
 from tests.support import arrow_table, assert_same_rows, at, make_readings, rows_of, upload
 
 
@@ -135,6 +136,15 @@ def test_a_report_stream_cannot_change_its_settings(deliver):
         deliver(partial(report.report_stream, stride=2))
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_batches(deliver, store):
+    deliver(series.hourly_stream, upload(1, "A", "2025-03-02", "1/3/2025 8:00,20,50"))
+    checkpoint = Path(store.root, "_streams/hourly")
+    checkpoint.rename(checkpoint.with_name("mislaid"))
+    with pytest.raises(StreamingQueryException, match=CheckpointLostError.__name__):
+        deliver(series.hourly_stream, upload(2, "A", "2025-03-02", "1/3/2025 9:00,20,50"))
+    assert store.snapshot().version == 1
+
+
 def test_a_late_row_joins_two_alerts(deliver, store):
     def alert_times():
         times = rows_of(alerts.current_alerts(store), "start_ts", "end_ts", "n")
