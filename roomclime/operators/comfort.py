@@ -1,6 +1,5 @@
 """How much of the time rooms keep to a comfort band, and when they leave it."""
 
-from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +26,8 @@ from roomclime.sources.scratch import materialise
 ALERT_GAP_MINUTES = 30
 EPISODE_COLUMNS = ("room", "start_ts", "end_ts", "n", "temp_min", "temp_max", "rh_min", "rh_max")
 
+_BANDS_PER_BLOCK = 32
+
 
 def comfort_share(readings: DataFrame, band: ComfortBand = DEFAULT_BAND) -> DataFrame:
     """The band, and the percentage of each room's readings in either range and in both.
@@ -39,24 +40,30 @@ def comfort_share(readings: DataFrame, band: ComfortBand = DEFAULT_BAND) -> Data
     return counts.select("room", *bounds, *figures.shares())
 
 
-def comfort_by_band(readings: DataFrame, bands: Mapping[int, ComfortBand]) -> DataFrame:
-    """The three shares of each room and month against each of several bands.
+def comfort_by_band(readings: DataFrame, bands: DataFrame) -> DataFrame:
+    """The three shares of each room and month against each row of ``bands``, however many.
 
-    All bands are counted in one pass, as columns, so no reading is copied.
+    A null bound takes the default band's. Readings meet the bands a block at a time and are counted
+    before any shuffle. With several blocks, equal readings are first folded into one.
     """
-    scores = [
-        F.struct(
-            F.lit(band_id).cast("long"),
-            *[F.count_if(test) for test in band_tests(band).values()],
-        )
-        for band_id, band in bands.items()
+    n_blocks = bands.count() // _BANDS_PER_BLOCK + 1
+    bounds = {name: F.coalesce(name, F.lit(bound)) for name, bound in asdict(DEFAULT_BAND).items()}
+    block = F.pmod(F.xxhash64("band_id"), F.lit(n_blocks))
+    blocks = bands.withColumns(bounds | {"block": block}).select("band_id", "block", *bounds)
+    month = period_start("ts", "month").alias("month_start")
+    values = readings.select("room", month, "temp", "rh")
+    counted = values.withColumn("n", F.lit(1))
+    if n_blocks > 1:
+        counted = tally(values, values.columns, figures.count())
+    inside = [
+        F.sum(F.when(test, F.col("n")).otherwise(0)).alias(f"{name}_inside")
+        for name, test in band_tests(ComfortBand(*map(F.col, bounds))).items()
     ]
-    counts = ", ".join(f"{name}_inside: bigint" for name in SHARES)
-    scores_by_band = F.array(*scores).cast(f"array<struct<band_id: bigint, {counts}>>")
     return (
-        readings.groupBy("room", period_start("ts", "month").alias("month_start"))
-        .agg(F.count("*").alias("n"), scores_by_band.alias("scores"))
-        .select("room", "month_start", "n", F.inline("scores"))
+        counted.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .join(broadcast_if_small(blocks), "block")
+        .groupBy("band_id", "room", "month_start")
+        .agg(F.sum("n").alias("n"), *inside)
         .select("band_id", "room", "month_start", "n", *figures.shares())
     )
 

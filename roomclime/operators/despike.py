@@ -1,11 +1,12 @@
 """Monthly temperature extremes with the sensor spikes clipped away."""
 
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomclime.functions.aggregates import ordered_rows
+from roomclime.functions.binding import once
 from roomclime.functions.calendar import period_start
 from roomclime.operators.skew import broadcast_if_small, crowded_groups
 from roomclime.sources.scratch import materialise, written_table
@@ -15,58 +16,106 @@ _MONTH = ["room", "month_start"]
 # A value that lies exactly on the limit stays, whatever the order in which sums were taken.
 _SLACK = 1 + 1e-9
 
-# Adds a column of the given name: the weighted mean of a value over the row's room and month.
-_Attach = Callable[[DataFrame, str, Column, Column], DataFrame]
-
 
 def despiked_extremes(
     readings: DataFrame, deviations: float = 3.5, max_passes: int = 10
 ) -> DataFrame:
     """Each room's lowest and highest temperature of a month after repeated sigma clipping.
 
-    A pass drops, for good, all values more than so many standard ``deviations`` from the mean of
-    those still kept. ``rounds`` counts the passes that dropped any, and ``n_kept`` what is left.
+    A pass drops, for good, all values more than so many standard ``deviations`` (at least 1) from
+    the mean of those still kept. The first pass that drops none is the last. ``rounds`` counts the
+    passes that dropped any, and ``n_kept`` what is left.
 
     The passes run over each month's histogram. Sensors have few distinct values, so as a rule a
     histogram is clipped in one task, with no further shuffle; a crowded one is clipped in many.
     """
+    if deviations < 1 or max_passes < 1:
+        raise ValueError("deviations and max_passes must be at least 1")
     month = period_start("ts", "month").alias("month_start")
     histogram = materialise(readings.groupBy("room", month, "temp").agg(F.count("*").alias("n")))
-    clip = partial(_clip, deviations=deviations, max_passes=max_passes)
     crowded = crowded_groups(histogram, _MONTH, weight=max_passes)
     if crowded is None:
-        return clip(histogram, _attach_by_window)
-    ordinary = histogram.join(crowded, _MONTH, "left_anti")
+        return _clip_arrays(histogram, deviations, max_passes)
+    ordinary = _clip_arrays(histogram.join(crowded, _MONTH, "left_anti"), deviations, max_passes)
     spread = materialise(histogram.join(crowded, _MONTH, "left_semi"))
-    return clip(ordinary, _attach_by_window).union(clip(spread, _attach_by_join))
+    return ordinary.unionByName(_clip_rows(spread, deviations, max_passes))
 
 
-def _clip(histogram: DataFrame, attach: _Attach, deviations: float, max_passes: int) -> DataFrame:
-    kept = F.col("dropped_in") == 0
-    weight = F.when(kept, F.col("n"))
-    distance = F.abs(F.col("temp") - F.col("mean"))
-    is_spike = kept & (distance > F.sqrt("variance") * deviations * _SLACK)
+def _is_spike(temp: Column, mean: Column, variance: Column, deviations: float) -> Column:
+    return F.abs(temp - mean) > F.sqrt(variance) * deviations * _SLACK
 
-    values = histogram.withColumn("dropped_in", F.lit(0))
-    for number in range(1, max_passes + 1):
-        values = attach(values, "mean", F.col("temp"), weight)
-        values = attach(values, "variance", distance * distance, weight)
-        dropped_in = F.when(is_spike, number).otherwise(F.col("dropped_in"))
-        values = values.select(*_MONTH, "temp", "n", dropped_in.alias("dropped_in"))
-    return values.groupBy(*_MONTH).agg(
-        F.sum("n").alias("n"),
-        F.sum(weight).alias("n_kept"),
-        F.max("dropped_in").alias("rounds"),
-        F.min(F.when(kept, F.col("temp"))).alias("temp_min"),
-        F.max(F.when(kept, F.col("temp"))).alias("temp_max"),
+
+def _clip_arrays(histogram: DataFrame, deviations: float, max_passes: int) -> DataFrame:
+    """Each month as one array of its values, which a pass shortens."""
+
+    def total(values: Column, of: Callable[[Column], Column | int] = lambda temp: 1) -> Column:
+        return F.aggregate(
+            values, F.lit(0.0), lambda so_far, value: so_far + of(value.temp) * value.n
+        )
+
+    def without_spikes(kept: Column) -> Column:
+        def around(mean: Column) -> Column:
+            def within(variance: Column) -> Column:
+                return F.filter(kept, lambda one: ~_is_spike(one.temp, mean, variance, deviations))
+
+            squares = total(kept, lambda temp: (temp - mean) * (temp - mean))
+            return once(squares / total(kept), within)
+
+        return once(total(kept, lambda temp: temp) / total(kept), around)
+
+    def one_pass(state: Column, number: Column) -> Column:
+        def after(left: Column) -> Column:
+            rounds = F.when(F.size(left) < F.size(state.kept), number).otherwise(state.rounds)
+            return F.struct(left.alias("kept"), rounds.alias("rounds"))
+
+        is_settled = state.rounds < number - 1
+        return F.when(is_settled, state).otherwise(once(without_spikes(state.kept), after))
+
+    start = F.struct(F.col("values").alias("kept"), F.lit(0).alias("rounds"))
+    clipped = F.aggregate(F.sequence(F.lit(1), F.lit(max_passes)), start, one_pass)
+    months = histogram.groupBy(*_MONTH).agg(
+        F.sum("n").alias("n"), ordered_rows("temp", "n").alias("values")
     )
+    return months.select(*_MONTH, "n", F.inline(F.array(clipped))).select(
+        *_MONTH,
+        "n",
+        total(F.col("kept")).cast("long").alias("n_kept"),
+        "rounds",
+        F.array_min("kept.temp").alias("temp_min"),
+        F.array_max("kept.temp").alias("temp_max"),
+    )
+
 
+def _clip_rows(histogram: DataFrame, deviations: float, max_passes: int) -> DataFrame:
+    """The kept values of a month are a range, so a pass only carries that on."""
+    temp, count = F.col("temp"), F.col("count")
+    values = histogram.withColumnRenamed("n", "count")
+    kept = [
+        F.sum(count).alias("n_kept"), F.min(temp).alias("temp_min"), F.max(temp).alias("temp_max")
+    ]
 
-def _attach_by_window(values: DataFrame, name: str, value: Column, weight: Column) -> DataFrame:
-    month = Window.partitionBy(*_MONTH)
-    return values.withColumn(name, F.sum(value * weight).over(month) / F.sum(weight).over(month))
+    def kept_values(months: DataFrame) -> DataFrame:
+        in_range = temp.between(F.col("temp_min"), F.col("temp_max"))
+        return values.join(broadcast_if_small(months), _MONTH).where(in_range)
 
+    def with_average(months: DataFrame, name: str, value: Column) -> DataFrame:
+        average = F.sum(value * count) / F.sum(count)
+        return kept_values(months).groupBy(*months.columns).agg(average.alias(name))
 
-def _attach_by_join(values: DataFrame, name: str, value: Column, weight: Column) -> DataFrame:
-    months = values.groupBy(*_MONTH).agg((F.sum(value * weight) / F.sum(weight)).alias(name))
-    return values.join(broadcast_if_small(written_table(months)), _MONTH)
+    whole = values.groupBy(*_MONTH).agg(*kept, F.sum(count).alias("n"), F.lit(0).alias("rounds"))
+    months = unsettled = written_table(whole)
+    for number in range(1, max_passes + 1):
+        centred, distance = with_average(unsettled, "mean", temp), temp - F.col("mean")
+        unsettled = written_table(
+            kept_values(with_average(centred, "variance", distance * distance))
+            .where(~_is_spike(temp, F.col("mean"), F.col("variance"), deviations))
+            .groupBy(*_MONTH, "n", F.col("n_kept").alias("n_before"))
+            .agg(*kept, F.lit(number).alias("rounds"))
+            .where("n_kept < n_before")
+            .drop("n_before")
+        )
+        if unsettled.isEmpty():
+            break
+        months = months.unionByName(unsettled)
+    last = F.max(F.struct("rounds", "n", "n_kept", "temp_min", "temp_max")).alias("last")
+    return months.groupBy(*_MONTH).agg(last).select(*_MONTH, "last.*")

@@ -14,12 +14,13 @@ from roomclime.operators import (
     zones,
 )
 from roomclime.queries import inputs
-from roomclime.sources.tables import read_bands
+from roomclime.sources.tables import read_table
 
 
 def comfort_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every room's comfort shares against every named band, month by month."""
-    return comfort.comfort_by_band(inputs.readings(spark, data_dir), read_bands(spark, data_dir))
+    bands = read_table(spark, data_dir, "comfort_bands")
+    return comfort.comfort_by_band(inputs.readings(spark, data_dir), bands)
 
 
 def comfort_time_weighted(spark: SparkSession, data_dir: str) -> DataFrame:

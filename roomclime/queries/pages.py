@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomclime.functions import figures
 from roomclime.operators import comfort, comparison, detail, extremes, grids, overview, picks
-from roomclime.operators.tallies import day_tallies
+from roomclime.operators.tallies import day_tallies, hour_tallies
 from roomclime.plans.refresh import publish_page_tables
 from roomclime.queries import inputs
 from roomclime.settings import DEFAULT_BAND, MEASURES, REQUIRED_MEASURES
@@ -90,9 +90,13 @@ def single_day_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_vs_typical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each picked day's hourly profile beside the room's typical day."""
-    typical = grids.typical_day(inputs.readings(spark, data_dir))
-    day_picks = read_table(spark, data_dir, "day_picks")
-    return picks.day_vs_typical(typical, _picked_detail(spark, data_dir), day_picks)
+    needed = figures.count() | figures.totals(*REQUIRED_MEASURES)
+    hours = materialise(hour_tallies(inputs.readings(spark, data_dir), needed))
+    return picks.day_vs_typical(
+        grids.typical_day(hours),
+        _picked_detail(spark, data_dir, tallies=hours),
+        read_table(spark, data_dir, "day_picks"),
+    )
 
 
 def day_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:

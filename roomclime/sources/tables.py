@@ -1,10 +1,7 @@
 """The Parquet tables of a data folder, each at ``<folder>/<name>.parquet``."""
 
-from dataclasses import fields
-
 from pyspark.sql import DataFrame, SparkSession
 
-from roomclime.settings import ComfortBand
 from roomclime.sources.filesystem import literal_path
 
 SCHEMAS = {
@@ -37,8 +34,6 @@ SCHEMAS = {
     ),
 }
 
-MAX_BANDS = 1000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
@@ -56,19 +51,3 @@ def read_room_list(spark: SparkSession, path: str) -> DataFrame:
         return read_parquet(spark, path, "room_list")
     reader = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
     return reader.csv(literal_path(path), SCHEMAS["room_list"])
-
-
-def read_bands(spark: SparkSession, data_dir: str) -> dict[int, ComfortBand]:
-    """The named comfort bands by id. A null bound takes the default band's.
-
-    Bands are settings that become constants of a query plan, so a table that is too long to be
-    settings is refused.
-    """
-    rows = read_table(spark, data_dir, "comfort_bands").take(MAX_BANDS + 1)
-    if len(rows) > MAX_BANDS:
-        raise ValueError(f"comfort_bands has more than {MAX_BANDS} rows")
-    bounds = [field.name for field in fields(ComfortBand)]
-    return {
-        row.band_id: ComfortBand(**{name: row[name] for name in bounds if row[name] is not None})
-        for row in rows
-    }

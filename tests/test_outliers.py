@@ -39,6 +39,15 @@ def test_despiked_extremes_of_crowded_months(spark, awkward_dir):
     check_despiked(spark, awkward_dir)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(("spikes", "passes"), [([], 1), ([99.0, 9999.0], 3)])
+def test_clipping_stops_after_a_pass_that_drops_nothing(spark, plans_run, spikes, passes):
+    temps = [20.0 + tenth / 10 for tenth in range(30)] + spikes
+    result = despiked_extremes(make_readings(spark, [("A", "2025-01-01", t, 50.0) for t in temps]))
+    assert rows_of(result, "n_kept", "rounds") == [(30, passes - 1)]
+    assert sum("SQRT" in plan for plan in plans_run) == passes
+
+
 def test_clipping_at_its_limits(spark):
     months = {
         "all equal": [0.1] * 30,

@@ -21,8 +21,8 @@ def plan_of(spark, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_no_python_no_cross_join_and_no_window_over_everything(plan_of, name):
-    plan = plan_of(name)
+def test_no_python_no_cross_join_and_no_window_over_everything(plan_of, plans_run, name):
+    plan = "\n".join([plan_of(name), *plans_run])
     assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
@@ -34,7 +34,6 @@ def test_no_python_no_cross_join_and_no_window_over_everything(plan_of, name):
         "weekly_extremes",
         "monthly_extremes",
         "comfort_share",
-        "comfort_by_band",
         "daily_stats",
         "five_minute_means",
         "approx_monthly_range",
@@ -55,6 +54,19 @@ def test_views_of_the_detail_share_its_one_shuffle(plan_of, name):
     assert plan_of(name).count("Exchange") == 1
 
 
+def test_the_bands_are_broadcast_and_counted_before_the_one_shuffle(plan_of):
+    plan = plan_of("comfort_by_band")
+    assert plan.count(" Exchange") == plan.count("FileScan") == plan.count("BroadcastExchange") == 1
+    assert re.search(r" Exchange .*\n.*partial_", plan)
+    assert "IsNotNull(ts)" in plan
+    assert "ReadSchema: struct<room:string,ts:timestamp_ntz,temp:double,rh:double>" in plan
+
+
+@pytest.mark.parametrize("name", ["day_vs_typical", "day_drilldown"])
+def test_a_picked_day_beside_the_whole_history_takes_two_scans(plan_of, plans_run, name):
+    assert "".join([plan_of(name), *plans_run]).count("readings.parquet") == 2
+
+
 def test_only_the_last_days_are_shuffled_for_the_latest_day(plan_of):
     assert re.search(
         r"Exchange hashpartitioning.*\n.*Project.*\n.*BroadcastHashJoin.*LeftSemi",
