@@ -2,9 +2,12 @@
 
 Many rooms are alike, so the links between them number the square of the rooms and are never
 listed. Rooms are placed in a grid in which linked ones lie in the same or in neighbouring cells.
-A few leaders per cell give enough links to tie most rooms into *groups*. A link matters only if it
-joins two groups, so the exact search that follows skips the bulk of the rooms: those in the main
-group of their surroundings. The idea is that of Afforest (Sutton, Ben-Nun and Barak, 2018).
+A few leaders per cell give enough links to tie most rooms into *groups*, and a further link matters
+only if it joins two groups. The idea is that of Afforest (Sutton, Ben-Nun and Barak, 2018).
+
+The exact search for those links works on *boxes*: the lowest and highest temperature in each hour
+among a group's rooms in one cell. Rooms of two boxes are compared only if the boxes are within
+reach of each other, and each of the rooms within reach of the other's box.
 """
 
 from itertools import product
@@ -22,7 +25,8 @@ from roomclime.sources.scratch import materialise, written_table
 _AXIS_LENGTH = 10_000
 _AXES = {hour: _AXIS_LENGTH**axis for axis, hour in enumerate((3, 9, 15, 21))}
 
-_LEADERS_PER_CELL = 4
+# The leaders that a cell draws at first, and then from its rooms that follow none so far.
+_LEADERS_PER_DRAW = (4, 16, 64, 256)
 
 # Comparing two curves costs about this much of a shuffled row.
 _COMPARISON_COST = 0.02
@@ -53,42 +57,65 @@ def climate_zones(typical_rows: DataFrame, tolerance: float = 1.0) -> DataFrame:
     return zoned.join(broadcast_if_small(zones), "group").drop("group")
 
 
-def _links_to_leaders(rooms: DataFrame, reach: int) -> DataFrame:
+def _links_to_leaders(rooms: DataFrame, reach: int, draw: int = 0) -> DataFrame:
     """Links from rooms to their cell's leaders, and among the leaders of neighbouring cells."""
     by_lot = Window.partitionBy("cell").orderBy(F.xxhash64("room"), "room")
     leaders = rooms.withColumn("lot", F.row_number().over(by_lot))
-    leaders = broadcast_if_small(leaders.where(F.col("lot") <= _LEADERS_PER_CELL).drop("lot"))
-    visits = rooms.union(_in_cells_around(leaders))
-    return _links(visits.join(_as_hosts(leaders), "cell"), reach)
+    leaders = broadcast_if_small(leaders.where(F.col("lot") <= _LEADERS_PER_DRAW[draw]).drop("lot"))
+    hosts = leaders.selectExpr("cell", "room as b", "curve as host")
+    meetings = rooms.union(_in_cells_around(leaders)).join(hosts, "cell")
+    links = written_table(_in_reach(meetings, reach).selectExpr("room as a", "b"))
+    if draw + 1 == len(_LEADERS_PER_DRAW):
+        return links
+    left = rooms.join(links.selectExpr("a as room"), "room", "left_anti")
+    is_crowded = F.col("count") > _LEADERS_PER_DRAW[draw + 1]
+    crowded = materialise(left.groupBy("cell").count().where(is_crowded))
+    if crowded.isEmpty():
+        return links
+    left = written_table(left.join(crowded, "cell", "left_semi").select(*rooms.columns))
+    return links.union(_links_to_leaders(left, reach, draw + 1))
 
 
 def _links_between_groups(rooms: DataFrame, reach: int) -> DataFrame:
     """All pairs of groups that some two of their rooms link."""
-    curves = rooms.select("cell", "group", "curve").distinct()
-    cells = broadcast_if_small(
-        curves.groupBy("cell", "group")
-        .count()
-        .groupBy("cell")
-        .agg(F.max(F.struct("count", "group"))["group"].alias("main"), F.sum("count").alias("size"))
+    curves = rooms.select(F.struct("cell", "group").alias("box"), "curve").distinct()
+    low, high = (
+        F.array(*[extreme(F.col("curve")[hour]) for hour in range(HOURS_PER_DAY)])
+        for extreme in (F.min, F.max)
     )
-    # Of two rooms in different groups, at least one is not in the main group of both their cells.
-    visits = (
-        _in_cells_around(curves.join(cells.selectExpr("cell", "main as main_at_home"), "cell"))
-        .join(cells, "cell")
-        .where((F.col("group") != F.col("main")) | (F.col("group") != F.col("main_at_home")))
+    boxes = materialise(
+        curves.groupBy("box")
+        .agg(low.alias("low"), high.alias("high"), F.count("*").alias("size"))
+        .withColumn("cell", F.col("box.cell"))
     )
-    join = SaltedJoin(visits, key="cell", identity="curve", weight=F.col("size") * _COMPARISON_COST)
-    return _links(join(visits, _as_hosts(curves), ["cell"]), reach)
-
-
-def _as_hosts(rooms: DataFrame) -> DataFrame:
-    return rooms.select("cell", F.col("group").alias("host_group"), F.col("curve").alias("host"))
-
-
-def _links(meetings: DataFrame, reach: int) -> DataFrame:
-    close = [f"abs(curve[{hour}] - host[{hour}]) <= {reach}" for hour in range(HOURS_PER_DAY)]
-    linked = meetings.where(" and ".join(close)).where(F.col("group") != F.col("host_group"))
-    return linked.select(F.col("group").alias("a"), F.col("host_group").alias("b"))
+    others = boxes.toDF("other", "other_low", "other_high", "other_size", "cell")
+    neighbours = _in_cells_around(boxes).join(others, "cell").where("box.group <> other.group")
+    other_box = ("other_low", "other_high")
+    pairs = _in_reach(neighbours, reach, ("low", "high"), other_box).drop("low", "high")
+
+    facing = _in_reach(curves.join(broadcast_if_small(pairs), "box"), reach, other=other_box)
+    pair = F.struct(F.least("box", "other").alias("a"), F.greatest("box", "other").alias("b"))
+    sides = materialise(facing.select(pair.alias("pair"), "box", "curve", "other_size"))
+    visits = sides.where("box = pair.a")
+    hosts = sides.where("box = pair.b").selectExpr("pair", "curve as host")
+    join = SaltedJoin(visits, "pair", "curve", weight=F.col("other_size") * _COMPARISON_COST)
+    links = _in_reach(join(visits, hosts, ["pair"]), reach)
+    return links.selectExpr("pair.a.group as a", "pair.b.group as b")
+
+
+def _in_reach(
+    meetings: DataFrame,
+    reach: int,
+    one: tuple[str, str] = ("curve", "curve"),
+    other: tuple[str, str] = ("host", "host"),
+) -> DataFrame:
+    """The rows whose two boxes, each a low and a high column, are close in every hour."""
+    gaps = [
+        f"{low}[{hour}] - {high}[{hour}] <= {reach}"
+        for hour in range(HOURS_PER_DAY)
+        for low, high in ((one[0], other[1]), (other[0], one[1]))
+    ]
+    return meetings.where(" and ".join(gaps))
 
 
 def _cell(reach: int) -> Column:

@@ -78,6 +78,26 @@ def test_a_crowd_of_alike_rooms_gives_a_few_edges_per_room(spark, monkeypatch):
     assert sum(counts) < 5 * len(rows)
 
 
+@pytest.mark.parametrize("one_in", [2, 10])
+def test_two_crowds_that_differ_in_one_hour_cost_comparisons_in_proportion(
+    spark, monkeypatch, one_in
+):
+    def counting(meetings, *args, **options):
+        counts.append(meetings.count())
+        return in_reach(meetings, *args, **options)
+
+    def curve(is_warm: bool) -> list[float]:
+        return [chance.gauss(20.7 + 2 * (is_warm and hour == 0), 0.05) for hour in range(24)]
+
+    counts, chance, in_reach = [], random.Random(0), zones._in_reach
+    monkeypatch.setattr(zones, "_in_reach", counting)
+    rows = [(f"{number:04d}", curve(number % one_in == 0)) for number in range(4000)]
+    result = zones.climate_zones(frame(spark, rows, SCHEMA))
+    n_warm = len(rows) // one_in
+    assert set(rows_of(result, "zone", "zone_size")) == {("0000", n_warm), ("0001", 4000 - n_warm)}
+    assert sum(counts) < 15 * len(rows)
+
+
 def test_components_of_a_path_a_star_and_scattered_edges(spark):
     chance = random.Random(0)
     edges = [(node, node + 1) for node in range(300)] + [(1000, node) for node in range(1001, 1100)]
