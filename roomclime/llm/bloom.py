@@ -54,7 +54,9 @@ class LogFrequencyFilter:
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, or 0 if it is absent."""
         numbers = (keys >> 32).view(np.int64)
-        first, end = (self.bounds[np.searchsorted(self.numbers, numbers, side)] for side in ("left", "right"))
+        first, end = (
+            self.bounds[np.searchsorted(self.numbers, numbers, side)] for side in ("left", "right")
+        )
         levels = np.zeros(len(keys), np.uint8)
         present = np.flatnonzero(first < end)
         keys, first, size = keys[present], first[present], (end - first)[present]

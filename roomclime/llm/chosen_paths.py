@@ -55,7 +55,7 @@ class ChosenPaths:
             raise ValueError("counts of words, runs and texts must be at least 1")
 
     def signature(self, text: Column, pass_number: int) -> Column:
-        """A text's ``sketch``, and its first bucket in each run as ``roots``; none without words."""
+        """A text's ``sketch``, and its first bucket in each run as ``roots``."""
         n_seeds = SKETCH_BYTES + self.runs_per_pass
         seeds = np.arange(pass_number * n_seeds, (pass_number + 1) * n_seeds, dtype=np.uint64)
 
@@ -68,7 +68,7 @@ class ChosenPaths:
         return sign(text)
 
     def search(self, signed: DataFrame) -> tuple[DataFrame, float]:
-        """Edges (``a``, ``b``) between the ``node`` s of likely pairs, and the chance of a miss."""
+        """Edges (``a``, ``b``) between the nodes of likely pairs, and the chance of a miss."""
         sketches = signed.select("node", "sketch")
         paths, depth, found = signed.select("node", F.explode("roots").alias("path")), 1, []
         while paths is not None:
@@ -76,7 +76,8 @@ class ChosenPaths:
             shared = written_table(sizes.where("size > 1"))
             fits = F.col("size") <= self.task_texts
             members = paths.join(broadcast_if_small(shared.where(fits).select("path")), "path")
-            in_order = members.join(sketches, "node").repartition("path").sortWithinPartitions("path")
+            dealt = members.join(sketches, "node").repartition("path")
+            in_order = dealt.sortWithinPartitions("path")
             found.append(in_order.mapInArrow(partial(self._search_batches, depth), _EDGES))
             if shared.where(~fits).isEmpty():
                 paths = None
@@ -85,7 +86,8 @@ class ChosenPaths:
                 found.append(edges.withColumn("depth", F.lit(depth)))
                 depth += 1
         edges = written_table(reduce(DataFrame.unionByName, found))
-        return edges.drop("depth"), self.miss_chance(max(edges.agg(F.max("depth")).first()[0] or 1, depth))
+        deepest = max(edges.agg(F.max("depth")).first()[0] or 1, depth)
+        return edges.drop("depth"), self.miss_chance(deepest)
 
     def miss_chance(self, depth: int) -> float:
         """How likely a pass loses a pair at the threshold that has to stay together so deep."""
@@ -96,7 +98,8 @@ class ChosenPaths:
             fails = 1 - survives * agreeing / SKETCH_BYTES
             survives = 1 - fails**ways * (1 - extra + extra * fails)
         missed = (1 - self.threshold * survives) ** self.runs_per_pass
-        return float(self._agreement_chances @ np.where(agreeing < self._least_agreement, 1, missed))
+        missed[: self._least_agreement] = 1
+        return float(self._agreement_chances @ missed)
 
     @cached_property
     def _agreement_chances(self) -> np.ndarray:
@@ -140,8 +143,8 @@ class ChosenPaths:
         )
         unsettled = broadcast_if_small(stepped.where("NOT step.alike").select("path").distinct())
         return (
-            stepped.where("step.alike").select(F.col("node").alias("a"), "b"),
-            stepped.join(unsettled, "path").select("node", F.explode("step.children").alias("path")),
+            stepped.where("step.alike").selectExpr("node as a", "b"),
+            stepped.join(unsettled, "path").selectExpr("node", "explode(step.children) as path"),
         )
 
     def _search_batches(
@@ -191,10 +194,9 @@ def _signatures(shingles: Shingles, seeds: np.ndarray) -> pa.StructArray:
     roots = shingles.min_hashes(seeds[SKETCH_BYTES:], np.uint64)
     roots = mix(roots + mix(seeds[SKETCH_BYTES:])).view(np.int64)
     texts = np.arange(len(shingles.bounds))
-    wordless = pa.array(np.diff(shingles.bounds) == 0)
     columns = [
         as_binary(sketches, texts * SKETCH_BYTES),
-        pa.ListArray.from_arrays(texts * roots.shape[1], roots.ravel(), mask=wordless),
+        pa.ListArray.from_arrays(texts * roots.shape[1], roots.ravel()),
     ]
     return pa.StructArray.from_arrays(columns, ["sketch", "roots"])
 

@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomclime.llm.arrays import KeyIndex, covered, owners, ranges, tally
+from roomclime.llm.arrays import KeyIndex, bounds_of, covered, owners, ranges, tally
 from roomclime.llm.shards import with_running_total
 from roomclime.llm.suffix_sorting import suffix_array
 from roomclime.llm.texts import Texts, Words
-from roomclime.llm.workers import ship_library
 from roomclime.sources.scratch import written_table
+from roomclime.sources.workers import ship_library
 
 # So much of the benchmark is broadcast at a time. A larger one takes a pass for each block.
 BENCHMARK_BLOCK_BYTES = 16 * 2**20
@@ -72,7 +72,9 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: i
     if window < 1:
         raise ValueError("window must be at least 1")
     ship_library(docs.sparkSession)
-    searches = (_search(_TestSet.of(block, window), docs) for block in _blocks(benchmark, block_bytes))
+    searches = (
+        _search(_TestSet.of(block, window), docs) for block in _blocks(benchmark, block_bytes)
+    )
     searched = docs.select(F.struct("*").alias("doc")).withColumn("found", next(searches))
     for search in searches:
         both = written_table(searched).withColumn("more", search)
@@ -87,10 +89,12 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     if (items.agg(F.sum(size)).first()[0] or 0) <= block_bytes:
         yield items.toArrow()
         return
-    placed, n_bytes = with_running_total(items.select(F.struct("*").alias("item"), size), "item", "size")
+    sized = items.select(F.struct("*").alias("item"), size)
+    placed, n_bytes = with_running_total(sized, "item", "size")
     placed = written_table(placed)
     for start in range(0, n_bytes, block_bytes):
-        yield placed.where(F.col("before").between(start, start + block_bytes - 1)).select("item.*").toArrow()
+        in_block = F.col("before").between(start, start + block_bytes - 1)
+        yield placed.where(in_block).select("item.*").toArrow()
 
 
 def _merged(found: Column, more: Column) -> Column:
@@ -98,7 +102,9 @@ def _merged(found: Column, more: Column) -> Column:
         return F.sort_array(F.array_union(found[name], more[name])).alias(name)
 
     longest = F.greatest(found["longest_match"], more["longest_match"]).alias("longest_match")
-    return F.struct(found["n_words"].alias("n_words"), union("hit_words"), union("item_ids"), longest)
+    return F.struct(
+        found["n_words"].alias("n_words"), union("hit_words"), union("item_ids"), longest
+    )
 
 
 def _search(test_set: _TestSet, docs: DataFrame) -> Column:
@@ -193,10 +199,13 @@ class _Shard:
             firsts = self._bisect(firsts, ends, length, wanted)
             ends = self._bisect(firsts, ends, length, wanted + 1)
             matching = (firsts < ends) & (wanted > 0)
-            tests, firsts, ends, length = tests[matching], firsts[matching], ends[matching], length + 1
+            tests, firsts, ends = tests[matching], firsts[matching], ends[matching]
+            length += 1
             yield length, tests, firsts, ends
 
-    def _bisect(self, low: np.ndarray, high: np.ndarray, depth: int, least: np.ndarray) -> np.ndarray:
+    def _bisect(
+        self, low: np.ndarray, high: np.ndarray, depth: int, least: np.ndarray
+    ) -> np.ndarray:
         """In each range, the first suffix whose word at ``depth`` is ``least`` or greater."""
         low, high = low.copy(), high.copy()
         pending = np.flatnonzero(low < high)
@@ -214,7 +223,7 @@ class _Shard:
         firsts, one, which = np.unique(firsts, return_index=True, return_inverse=True)
         sizes = ends[one] - firsts
         places = self._suffixes[ranges(firsts, sizes)]
-        window_docs, _ = tally(np.repeat(np.arange(len(firsts)), sizes) << 32 | self._doc_of[places])
+        window_docs, _ = tally(owners(bounds_of(sizes)) << 32 | self._doc_of[places])
         bounds = np.searchsorted(window_docs >> 32, np.arange(len(firsts) + 1))
         counts = np.diff(bounds)[which]
         docs = window_docs[ranges(bounds[which], counts)] & 0xFFFFFFFF
@@ -237,7 +246,9 @@ class _Shard:
             "item_id": self._tests.item_ids.take(pa.array(items, mask=unmatched)),
             "item_start": sources[best] - self._tests.bounds[items],
         }
-        return pa.StructArray.from_arrays(list(columns.values()), list(columns), mask=pa.array(unmatched))
+        return pa.StructArray.from_arrays(
+            list(columns.values()), list(columns), mask=pa.array(unmatched)
+        )
 
     def _by_doc(self, docs: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
         return pa.ListArray.from_arrays(np.searchsorted(docs, np.arange(len(self._bounds))), values)

@@ -21,9 +21,9 @@ from roomclime.llm.chosen_paths import ChosenPaths
 from roomclime.llm.clusters import components, stars
 from roomclime.llm.shingles import Shingles
 from roomclime.llm.texts import Texts
-from roomclime.llm.workers import ship_library
 from roomclime.operators.skew import SaltedJoin, broadcast_if_small
 from roomclime.sources.scratch import written_table
+from roomclime.sources.workers import ship_library
 
 _LINKS = "a long, b long, n_links long"
 
@@ -52,7 +52,7 @@ def similarity_classes(
     are null. Further columns are ignored.
     """
     linked = _linked_texts(docs, search, task)
-    rows = docs.select("doc_id", _digest(F.col("text")))
+    rows = docs.select("doc_id", _digest())
     return _beside(rows, linked).select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
@@ -69,14 +69,14 @@ def drop_near_duplicates(
     that tie in both, any one stays.
     """
     linked = _linked_texts(docs, search, task)
-    rows = _beside(docs.select(F.struct("*").alias("doc"), "doc_id", _digest(F.col("text"))), linked)
+    rows = _beside(docs.select(F.struct("*").alias("doc"), "doc_id", _digest()), linked)
     chosen = rows.where(F.col("leads_class") & F.col("doc_id").eqNullSafe(F.col("class_id")))
     alone = rows.where("n_links IS NULL")
     return alone.unionByName(chosen.dropDuplicates(["digest"])).select("doc.*")
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)).alias("digest")
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
 
 
 def _beside(rows: DataFrame, linked: DataFrame) -> DataFrame:
@@ -88,8 +88,9 @@ def _beside(rows: DataFrame, linked: DataFrame) -> DataFrame:
 def _linked_texts(docs: DataFrame, search: ChosenPaths, task: TaskSize) -> DataFrame:
     """By ``digest``, the texts whose rows have links."""
     ship_library(docs.sparkSession)
-    docs = docs.select("doc_id", "text", _digest(F.col("text")))
-    texts = written_table(_signed(docs, search, 0).withColumn("node", F.monotonically_increasing_id()))
+    docs = docs.select("doc_id", "text", _digest())
+    numbered = _signed(docs, search, 0).withColumn("node", F.monotonically_increasing_id())
+    texts = written_table(numbered)
     edges, missed = search.search(texts)
     likely = [edges]
     while missed > 1 - search.recall:
@@ -131,7 +132,7 @@ def _signed(docs: DataFrame, search: ChosenPaths, pass_number: int) -> DataFrame
 def _with_text(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Fetch each member's text from one of its rows."""
     members = broadcast_if_small(members.withColumnRenamed("digest", "wanted"))
-    is_its_row = (F.col("digest") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    is_its_row = F.expr("digest = wanted AND doc_id <=> first_id")
     fetched = docs.join(members, is_its_row).select("component", "node", "copies", "text")
     return written_table(fetched.dropDuplicates(["node"]))
 
@@ -216,7 +217,9 @@ def _core(search: ChosenPaths, block: pa.Table) -> pa.Table:
     prints, _ = Shingles.of(Texts.of(block["text"]), search.shingle_words).memberships()
     shingles, holders = tally(prints)
     core = shingles[2 * holders > len(block)].tobytes()
-    return pa.table({"crowd": block["component"][:1], "n_blocks": block["n_blocks"][:1], "core": [core]})
+    return pa.table(
+        {"crowd": block["component"][:1], "n_blocks": block["n_blocks"][:1], "core": [core]}
+    )
 
 
 def _close_to_core(search: ChosenPaths, block: pa.Table, cores: pa.Table) -> pa.Table:

@@ -21,8 +21,8 @@ from roomclime.llm.bloom import MAX_LEVEL, LogFrequencyFilter, build_slice
 from roomclime.llm.parcels import deliver, pack, parcel_schema, senders, unpack
 from roomclime.llm.shards import SHARD_BYTES, Shards, schema_with, table_with
 from roomclime.llm.texts import Texts
-from roomclime.llm.workers import ship_library
 from roomclime.sources.scratch import written_table
+from roomclime.sources.workers import ship_library
 
 BROADCAST_FILTER_BYTES = 96 * 2**20
 
@@ -48,7 +48,9 @@ class Ngrams:
 
     def __post_init__(self):
         if min(self.order, self.min_count, self.bits_per_item) < 1 or self.half_trust_count <= 0:
-            raise ValueError("order, min_count, bits_per_item and half_trust_count must be positive")
+            raise ValueError(
+                "order, min_count, bits_per_item and half_trust_count must be positive"
+            )
         if self.base <= 1 or not 0 <= self.weight < 1:
             raise ValueError("base must exceed 1, and weight lie in [0, 1)")
 
@@ -67,14 +69,16 @@ class Ngrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model: the ``slices`` of its filter, of ``n_bytes`` together, and how to read it."""
+    """A trained model: the ``slices`` of its filter, of ``n_bytes`` in all, and how to read it."""
 
     slices: DataFrame
     n_bytes: int
     reader: _Reader
 
 
-def train_model(docs: DataFrame, form: Ngrams = Ngrams(), shard_bytes: int = SHARD_BYTES) -> LanguageModel:
+def train_model(
+    docs: DataFrame, form: Ngrams = Ngrams(), shard_bytes: int = SHARD_BYTES
+) -> LanguageModel:
     """Count the n-grams of every ``text``, and store their quantised counts.
 
     Each task sums its own counts first, so a frequent n-gram is no larger than a rare one.
@@ -94,7 +98,9 @@ def train_model(docs: DataFrame, form: Ngrams = Ngrams(), shard_bytes: int = SHA
         F.sum(F.when(of_words, F.col("n_distinct"))),
     )
     size, n_tokens, n_distinct = (total or 0 for total in totals.first())
-    return LanguageModel(slices.select("slice", "bits"), size, _Reader(keys, form, n_tokens, n_distinct))
+    return LanguageModel(
+        slices.select("slice", "bits"), size, _Reader(keys, form, n_tokens, n_distinct)
+    )
 
 
 def score_documents(
@@ -119,19 +125,25 @@ def score_documents(
     return docs.withColumn("score", score("text"))
 
 
-def unigram_baseline(docs: DataFrame, is_training: Column, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def unigram_baseline(
+    docs: DataFrame, is_training: Column, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Replace ``text`` by its score under exact word counts, to judge a model against.
 
-    The counts ``c`` come from the rows where ``is_training`` is true. Adds ``n_tokens``, ``n_known``
-    (those with a count), ``train_tokens`` (N) and ``base_score``, the sum over the tokens of
-    ``log10((c + 0.5) / (N + 0.5 * (V + 1)))`` for V distinct training tokens. The vocabulary is
-    never in one place: each shard asks buckets for the totals of its own words.
+    The counts ``c`` come from the rows where ``is_training`` is true. Adds ``n_tokens``,
+    ``n_known`` (those with a count), ``train_tokens`` (N) and ``base_score``, the sum over the
+    tokens of ``log10((c + 0.5) / (N + 0.5 * (V + 1)))`` for V distinct training tokens. The
+    vocabulary is never in one place: each shard asks buckets for the totals of its own words.
     """
-    marked = docs.select(F.struct(*docs.drop("text")).alias("doc"), "doc_id", "text", is_training.alias("trains"))
+    others = F.struct("*").dropFields("text").alias("doc")
+    marked = docs.select(others, "doc_id", "text", is_training.alias("trains"))
     shards = Shards.of(marked.fillna({"trains": False}), shard_bytes)
     asked = shards.map(partial(_count_words, shards.count), parcel_schema("words", "counts"))
     totals = deliver(asked, _total_words, parcel_schema("totals"))
-    schema = schema_with(marked.select("doc", "trains"), "n_tokens long, n_known long, log_counts double, share double")
+    schema = schema_with(
+        marked.select("doc", "trains"),
+        "n_tokens long, n_known long, log_counts double, share double",
+    )
 
     def sum_shard(_: int, rows: pa.Table, replies: pa.Table) -> pa.Table:
         return table_with(rows, schema, _word_sums(rows, replies))
@@ -164,7 +176,9 @@ class _Keys:
     order: int
     slices_per_order: int
 
-    def ending_at(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def ending_at(
+        self, tokens: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each order, the key of the n-gram up to each token, and whether its text has one."""
         place = ranges(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds))
         prints = np.zeros_like(tokens)
@@ -217,7 +231,9 @@ class _Reader:
         return sums(np.log10(chances), bounds)
 
 
-def _count_ngrams(keys: _Keys, shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(
+    keys: _Keys, shard_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in Texts.of(batch["text"]).chunks(shard_bytes):
             for distinct, counts in keys.tallied(texts):
@@ -256,12 +272,13 @@ def _score_by_shuffle(docs: DataFrame, slices: DataFrame, reader: _Reader) -> Da
         return table_with(rows, schema, {"score": scores})
 
     shards, schema = Shards.of(docs), schema_with(docs, "score double")
-    meeting = slices.groupBy("slice").cogroup(shards.map(ask, parcel_schema("keys")).groupBy("address"))
+    asked = shards.map(ask, parcel_schema("keys"))
+    meeting = slices.groupBy("slice").cogroup(asked.groupBy("address"))
     return shards.map_with(meeting.applyInArrow(probe, parcel_schema("levels")), score, schema)
 
 
 def _shard_words(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A shard's distinct tokens in rising order, the number of each token there, and text bounds."""
+    """A shard's distinct tokens in rising order, each token's number there, and text bounds."""
     tokens, bounds = _tokens(Texts.of(docs["text"]))
     return *np.unique(tokens, return_inverse=True), bounds
 

@@ -118,8 +118,11 @@ def known_wordings() -> list[tuple[str, str]]:
     """Pairs of an identifier and a wording: each text with and without a title, and the notices."""
     wordings = [(ALL_RIGHTS_RESERVED, "All rights reserved.")]
     for license_id, names in NAMES.items():
-        titles = [f"{article}{name}" for name in (license_id, *names) for article in ("", "the ", "a ")]
-        wordings += [(license_id, f"{lead} {title}") for lead in NOTICE_OPENINGS for title in titles]
+        titles = [f"{article}{name}" for name in (license_id, *names) for article in ("", "the ")]
+        titles += [f"a {name}" for name in names if name.startswith("Creative Commons")]
+        wordings += [
+            (license_id, f"{lead} {title}") for lead in NOTICE_OPENINGS for title in titles
+        ]
         if license_id in TEXTS:
             wordings += [(license_id, f"{title}\n{TEXTS[license_id]}") for title in ("", *titles)]
     return wordings

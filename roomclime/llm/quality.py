@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomclime.functions.binding import once
+
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     """
@@ -104,8 +106,8 @@ def _verdict(text: Column, rules: Sequence[Rule], stop_words: Collection[str]) -
         F.regexp_extract_all(text, F.lit(f"{_IN_WORD}+"), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(_IN_WORD)).alias("lines"),
     )
-    counts = _once(parts, lambda part: _counts(text, part["words"], part["lines"], stop_words))
-    return _once(counts, judged)
+    counts = once(parts, lambda part: _counts(text, part["words"], part["lines"], stop_words))
+    return once(counts, judged)
 
 
 def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[str]) -> Column:
@@ -117,7 +119,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _once(_windows(words), _words_in_repeats),
+        "n_repeat_words": once(_windows(words), _words_in_repeats),
     }
     return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
@@ -146,10 +148,5 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda a, b: a + b)
 
     placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
-    in_repeats = _once(_once(F.sort_array(placed), starts_of_repeats), words_covered)
+    in_repeats = once(once(F.sort_array(placed), starts_of_repeats), words_covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once. Inside a lambda it would be per element."""
-    return F.transform(F.array(value), lambda computed: use(computed))[0]

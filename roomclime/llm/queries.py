@@ -68,7 +68,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in runs of ten words from the benchmark, and from which items."""
+    """How much of each document lies in runs of ten words of benchmark items, and of which."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     return find_contamination(_texts(spark, data_dir), benchmark).select(
         "doc_id",
@@ -93,7 +93,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
     docs = _texts(spark, data_dir).withColumn("held_out", fold.eqNullSafe(1))
     is_training = ~F.col("held_out")
-    scored = language_model.score_documents(docs, language_model.train_model(docs.where(is_training)))
+    model = language_model.train_model(docs.where(is_training))
+    scored = language_model.score_documents(docs, model)
     return language_model.unigram_baseline(scored, is_training).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 
 from roomclime.llm.arrays import run_bounds, scaled
 from roomclime.llm.texts import Texts
-from roomclime.llm.workers import ship_library
 from roomclime.sources.scratch import written_table
+from roomclime.sources.workers import ship_library
 
 SHARD_BYTES = 8 * 2**20
 
@@ -49,7 +49,8 @@ class Shards:
         ship_library(docs.sparkSession)
         cuts, n_bytes = _shard_cuts(docs, shard_bytes)
         shared_cuts = docs.sparkSession.sparkContext.broadcast(cuts)
-        blocks = docs.mapInArrow(
+        # As one struct, since mapInArrow takes a dot in a column's name for a field access.
+        blocks = docs.select(F.struct("*").alias("doc")).mapInArrow(
             lambda batches: _dealt(batches, shared_cuts), "shard long, block binary"
         )
         return cls(blocks, len(cuts) + 1, n_bytes)
@@ -94,7 +95,8 @@ def with_running_total(rows: DataFrame, order: str, amount: str) -> tuple[DataFr
 
     ``order`` is unique. Ranges are summed by many tasks, and one number per range is collected.
     """
-    ranged = written_table(rows.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(order)
+    ranged = written_table(in_ranges.withColumn("range", F.spark_partition_id()))
     totals = sorted(ranged.groupBy("range").agg(F.sum(amount)).collect())
     earlier = np.cumsum([0, *(total for _, total in totals)])
     numbers = pa.array([number for number, _ in totals], pa.int32())
@@ -122,7 +124,8 @@ def _shard_cuts(docs: DataFrame, shard_bytes: int) -> tuple[np.ndarray, int]:
 
 def _dealt(batches: Iterator[pa.RecordBatch], cuts: Broadcast) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for batch in batches:
+    for wrapped in batches:
+        batch = pa.RecordBatch.from_struct_array(wrapped["doc"])
         ids, hashes = _sort_keys(batch)
         first, last = (np.searchsorted(cuts.value, ids, side) for side in ("left", "right"))
         shards = first + scaled(hashes, last - first + 1)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomclime.llm.arrays import KeyIndex, covered, mix, owners, run_bounds, scaled, sums, tally
+from roomclime.llm.arrays import KeyIndex, covered, owners, run_bounds, scaled, sums, tally
 from roomclime.llm.parcels import deliver, pack, parcel_schema, senders, unpack
 from roomclime.llm.shards import SHARD_BYTES, Shards, schema_with, table_with
 from roomclime.llm.texts import Texts, Words
@@ -116,8 +116,8 @@ class _Level:
         else:
             keys, counts = tally(keys)
             buckets = keys >> 32
-        copies = np.minimum(counts, 2)
-        return pack(np.repeat(buckets, copies), shard, keys=np.repeat(keys.astype(self.key_type), copies))
+        keys, copies = keys.astype(self.key_type), np.minimum(counts, 2)
+        return pack(np.repeat(buckets, copies), shard, keys=np.repeat(keys, copies))
 
     def reply(self, bucket: int, offers: pa.Table) -> pa.Table:
         """Return the keys that arrived more than once, and mark the earliest shard of each."""
@@ -185,7 +185,8 @@ def _without_later_windows(column: pa.ChunkedArray, level: _Level, replies: pa.T
         removed = np.flatnonzero(is_removed)
         next_word = np.append(words.starts, len(texts.data))[removed + 1]
         stops = np.minimum(next_word, texts.bounds[owners(words.bounds, removed) + 1])
-        kept.append(texts.without(covered(len(texts.data), words.starts[removed], stops)).to_arrow())
+        is_cut = covered(len(texts.data), words.starts[removed], stops)
+        kept.append(texts.without(is_cut).to_arrow())
         n_words.append(words.counts)
         n_removed.append(sums(is_removed, words.bounds))
     text = pa.chunked_array([part.view(pa.string()) for part in kept])

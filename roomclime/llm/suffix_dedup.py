@@ -105,7 +105,8 @@ class _Windows:
         for chunk in texts.chunks():
             long = chunk.lengths >= self.size
             firsts, ends = chunk.bounds[:-1][long], chunk.bounds[1:][long] - self.size + 1
-            anchors = np.where(arrays.covered(len(chunk.data), firsts, ends), self._anchors(chunk), -1)
+            opens_window = arrays.covered(len(chunk.data), firsts, ends)
+            anchors = np.where(opens_window, self._anchors(chunk), -1)
             bounds = arrays.run_bounds(anchors)
             is_window = anchors[bounds[:-1]] >= 0
             starts, stops = bounds[:-1][is_window], bounds[1:][is_window] + self.size - 1
@@ -180,7 +181,8 @@ def _deal_suffixes(windows: _Windows, splitters: Broadcast, shard: int, docs: pa
     for contexts in _in_parts(windows.contexts(texts)):
         strings = texts.slices(contexts["start"], contexts["stop"])
         first, is_copy = _distinct(pa.array(strings, pa.binary()))
-        buckets = np.searchsorted(splitters.value, _sort_keys(texts, contexts[first], shard), "right")
+        keys = _sort_keys(texts, contexts[first], shard)
+        buckets = np.searchsorted(splitters.value, keys, "right")
         starts, stops = arrays.merged_spans(contexts["start"][is_copy], contexts["stop"][is_copy])
         known = np.rec.fromarrays([starts, stops, np.full(len(starts), _KNOWN_REPEAT)], _CONTEXT)
         relay = np.full(len(known), shard % (len(splitters.value) + 1))
@@ -204,7 +206,9 @@ def _distinct(strings: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     return first, counts[which] > 1
 
 
-def _sort_bucket(windows: _Windows, splitters: Broadcast, bucket: int, parcels: pa.Table) -> pa.Table:
+def _sort_bucket(
+    windows: _Windows, splitters: Broadcast, bucket: int, parcels: pa.Table
+) -> pa.Table:
     contexts = unpack(parcels, "contexts", _CONTEXT)
     spans = np.zeros(len(contexts), _FINDING)
     spans["shard"] = senders(parcels, "contexts", _CONTEXT)
@@ -217,7 +221,9 @@ def _sort_bucket(windows: _Windows, splitters: Broadcast, bucket: int, parcels:
     strings = Texts(np.frombuffer(data, np.uint8), arrays.bounds_of(spans["stop"] - spans["start"]))
     first, is_copy = _distinct(strings.to_arrow())
     copies, spans, left = spans[is_copy], spans[first], left[first]
-    suffixes = _Suffixes(strings.data, strings.bounds[first] + left, left, strings.lengths[first] - left)
+    suffixes = _Suffixes(
+        strings.data, strings.bounds[first] + left, left, strings.lengths[first] - left
+    )
 
     def around_anchor(suffix: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         found, anchors = spans[suffix], spans["start"][suffix] + left[suffix]
@@ -237,7 +243,7 @@ def _sort_bucket(windows: _Windows, splitters: Broadcast, bucket: int, parcels:
 
 @dataclass(frozen=True)
 class _Suffixes:
-    """Distinct contexts in ``data``, with ``left`` bytes before their anchors and ``right`` after."""
+    """Distinct contexts in ``data``: ``left`` bytes before their anchors and ``right`` after."""
 
     data: np.ndarray
     anchors: np.ndarray

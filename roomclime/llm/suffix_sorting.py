@@ -20,7 +20,8 @@ def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
         rows = order[places]
         values = keys[rows, np.repeat(columns, sizes)]
         pivots = np.repeat(keys[order[firsts + chance.integers(sizes)], columns], sizes)
-        thirds = np.repeat(3 * np.arange(len(sizes)), sizes) + (values >= pivots) + (values > pivots)
+        parts = np.repeat(np.arange(len(sizes)), sizes)
+        thirds = 3 * parts + (values >= pivots) + (values > pivots)
         order[places] = rows[np.argsort(thirds, kind="stable")]
         sizes = np.bincount(thirds, minlength=3 * len(sizes)).reshape(-1, 3)
         firsts = (firsts[:, None] + np.cumsum(sizes, axis=1) - sizes).ravel()

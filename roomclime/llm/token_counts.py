@@ -29,7 +29,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
     definition = share_tokenizer(spark, tokenizer_file)
     proven = Texts.of(pa.array(whole_tokens(Tokenizer.from_file(tokenizer_file)), pa.string()))
     # Eight bytes for each entry of the vocabulary.
-    prints = spark.sparkContext.broadcast(proven.fingerprints(proven.bounds[:-1], proven.bounds[1:]))
+    prints = spark.sparkContext.broadcast(
+        proven.fingerprints(proven.bounds[:-1], proven.bounds[1:])
+    )
 
     @F.arrow_udf("long")
     def n_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

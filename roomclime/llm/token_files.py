@@ -26,9 +26,9 @@ from roomclime.llm.seekable import FrameReader, write_frames
 from roomclime.llm.shards import Shards, with_running_total
 from roomclime.llm.texts import Texts
 from roomclime.llm.tokenizing import Encoder, checksums, encoder_for, share_tokenizer
-from roomclime.llm.workers import ship_library
 from roomclime.sources.filesystem import Folder, literal_path
 from roomclime.sources.scratch import written_table
+from roomclime.sources.workers import ship_library
 
 TEXT_BYTES_PER_FILE = 16 * 2**20
 
@@ -63,7 +63,8 @@ def write_token_files(
         return _write_file(root, shard, rows, encoder_for(definition.value), end_id, level)
 
     shards = Shards.of(docs.select(F.col("doc_id").cast("long"), "text"), text_bytes_per_file)
-    files, _ = with_running_total(written_table(shards.map(write_shard, _FILES)), "shard", "n_tokens")
+    written = written_table(shards.map(write_shard, _FILES))
+    files, _ = with_running_total(written, "shard", "n_tokens")
     files.withColumnRenamed("before", "start").write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
@@ -79,8 +80,8 @@ def read_token_files(
     """The stored documents, or only those whose ``doc_id`` is in ``wanted``.
 
     Gives ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``, ``ids_crc32``
-    and, ``with_ids``, the ``ids``. Unknown and null wanted ids give nothing, and repeated ones count
-    once. A damaged frame fails the read with the name of its file.
+    and, ``with_ids``, the ``ids``. Unknown and null wanted ids give nothing, and repeated ones
+    count once. A damaged frame fails the read with the name of its file.
     """
     ship_library(spark)
     root, manifest = Folder(spark, folder).uri(), read_manifest(spark, folder)
@@ -110,7 +111,8 @@ def _write_file(
     name = f"ids/{shard:08d}-{uuid.uuid4().hex}.zst"
     storage, folder = FileSystem.from_uri(root)
     storage.create_dir(f"{folder}/ids")
-    with storage.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=2**20) as sink:
+    path = f"{folder}/{name}"
+    with storage.open_output_stream(path, compression=None, buffer_size=2**20) as sink:
         write_frames(sink, contents, notes.to_pybytes(), level)
     id_bytes, id_range = encoder.id_type.itemsize, pc.min_max(docs["doc_id"])
     entry = {

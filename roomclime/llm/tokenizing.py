@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from roomclime.llm.arrays import KeyIndex, bounds_of, ranges
 from roomclime.llm.texts import Texts
-from roomclime.llm.workers import ship_library
+from roomclime.sources.workers import ship_library
 
 CACHED_PIECES = 2_000_000
 
@@ -151,7 +151,7 @@ class Encoder:
         ids = [encoding.ids for encoding in encoded]
         bounds = self._used + bounds_of([len(piece_ids) for piece_ids in ids])
         if bounds[-1] > len(self._ids):
-            self._ids = np.concatenate([self._ids[: self._used], np.empty(bounds[-1], self.id_type)])
+            self._ids = np.append(self._ids[: self._used], np.empty(bounds[-1], self.id_type))
         self._ids[self._used : bounds[-1]] = np.fromiter(chain.from_iterable(ids), self.id_type)
         entries = slice(self._index.size + 1, self._index.size + 1 + len(prints))
         self._starts[entries], self._lengths[entries] = bounds[:-1], np.diff(bounds)
