@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
-works on all that the stage before it kept. All but the last return the columns that they were given.
+works on all that the stage before it kept. All but the last return the columns they were given.
 Null and empty texts fall at the first stage, and repeated rows at the second; each stage still
 accepts them, as its operator describes. An empty table gives empty stages.
 """
@@ -34,7 +34,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars``, if there is such a column, follows a text that was cut. Other rows are untouched.
     """
-    cut = remove_repeated_windows(docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("doc")))
+    others = F.struct("*").dropFields("text").alias("doc")
+    cut = remove_repeated_windows(docs.select("doc_id", "text", others))
     columns = {name: F.col("doc").getField(name) for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
