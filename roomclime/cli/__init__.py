@@ -10,7 +10,12 @@ from pyspark.sql import SparkSession
 from roomclime.cli import exports, results, uploads
 from roomclime.plans.ingest import IngestError
 from roomclime.session import build_session
-from roomclime.sources.store import NotPublishedError
+from roomclime.sources.store import NotPublishedError, ReservedTableError
+
+# What a user can mend, and so gets as a message without a traceback.
+_INPUT_ERRORS = (
+    argparse.ArgumentError, OSError, IngestError, NotPublishedError, ReservedTableError
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -28,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("roomclime").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (argparse.ArgumentError, FileNotFoundError, IngestError, NotPublishedError) as error:
+    except _INPUT_ERRORS as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,9 +1,13 @@
 """Commands that run a query, and that show and maintain published tables."""
 
 from argparse import ArgumentParser, Namespace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
+from roomclime.plans.changes import publish_changes
+from roomclime.plans.export import export_by_month
+from roomclime.plans.retention import retire
 from roomclime.queries.catalogue import QUERIES
 from roomclime.sources.store import TableStore
 
@@ -37,6 +41,21 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def _export_months(spark: SparkSession, args: Namespace) -> None:
+    """Write a published report as JSON lines in a folder per month, and print where."""
+    print(export_by_month(TableStore(spark, args.store).snapshot(), TableStore(spark, args.output)))
+
+
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Publish what has changed in a report since an earlier version, and show the first rows."""
+    publish_changes(TableStore(spark, args.store), args.since, args.until).show()
+
+
+def _retire(spark: SparkSession, args: Namespace) -> None:
+    """Replace the readings of a stored history before a day by their hourly summaries."""
+    retire(TableStore(spark, args.store), args.cutoff)
+
+
 def _query_options(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
     parser.add_argument("data_dir", help="folder of <table>.parquet")
@@ -53,9 +72,27 @@ def _table(parser: ArgumentParser) -> None:
     parser.add_argument("table", nargs="?")
 
 
+def _output(parser: ArgumentParser) -> None:
+    parser.add_argument("output", help="folder in which the export is published")
+
+
+def _versions(parser: ArgumentParser) -> None:
+    parser.add_argument("since", type=int, help="a version; they are numbered from 1")
+    parser.add_argument("until", type=int, nargs="?", help="default: the latest")
+
+
+def _cutoff(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "cutoff", type=date.fromisoformat, help="first day to keep, like 2026-01-01"
+    )
+
+
 # Each command with the function that runs it and those that declare its arguments.
 COMMANDS = {
     "query": (_query, _query_options),
     "show": (_show, _store, _table),
     "compact": (_compact, _store),
+    "export-months": (_export_months, _store, _output),
+    "changes": (_changes, _store, _versions),
+    "retire": (_retire, _store, _cutoff),
 }

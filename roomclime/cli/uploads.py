@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomclime.operators.cleaning import clean_uploads, valid_readings
 from roomclime.plans import incremental
 from roomclime.plans.live_report import merge_into_report
+from roomclime.plans.retention import store_history
 from roomclime.sources.scratch import cached
 from roomclime.sources.store import TableStore
 from roomclime.sources.tables import read_parquet
@@ -26,13 +27,14 @@ _STREAMS = {
     "alerts": alerts.alerts_stream,
 }
 
-_STORED_TABLES = {
+_MERGED_TABLES = {
     "readings": incremental.store_readings,
     "hourly": incremental.store_hourly,
     "detail": incremental.store_detail,
     "day_bands": incremental.store_day_bands,
     "report": partial(merge_into_report, batch_name="history"),
 }
+_STORED_TABLES = _MERGED_TABLES | {"history": store_history}
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -50,7 +52,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _store(spark: SparkSession, args: Namespace) -> None:
-    """Publish a table from the stored history, for uploads to be merged into."""
+    """Publish a table from the stored history, to merge uploads into or to retire readings from."""
     _STORED_TABLES[args.table](TableStore(spark, args.output), _history(spark, args))
 
 
@@ -99,7 +101,7 @@ def _store_options(parser: ArgumentParser) -> None:
 
 
 def _merge_options(parser: ArgumentParser) -> None:
-    parser.add_argument("table", choices=_STORED_TABLES)
+    parser.add_argument("table", choices=_MERGED_TABLES)
     parser.add_argument("uploads", help="Parquet files of upload_rows")
     parser.add_argument("output", help="folder in which the table is published")
     parser.add_argument("--batch", help="for hourly, day_bands and report: a name; counts once")

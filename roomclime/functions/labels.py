@@ -61,6 +61,11 @@ def iso_minute(ts: Column | str) -> Column:
     return F.concat(iso_day(ts), F.lit("T"), clock(ts))
 
 
+def iso_second(ts: Column | str) -> Column:
+    """Like ``2025-01-02T07:05:00``."""
+    return F.concat(iso_minute(ts), F.lit(":"), _two_digits(F.second(ts)))
+
+
 def when_label(ts: Column | str) -> Column:
     """Like ``02/01/2025 07:05``."""
     return F.concat(day_label(ts), F.lit(" "), clock(ts))

@@ -3,40 +3,113 @@
 Dates and times become text here. Absolute humidity is called ``abs``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomclime.functions.aggregates import ordered_rows
-from roomclime.functions.calendar import hours_of_day
-from roomclime.functions.labels import day_label, hour_label, iso_day, when_label
+from roomclime.functions.calendar import hours_of_day, period_start
+from roomclime.functions.labels import bucket_key, day_label, hour_label, iso_day, when_label
 from roomclime.operators import packing
 from roomclime.operators.extremes import EXTREME_COLUMNS
 from roomclime.operators.grids import pack_hours
+from roomclime.operators.skew import broadcast_if_small
+
+# The detail of 31 days of one reading a minute fills exactly one page.
+POINTS_PER_PAGE = 8928
+
+# In the place of a month, this marks the sections that span a room's whole history.
+ALL_MONTHS = "all"
+
+_ROOM = ("room",)
+_MONTH = ("room", "month")
+_PAGE = ("room", "month", "page")
+
+# The tables that are cut into months, and the column that says which month a row is in.
+_TIMES = {
+    "monthly_extremes": "month_start",
+    "hourly_rollup": "hour_start",
+    "daily_detail": "day",
+    "day_hour_grid": "day",
+}
 
 
 def room_reports(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per room, with the struct ``report``, from the nine report tables by name."""
-    sections = {
+    overall = _overall_sections(tables)
+    sections = {"summary": overall["summary"]} | _period_sections(tables, _ROOM)
+    sections |= {"daily_detail": _days(tables["daily_detail"], _ROOM)} | overall
+    return _side_by_side(sections, _ROOM).select("room", F.struct(*sections).alias("report"))
+
+
+def monthly_reports(
+    tables: Mapping[str, DataFrame], points_per_page: int = POINTS_PER_PAGE
+) -> DataFrame:
+    """The same reports cut into rows of bounded size: ``room``, ``month``, ``page`` and JSON text.
+
+    The month ``all`` has the summary, the comfort, the typical day and the month heat map. Page 0
+    of a month like ``2025-03`` has the other sections cut to it, with the whole weeks that have
+    readings in it. Detail that does not fit there goes on, in order, on pages of nothing else.
+    """
+    cut = {
+        name: tables[name].withColumn("month", bucket_key(time, "month"))
+        for name, time in _TIMES.items()
+    }
+    weeks = cut["day_hour_grid"].select(*_MONTH, period_start("day", "week").alias("week_start"))
+    weeks = weeks.distinct().join(tables["weekly_extremes"], ["room", "week_start"])
+    overall = _overall_sections(tables)
+    periods = _period_sections(cut | {"weekly_extremes": weeks}, _MONTH)
+
+    first_pages = _side_by_side(periods, _MONTH).withColumn("page", F.lit(0))
+    pages = _days(_paged(cut["daily_detail"], points_per_page), _PAGE).toDF(*_PAGE, "daily_detail")
+    is_first = F.col("page") == 0
+    report = F.when(is_first, _json(*periods, "daily_detail")).otherwise(_json("daily_detail"))
+    months = pages.join(first_pages.hint("merge"), list(_PAGE), "left")
+    rooms = _side_by_side(overall, _ROOM).select(
+        "room", F.lit(ALL_MONTHS), F.lit(0), _json(*overall)
+    )
+    return months.select(*_PAGE, report.alias("report")).union(rooms)
+
+
+def _overall_sections(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {
         "summary": _record(_summary(tables["room_summary"])),
-        "weeks": _weeks(tables["weekly_extremes"]),
-        "months": _periods(tables["monthly_extremes"], "month_start"),
-        "hourly": _record(packing.hourly_series_packed(tables["hourly_rollup"])),
-        "daily_detail": _days(tables["daily_detail"]),
-        "heatmap": _record(_day_heat_map(tables["day_hour_grid"])),
         "heatmap_month": _record(_month_heat_map(tables["month_hour_grid"])),
         "pattern": _record(_pattern(tables["typical_day"])),
         "comfort": _record(tables["comfort_share"]),
     }
-    named = [section.toDF("room", name) for name, section in sections.items()]
+
+
+def _period_sections(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> dict[str, DataFrame]:
+    return {
+        "weeks": _weeks(tables["weekly_extremes"], keys),
+        "months": _periods(tables["monthly_extremes"], keys, "month_start"),
+        "hourly": _record(packing.hourly_series_packed(tables["hourly_rollup"], keys), keys),
+        "heatmap": _record(_day_heat_map(tables["day_hour_grid"], keys), keys),
+    }
+
+
+def _side_by_side(sections: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    named = [section.toDF(*keys, name) for name, section in sections.items()]
     # Spark cannot tell how long the arrays are, and would take these tables for small ones.
-    joined = reduce(lambda left, right: left.join(right.hint("merge"), "room"), named)
-    return joined.select("room", F.struct(*sections).alias("report"))
+    return reduce(lambda left, right: left.join(right.hint("merge"), list(keys)), named)
+
+
+def _paged(detail: DataFrame, points_per_page: int) -> DataFrame:
+    """Number the pages from the sizes of the days, so that no month is sorted in one task."""
+    before = F.sum("count").over(Window.partitionBy(*_MONTH).orderBy("day")) - F.col("count")
+    days = detail.groupBy(*_MONTH, "day").count().select("room", "day", before.alias("before"))
+    page = F.floor((F.col("before") + F.col("point_no")) / points_per_page).cast("int")
+    return detail.join(broadcast_if_small(days), ["room", "day"]).withColumn("page", page)
+
+
+def _json(*sections: str) -> Column:
+    return F.to_json(F.struct(*sections), {"ignoreNullFields": "false"})
 
 
-def _record(rows: DataFrame, keys: tuple[str, ...] = ("room",)) -> DataFrame:
+def _record(rows: DataFrame, keys: Sequence[str] = _ROOM) -> DataFrame:
     """The keys, and all other columns as one struct."""
     renamed = rows.withColumnRenamed("abs_hum", "abs")
     fields = [name for name in renamed.columns if name not in keys]
@@ -49,9 +122,10 @@ def _summary(summary: DataFrame) -> DataFrame:
     return summary.withColumns(times | dates)
 
 
-def _weeks(weeks: DataFrame) -> DataFrame:
+def _weeks(weeks: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _periods(
         weeks,
+        keys,
         "week_start",
         day_label("week_start").alias("start"),
         day_label("week_end").alias("end"),
@@ -60,22 +134,22 @@ def _weeks(weeks: DataFrame) -> DataFrame:
     )
 
 
-def _periods(periods: DataFrame, order: str, *bounds: Column) -> DataFrame:
+def _periods(periods: DataFrame, keys: Sequence[str], order: str, *bounds: Column) -> DataFrame:
     extremes = [
         when_label(name).alias(name) if name.endswith("_when") else name for name in EXTREME_COLUMNS
     ]
     record = F.struct(*extremes, *bounds, "label")
-    return packing.pack(periods, ["room"], order, {"periods": record})
+    return packing.pack(periods, keys, order, {"periods": record})
 
 
-def _days(detail: DataFrame) -> DataFrame:
-    days = _record(packing.detail_packed(detail), keys=("room", "day"))
-    return days.groupBy("room").agg(F.map_from_entries(ordered_rows(iso_day("day"), "record")))
+def _days(detail: DataFrame, keys: Sequence[str]) -> DataFrame:
+    days = _record(packing.pack_points(detail, [*keys, "day"]), [*keys, "day"])
+    return days.groupBy(*keys).agg(F.map_from_entries(ordered_rows(iso_day("day"), "record")))
 
 
-def _day_heat_map(grid: DataFrame) -> DataFrame:
-    matrices = packing.day_matrices(pack_hours(grid, ["room", "day"], ["temp"]))
-    return matrices.select("room", F.col("row_labels").alias("days"), _hours(), "z")
+def _day_heat_map(grid: DataFrame, keys: Sequence[str]) -> DataFrame:
+    matrices = packing.day_matrices(pack_hours(grid, [*keys, "day"], ["temp"]), keys)
+    return matrices.select(*keys, F.col("row_labels").alias("days"), _hours(), "z")
 
 
 def _month_heat_map(grid: DataFrame) -> DataFrame:

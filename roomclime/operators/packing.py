@@ -27,15 +27,15 @@ def pack(
     return packed.select(*keys, *[f"rows.{name}" for name in arrays])
 
 
-def hourly_series_packed(hourly: DataFrame) -> DataFrame:
-    """Each room's hourly series in one row, with the hours as text in ``t``."""
+def hourly_series_packed(hourly: DataFrame, keys: Sequence[str] = ("room",)) -> DataFrame:
+    """The hourly series of each room, or finer key, in one row, with the hours as text in ``t``."""
     arrays = {"t": iso_minute("hour_start")} | {name: F.col(name) for name in SERIES_COLUMNS}
-    return pack(hourly, ["room"], "hour_start", arrays)
+    return pack(hourly, keys, "hour_start", arrays)
 
 
-def day_matrices(day_rows: DataFrame) -> DataFrame:
+def day_matrices(day_rows: DataFrame, keys: Sequence[str] = ("room",)) -> DataFrame:
     """Each room's day heat map: ISO dates in ``row_labels``, and 24 values per date in ``z``."""
-    return pack(day_rows, ["room"], "day", {"row_labels": iso_day("day"), "z": F.col("temp")})
+    return pack(day_rows, keys, "day", {"row_labels": iso_day("day"), "z": F.col("temp")})
 
 
 def month_matrices(month_rows: DataFrame) -> DataFrame:
@@ -57,14 +57,15 @@ def detail_packed(detail: DataFrame) -> DataFrame:
     A row cannot be split, and Spark limits it to 2 GB, some 25 million points. For rooms that
     pool so many loggers, use :func:`detail_pages`.
     """
-    return _pack_points(detail, ["room", "day"])
+    return pack_points(detail, ["room", "day"])
 
 
 def detail_pages(detail: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Each room's day in rows of at most ``page_size`` points, numbered from 0 in ``page``."""
     paged = detail.withColumn("page", F.floor(F.col("point_no") / page_size))
-    return _pack_points(paged, ["room", "day", "page"])
+    return pack_points(paged, ["room", "day", "page"])
 
 
-def _pack_points(detail: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pack_points(detail: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The points of each key, which lies within one room and day, as parallel arrays."""
     return pack(detail, keys, "point_no", {name: F.col(name) for name in ("hm", *MEASURES)})

@@ -1,4 +1,10 @@
-"""The report as UTF-8 JSON for the page: one line per room, ``{"room": …, "report": {…}}``."""
+"""The report as UTF-8 JSON for the page, in one of two forms.
+
+- One line per room, ``{"room": …, "report": {…}}``, beside an index of the rooms.
+- One line per room, month and page, in a folder per month, so that no line grows with the history.
+
+Nulls are kept, and text is written as it is, without escapes for accents.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -6,16 +12,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomclime.operators.document import room_reports
-from roomclime.plans.ingest import open_rooms
-from roomclime.plans.report import report_tables
+from roomclime.operators.document import POINTS_PER_PAGE, monthly_reports, room_reports
+from roomclime.operators.ingest import room_index
+from roomclime.plans.ingest import audited_readings, open_rooms
+from roomclime.plans.report import published_tables, report_tables
+from roomclime.session import run_together
 from roomclime.settings import DEFAULT_BAND, DEFAULT_STRIDE, ComfortBand
 from roomclime.sources.csv_files import CsvFiles
 from roomclime.sources.filesystem import literal_path
-from roomclime.sources.scratch import cached
-from roomclime.sources.store import TableStore
+from roomclime.sources.store import Snapshot, TableStore
+
+INDEX = "report_index"
 
 _REPORTS = "room_reports"
+_MONTHLY_REPORTS = "monthly_reports"
 
 
 def export_report(
@@ -30,24 +40,36 @@ def export_report(
 ) -> str:
     """From the rooms' CSV files to their nested reports; returns the folder of JSON files.
 
+    Published with them are ``report_index``, which gives the order of the rooms on the page and
+    names those left out, ``room_sources`` with the fate of each listed file, and ``ingest_audit``.
+
     A room's report is one row, which grows with its file. ``days`` limits the reports to the
     readings from a first to a last day. The other arguments are those of
     :func:`roomclime.plans.refresh.refresh_report`.
     """
-    spark = room_list.sparkSession
-    files = CsvFiles.from_folder(spark, input_dir, time_formats)
-    readings = open_rooms(room_list, files, strict).readings
-    if days is not None:
-        readings = readings.where(F.to_date("ts").between(*days))
-    with cached(readings), report_tables(readings, stride, band) as tables:
-        return export_tables(tables, TableStore(spark, output_dir))
+    spark, store = room_list.sparkSession, TableStore(room_list.sparkSession, output_dir)
+    exports = open_rooms(room_list, CsvFiles.from_folder(spark, input_dir, time_formats), strict)
+    draft = store.draft()
+    in_period = F.lit(True) if days is None else F.to_date("ts").between(*days)
+    with (
+        audited_readings(exports, draft) as readings,
+        report_tables(readings.where(in_period), stride, band) as tables,
+    ):
 
+        def write_reports() -> None:
+            draft.replace(_REPORTS, room_reports(tables), file_format="json")
 
-def export_tables(tables: Mapping[str, DataFrame], store: TableStore) -> str:
-    """Publish the nine tables as JSON in the place of the last export; returns its folder.
+        def write_index() -> None:
+            audit = draft.read("ingest_audit")
+            draft.replace(INDEX, room_index(exports.sources, audit, tables["room_summary"]))
 
-    Nulls are kept, and text is written as it is, without escapes for accents.
-    """
+        run_together(spark, [write_reports, write_index])
+    draft.publish()
+    return export_folder(store)
+
+
+def export_tables(tables: Mapping[str, DataFrame], store: TableStore) -> str:
+    """Publish the nine tables as JSON in the place of the last export; returns its folder."""
     draft = store.draft()
     draft.replace(_REPORTS, room_reports(tables), file_format="json")
     draft.publish()
@@ -67,3 +89,28 @@ def read_export(store: TableStore, report_type: str = "string") -> DataFrame:
     """
     schema = f"room string, report {report_type}"
     return store.spark.read.json(literal_path(export_folder(store)), schema, mode="FAILFAST")
+
+
+def export_by_month(
+    report: Snapshot, store: TableStore, points_per_page: int = POINTS_PER_PAGE
+) -> str:
+    """Export a published report, live or not, month by month; returns the folder of months.
+
+    A page that shows March loads ``month=all`` and ``month=2025-03`` there, and nothing else.
+    See :func:`roomclime.operators.document.monthly_reports` for what the lines hold.
+    """
+    labels = F.to_json(F.struct("room", "month", "page"))
+    line = F.concat(F.left(labels, F.length(labels) - 1), F.lit(',"report":'), "report", F.lit("}"))
+    lines = monthly_reports(published_tables(report), points_per_page)
+    draft = store.draft()
+    draft.partition(_MONTHLY_REPORTS, ["month"])
+    draft.replace(_MONTHLY_REPORTS, lines.select(line.alias("value"), "month"), file_format="text")
+    (folder,) = draft.publish().folders(_MONTHLY_REPORTS)
+    return folder
+
+
+def read_monthly_export(store: TableStore) -> DataFrame:
+    """The export by month, with ``report`` as JSON text. A filter on ``month`` skips files."""
+    line = F.from_json("value", "room string, page int, report string", {"mode": "FAILFAST"})
+    parsed = store.read(_MONTHLY_REPORTS).select("month", line.alias("line"))
+    return parsed.select("line.room", "month", "line.page", "line.report")

@@ -6,7 +6,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomclime.queries import analysis, learning, loading, pages, quality, report
+from roomclime.queries import analysis, learning, loading, pages, publishing, quality, report
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -21,4 +21,4 @@ def queries_in(*modules: ModuleType) -> dict[str, Query]:
     }
 
 
-QUERIES = queries_in(loading, report, pages, quality, analysis, learning)
+QUERIES = queries_in(loading, report, publishing, pages, quality, analysis, learning)

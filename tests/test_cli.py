@@ -102,3 +102,19 @@ def test_query(spark, awkward_dir, tmp_path):
 def test_the_daily_table_can_be_sorted(awkward_dir, capsys):
     assert main(["query", "daily_stats", awkward_dir, "--order-by", "n", "--descending"]) == 0
     assert "Intemperie|2025-03-09" in capsys.readouterr().out.splitlines()[3]
+
+
+def test_export_by_month_and_changes(room_list, folders, store, tmp_path, capsys):
+    assert main(["refresh", room_list, *folders]) == 0
+    assert main(["export-months", store.root, str(tmp_path / "page")]) == 0
+    assert Path(capsys.readouterr().out.strip(), "month=2026-03").is_dir()
+    assert main(["refresh", room_list, *folders, "--stride", "1"]) == 0
+    assert main(["changes", store.root, "1"]) == 0
+    assert rows_of(store.read("report_changes"), "row_key", "change") == [("2026-03-02|1", "added")]
+
+
+def test_store_and_retire_a_history(awkward_dir, store):
+    assert main(["retire", store.root, "2099-01-01"]) == 1
+    assert main(["store", "history", f"{awkward_dir}/readings.parquet", store.root]) == 0
+    assert main(["retire", store.root, "2099-01-01"]) == 0
+    assert store.read("raw_readings").isEmpty() and not store.read("retired_hours").isEmpty()
