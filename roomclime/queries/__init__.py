@@ -2,5 +2,5 @@
 
 :mod:`roomclime.sources.tables` lists the tables. A query only connects them to the operators,
 whose docstrings give the exact rules. Queries that write tables on their way do so in a new
-folder under ``spark.checkpoint.dir``. The folder ``sql`` states the same results for DuckDB.
+folder under ``spark.checkpoint.dir``. The folder ``sql`` restates the results for the tests.
 """
