@@ -6,6 +6,8 @@ Null and empty texts fall at the first stage, and repeated rows at the second; e
 accepts them, as its operator describes. An empty table gives empty stages.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from roomclime.llm.quality import drop_low_quality
 from roomclime.llm.queries import WORD_END_ID, WORD_TOKENIZER, read_corpus_table
 from roomclime.llm.substring_dedup import remove_repeated_windows
 from roomclime.llm.tokenizing import tokenizer_path
+from roomclime.session import build_session
 from roomclime.sources.scratch import written_table
 
 
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean and pack documents for training.")
+    parser.add_argument("tables", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the pieces of the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
