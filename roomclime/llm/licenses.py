@@ -5,7 +5,8 @@ marks, list numbers, copyright lines and equivalent spellings make no difference
 does, so a licence with an added or a missing clause is not mistaken for the original.
 """
 
-import pyarrow as pa
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,8 +55,9 @@ def canonical_digest(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: a ``license_id`` and a ``text`` for each known wording."""
-    license_ids, texts = zip(*known_wordings())
-    return spark.createDataFrame(pa.table({"license_id": license_ids, "text": texts}))
+    pairs = F.from_json(F.lit(json.dumps(known_wordings())), "array<array<string>>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
+    return rows.selectExpr("pair[0] as license_id", "pair[1] as text")
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
