@@ -4,6 +4,7 @@ A run splits all texts by one sampled shingle each, their min-hash, so that simi
 stay together. A bucket that is too large for brute force is split again, in ``1 / threshold`` ways
 on average, so that a pair at the threshold expects to survive in one of them. Runs are repeated
 until such a pair is found with the target recall, even at the greatest depth that was reached.
+Near copies would never part, so a bucket is also done once all but a few texts are near its centre.
 
 Texts are compared here by sketches of their min-hashes, with a wide margin. The search only has to
 connect the texts of each similar pair, so it passes on one edge per text and never lists all pairs.
@@ -12,16 +13,17 @@ connect the texts of each similar pair, so it passes on one edge per text and ne
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomclime.llm.arrays import as_binary, mix, ranges, run_bounds, scaled, sums
+from roomclime.llm.arrays import as_binary, bounds_of, mix, ranges, run_bounds, scaled
 from roomclime.llm.clusters import stars
 from roomclime.llm.shingles import Shingles
 from roomclime.llm.texts import Texts
@@ -30,6 +32,7 @@ from roomclime.sources.scratch import written_table
 
 SKETCH_BYTES = 128
 
+_CENTRE_SAMPLE = 63
 _EDGES = "a long, b long, depth long"
 
 
@@ -45,7 +48,7 @@ class ChosenPaths:
     shingle_words: int = 5
     recall: float = 0.999
     runs_per_pass: int = 40
-    brute_force_texts: int = 64
+    brute_force_texts: int = 128
     task_texts: int = 50_000
 
     def __post_init__(self):
@@ -67,15 +70,36 @@ class ChosenPaths:
 
         return sign(text)
 
+    def likely_pairs(
+        self, signed: DataFrame, with_text: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Edges (``a``, ``b``) that connect the nodes of each similar pair, at the target recall.
+
+        ``signed`` has each ``node`` with its signature for pass 0. Further passes cover only
+        the nodes that went deeper than one pass can vouch for; ``with_text`` fetches their texts.
+        """
+        edges, missed = self.search(signed)
+        if missed <= 1 - self.recall:
+            return edges
+        deep = edges.where(F.col("depth") > self._safe_depth).selectExpr("a as node").distinct()
+        doubtful = with_text(deep if self._safe_depth else signed.select("node"))
+        for pass_number in count(1):
+            signature = self.signature(F.col("text"), pass_number).alias("signature")
+            again = written_table(doubtful.select("node", signature).select("node", "signature.*"))
+            more, missed_again = self.search(again)
+            edges, missed = edges.union(more), missed * missed_again
+            if missed <= (1 - self.recall) / 2:
+                return edges
+
     def search(self, signed: DataFrame) -> tuple[DataFrame, float]:
-        """Edges (``a``, ``b``) between the nodes of likely pairs, and the chance of a miss."""
+        """One pass: its edges, with the ``depth`` that ``a`` reached, and its chance of a miss."""
         sketches = signed.select("node", "sketch")
         paths, depth, found = signed.select("node", F.explode("roots").alias("path")), 1, []
         while paths is not None:
             sizes = paths.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("b"))
             shared = written_table(sizes.where("size > 1"))
             fits = F.col("size") <= self.task_texts
-            members = paths.join(broadcast_if_small(shared.where(fits).select("path")), "path")
+            members = paths.join(shared.where(fits), "path", "left_semi")
             dealt = members.join(sketches, "node").repartition("path")
             in_order = dealt.sortWithinPartitions("path")
             found.append(in_order.mapInArrow(partial(self._search_batches, depth), _EDGES))
@@ -87,7 +111,7 @@ class ChosenPaths:
                 depth += 1
         edges = written_table(reduce(DataFrame.unionByName, found))
         deepest = max(edges.agg(F.max("depth")).first()[0] or 1, depth)
-        return edges.drop("depth"), self.miss_chance(deepest)
+        return edges, self.miss_chance(deepest)
 
     def miss_chance(self, depth: int) -> float:
         """How likely a pass loses a pair at the threshold that has to stay together so deep."""
@@ -111,9 +135,18 @@ class ChosenPaths:
     def _least_agreement(self) -> int:
         return int(np.searchsorted(np.cumsum(self._agreement_chances), (1 - self.recall) / 100))
 
+    @cached_property
+    def _safe_depth(self) -> int:
+        """The depth down to which one pass uses up no more than half the allowed misses."""
+        return sum(self.miss_chance(depth) <= (1 - self.recall) / 2 for depth in range(1, 32))
+
     def _alike(self, sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
-        agreeing = np.bitwise_count((sketches == others).view(np.uint64)).sum(axis=1)
-        return agreeing >= self._least_agreement
+        return _agreement(sketches, others) >= self._least_agreement
+
+    def _central(self, sketches: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """Whether texts are so close to a bucket's centre that splitting would hardly thin them."""
+        least = (self._least_agreement + self.threshold * SKETCH_BYTES) / 2
+        return _agreement(sketches, centres) >= least
 
     def _children(self, paths: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The next paths, and whose they are. A path picks the same tokens for all its texts."""
@@ -129,22 +162,32 @@ class ChosenPaths:
     ) -> tuple[DataFrame, DataFrame]:
         """One step of :meth:`_search_buckets` for buckets that are spread over many tasks."""
 
-        @F.arrow_udf("alike boolean, children array<long>")
-        def step(path: pa.Array, sketch: pa.Array, leading: pa.Array) -> pa.Array:
+        @F.arrow_udf("binary")
+        def centre_of(samples: pa.Array) -> pa.Array:
+            return pa.array([_centre(_matrix(sample.values)).tobytes() for sample in samples])
+
+        @F.arrow_udf("central boolean, children array<long>")
+        def step(path: pa.Array, sketch: pa.Array, centre: pa.Array) -> pa.Array:
             children, rows = self._children(path.to_numpy().view(np.uint64), _matrix(sketch))
             lists = pa.ListArray.from_arrays(run_bounds(rows), children.view(np.int64))
-            alike = self._alike(_matrix(sketch), _matrix(leading))
-            return pa.StructArray.from_arrays([alike, lists], ["alike", "children"])
+            central = self._central(_matrix(sketch), _matrix(centre))
+            return pa.StructArray.from_arrays([central, lists], ["central", "children"])
 
-        leaders = broadcast_if_small(crowded.join(sketches.toDF("b", "leading"), "b"))
-        members = paths.join(leaders, "path").join(sketches, "node")
+        members = paths.join(broadcast_if_small(crowded), "path").join(sketches, "node")
+        sample = members.where(f"node = b OR pmod(xxhash64(node), size) < {_CENTRE_SAMPLE}")
+        centres = sample.groupBy("path").agg(centre_of(F.collect_list("sketch")).alias("centre"))
         stepped = written_table(
-            members.select("path", "node", "b", step("path", "sketch", "leading").alias("step"))
+            members.join(broadcast_if_small(centres), "path").select(
+                "path", "node", "b", step("path", "sketch", "centre").alias("step")
+            )
         )
-        unsettled = broadcast_if_small(stepped.where("NOT step.alike").select("path").distinct())
+        # A few outsiders are simply taken into the crowd, and sorted out by the exact comparison.
+        is_done = F.count_if(~F.col("step.central")) <= self.brute_force_texts
+        verdicts = broadcast_if_small(stepped.groupBy("path").agg(is_done.alias("is_done")))
+        judged = stepped.join(verdicts, "path")
         return (
-            stepped.where("step.alike").selectExpr("node as a", "b"),
-            stepped.join(unsettled, "path").selectExpr("node", "explode(step.children) as path"),
+            judged.where("is_done").selectExpr("node as a", "b"),
+            judged.where("NOT is_done").selectExpr("node", "explode(step.children) as path"),
         )
 
     def _search_batches(
@@ -152,40 +195,57 @@ class ChosenPaths:
     ) -> Iterator[pa.RecordBatch]:
         for members in _whole_buckets(batches):
             paths, nodes = members["path"].to_numpy().view(np.uint64), members["node"].to_numpy()
-            left, right, steps = self._search_buckets(paths, nodes, _matrix(members["sketch"]))
-            a, b = stars(nodes[left], nodes[right])
-            # The first edge is a loop. It stays, so that the depth is reported in any case.
-            needed = (a != b) | (np.arange(len(a)) == 0)
-            reached = np.full(needed.sum(), depth + steps - 1)
-            yield pa.record_batch({"a": a[needed], "b": b[needed], "depth": reached})
+            left, right, splits = self._search_buckets(paths, nodes, _matrix(members["sketch"]))
+            a, b = stars(np.append(nodes, nodes[left]), np.append(nodes, nodes[right]))
+            depths = np.zeros(len(a), np.int64)
+            np.maximum.at(depths, np.searchsorted(a, nodes), depth + splits)
+            needed = (a != b) | (depths > self._safe_depth)
+            yield pa.record_batch({"a": a[needed], "b": b[needed], "depth": depths[needed]})
 
     def _search_buckets(
         self, paths: np.ndarray, nodes: np.ndarray, sketches: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """Edges between rows, and the number of levels that it took to find them.
-
-        Each text is first compared with its bucket's first one. If all are like it, they are all
-        connected and the bucket is done, which ends the recursion for any number of near copies.
-        """
-        rows, edges, steps = np.arange(len(paths)), [], 0
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The two ends of edges between rows, and how often the bucket of each row was split."""
+        rows, edges, splits = np.arange(len(paths)), [], np.zeros(len(paths), np.int64)
         while len(rows):
             order = np.lexsort((nodes[rows], paths))
-            paths, rows, steps = paths[order], rows[order], steps + 1
+            paths, rows = paths[order], rows[order]
             bounds = run_bounds(paths)
             sizes = np.diff(bounds)
-            size, first = np.repeat(sizes, sizes), np.repeat(bounds[:-1], sizes)
-            alike = self._alike(sketches[rows], sketches[rows[first]])
-            edges.append((rows[alike], rows[first[alike]]))
-            unlike = np.flatnonzero(~alike & (size <= self.brute_force_texts))
-            for place in range(1, size[unlike].max(initial=0)):
-                unlike = unlike[size[unlike] > place]
-                left, right = rows[unlike], rows[first[unlike] + place]
-                close = self._alike(sketches[left], sketches[right])
-                edges.append((left[close], right[close]))
-            splits = np.repeat(sums(~alike, bounds) > 0, sizes) & (size > self.brute_force_texts)
-            paths, parents = self._children(paths[splits], sketches[rows[splits]])
-            rows = rows[splits][parents]
-        return *map(np.concatenate, zip(*edges)), steps
+            is_small = sizes <= self.brute_force_texts
+            edges += self._brute_force(rows[np.repeat(is_small, sizes)], sizes[is_small], sketches)
+            is_split = np.zeros(len(rows), bool)
+            for start, stop in zip(bounds[:-1][~is_small], bounds[1:][~is_small]):
+                found = self._around_centre(rows[start:stop], sketches[rows[start:stop]])
+                edges += found
+                is_split[start:stop] = not found
+            splits[rows[is_split]] += 1
+            paths, parents = self._children(paths[is_split], sketches[rows[is_split]])
+            rows = rows[is_split][parents]
+        return *map(np.concatenate, zip(*edges)), splits
+
+    def _brute_force(
+        self, rows: np.ndarray, sizes: np.ndarray, sketches: np.ndarray
+    ) -> list[tuple]:
+        """Edges within many small buckets. Texts that are like the first one need no other edge."""
+        size, first = np.repeat(sizes, sizes), np.repeat(bounds_of(sizes)[:-1], sizes)
+        alike = self._alike(sketches[rows], sketches[rows[first]])
+        edges, unlike = [(rows[alike], rows[first[alike]])], np.flatnonzero(~alike)
+        for place in range(1, size[unlike].max(initial=0)):
+            unlike = unlike[size[unlike] > place]
+            left, right = rows[unlike], rows[first[unlike] + place]
+            close = self._alike(sketches[left], sketches[right])
+            edges.append((left[close], right[close]))
+        return edges
+
+    def _around_centre(self, rows: np.ndarray, sketches: np.ndarray) -> list[tuple]:
+        """Edges within one large bucket, or none if too many of its texts are off its centre."""
+        central = self._central(sketches, _centre(sketches))
+        outsiders = np.flatnonzero(~central)
+        if len(outsiders) > self.brute_force_texts:
+            return []
+        groups = [rows[central], *(rows[self._alike(sketches, sketches[row])] for row in outsiders)]
+        return [(group, np.full_like(group, group[0])) for group in groups]
 
 
 def _signatures(shingles: Shingles, seeds: np.ndarray) -> pa.StructArray:
@@ -201,6 +261,16 @@ def _signatures(shingles: Shingles, seeds: np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, ["sketch", "roots"])
 
 
+def _agreement(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((sketches == others).view(np.uint64)).sum(axis=1)
+
+
+def _centre(sketches: np.ndarray) -> np.ndarray:
+    """In each place the median of some sketches, which is their majority if there is one."""
+    sample = sketches[:: len(sketches) // _CENTRE_SAMPLE or 1]
+    return np.sort(sample, axis=0)[len(sample) // 2]
+
+
 def _matrix(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return Texts.of(sketches).data.reshape(-1, SKETCH_BYTES)
 

@@ -9,7 +9,7 @@
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -89,17 +89,10 @@ def _linked_texts(docs: DataFrame, search: ChosenPaths, task: TaskSize) -> DataF
     """By ``digest``, the texts whose rows have links."""
     ship_library(docs.sparkSession)
     docs = docs.select("doc_id", "text", _digest())
-    numbered = _signed(docs, search, 0).withColumn("node", F.monotonically_increasing_id())
-    texts = written_table(numbered)
-    edges, missed = search.search(texts)
-    likely = [edges]
-    while missed > 1 - search.recall:
-        again = _signed(docs, search, len(likely)).join(texts.select("digest", "node"), "digest")
-        edges, missed_again = search.search(written_table(again))
-        likely, missed = [*likely, edges], missed * missed_again
-
-    texts = texts.select("node", "digest", "first_id", "copies")
-    near = components(reduce(DataFrame.union, likely), task.edges)
+    signed = written_table(_signed(docs, search))
+    texts = signed.select("node", "digest", "first_id", "copies")
+    likely = search.likely_pairs(signed, lambda nodes: _with_text(docs, texts.join(nodes, "node")))
+    near = components(likely, task.edges)
     links = written_table(_exact_links(_with_text(docs, texts.join(near, "node")), search, task))
     outside = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("outside"))
     linked = (
@@ -119,13 +112,14 @@ def _linked_texts(docs: DataFrame, search: ChosenPaths, task: TaskSize) -> DataF
     )
 
 
-def _signed(docs: DataFrame, search: ChosenPaths, pass_number: int) -> DataFrame:
-    """One row per distinct text with words."""
+def _signed(docs: DataFrame, search: ChosenPaths) -> DataFrame:
+    """One numbered ``node`` per distinct text with words."""
     return (
         docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-        .withColumn("signature", search.signature(F.col("text"), pass_number))
+        .withColumn("signature", search.signature(F.col("text"), 0))
         .groupBy("digest", "signature.sketch", "signature.roots")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
 
 
@@ -133,7 +127,7 @@ def _with_text(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Fetch each member's text from one of its rows."""
     members = broadcast_if_small(members.withColumnRenamed("digest", "wanted"))
     is_its_row = F.expr("digest = wanted AND doc_id <=> first_id")
-    fetched = docs.join(members, is_its_row).select("component", "node", "copies", "text")
+    fetched = docs.join(members, is_its_row).drop("doc_id", "digest", "wanted", "first_id")
     return written_table(fetched.dropDuplicates(["node"]))
 
 

@@ -90,6 +90,20 @@ def test_passes_are_repeated_until_the_target_recall(spark, monkeypatch):
     assert [missed for _, missed in passes] == pytest.approx([0.2**3] * 2, rel=0.01)
 
 
+def test_only_texts_from_deep_buckets_are_searched_again(spark, monkeypatch):
+    def counted(self, signed):
+        sizes.append(signed.count())
+        return search(self, signed)
+
+    sizes, search, chance = [], ChosenPaths.search, random.Random(0)
+    monkeypatch.setattr(ChosenPaths, "search", counted)
+    passage = prose(chance, 70)
+    texts = [passage + prose(chance, chance.randrange(5, 60)) for _ in range(300)]
+    texts += [prose(chance, 30) for _ in range(700)]
+    check(spark, list(enumerate(texts)), ChosenPaths(runs_per_pass=20, brute_force_texts=2))
+    assert sizes[0] == 1000 and 0 < max(sizes[1:]) <= 300
+
+
 def test_null_and_repeated_ids_and_texts_without_words(spark):
     rows = [(None, "a b"), (4, "a  b"), (4, "a  b"), (None, "c"), (None, "c"), (5, None), (6, None)]
     docs = corpora.with_clashing_columns(documents(spark, [*rows, (4, "b a"), (7, " "), (8, " ")]))
