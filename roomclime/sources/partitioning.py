@@ -5,7 +5,8 @@ Two session settings fix the folders when such a table is written whole:
 ``spark.roomclime.partitionPeriod``
     The ``day``, ``week``, ``month`` or ``year`` that one folder spans.
 ``spark.roomclime.roomBuckets``
-    The number of folders over which the rooms of a period are hashed.
+    The number of folders over which the rooms of a period are hashed. Unless it is set, it grows
+    with the session's shuffle partitions, as these are sized to the data.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomclime.functions.calendar import period_start
+from roomclime.session import SHUFFLE_PARTITIONS
 
 PARTITION_PERIOD = "spark.roomclime.partitionPeriod"
 ROOM_BUCKETS = "spark.roomclime.roomBuckets"
@@ -35,7 +37,8 @@ class Level:
         """The level that suits a column of these rows, under the session's settings."""
         settings = rows.sparkSession.conf
         if column == "room":
-            return cls(column, buckets=int(settings.get(ROOM_BUCKETS, "4")))
+            usual = max(4, int(settings.get(SHUFFLE_PARTITIONS)) // 50)
+            return cls(column, buckets=int(settings.get(ROOM_BUCKETS, str(usual))))
         if dict(rows.dtypes)[column] in ("date", "timestamp_ntz"):
             return cls(column, period=settings.get(PARTITION_PERIOD, "month"))
         return cls(column)
@@ -66,11 +69,18 @@ def arranged(rows: DataFrame, levels: Sequence[Level]) -> DataFrame:
 def in_folders_of(rows: DataFrame, levels: Sequence[Level], wanted: DataFrame) -> DataFrame:
     """The rows of the folders in which a wanted row would lie. Spark opens no other file.
 
-    Only folder names are collected, whose number the calendar and the buckets bound.
+    Within those, it skips the row groups before the first wanted time and after the last. Only
+    folder names are collected, whose number the calendar and the buckets bound.
     """
     known = [level for level in levels if level.column in wanted.columns]
     if not known:
         return rows
-    folders = wanted.select(F.concat_ws("/", *[level.value for level in known])).distinct()
-    stored_in = F.concat_ws("/", *[level.name for level in known])
-    return rows.where(stored_in.isin([folder for (folder,) in folders.collect()]))
+    times = [level.column for level in known if level.period]
+    folders, *spans = wanted.agg(
+        F.collect_set(F.concat_ws("/", *[level.value for level in known])),
+        *[F.array(F.min(time), F.max(time)).cast("array<string>") for time in times],
+    ).first()
+    for time, span in zip(times, spans):
+        first, last = (F.lit(end).cast(rows.schema[time].dataType) for end in span)
+        rows = rows.where(F.col(time).between(first, last))
+    return rows.where(F.concat_ws("/", *[level.name for level in known]).isin(folders))
