@@ -111,6 +111,7 @@ def export_by_month(
 
 def read_monthly_export(store: TableStore) -> DataFrame:
     """The export by month, with ``report`` as JSON text. A filter on ``month`` skips files."""
-    line = F.from_json("value", "room string, page int, report string", {"mode": "FAILFAST"})
-    parsed = store.read(_MONTHLY_REPORTS).select("month", line.alias("line"))
-    return parsed.select("line.room", "month", "line.page", "line.report")
+    (folder,) = store.snapshot().folders(_MONTHLY_REPORTS)
+    schema = "room string, month string, page int, report string"
+    lines = store.spark.read.json(literal_path(folder), schema, mode="FAILFAST")
+    return lines.select("room", "month", "page", "report")
