@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roomclime.llm.arrays import mix, ranges, run_bounds, scaled, sums, tally
 from roomclime.llm.bloom import MAX_LEVEL, LogFrequencyFilter, build_slice
-from roomclime.llm.parcels import deliver, pack, parcel_schema, senders, unpack
+from roomclime.llm.parcels import dealt_evenly, deliver, pack, parcel_schema, senders, unpack
 from roomclime.llm.shards import SHARD_BYTES, Shards, schema_with, table_with
 from roomclime.llm.texts import Texts
 from roomclime.sources.scratch import written_table
@@ -27,7 +27,7 @@ from roomclime.sources.workers import ship_library
 BROADCAST_FILTER_BYTES = 96 * 2**20
 
 _END = 0
-_SLICES = "slice long, bits binary, n_distinct long, n_total long"
+_SLICES = "slice int, bits binary, n_distinct long, n_total long"
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,8 @@ def train_model(
     counts = docs.select("text").mapInArrow(
         partial(_count_ngrams, keys, shard_bytes), parcel_schema("keys", "counts")
     )
-    slices = written_table(deliver(counts, partial(_store_counts, keys, form), _SLICES))
+    store = partial(_store_counts, keys, form)
+    slices = written_table(deliver(counts, keys.n_slices, store, _SLICES))
     of_words = F.col("slice") < keys.slices_per_order
     totals = slices.agg(
         F.sum(F.octet_length("bits")),
@@ -139,7 +140,7 @@ def unigram_baseline(
     marked = docs.select(others, "doc_id", "text", is_training.alias("trains"))
     shards = Shards.of(marked.fillna({"trains": False}), shard_bytes)
     asked = shards.map(partial(_count_words, shards.count), parcel_schema("words", "counts"))
-    totals = deliver(asked, _total_words, parcel_schema("totals"))
+    totals = deliver(asked, shards.count, _total_words, parcel_schema("totals"))
     schema = schema_with(
         marked.select("doc", "trains"),
         "n_tokens long, n_known long, log_counts double, share double",
@@ -176,6 +177,10 @@ class _Keys:
     order: int
     slices_per_order: int
 
+    @property
+    def n_slices(self) -> int:
+        return self.order * self.slices_per_order
+
     def ending_at(
         self, tokens: np.ndarray, bounds: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -249,8 +254,8 @@ def _store_counts(keys: _Keys, form: Ngrams, number: int, parcels: pa.Table) ->
     least = form.least_counts(number // keys.slices_per_order + 1)[:MAX_LEVEL]
     distinct = entries[bounds[:-1]] >> 32 | np.uint64(number << 32)
     bits = build_slice(distinct, np.searchsorted(least, counts, "right"), form.bits_per_item)
-    row = {"slice": number, "bits": bits, "n_distinct": len(counts), "n_total": counts.sum()}
-    return pa.Table.from_pylist([row])
+    sizes = {"n_distinct": len(counts), "n_total": counts.sum()}
+    return pa.Table.from_pylist([{"slice": np.int32(number), "bits": bits} | sizes])
 
 
 def _score_by_shuffle(docs: DataFrame, slices: DataFrame, reader: _Reader) -> DataFrame:
@@ -273,7 +278,8 @@ def _score_by_shuffle(docs: DataFrame, slices: DataFrame, reader: _Reader) -> Da
 
     shards, schema = Shards.of(docs), schema_with(docs, "score double")
     asked = shards.map(ask, parcel_schema("keys"))
-    meeting = slices.groupBy("slice").cogroup(asked.groupBy("address"))
+    held = dealt_evenly(slices, "slice", reader.keys.n_slices)
+    meeting = held.cogroup(dealt_evenly(asked, "address", reader.keys.n_slices))
     return shards.map_with(meeting.applyInArrow(probe, parcel_schema("levels")), score, schema)
 
 

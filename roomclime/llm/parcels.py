@@ -11,15 +11,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from roomclime.llm.arrays import as_binary, run_bounds
 from roomclime.llm.texts import Texts
+from roomclime.session import SHUFFLE_PARTITIONS
+
+# Tasks are added beyond the session's shuffle partitions, so that none gets many more than these.
+_GROUPS_PER_TASK = 32
 
 
 def parcel_schema(*contents: str) -> str:
     """The schema of parcels with these arrays."""
-    return ", ".join(["address long", "sender long", *(f"{name} binary" for name in contents)])
+    return ", ".join(["address int", "sender long", *(f"{name} binary" for name in contents)])
 
 
 def pack(addresses: np.ndarray, sender: int, **contents: np.ndarray) -> pa.Table:
@@ -29,7 +33,7 @@ def pack(addresses: np.ndarray, sender: int, **contents: np.ndarray) -> pa.Table
         addresses, contents = addresses[order], {k: v[order] for k, v in contents.items()}
     bounds = run_bounds(addresses)
     labels = {
-        "address": addresses[bounds[:-1]].astype(np.int64),
+        "address": addresses[bounds[:-1]].astype(np.int32),
         "sender": np.full(len(bounds) - 1, sender, np.int64),
     }
     return pa.table(labels | {name: as_binary(values, bounds) for name, values in contents.items()})
@@ -46,12 +50,22 @@ def senders(parcels: pa.Table, content: str, dtype: DTypeLike) -> np.ndarray:
     return np.repeat(parcels["sender"].to_numpy(), counts)
 
 
+def dealt_evenly(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a ``number`` below ``count``, giving each task equally many groups.
+
+    The groups are large and of one size. Hashing would give some task five times its share.
+    """
+    usual = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    n_tasks = max(min(count, usual), count // _GROUPS_PER_TASK)
+    return rows.repartitionById(n_tasks, number).groupBy(number)
+
+
 def deliver(
-    parcels: DataFrame, receive: Callable[[int, pa.Table], pa.Table], schema: str
+    parcels: DataFrame, n_addresses: int, receive: Callable[[int, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Call ``receive`` with each address and its parcels, in the order of their senders."""
 
     def open_at(address, arrived):
         return receive(address[0].as_py(), arrived.sort_by("sender"))
 
-    return parcels.groupBy("address").applyInArrow(open_at, schema)
+    return dealt_evenly(parcels, "address", n_addresses).applyInArrow(open_at, schema)

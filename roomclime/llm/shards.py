@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roomclime.llm.arrays import run_bounds, scaled
+from roomclime.llm.parcels import dealt_evenly
 from roomclime.llm.texts import Texts
 from roomclime.sources.scratch import written_table
 from roomclime.sources.workers import ship_library
@@ -51,7 +52,7 @@ class Shards:
         shared_cuts = docs.sparkSession.sparkContext.broadcast(cuts)
         # As one struct, since mapInArrow takes a dot in a column's name for a field access.
         blocks = docs.select(F.struct("*").alias("doc")).mapInArrow(
-            lambda batches: _dealt(batches, shared_cuts), "shard long, block binary"
+            lambda batches: _dealt(batches, shared_cuts), "shard int, block binary"
         )
         return cls(blocks, len(cuts) + 1, n_bytes)
 
@@ -61,7 +62,7 @@ class Shards:
         def open_shard(shard, blocks):
             return work(shard[0].as_py(), _documents(blocks))
 
-        return self.blocks.groupBy("shard").applyInArrow(open_shard, schema)
+        return dealt_evenly(self.blocks, "shard", self.count).applyInArrow(open_shard, schema)
 
     def map_with(
         self,
@@ -74,7 +75,8 @@ class Shards:
         def open_shard(shard, blocks, arrived):
             return work(shard[0].as_py(), _documents(blocks), arrived.sort_by("sender"))
 
-        together = self.blocks.groupBy("shard").cogroup(parcels.groupBy("address"))
+        shards = dealt_evenly(self.blocks, "shard", self.count)
+        together = shards.cogroup(dealt_evenly(parcels, "address", self.count))
         return together.applyInArrow(open_shard, schema)
 
 
@@ -128,7 +130,7 @@ def _dealt(batches: Iterator[pa.RecordBatch], cuts: Broadcast) -> Iterator[pa.Re
         batch = pa.RecordBatch.from_struct_array(wrapped["doc"])
         ids, hashes = _sort_keys(batch)
         first, last = (np.searchsorted(cuts.value, ids, side) for side in ("left", "right"))
-        shards = first + scaled(hashes, last - first + 1)
+        shards = (first + scaled(hashes, last - first + 1)).astype(np.int32)
         order = np.argsort(shards, kind="stable")
         for start, stop in pairwise(run_bounds(shards[order])):
             block = pa.BufferOutputStream()

@@ -103,7 +103,7 @@ class _Level:
             offers = shards.map(self.offer, parcel_schema("keys"))
         else:
             offers = shards.map_with(of_shorter, self.offer, parcel_schema("keys"))
-        return deliver(offers, self.reply, parcel_schema("keys", "is_first"))
+        return deliver(offers, self.n_buckets, self.reply, parcel_schema("keys", "is_first"))
 
     def offer(self, shard: int, docs: pa.Table, replies: pa.Table | None = None) -> pa.Table:
         """A shard's candidates. Those that it holds several times are sent twice."""

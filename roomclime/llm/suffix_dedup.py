@@ -73,9 +73,9 @@ def remove_repeated_strings(
         partial(_deal_suffixes, windows, splitters), parcel_schema("contexts", "data")
     )
     findings = deliver(
-        suffixes, partial(_sort_bucket, windows, splitters), parcel_schema("findings")
+        suffixes, shards.count, partial(_sort_bucket, windows, splitters), parcel_schema("findings")
     )
-    spans = deliver(findings, _compare_across_buckets, parcel_schema("starts", "stops"))
+    spans = deliver(findings, shards.count, _compare_across, parcel_schema("starts", "stops"))
     schema = schema_with(docs, _RESULTS)
 
     def cut_shard(_: int, rows: pa.Table, repeats: pa.Table) -> pa.Table:
@@ -303,7 +303,7 @@ def _agreement_with_previous(rows: np.ndarray) -> np.ndarray:
     return np.concatenate([[-1], _agreement(rows[1:], rows[:-1])])[: len(rows)]
 
 
-def _compare_across_buckets(address: int, parcels: pa.Table) -> pa.Table:
+def _compare_across(address: int, parcels: pa.Table) -> pa.Table:
     findings = unpack(parcels, "findings", _FINDING)
     is_repeat = findings["digest"] == b""
     is_repeat[~is_repeat] = arrays.is_repeated(findings["digest"][~is_repeat])

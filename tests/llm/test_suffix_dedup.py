@@ -60,10 +60,10 @@ def test_a_repeat_needs_its_full_length_and_never_crosses_texts(spark):
 
 
 def test_a_passage_in_every_document_overloads_no_bucket(spark, monkeypatch):
-    def measured(parcels, receive, schema):
+    def measured(parcels, *others):
         if "contexts" in parcels.columns:
             sizes.extend(rows_of(parcels.groupBy("address").agg(F.sum(F.length("contexts")))))
-        return deliver(parcels, receive, schema)
+        return deliver(parcels, *others)
 
     sizes, chance = [], random.Random(0)
     monkeypatch.setattr(suffix_dedup, "deliver", measured)
