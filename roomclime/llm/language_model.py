@@ -7,7 +7,7 @@ then one end mark. The end mark is also the context in which a text begins.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,6 +28,7 @@ BROADCAST_FILTER_BYTES = 96 * 2**20
 
 _END = 0
 _SLICES = "slice int, bits binary, n_distinct long, n_total long"
+_BASELINE = ("n_tokens", "n_known", "train_tokens", "base_score")
 
 
 @dataclass(frozen=True)
@@ -126,6 +127,17 @@ def score_documents(
     return docs.withColumn("score", score("text"))
 
 
+def evaluate_model(docs: DataFrame, model: LanguageModel, is_training: Column) -> DataFrame:
+    """The :func:`unigram_baseline` of each row, with the model's ``score`` beside it."""
+    # In one pass, each task would need two Python processes, and each of these the filter.
+    name = F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("name")
+    others = F.struct("*").dropFields("text").alias("doc")
+    named = docs.select(others, "doc_id", "text", name, is_training.alias("trains"))
+    scores = score_documents(named, model).groupBy("name").agg(F.max("score").alias("score"))
+    baseline = unigram_baseline(named, F.col("trains"))
+    return _unwrapped(baseline.join(scores, "name"), [*_BASELINE, "score"])
+
+
 def unigram_baseline(
     docs: DataFrame, is_training: Column, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -155,13 +167,16 @@ def unigram_baseline(
     n_tokens, n_distinct = (round(size or 0) for size in sizes)
     log_total = math.log10(n_tokens + 0.5 * (n_distinct + 1))
     results = {
-        "n_tokens": F.col("n_tokens"),
-        "n_known": F.col("n_known"),
         "train_tokens": F.lit(n_tokens).cast("long"),
         "base_score": F.col("log_counts") - F.col("n_tokens") * log_total,
     }
-    kept = {name: F.col("doc").getField(name) for name in docs.drop("text", *results).columns}
-    return summed.select(*[column.alias(name) for name, column in (kept | results).items()])
+    return _unwrapped(summed.withColumns(results), _BASELINE)
+
+
+def _unwrapped(rows: DataFrame, results: Sequence[str]) -> DataFrame:
+    """The fields of ``doc``, and the results in the place of those that share their names."""
+    kept = rows.select("doc.*").drop(*results).columns
+    return rows.select(*[F.col("doc").getField(name).alias(name) for name in kept], *results)
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:

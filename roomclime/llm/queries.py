@@ -94,10 +94,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir).withColumn("held_out", fold.eqNullSafe(1))
     is_training = ~F.col("held_out")
     model = language_model.train_model(docs.where(is_training))
-    scored = language_model.score_documents(docs, model)
-    return language_model.unigram_baseline(scored, is_training).select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
-    )
+    return language_model.evaluate_model(docs, model, is_training)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from roomclime.llm import queries
 from roomclime.llm.bloom import LogFrequencyFilter, build_slice
-from roomclime.llm.language_model import Ngrams, score_documents, train_model, unigram_baseline
+from roomclime.llm.language_model import (
+    Ngrams,
+    evaluate_model,
+    score_documents,
+    train_model,
+    unigram_baseline,
+)
 from tests.llm import corpora
 from tests.llm.corpora import documents
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -116,7 +122,9 @@ def test_further_columns_and_empty_tables(spark):
     scored = score_documents(docs, untrained)
     corpora.assert_passed_through(scored, "score")
     corpora.assert_passed_through(unigram_baseline(docs, F.lit(False)), "n_tokens")
-    assert rows_of(scored, "score") == [(0.0,), (0.0,)]
+    evaluated = evaluate_model(docs.union(docs), untrained, F.lit(False))
+    corpora.assert_passed_through(evaluated, "n_tokens", "score")
+    assert rows_of(evaluated, "doc_id", "score") == [(None, 0.0)] * 2 + [(1, 0.0)] * 2
     assert unigram_baseline(scored.limit(0), F.lit(True)).collect() == []
 
 
