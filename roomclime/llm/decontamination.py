@@ -53,7 +53,9 @@ def find_contamination(
     - ``contaminated``: whether any word is hit.
 
     Null and empty texts and items have no words. An item without an id contaminates, but is not
-    listed. Each row is searched alone and whole, so repeated rows get equal results.
+    listed, and repeated items count once. Each row is searched alone, however long its text and
+    whatever its id, so repeated rows get equal results and an empty table none. An empty benchmark
+    contaminates nothing. Other columns pass through.
     """
     searched = _searched(docs, benchmark, window, block_bytes)
     results = [*searched.select("found.*").columns, "contaminated"]

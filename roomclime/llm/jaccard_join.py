@@ -49,7 +49,8 @@ def similarity_classes(
 
     A text shorter than a shingle is one shingle. A null text, or one without words, has no links
     and is a class by itself. Repeated rows are copies. A null id names a class only if all its ids
-    are null. Further columns are ignored.
+    are null. Long texts are compared whole, a similarity that ties with the threshold is a link,
+    further columns are ignored, and an empty table gives an empty one.
     """
     linked = _linked_texts(docs, search, task)
     rows = docs.select("doc_id", _digest())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from roomclime.llm.arrays import mix, ranges, run_bounds, scaled, sums, tally
 from roomclime.llm.bloom import MAX_LEVEL, LogFrequencyFilter, build_slice
 from roomclime.llm.parcels import dealt_evenly, deliver, pack, parcel_schema, senders, unpack
-from roomclime.llm.shards import SHARD_BYTES, Shards, schema_with, table_with
+from roomclime.llm.shards import Shards, schema_with, shard_size, table_with
 from roomclime.llm.texts import Texts
 from roomclime.sources.scratch import written_table
 from roomclime.sources.workers import ship_library
@@ -78,14 +78,16 @@ class LanguageModel:
 
 
 def train_model(
-    docs: DataFrame, form: Ngrams = Ngrams(), shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, form: Ngrams = Ngrams(), shard_bytes: int | None = None
 ) -> LanguageModel:
     """Count the n-grams of every ``text``, and store their quantised counts.
 
     Each task sums its own counts first, so a frequent n-gram is no larger than a rare one.
-    A null or empty text is one end mark, and repeated rows count as often as they occur.
+    A null or empty text is one end mark, a long one counts whole, and repeated rows count as often
+    as they occur. Other columns are ignored, and an empty table gives a model without counts.
     """
     ship_library(docs.sparkSession)
+    shard_bytes = shard_size(docs.sparkSession, shard_bytes)
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     keys = _Keys(form.order, n_bytes // shard_bytes + 1)
     counts = docs.select("text").mapInArrow(
@@ -112,7 +114,8 @@ def score_documents(
 
     A filter of up to ``broadcast_bytes`` goes to the workers, and no document moves. With a larger
     one the probes travel to its slices instead, with the same result. A null or empty text scores
-    as an end mark alone. Scores are finite, even from a model of no documents.
+    as an end mark alone. Scores are finite, even from a model of no documents. They depend on the
+    text alone, not on its id or its repeats. Other columns pass through; no rows give no rows.
     """
     reader = model.reader
     if model.n_bytes > broadcast_bytes:
@@ -128,7 +131,11 @@ def score_documents(
 
 
 def evaluate_model(docs: DataFrame, model: LanguageModel, is_training: Column) -> DataFrame:
-    """The :func:`unigram_baseline` of each row, with the model's ``score`` beside it."""
+    """The :func:`unigram_baseline` of each row, with the model's ``score`` beside it.
+
+    Every row gives one, also if it is repeated or its id or text is null. Columns other than
+    ``text`` pass through, unless they have a result's name.
+    """
     # In one pass, each task would need two Python processes, and each of these the filter.
     name = F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("name")
     others = F.struct("*").dropFields("text").alias("doc")
@@ -139,7 +146,7 @@ def evaluate_model(docs: DataFrame, model: LanguageModel, is_training: Column) -
 
 
 def unigram_baseline(
-    docs: DataFrame, is_training: Column, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, is_training: Column, shard_bytes: int | None = None
 ) -> DataFrame:
     """Replace ``text`` by its score under exact word counts, to judge a model against.
 

@@ -68,8 +68,9 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     is listed under several ids gives them all in ``licenses``, and the first as ``text_license``.
 
     Rows that agree in id and text are reported once, and ``n_rows`` counts them; a null id is an id
-    like any other. Null and empty texts match nothing, long ones are digested whole, and further
-    columns are ignored. ``catalogue`` has the columns of :func:`known_licenses`.
+    like any other. Null and empty texts match nothing, long ones are digested whole, further
+    columns are ignored, and an empty table gives an empty one. ``catalogue`` has the columns of
+    :func:`known_licenses`, which is its default.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
     digests = (

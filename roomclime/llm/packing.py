@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomclime.llm.arrays import bounds_of, owners, ranges
-from roomclime.llm.shards import SHARD_BYTES, Shards, with_running_total
+from roomclime.llm.shards import Shards, with_running_total
 from roomclime.llm.texts import Texts
 from roomclime.llm.tokenizing import Encoded, Encoder, checksums, encoder_for, share_tokenizer
 from roomclime.operators.skew import broadcast_if_small
@@ -52,7 +52,7 @@ def pack_documents(
     end_id: int,
     packing: Packing = Packing(),
     with_ids: bool = True,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """One row per piece of a document in a sequence. Every token lies in exactly one piece.
 
@@ -62,7 +62,8 @@ def pack_documents(
 
     Each document ends in ``end_id``, so a null or empty text is a piece of one token, and a long
     one fills as many sequences as it needs. Rows with a null or repeated id are packed like any
-    other, and further columns are ignored. The result does not depend on the partitioning.
+    other, and further columns are ignored. A null id comes first, and equal ids go by a hash of the
+    text, so the result does not depend on the partitioning. An empty table gives no pieces.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
 

@@ -80,8 +80,10 @@ def assess_quality(
     Words are separated by ASCII white space. The counts are ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_stop_words``, ``n_lines`` (with a word), ``n_dup_lines`` (equal to an earlier
     one) and ``n_repeat_words`` (in a run of five words that the text holds more than once).
-    All are 0 for a null or empty text. Each row is judged alone and whole, without a shuffle, and
-    input columns of these names are replaced.
+    All are 0 for a null or empty text, which the default rules therefore reject.
+
+    Each row is judged alone, however long its text and whatever its id, so repeated rows get equal
+    verdicts and an empty table none. Other columns pass through, unless they have a result's name.
     """
     # A generator is evaluated once, whereas Spark copies a column into each filter on it.
     results = F.inline(F.array(_verdict(F.col("text"), rules, stop_words)))

@@ -14,9 +14,9 @@ from roomclime.llm.packing import pack_documents
 from roomclime.llm.quality import BASE_RULES, assess_quality
 from roomclime.llm.substring_dedup import remove_repeated_windows
 from roomclime.llm.suffix_dedup import remove_repeated_strings
+from roomclime.llm.tables import read_corpus_table
 from roomclime.llm.token_counts import count_tokens
 from roomclime.llm.tokenizing import tokenizer_path
-from roomclime.sources.filesystem import literal_path
 from roomclime.sources.scratch import new_folder
 
 # The tokenizer files, in the folder that TOKENIZER_DIR names, and the id that ends a document.
@@ -24,11 +24,6 @@ BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 0
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """``documents`` or ``benchmark``, with whatever columns the files have."""
-    return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
-
-
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all strings of 400 bytes that occur twice are removed."""
     return remove_repeated_strings(_texts(spark, data_dir)).select(

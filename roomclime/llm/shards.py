@@ -3,6 +3,9 @@
 A shard fits a task's memory. Within the corpus, "shard and position" names a byte or a word more
 compactly than a ``doc_id`` does, and stays unambiguous when ids are null or repeated. The dealing
 depends on the rows alone, so a task that is run again sees the same shard.
+
+The session setting ``spark.roomclime.shardBytes`` gives the text per shard. A task needs about 25
+times that in memory. Every shard may write to every other, so for tens of terabytes use 128 MB.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,7 +28,7 @@ from roomclime.llm.texts import Texts
 from roomclime.sources.scratch import written_table
 from roomclime.sources.workers import ship_library
 
-SHARD_BYTES = 8 * 2**20
+SHARD_BYTES = "spark.roomclime.shardBytes"
 
 # The first id of every shard is broadcast, so their number is bounded. Beyond it, shards grow.
 MAX_SHARDS = 2**24
@@ -33,6 +36,11 @@ MAX_SHARDS = 2**24
 LOWEST_ID = -(2**63)
 
 
+def shard_size(spark: SparkSession, shard_bytes: int | None = None) -> int:
+    """The bytes of text per shard: those given, or else the session's."""
+    return shard_bytes or int(spark.conf.get(SHARD_BYTES, str(8 * 2**20)))
+
+
 @dataclass(frozen=True)
 class Shards:
     """``blocks`` holds each ``shard`` as compressed Arrow tables; ``n_bytes`` is all the text.
@@ -45,10 +53,10 @@ class Shards:
     n_bytes: int
 
     @classmethod
-    def of(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
+    def of(cls, docs: DataFrame, shard_bytes: int | None = None) -> Shards:
         """Measure the documents now, and deal them when a result is computed."""
         ship_library(docs.sparkSession)
-        cuts, n_bytes = _shard_cuts(docs, shard_bytes)
+        cuts, n_bytes = _shard_cuts(docs, shard_size(docs.sparkSession, shard_bytes))
         shared_cuts = docs.sparkSession.sparkContext.broadcast(cuts)
         # As one struct, since mapInArrow takes a dot in a column's name for a field access.
         blocks = docs.select(F.struct("*").alias("doc")).mapInArrow(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roomclime.llm.arrays import KeyIndex, covered, owners, run_bounds, scaled, sums, tally
 from roomclime.llm.parcels import deliver, pack, parcel_schema, senders, unpack
-from roomclime.llm.shards import SHARD_BYTES, Shards, schema_with, table_with
+from roomclime.llm.shards import Shards, schema_with, table_with
 from roomclime.llm.texts import Texts, Words
 from roomclime.sources.scratch import written_table
 
@@ -28,7 +28,7 @@ _SHARDS_PER_BUCKET = 2
 
 
 def remove_repeated_windows(
-    docs: DataFrame, window: int = 20, first_length: int = 5, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, window: int = 20, first_length: int = 5, shard_bytes: int | None = None
 ) -> DataFrame:
     """Cut from ``text`` every run of ``window`` words that also starts earlier in the corpus.
 
@@ -36,8 +36,12 @@ def remove_repeated_windows(
     input. Words are separated by ASCII white space, and a removed word takes the white space after
     it along. Adds ``n_words``, as they were, and ``n_removed``, replacing columns of these names.
 
-    Null, empty and short texts stay as they are. Of repeated rows one keeps its words. Windows of
-    ``first_length`` words are compared first, which affects the cost but not the result.
+    Null, empty and short texts stay as they are, and long ones are searched whole. A null id comes
+    first and equal ids go by a hash of the text, so of repeated rows one keeps its words. Other
+    columns pass through, and an empty table gives an empty one.
+
+    Doubling starts at ``first_length`` words, which affects the cost but not the result. It ends at
+    ``window``, as longer repeats consist of such windows; :func:`repeat_profile` goes further.
     """
     if min(window, first_length) < 1:
         raise ValueError("window and first_length must be at least 1")
@@ -56,7 +60,7 @@ def remove_repeated_windows(
 
 
 def repeat_profile(
-    docs: DataFrame, first_length: int = 5, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, first_length: int = 5, shard_bytes: int | None = None
 ) -> DataFrame:
     """For each ``length``, doubling until none is left, the ``n_repeated`` windows of the corpus.
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 
 from roomclime.llm import arrays
 from roomclime.llm.parcels import deliver, pack, parcel_schema, senders, unpack
-from roomclime.llm.shards import SHARD_BYTES, Shards, schema_with, table_with, with_running_total
+from roomclime.llm.shards import Shards, schema_with, table_with, with_running_total
 from roomclime.llm.suffix_sorting import multikey_quicksort
 from roomclime.llm.texts import Texts
 from roomclime.sources.scratch import written_table
@@ -54,7 +54,7 @@ _RESULTS = "n_bytes long, n_removed long, spans array<struct<start: long, stop:
 
 
 def remove_repeated_strings(
-    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, min_bytes: int = 400, shard_bytes: int | None = None
 ) -> DataFrame:
     """Find each byte in a string of ``min_bytes`` that also starts anywhere else in the corpus.
 
@@ -62,8 +62,9 @@ def remove_repeated_strings(
     crosses texts. Adds ``n_bytes``, ``n_removed``, the removed ``spans`` and the ``kept`` bytes,
     which are binary since a span may end inside a character. Columns of these names are replaced.
 
-    Null, empty and short texts lose nothing. Repeated rows repeat each other, and ``doc_id`` has no
-    bearing on the result.
+    Null, empty and short texts lose nothing, and long ones are searched whole. Repeated rows repeat
+    each other; ``doc_id``, null or not, has no bearing on the result. Other columns pass through,
+    and an empty table gives an empty one.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")

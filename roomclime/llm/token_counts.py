@@ -22,8 +22,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
     """Add ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens).
 
     The counts are those of the ``tokenizers`` library without added special tokens; the string of
-    a special token inside a text is that one token. Null and empty texts count 0. Each row is
-    counted alone and whole, without a shuffle, and input columns of these names are replaced.
+    a special token inside a text is that one token. Null and empty texts count 0.
+
+    Each row is counted alone, however long its text and whatever its id, so repeated rows get equal
+    counts and an empty table none. Other columns pass through, unless they have one of these names.
     """
     spark = docs.sparkSession
     definition = share_tokenizer(spark, tokenizer_file)

@@ -23,15 +23,13 @@ from pyspark.sql import functions as F
 
 from roomclime.llm.arrays import bounds_of, ranges
 from roomclime.llm.seekable import FrameReader, write_frames
-from roomclime.llm.shards import Shards, with_running_total
+from roomclime.llm.shards import Shards, shard_size, with_running_total
 from roomclime.llm.texts import Texts
 from roomclime.llm.tokenizing import Encoder, checksums, encoder_for, share_tokenizer
 from roomclime.sources.filesystem import Folder, literal_path
 from roomclime.sources.scratch import written_table
 from roomclime.sources.workers import ship_library
 
-TEXT_BYTES_PER_FILE = 16 * 2**20
-
 _FILES = (
     "shard long, file string, id_bytes long, n_docs long, n_tokens long, first_id long,"
     " last_id long"
@@ -46,13 +44,16 @@ def write_token_files(
     end_id: int,
     folder: str,
     level: int = 3,
-    text_bytes_per_file: int = TEXT_BYTES_PER_FILE,
+    text_bytes_per_file: int | None = None,
 ) -> DataFrame:
     """Encode each text, append ``end_id``, and write all in id order. Returns the manifest.
 
     A null or empty text is stored as the end id alone, and a long one as one long frame. Rows with
-    a null or repeated id are stored like any other; further columns are ignored. An empty table
-    gives an empty manifest. Raises ``FileExistsError`` if the folder holds a manifest already.
+    a null id come first, and those with equal ids go by a hash of the text; further columns are
+    ignored. An empty table gives an empty manifest.
+
+    By default a file holds the ids of twice the session's shard size in text. Raises
+    ``FileExistsError`` if the folder holds a manifest already.
     """
     spark = docs.sparkSession
     if Folder(spark, f"{folder}/manifest").exists():
@@ -62,6 +63,7 @@ def write_token_files(
     def write_shard(shard: int, rows: pa.Table) -> pa.Table:
         return _write_file(root, shard, rows, encoder_for(definition.value), end_id, level)
 
+    text_bytes_per_file = text_bytes_per_file or 2 * shard_size(spark)
     shards = Shards.of(docs.select(F.col("doc_id").cast("long"), "text"), text_bytes_per_file)
     written = written_table(shards.map(write_shard, _FILES))
     files, _ = with_running_total(written, "shard", "n_tokens")

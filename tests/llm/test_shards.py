@@ -1,7 +1,9 @@
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
-from roomclime.llm.shards import Shards, with_running_total
+from roomclime.llm.shards import SHARD_BYTES, Shards, with_running_total
+from roomclime.session import session_settings
 from tests.llm.corpora import documents
 from tests.support import frame, rows_of
 
@@ -34,3 +36,12 @@ def test_running_totals_cross_ranges(spark, as_if_huge):
     summed, total = with_running_total(rows, "key", "amount")
     expected = [(key, sum(earlier % 7 for earlier in range(key))) for key in range(101)]
     assert [*rows_of(summed, "key", "before"), (100, total)] == expected
+
+
+def test_the_session_sets_the_size_of_shards(spark):
+    docs = documents(spark, [(number, "x" * 84) for number in range(100)])
+    with session_settings(spark, {SHARD_BYTES: "2600"}):
+        shards = Shards.of(docs)
+    assert (shards.count, Shards.of(docs).count) == (4, 1)
+    numbers = shards.map(lambda shard, _: pa.table({"shard": [shard]}), "shard long")
+    assert rows_of(numbers.select("shard", F.spark_partition_id())) == [(n, n) for n in range(4)]
