@@ -2,8 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns they were given.
-Null and empty texts fall at the first stage, and repeated rows at the second; each stage still
-accepts them, as its operator describes. An empty table gives empty stages.
+Further columns pass through them whatever their names, nulls included. Texts of any length are
+processed whole, and an empty table gives empty stages. Null and empty texts fall at the first stage
+and repeated rows at the second, but each stage accepts them, as it describes.
 """
 
 import argparse
@@ -15,27 +16,35 @@ from roomclime.llm.decontamination import drop_contaminated
 from roomclime.llm.jaccard_join import drop_near_duplicates
 from roomclime.llm.packing import pack_documents
 from roomclime.llm.quality import drop_low_quality
-from roomclime.llm.queries import WORD_END_ID, WORD_TOKENIZER, read_corpus_table
+from roomclime.llm.queries import WORD_END_ID, WORD_TOKENIZER
 from roomclime.llm.substring_dedup import remove_repeated_windows
+from roomclime.llm.tables import read_corpus_table
 from roomclime.llm.tokenizing import tokenizer_path
 from roomclime.session import build_session
 from roomclime.sources.scratch import written_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, as null and empty texts do."""
+    """Drop the documents that break a quality rule, as null and empty texts do.
+
+    Only the text is judged, so repeated rows stay or go together, and a null id does not matter.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, keep the smallest id. Texts without words all stay."""
+    """Of each group of exact or near copies, keep one row: that of the smallest id.
+
+    A null id loses to any other, and of repeated rows one stays. Texts without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out runs of 20 words that occurred earlier, and drop documents that lose all their words.
 
-    ``n_chars``, if there is such a column, follows a text that was cut. Other rows are untouched.
+    ``n_chars``, if there is such a column, follows a text that was cut. Other rows are untouched,
+    null and empty texts too. A null id comes first, and of repeated rows one stays whole.
     """
     others = F.struct("*").dropFields("text").alias("doc")
     cut = remove_repeated_windows(docs.select("doc_id", "text", others))
@@ -48,12 +57,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words of a benchmark item. Texts without words stay."""
+    """Drop the documents that quote ten words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. Repeated rows stay or go together, and a null id does not matter.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids, as pieces of sequences of up to 2,048."""
+    """The documents' token ids in id order, as pieces of sequences of up to 2,048.
+
+    Every row is packed, repeated or not. A null id comes first, and a null text is one end id.
+    """
     return pack_documents(docs, tokenizer_path(WORD_TOKENIZER), WORD_END_ID)
 
 
