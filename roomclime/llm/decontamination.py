@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from roomclime.llm.arrays import KeyIndex, bounds_of, covered, owners, ranges, tally
 from roomclime.llm.shards import with_running_total
 from roomclime.llm.suffix_sorting import suffix_array
+from roomclime.llm.tasks import prepare_tasks
 from roomclime.llm.texts import Texts, Words
 from roomclime.sources.scratch import written_table
-from roomclime.sources.workers import ship_library
 
 # So much of the benchmark is broadcast at a time. A larger one takes a pass for each block.
 BENCHMARK_BLOCK_BYTES = 16 * 2**20
@@ -73,7 +73,7 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: i
     """Each row as ``doc``, beside what was ``found`` in it."""
     if window < 1:
         raise ValueError("window must be at least 1")
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     searches = (
         _search(_TestSet.of(block, window), docs) for block in _blocks(benchmark, block_bytes)
     )

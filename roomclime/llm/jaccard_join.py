@@ -20,10 +20,10 @@ from roomclime.llm.arrays import tally
 from roomclime.llm.chosen_paths import ChosenPaths
 from roomclime.llm.clusters import components, stars
 from roomclime.llm.shingles import Shingles
+from roomclime.llm.tasks import prepare_tasks
 from roomclime.llm.texts import Texts
 from roomclime.operators.skew import SaltedJoin, broadcast_if_small
 from roomclime.sources.scratch import written_table
-from roomclime.sources.workers import ship_library
 
 _LINKS = "a long, b long, n_links long"
 
@@ -88,7 +88,7 @@ def _beside(rows: DataFrame, linked: DataFrame) -> DataFrame:
 
 def _linked_texts(docs: DataFrame, search: ChosenPaths, task: TaskSize) -> DataFrame:
     """By ``digest``, the texts whose rows have links."""
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     docs = docs.select("doc_id", "text", _digest())
     signed = written_table(_signed(docs, search))
     texts = signed.select("node", "digest", "first_id", "copies")

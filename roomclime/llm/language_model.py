@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from roomclime.llm.arrays import mix, ranges, run_bounds, scaled, sums, tally
 from roomclime.llm.bloom import MAX_LEVEL, LogFrequencyFilter, build_slice
 from roomclime.llm.parcels import dealt_evenly, deliver, pack, parcel_schema, senders, unpack
-from roomclime.llm.shards import Shards, schema_with, shard_size, table_with
+from roomclime.llm.shards import Shards, schema_with, table_with
+from roomclime.llm.tasks import prepare_tasks, shard_size
 from roomclime.llm.texts import Texts
 from roomclime.sources.scratch import written_table
-from roomclime.sources.workers import ship_library
 
 BROADCAST_FILTER_BYTES = 96 * 2**20
 
@@ -86,7 +86,7 @@ def train_model(
     A null or empty text is one end mark, a long one counts whole, and repeated rows count as often
     as they occur. Other columns are ignored, and an empty table gives a model without counts.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     shard_bytes = shard_size(docs.sparkSession, shard_bytes)
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     keys = _Keys(form.order, n_bytes // shard_bytes + 1)

@@ -3,9 +3,6 @@
 A shard fits a task's memory. Within the corpus, "shard and position" names a byte or a word more
 compactly than a ``doc_id`` does, and stays unambiguous when ids are null or repeated. The dealing
 depends on the rows alone, so a task that is run again sees the same shard.
-
-The session setting ``spark.roomclime.shardBytes`` gives the text per shard. A task needs about 25
-times that in memory. Every shard may write to every other, so for tens of terabytes use 128 MB.
 """
 
 from __future__ import annotations
@@ -17,18 +14,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roomclime.llm.arrays import run_bounds, scaled
+from roomclime.llm.arrays import is_repeated, run_bounds, scaled
 from roomclime.llm.parcels import dealt_evenly
+from roomclime.llm.tasks import prepare_tasks, release_memory, shard_size
 from roomclime.llm.texts import Texts
 from roomclime.sources.scratch import written_table
-from roomclime.sources.workers import ship_library
-
-SHARD_BYTES = "spark.roomclime.shardBytes"
 
 # The first id of every shard is broadcast, so their number is bounded. Beyond it, shards grow.
 MAX_SHARDS = 2**24
@@ -36,11 +31,6 @@ MAX_SHARDS = 2**24
 LOWEST_ID = -(2**63)
 
 
-def shard_size(spark: SparkSession, shard_bytes: int | None = None) -> int:
-    """The bytes of text per shard: those given, or else the session's."""
-    return shard_bytes or int(spark.conf.get(SHARD_BYTES, str(8 * 2**20)))
-
-
 @dataclass(frozen=True)
 class Shards:
     """``blocks`` holds each ``shard`` as compressed Arrow tables; ``n_bytes`` is all the text.
@@ -55,7 +45,7 @@ class Shards:
     @classmethod
     def of(cls, docs: DataFrame, shard_bytes: int | None = None) -> Shards:
         """Measure the documents now, and deal them when a result is computed."""
-        ship_library(docs.sparkSession)
+        prepare_tasks(docs.sparkSession)
         cuts, n_bytes = _shard_cuts(docs, shard_size(docs.sparkSession, shard_bytes))
         shared_cuts = docs.sparkSession.sparkContext.broadcast(cuts)
         # As one struct, since mapInArrow takes a dot in a column's name for a field access.
@@ -133,12 +123,13 @@ def _shard_cuts(docs: DataFrame, shard_bytes: int) -> tuple[np.ndarray, int]:
 
 
 def _dealt(batches: Iterator[pa.RecordBatch], cuts: Broadcast) -> Iterator[pa.RecordBatch]:
+    release_memory()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for wrapped in batches:
         batch = pa.RecordBatch.from_struct_array(wrapped["doc"])
-        ids, hashes = _sort_keys(batch)
-        first, last = (np.searchsorted(cuts.value, ids, side) for side in ("left", "right"))
-        shards = (first + scaled(hashes, last - first + 1)).astype(np.int32)
+        first, last = (np.searchsorted(cuts.value, _ids(batch), side) for side in ("left", "right"))
+        spread = scaled(_text_hashes(batch, first < last), last - first + 1)
+        shards = (first + spread).astype(np.int32)
         order = np.argsort(shards, kind="stable")
         for start, stop in pairwise(run_bounds(shards[order])):
             block = pa.BufferOutputStream()
@@ -152,11 +143,18 @@ def _documents(blocks: pa.Table) -> pa.Table:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     readers = (pa.ipc.open_stream(block.as_buffer(), options=options) for block in blocks["block"])
     docs = pa.concat_tables(reader.read_all() for reader in readers)
-    ids, hashes = _sort_keys(docs)
-    return docs.take(np.lexsort((hashes, ids)))
+    ids = _ids(docs)
+    docs = docs.take(np.lexsort((_text_hashes(docs, is_repeated(ids)), ids)))
+    release_memory()
+    return docs
+
+
+def _ids(docs: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return docs["doc_id"].cast(pa.int64()).fill_null(LOWEST_ID).to_numpy()
 
 
-def _sort_keys(docs: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    texts = Texts.of(docs["text"])
-    ids = docs["doc_id"].cast(pa.int64()).fill_null(LOWEST_ID).to_numpy()
-    return ids, texts.fingerprints(texts.bounds[:-1], texts.bounds[1:])
+def _text_hashes(docs: pa.RecordBatch | pa.Table, is_tied: np.ndarray) -> np.ndarray:
+    """What orders the rows whose ids do not; 0 for the others."""
+    texts, hashes = Texts.of(docs["text"].filter(is_tied)), np.zeros(len(docs), np.uint64)
+    hashes[is_tied] = texts.fingerprints(texts.bounds[:-1], texts.bounds[1:])
+    return hashes

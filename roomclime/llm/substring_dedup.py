@@ -112,16 +112,16 @@ class _Level:
     def offer(self, shard: int, docs: pa.Table, replies: pa.Table | None = None) -> pa.Table:
         """A shard's candidates. Those that it holds several times are sent twice."""
         halves = self.shorter and self.shorter.index(replies)
-        found = [self._candidates(words, halves) for _, words in _chunks(docs["text"])]
-        buckets, keys = map(np.concatenate, zip(*found))
+        found = (self._candidates(words, halves) for _, words in _chunks(docs["text"]))
         if self.decides:
-            keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            buckets = buckets[first]
-        else:
-            keys, counts = tally(keys)
-            buckets = keys >> 32
-        keys, copies = keys.astype(self.key_type), np.minimum(counts, 2)
-        return pack(np.repeat(buckets, copies), shard, keys=np.repeat(keys, copies))
+            buckets, keys = map(np.concatenate, zip(*found))
+            order = np.argsort(keys)
+            sent = order[_among_first_two(keys[order])]
+            return pack(buckets[sent], shard, keys=keys[sent])
+        keys = np.concatenate([keys for _, keys in found])
+        keys.sort()
+        keys = keys[_among_first_two(keys)]
+        return pack(keys >> 32, shard, keys=keys.astype(self.key_type))
 
     def reply(self, bucket: int, offers: pa.Table) -> pa.Table:
         """Return the keys that arrived more than once, and mark the earliest shard of each."""
@@ -172,6 +172,10 @@ class _Level:
         return buckets, buckets.view(np.uint64) << 32 | prints & 0xFFFFFFFF
 
 
+def _among_first_two(ordered: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True, True], ordered[2:] != ordered[:-2]])[: len(ordered)]
+
+
 def _chunks(column: pa.ChunkedArray) -> Iterator[tuple[Texts, Words]]:
     return ((texts, texts.words()) for texts in Texts.of(column).chunks())
 

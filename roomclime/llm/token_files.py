@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from roomclime.llm.arrays import bounds_of, ranges
 from roomclime.llm.seekable import FrameReader, write_frames
-from roomclime.llm.shards import Shards, shard_size, with_running_total
+from roomclime.llm.shards import Shards, with_running_total
+from roomclime.llm.tasks import prepare_tasks, shard_size
 from roomclime.llm.texts import Texts
 from roomclime.llm.tokenizing import Encoder, checksums, encoder_for, share_tokenizer
 from roomclime.sources.filesystem import Folder, literal_path
 from roomclime.sources.scratch import written_table
-from roomclime.sources.workers import ship_library
 
 _FILES = (
     "shard long, file string, id_bytes long, n_docs long, n_tokens long, first_id long,"
@@ -85,7 +85,7 @@ def read_token_files(
     and, ``with_ids``, the ``ids``. Unknown and null wanted ids give nothing, and repeated ones
     count once. A damaged frame fails the read with the name of its file.
     """
-    ship_library(spark)
+    prepare_tasks(spark)
     root, manifest = Folder(spark, folder).uri(), read_manifest(spark, folder)
     files = manifest.withColumn("wanted", F.lit(None).cast("array<long>"))
     if wanted is not None:

@@ -22,8 +22,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from roomclime.llm.arrays import KeyIndex, bounds_of, ranges
+from roomclime.llm.tasks import prepare_tasks
 from roomclime.llm.texts import Texts
-from roomclime.sources.workers import ship_library
 
 CACHED_PIECES = 2_000_000
 
@@ -61,7 +61,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Broadcast a ``tokenizers`` JSON file, so that the executors need no copy of it."""
-    ship_library(spark)
+    prepare_tasks(spark)
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 

@@ -2,7 +2,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from roomclime.llm.shards import SHARD_BYTES, Shards, with_running_total
+from roomclime.llm.shards import Shards, with_running_total
+from roomclime.llm.tasks import SHARD_BYTES
 from roomclime.session import session_settings
 from tests.llm.corpora import documents
 from tests.support import frame, rows_of
