@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from roomclime.llm.arrays import as_binary, bounds_of, mix, ranges, run_bounds, scaled
 from roomclime.llm.clusters import stars
 from roomclime.llm.shingles import Shingles
+from roomclime.llm.tasks import release_memory
 from roomclime.llm.texts import Texts
 from roomclime.operators.skew import broadcast_if_small
 from roomclime.sources.scratch import written_table
@@ -64,6 +65,7 @@ class ChosenPaths:
 
         @F.arrow_udf("sketch binary, roots array<long>")
         def sign(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            release_memory()
             for column in columns:
                 for texts in Texts.of(column).chunks():
                     yield _signatures(Shingles.of(texts, self.shingle_words), seeds)

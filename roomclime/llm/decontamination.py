@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from roomclime.llm.arrays import KeyIndex, bounds_of, covered, owners, ranges, tally
 from roomclime.llm.shards import with_running_total
 from roomclime.llm.suffix_sorting import suffix_array
-from roomclime.llm.tasks import prepare_tasks
+from roomclime.llm.tasks import gathered, prepare_tasks
 from roomclime.llm.texts import Texts, Words
 from roomclime.sources.scratch import written_table
 
@@ -116,8 +116,8 @@ def _search(test_set: _TestSet, docs: DataFrame) -> Column:
     def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # All test suffixes are searched in every shard, so a shard is no smaller than they are.
         shard_bytes = max(_SHARD_BYTES, 4 * len(shared.value.tokens))
-        for column in columns:
-            for texts in Texts.of(column).chunks(shard_bytes):
+        for column in gathered(columns, shard_bytes):
+            for texts in Texts.of(column).chunks(2 * shard_bytes):
                 yield _Shard(texts, shared.value).matches()
 
     # Otherwise Spark would search again for a filter on the result.

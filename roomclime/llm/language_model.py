@@ -20,7 +20,7 @@ from roomclime.llm.arrays import mix, ranges, run_bounds, scaled, sums, tally
 from roomclime.llm.bloom import MAX_LEVEL, LogFrequencyFilter, build_slice
 from roomclime.llm.parcels import dealt_evenly, deliver, pack, parcel_schema, senders, unpack
 from roomclime.llm.shards import Shards, schema_with, table_with
-from roomclime.llm.tasks import prepare_tasks, shard_size
+from roomclime.llm.tasks import gathered, prepare_tasks, shard_size
 from roomclime.llm.texts import Texts
 from roomclime.sources.scratch import written_table
 
@@ -261,8 +261,8 @@ class _Reader:
 def _count_ngrams(
     keys: _Keys, shard_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in Texts.of(batch["text"]).chunks(shard_bytes):
+    for column in gathered((batch["text"] for batch in batches), shard_bytes):
+        for texts in Texts.of(column).chunks(2 * shard_bytes):
             for distinct, counts in keys.tallied(texts):
                 narrow = {"keys": distinct.astype(np.uint32), "counts": counts.astype(np.uint32)}
                 yield from pack(distinct >> 32, 0, **narrow).to_batches()

@@ -14,7 +14,7 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, GroupedData
 
 from roomclime.llm.arrays import as_binary, run_bounds
-from roomclime.llm.tasks import release_memory
+from roomclime.llm.tasks import in_small_batches, release_memory
 from roomclime.llm.texts import Texts
 from roomclime.session import SHUFFLE_PARTITIONS
 
@@ -68,6 +68,6 @@ def deliver(
 
     def open_at(address, arrived):
         release_memory()
-        return receive(address[0].as_py(), arrived.sort_by("sender"))
+        return in_small_batches(receive(address[0].as_py(), arrived.sort_by("sender")))
 
     return dealt_evenly(parcels, "address", n_addresses).applyInArrow(open_at, schema)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from roomclime.llm.arrays import is_repeated, run_bounds, scaled
 from roomclime.llm.parcels import dealt_evenly
-from roomclime.llm.tasks import prepare_tasks, release_memory, shard_size
+from roomclime.llm.tasks import in_small_batches, prepare_tasks, release_memory, shard_size
 from roomclime.llm.texts import Texts
 from roomclime.sources.scratch import written_table
 
@@ -58,7 +58,9 @@ class Shards:
         """Call ``work`` with each shard's number and its documents in order."""
 
         def open_shard(shard, blocks):
-            return work(shard[0].as_py(), _documents(blocks))
+            docs = _documents(blocks)
+            release_memory(keep_resident=True)
+            return in_small_batches(work(shard[0].as_py(), docs))
 
         return dealt_evenly(self.blocks, "shard", self.count).applyInArrow(open_shard, schema)
 
@@ -71,7 +73,9 @@ class Shards:
         """The same, also with the parcels that are addressed to the shard, ordered by sender."""
 
         def open_shard(shard, blocks, arrived):
-            return work(shard[0].as_py(), _documents(blocks), arrived.sort_by("sender"))
+            docs = _documents(blocks)
+            release_memory()
+            return in_small_batches(work(shard[0].as_py(), docs, arrived.sort_by("sender")))
 
         shards = dealt_evenly(self.blocks, "shard", self.count)
         together = shards.cogroup(dealt_evenly(parcels, "address", self.count))
@@ -123,7 +127,6 @@ def _shard_cuts(docs: DataFrame, shard_bytes: int) -> tuple[np.ndarray, int]:
 
 
 def _dealt(batches: Iterator[pa.RecordBatch], cuts: Broadcast) -> Iterator[pa.RecordBatch]:
-    release_memory()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for wrapped in batches:
         batch = pa.RecordBatch.from_struct_array(wrapped["doc"])
@@ -144,9 +147,7 @@ def _documents(blocks: pa.Table) -> pa.Table:
     readers = (pa.ipc.open_stream(block.as_buffer(), options=options) for block in blocks["block"])
     docs = pa.concat_tables(reader.read_all() for reader in readers)
     ids = _ids(docs)
-    docs = docs.take(np.lexsort((_text_hashes(docs, is_repeated(ids)), ids)))
-    release_memory()
-    return docs
+    return docs.take(np.lexsort((_text_hashes(docs, is_repeated(ids)), ids)))
 
 
 def _ids(docs: pa.RecordBatch | pa.Table) -> np.ndarray:

@@ -5,14 +5,22 @@ it needs up to 25 times as much memory. Every shard may write to every other, so
 terabytes use 128 MB.
 """
 
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import lru_cache
+from typing import TypeVar
+
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from roomclime.sources.workers import ship_library
 
+T = TypeVar("T")
+
 SHARD_BYTES = "spark.roomclime.shardBytes"
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark holds a batch twice outside its heap, in buffers that its threads are slow to give back.
+_BATCH_BYTES = 2**20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def shard_size(spark: SparkSession, shard_bytes: int | None = None) -> int:
@@ -21,16 +29,39 @@ def shard_size(spark: SparkSession, shard_bytes: int | None = None) -> int:
 
 
 def prepare_tasks(spark: SparkSession) -> None:
-    """Ship the library, and keep Arrow batches to a shard unless the session has its own limit.
-
-    Spark holds each batch twice outside its heap, and the task does so again.
-    """
+    """Ship the library, and keep Arrow batches small unless the session has its own limit."""
     ship_library(spark)
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, shard_size(spark))
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
+def in_small_batches(result: pa.Table) -> pa.Table:
+    """A task's result, to be handed back in batches of about that size too."""
+    n_rows = len(result) * _BATCH_BYTES // (result.nbytes + 1) + 1
+    return pa.Table.from_batches(result.to_batches(n_rows), result.schema)
+
+
+def gathered(columns: Iterable[pa.Array], n_bytes: int) -> Iterator[pa.ChunkedArray]:
+    """Consecutive batches of a column, so many at a time that they make ``n_bytes``."""
+    held = []
+    for column in columns:
+        held.append(column)
+        if sum(part.nbytes for part in held) >= n_bytes:
+            yield pa.chunked_array(held)
+            held = []
+    if held:
+        yield pa.chunked_array(held)
+
+
+@lru_cache(maxsize=1)
+def resident(make: Callable[..., T], *args: Hashable) -> T:
+    """The one costly object, such as a tokenizer, that a process keeps from task to task."""
+    return make(*args)
 
 
-def release_memory() -> None:
-    """Return what earlier work has freed. Arrow and NumPy would each keep their own peak."""
+def release_memory(keep_resident: bool = False) -> None:
+    """Return what earlier work has left. Arrow and NumPy would each keep their own peak."""
+    if not keep_resident:
+        resident.cache_clear()
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

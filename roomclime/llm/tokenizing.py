@@ -12,7 +12,6 @@ import os
 import string
 import zlib
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -22,7 +21,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from roomclime.llm.arrays import KeyIndex, bounds_of, ranges
-from roomclime.llm.tasks import prepare_tasks
+from roomclime.llm.tasks import prepare_tasks, resident
 from roomclime.llm.texts import Texts
 
 CACHED_PIECES = 2_000_000
@@ -166,10 +165,9 @@ class Encoder:
         self._used = 0
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: bytes) -> Encoder:
     """This process's encoder, whose cache thus serves one task after the other."""
-    return Encoder(definition)
+    return resident(Encoder, definition)
 
 
 def checksums(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
