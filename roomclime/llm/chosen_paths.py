@@ -81,7 +81,7 @@ class ChosenPaths:
         the nodes that went deeper than one pass can vouch for; ``with_text`` fetches their texts.
         """
         edges, missed = self.search(signed)
-        if missed <= 1 - self.recall:
+        if missed <= self._allowed_miss:
             return edges
         deep = edges.where(F.col("depth") > self._safe_depth).selectExpr("a as node").distinct()
         doubtful = with_text(deep if self._safe_depth else signed.select("node"))
@@ -90,7 +90,7 @@ class ChosenPaths:
             again = written_table(doubtful.select("node", signature).select("node", "signature.*"))
             more, missed_again = self.search(again)
             edges, missed = edges.union(more), missed * missed_again
-            if missed <= (1 - self.recall) / 2:
+            if missed <= self._allowed_miss / 2:
                 return edges
 
     def search(self, signed: DataFrame) -> tuple[DataFrame, float]:
@@ -127,6 +127,16 @@ class ChosenPaths:
         missed[: self._least_agreement] = 1
         return float(self._agreement_chances @ missed)
 
+    @cached_property
+    def crowd_runs(self) -> int:
+        """So many runs of a single split lose a pair with a hundredth of the allowed chance."""
+        return next(n for n in count(1) if (1 - self.threshold) ** n <= (1 - self.recall) / 100)
+
+    @cached_property
+    def _allowed_miss(self) -> float:
+        """The chance of a miss that is left for the search, should a crowd be split after it."""
+        return 1 - self.recall - (1 - self.threshold) ** self.crowd_runs
+
     @cached_property
     def _agreement_chances(self) -> np.ndarray:
         """How likely the sketches of a pair at the threshold agree in 0, 1, 2, … places."""
@@ -140,7 +150,7 @@ class ChosenPaths:
     @cached_property
     def _safe_depth(self) -> int:
         """The depth down to which one pass uses up no more than half the allowed misses."""
-        return sum(self.miss_chance(depth) <= (1 - self.recall) / 2 for depth in range(1, 32))
+        return sum(self.miss_chance(depth) <= self._allowed_miss / 2 for depth in range(1, 32))
 
     def _alike(self, sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
         return _agreement(sketches, others) >= self._least_agreement

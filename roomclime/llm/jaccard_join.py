@@ -1,41 +1,20 @@
 """Linking documents whose sets of word shingles have a high Jaccard similarity.
 
 1. Exact copies are folded into one text with a count.
-2. The chosen-path search connects the texts of likely pairs into *neighbourhoods*.
-3. Within each neighbourhood the similarities are computed exactly, a bounded block of texts against
-   another. A block passes on each text's number of links and one edge, never the pairs.
-   In a crowded neighbourhood, the texts close to its common core are provably all linked, and are
-   counted without being compared with each other.
+2. The chosen-path search connects the texts of likely pairs into neighbourhoods.
+3. Within each neighbourhood the links are counted by exact similarities, without listing the pairs.
 """
 
-from dataclasses import dataclass
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomclime.llm.arrays import tally
 from roomclime.llm.chosen_paths import ChosenPaths
-from roomclime.llm.clusters import components, stars
-from roomclime.llm.shingles import Shingles
+from roomclime.llm.clusters import components
+from roomclime.llm.neighbourhoods import TaskSize, exact_links
 from roomclime.llm.tasks import prepare_tasks
-from roomclime.llm.texts import Texts
 from roomclime.operators.skew import SaltedJoin, broadcast_if_small
 from roomclime.sources.scratch import written_table
 
-_LINKS = "a long, b long, n_links long"
-
-
-@dataclass(frozen=True)
-class TaskSize:
-    """What one task takes on: a block of so many texts and bytes, or so many edges."""
-
-    texts: int = 1024
-    text_bytes: int = 4 * 2**20
-    edges: int = 1_000_000
-
 
 def similarity_classes(
     docs: DataFrame, search: ChosenPaths = ChosenPaths(), task: TaskSize = TaskSize()
@@ -94,7 +73,7 @@ def _linked_texts(docs: DataFrame, search: ChosenPaths, task: TaskSize) -> DataF
     texts = signed.select("node", "digest", "first_id", "copies")
     likely = search.likely_pairs(signed, lambda nodes: _with_text(docs, texts.join(nodes, "node")))
     near = components(likely, task.edges)
-    links = written_table(_exact_links(_with_text(docs, texts.join(near, "node")), search, task))
+    links = written_table(exact_links(_with_text(docs, texts.join(near, "node")), search, task))
     outside = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("outside"))
     linked = (
         texts.join(outside, "node", "left")
@@ -130,97 +109,3 @@ def _with_text(docs: DataFrame, members: DataFrame) -> DataFrame:
     is_its_row = F.expr("digest = wanted AND doc_id <=> first_id")
     fetched = docs.join(members, is_its_row).drop("doc_id", "digest", "wanted", "first_id")
     return written_table(fetched.dropDuplicates(["node"]))
-
-
-def _exact_links(members: DataFrame, search: ChosenPaths, task: TaskSize) -> DataFrame:
-    """Edges that span the true links, and counts that add up to the rows linked to each ``a``."""
-    members = _with_inner_circles(members, search, task)
-    inner = members.where("is_inner")
-    circles = inner.groupBy("component").agg(F.min("node").alias("b"), F.sum("copies").alias("n"))
-    counted = inner.join(broadcast_if_small(circles), "component").select(
-        F.col("node").alias("a"), "b", (F.col("n") - F.col("copies")).alias("n_links")
-    )
-
-    # Outer blocks are numbered from 0 and inner ones from -1 down. Two inner ones never meet.
-    is_inner, block = F.col("is_inner"), F.col("block")
-    blocks = members.groupBy("component").agg(
-        _blocks_for(is_inner, task).alias("n_inner"), _blocks_for(~is_inner, task).alias("n_outer")
-    )
-    own = F.when(is_inner, -1 - _dealt_over("n_inner")).otherwise(_dealt_over("n_outer"))
-    partners = F.sequence(F.when(is_inner, 0).otherwise(-F.col("n_inner")), F.col("n_outer") - 1)
-    compared = (
-        members.join(broadcast_if_small(blocks.where("n_outer > 0")), "component")
-        .withColumn("block", own)
-        .withColumn("partner", F.explode(partners))
-        .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
-        .groupBy("component", "low", "high")
-        .applyInArrow(lambda tile: _compare_blocks(search, tile), _LINKS)
-    )
-    return compared.unionByName(counted)
-
-
-def _blocks_for(is_counted: Column, task: TaskSize) -> Column:
-    n_bytes = F.sum(F.when(is_counted, F.octet_length("text")))
-    return F.ceil(F.greatest(F.count_if(is_counted) / task.texts, n_bytes / task.text_bytes))
-
-
-def _dealt_over(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(n_blocks))
-
-
-def _compare_blocks(search: ChosenPaths, tile: pa.Table) -> pa.Table:
-    blocks, nodes, copies = (tile[name].to_numpy() for name in ("block", "node", "copies"))
-    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-    shingles = Shingles.of(Texts.of(tile["text"]), search.shingle_words)
-    linked = shingles.similarities(low, high) >= search.threshold
-    if np.array_equal(low, high):
-        linked = np.triu(linked, 1)
-    n_links = np.zeros(len(nodes), np.int64)
-    n_links[low] += linked @ copies[high]
-    n_links[high] += copies[low] @ linked
-    left, right = np.nonzero(linked)
-    rows, labels = stars(low[left], high[right])
-    return pa.table({"a": nodes[rows], "b": nodes[labels], "n_links": n_links[rows]})
-
-
-def _with_inner_circles(members: DataFrame, search: ChosenPaths, task: TaskSize) -> DataFrame:
-    """Add ``is_inner``: within half the allowed distance of a crowded neighbourhood's core.
-
-    The Jaccard distance is a metric, so any two such texts are linked, whatever the core is.
-    It is taken from one block of the texts, as the shingles that most of them have.
-    """
-    sizes = members.groupBy("component").agg(_blocks_for(F.lit(True), task).alias("n_blocks"))
-    crowds = broadcast_if_small(sizes.where("n_blocks > 1"))
-    if crowds.isEmpty():
-        return members.withColumn("is_inner", F.lit(False))
-    crowded = members.join(crowds, "component").withColumn("block", _dealt_over("n_blocks"))
-    cores = (
-        crowded.where("block = 0")
-        .groupBy("component")
-        .applyInArrow(lambda block: _core(search, block), "crowd long, n_blocks long, core binary")
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
-    )
-    inner = (
-        crowded.groupBy("component", "block")
-        .cogroup(cores.groupBy("crowd", "part"))
-        .applyInArrow(partial(_close_to_core, search), "node long, is_inner boolean")
-    )
-    return members.join(broadcast_if_small(inner), "node", "left").fillna({"is_inner": False})
-
-
-def _core(search: ChosenPaths, block: pa.Table) -> pa.Table:
-    prints, _ = Shingles.of(Texts.of(block["text"]), search.shingle_words).memberships()
-    shingles, holders = tally(prints)
-    core = shingles[2 * holders > len(block)].tobytes()
-    return pa.table(
-        {"crowd": block["component"][:1], "n_blocks": block["n_blocks"][:1], "core": [core]}
-    )
-
-
-def _close_to_core(search: ChosenPaths, block: pa.Table, cores: pa.Table) -> pa.Table:
-    core = Texts.of(cores["core"]).data.view(np.uint64)
-    prints, texts = Shingles.of(Texts.of(block["text"]), search.shingle_words).memberships()
-    common = np.bincount(texts[np.isin(prints, core)], minlength=len(block))
-    together = np.bincount(texts, minlength=len(block)) + len(core) - common
-    is_inner = common / together > (1 + search.threshold) / 2 + 1e-9
-    return pa.table({"node": block["node"], "is_inner": is_inner})

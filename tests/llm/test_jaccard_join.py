@@ -3,10 +3,12 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from roomclime.llm import jaccard_join, queries
+from roomclime.llm import neighbourhoods, queries
 from roomclime.llm.chosen_paths import ChosenPaths
-from roomclime.llm.jaccard_join import TaskSize, drop_near_duplicates, similarity_classes
+from roomclime.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from roomclime.llm.neighbourhoods import TaskSize
 from tests.llm import corpora
 from tests.llm.corpora import documents, edited, prose, words_of
 from tests.support import rows_of
@@ -47,6 +49,26 @@ def crowd(chance: random.Random, size: int, edits: list[int]) -> list[str]:
     return [edited(chance, text, chance.choice(edits)) for _ in range(size)]
 
 
+def filled_in(template: list[str], places: list[int], value: object) -> str:
+    """A made-up form letter."""
+    return " ".join(f"{value}-{at}" if at in places else word for at, word in enumerate(template))
+
+
+@pytest.fixture
+def pairs_compared(monkeypatch) -> list[int]:
+    """Gathers the numbers of pairs whose exact similarity is computed."""
+
+    def counted(tiles, search):
+        sides = [F.count_if(F.col("block") == F.col(side)) for side in ("low", "high")]
+        by_tile = tiles.groupBy("component", "run", "sample", "low", "high")
+        counts.extend(row.n for row in by_tile.agg((sides[0] * sides[1]).alias("n")).collect())
+        return compare(tiles, search)
+
+    counts, compare = [], neighbourhoods.compare_tiles
+    monkeypatch.setattr(neighbourhoods, "compare_tiles", counted)
+    return counts
+
+
 @pytest.mark.parametrize("search", [ChosenPaths(), ChosenPaths(threshold=0.5, shingle_words=2)])
 def test_equals_comparing_all_pairs(spark, search):
     assert max(n_links for *_, n_links in check(spark, corpora.tangled_corpus(), search)) > 1
@@ -73,12 +95,41 @@ def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch
     def refuse(search, tile):
         raise AssertionError("texts were compared")
 
-    monkeypatch.setattr(jaccard_join, "_compare_blocks", refuse)
+    monkeypatch.setattr(neighbourhoods, "_compare_blocks", refuse)
     docs = documents(spark, enumerate(crowd(random.Random(0), 1500, [1])))
     result = similarity_classes(docs, task=TaskSize(texts=100))
     assert set(rows_of(result, "class_id", "n_links")) == {(0, 1499)}
 
 
+def test_texts_from_a_template_are_compared_through_one_of_them(spark, pairs_compared):
+    template = [f"word{at}" for at in range(49)]
+    # Among themselves, the kinds are just at the threshold, below it, above it and well below it.
+    kinds = [[20], [0, 20], [0], [20, 30]]
+    texts = [filled_in(template, kinds[number % 4], number) for number in range(400)]
+    same_values = [filled_in(template, [20, 48], number) for number in range(8)]
+    rows = list(enumerate(texts + texts[:30] + same_values))
+    check(spark, rows, task=TaskSize(texts=32))
+    assert sum(pairs_compared) < 10 * len(rows)
+
+
+def test_a_chain_costs_comparisons_in_proportion_to_its_length(spark, pairs_compared):
+    n_texts = 1500
+    words = [f"word{at}" for at in range(4 * n_texts + 104)]
+    docs = documents(spark, [(at, " ".join(words[4 * at :][:104])) for at in range(n_texts)])
+    assert rows_of(similarity_classes(docs, task=TaskSize(texts=64))) == [
+        (at, 0, min(at, 2) + min(n_texts - 1 - at, 2)) for at in range(n_texts)
+    ]
+    # No shingle is in more than 25 texts.
+    assert sum(pairs_compared) <= ChosenPaths().crowd_runs * 25 * n_texts
+
+
+def test_a_chain_through_near_copies_and_twins(spark):
+    words = [f"word{at}" for at in range(1700)]
+    chain = [" ".join(words[start : start + 100]) for start in range(0, 1600, 8)]
+    letters = [filled_in(words[:100], [0, 30, 60][: 1 + at % 3], at) for at in range(240)]
+    check(spark, list(enumerate(chain + letters + letters[:9])), task=TaskSize(texts=16))
+
+
 def test_passes_are_repeated_until_the_target_recall(spark, monkeypatch):
     def counted(self, signed):
         passes.append(search(self, signed))
