@@ -82,6 +82,27 @@ def pack_documents(
     )
 
 
+def padded_sequences(pieces: DataFrame, pad_id: int, packing: Packing = Packing()) -> DataFrame:
+    """The pieces of :func:`pack_documents` put together, one row per ``sequence_id``.
+
+    ``input_ids`` is filled up with ``pad_id`` after its ``n_tokens``. ``doc_ids`` and ``lengths``
+    describe its pieces in order, which is what a mask needs to keep attention within a document.
+    A null id stays in the list as a null, and no pieces give no sequences.
+    """
+    piece = F.struct("offset", "doc_id", "length", "ids")
+    filled = pieces.groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("n_tokens")
+    )
+    padding = F.array_repeat(F.lit(pad_id), (packing.max_tokens - F.col("n_tokens")).cast("int"))
+    return filled.select(
+        "sequence_id",
+        F.concat(F.flatten("pieces.ids"), padding).alias("input_ids"),
+        "n_tokens",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.length").alias("lengths"),
+    )
+
+
 def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, max_tokens: int) -> np.ndarray:
     """The places to cut at, the first and last included, for the least padding plus penalties.
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from roomclime.llm import queries
-from roomclime.llm.packing import Packing, cheapest_cuts, pack_documents
+from roomclime.llm.packing import Packing, cheapest_cuts, pack_documents, padded_sequences
 from roomclime.llm.queries import WORD_TOKENIZER
 from roomclime.llm.tokenizing import tokenizer_path
 from tests.llm import corpora
@@ -78,6 +78,17 @@ def test_null_and_repeated_ids_further_columns_and_an_empty_table(spark):
     assert rows_of(packed(docs.limit(0), Packing())) == []
 
 
+def test_pieces_are_put_together_as_padded_sequences(spark):
+    docs, packing = documents(spark, [(2, "a a a"), (None, None), (1, "a a")]), Packing(5)
+    pieces = pack_documents(docs, tokenizer_path(WORD_TOKENIZER), 1, packing)
+    (a,) = library_ids(WORD_TOKENIZER, "a")
+    assert rows_of(padded_sequences(pieces, 0, packing)) == [
+        (0, [1, a, a, 1, 0], 4, [None, 1], [1, 3]),
+        (1, [a, a, a, 1, 0], 4, [2], [4]),
+    ]
+    assert padded_sequences(pieces.limit(0), 0, packing).collect() == []
+
+
 def test_the_query_on_the_sample_pads_little(spark, sample_dir):
     pieces = queries.sequence_packing(spark, sample_dir).orderBy("sequence_id", "offset").collect()
     assert check_pieces(pieces, corpora.sample_rows(sample_dir), 2048) < 0.015
