@@ -1,8 +1,9 @@
 """Recognising licences by the digest of their canonical form, with Spark's own functions.
 
 The canonical form follows the SPDX matching guidelines: case, white space, punctuation, comment
-marks, list numbers, copyright lines and equivalent spellings make no difference. Any other change
-does, so a licence with an added or a missing clause is not mistaken for the original.
+marks, list numbers, copyright lines, equivalent spellings and the holder's name in the third BSD
+clause make no difference. Any other change does, so a licence with an added or a missing clause is
+not mistaken for the original.
 """
 
 import json
@@ -10,8 +11,9 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomclime.llm.license_texts import known_wordings
+from roomclime.llm.license_texts import LONG_TEXT_DIGESTS, known_wordings
 from roomclime.operators.skew import broadcast_if_small
+from roomclime.sources.filesystem import literal_path
 
 # Spellings that mean the same, without spaces, and the one that stands for each.
 EQUIVALENT_SPELLINGS = {
@@ -33,9 +35,12 @@ EQUIVALENT_SPELLINGS = {
 
 # At the start of a line, after any comment marks: a copyright statement, or a list number.
 # A sentence that is merely wrapped before the word "copyright" is no such statement.
-_COPYRIGHT = r"(?:copyright\s*(?:\(c\)|©|\d{4}|[<\[])|©|\(c\)\s*\d{4}).*(?:\W*all rights reserved)?"
+_COPYRIGHT = (
+    r"(?:copyright\s*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\s*\d{4}).*(?:\W*all rights reserved)?"
+)
 _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z])[.)] "
 _IGNORED_OPENING = rf"(?m)^[ \t#*/;%-]*+(?:{_COPYRIGHT}|{_LIST_NUMBER})"
+_NAMED_HOLDER = "neitherthenameof.{1,80}?northenamesof"
 
 
 def canonical_form(text: Column) -> Column:
@@ -45,7 +50,7 @@ def canonical_form(text: Column) -> Column:
     form = F.regexp_replace(F.replace(form, F.lit(" ")), r"[^a-z&\p{L}\p{N}]+", "")
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
         form = F.replace(form, F.lit(spelling), F.lit(usual))
-    return form
+    return F.regexp_replace(form, _NAMED_HOLDER, "neitherthenameofthecopyrightholdernorthenamesof")
 
 
 def canonical_digest(text: Column) -> Column:
@@ -53,11 +58,30 @@ def canonical_digest(text: Column) -> Column:
     return F.sha2(canonical_form(text), 256)
 
 
+def catalogue_of(wordings: DataFrame) -> DataFrame:
+    """The ``license_id`` and ``digest`` of each ``text``, unless it lacks an id or any letters."""
+    forms = wordings.select("license_id", canonical_form(F.col("text")).alias("form"))
+    usable = forms.where("form <> '' AND license_id IS NOT NULL")
+    return usable.select("license_id", F.sha2("form", 256).alias("digest"))
+
+
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue of a folder of files ``<license_id>.txt``, as the SPDX list is published."""
+    files = spark.read.text(literal_path(folder), wholetext=True, pathGlobFilter="*.txt")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    license_id = F.regexp_replace(name, r"\.txt$", "").alias("license_id")
+    return catalogue_of(files.select(license_id, F.col("value").alias("text")))
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue: a ``license_id`` and a ``text`` for each known wording."""
-    pairs = F.from_json(F.lit(json.dumps(known_wordings())), "array<array<string>>")
-    rows = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
-    return rows.selectExpr("pair[0] as license_id", "pair[1] as text")
+    """The built-in catalogue: short licences and notices by their wording, long ones by digest."""
+
+    def table(pairs: list[tuple[str, str]], column: str) -> DataFrame:
+        parsed = F.from_json(F.lit(json.dumps(pairs)), "array<array<string>>")
+        rows = spark.range(1, numPartitions=1).select(F.explode(parsed).alias("pair"))
+        return rows.selectExpr("pair[0] as license_id", f"pair[1] as {column}")
+
+    return catalogue_of(table(known_wordings(), "text")).union(table(LONG_TEXT_DIGESTS, "digest"))
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -69,16 +93,12 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     Rows that agree in id and text are reported once, and ``n_rows`` counts them; a null id is an id
     like any other. Null and empty texts match nothing, long ones are digested whole, further
-    columns are ignored, and an empty table gives an empty one. ``catalogue`` has the columns of
-    :func:`known_licenses`, which is its default.
+    columns are ignored, and an empty table gives an empty one. ``catalogue`` is by default
+    :func:`known_licenses`; :func:`catalogue_of` and :func:`read_catalogue` make others.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
-    digests = (
-        catalogue.select("license_id", canonical_form(F.col("text")).alias("form"))
-        .where("form <> '' AND license_id IS NOT NULL")
-        .groupBy(F.sha2("form", 256).alias("digest"))
-        .agg(F.sort_array(F.collect_set("license_id")).alias("matched"))
-    )
+    matched = F.sort_array(F.collect_set("license_id")).alias("matched")
+    digests = catalogue.groupBy("digest").agg(matched)
     text = F.coalesce("text", F.lit(""))
     whole_then_lines = F.concat(F.array(text), F.split(text, "\n"))
     parts = (

@@ -1,14 +1,19 @@
 """The copyright holders, and the changes to the licences, are made up for the tests."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from roomclime.llm import queries
 from roomclime.llm.license_texts import ALL_RIGHTS_RESERVED, TEXTS, known_wordings
-from roomclime.llm.licenses import scan_licenses
+from roomclime.llm.licenses import catalogue_of, read_catalogue, scan_licenses
 from tests.llm import corpora
 from tests.llm.corpora import documents
 from tests.support import frame, physical_plan, rows_of
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def scan(spark, texts, column: str = "text_license") -> list:
     result = scan_licenses(documents(spark, enumerate(texts)))
@@ -46,6 +51,35 @@ def test_case_punctuation_copyright_lines_and_spellings_make_no_difference(spark
     assert scan(spark, variants) == ["MIT", "MIT", "BSD-3-Clause", "BSD-3-Clause", "Apache-2.0"]
 
 
+def test_the_holder_may_be_named_in_the_third_bsd_clause(spark):
+    bsd = TEXTS["BSD-3-Clause"]
+    named = bsd.replace("name of the copyright holder", "name of Example & Sons,\n Ltd.")
+    assert scan(spark, [named, named.replace("may be used", "must be used")]) == [
+        "BSD-3-Clause",
+        None,
+    ]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system ships no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {name: name for name in "CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()}
+    files |= {f"{name}.0": name for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()}
+    files |= {"Apache-2.0": "Apache-2.0", "Artistic-1.0-Perl": "Artistic"}
+    texts = [(SYSTEM_LICENSES / name).read_text() for name in files.values()]
+    apache = (SYSTEM_LICENSES / "Apache-2.0").read_text()
+    texts.append(apache.replace("[yyyy] [name of copyright owner]", "2020 Example Ltd."))
+    texts.append(apache.partition("APPENDIX")[0])
+    assert scan(spark, texts) == [*files, "Apache-2.0", "Apache-2.0"]
+
+
+def test_a_catalogue_from_a_folder(spark, tmp_path):
+    for name, text in {"Own 1.0+.txt": "Do as\nyou like.\n", "notes.md": "No licence."}.items():
+        (tmp_path / name).write_text(text)
+    docs = documents(spark, enumerate(["DO AS YOU LIKE", "No licence."]))
+    result = scan_licenses(docs, read_catalogue(spark, str(tmp_path)))
+    assert rows_of(result, "doc_id", "text_license") == [(0, "Own 1.0+"), (1, None)]
+
+
 def test_a_changed_licence_or_a_mere_mention_is_no_match(spark):
     mit = TEXTS["MIT"]
     changed = [
@@ -70,7 +104,7 @@ def test_an_own_catalogue_odd_rows_and_empty_tables(spark):
     entries = [
         ("B", "Do as you like."), ("A", "do as you LIKE"), ("C", "…"), ("D", None), (None, "x")
     ]
-    catalogue = frame(spark, entries, "license_id string, text string")
+    catalogue = catalogue_of(frame(spark, entries, "license_id string, text string"))
     rows = [(1, "Do as\nyou like!"), (1, "Do as\nyou like!"), (1, "x"), (None, None)]
     docs = corpora.with_clashing_columns(documents(spark, rows))
     assert rows_of(scan_licenses(docs, catalogue)) == [
