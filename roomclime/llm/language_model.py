@@ -35,13 +35,14 @@ _BASELINE = ("n_tokens", "n_known", "train_tokens", "base_score")
 class Ngrams:
     """The form of a model.
 
-    All words are stored, and longer n-grams that occur ``min_count`` times. A level stands for a
-    factor of ``base`` in counts. Each order is mixed into the one below with up to ``weight``, and
-    with half of that after a context that was seen ``half_trust_count`` times.
+    Every n-gram is stored, unless ``min_count`` is raised: then those of several words that occur
+    less often score as unseen. A level stands for a factor of ``base`` in counts. Each order is
+    mixed into the one below with up to ``weight``, and with half of that after a context that was
+    seen ``half_trust_count`` times.
     """
 
     order: int = 3
-    min_count: int = 2
+    min_count: int = 1
     base: float = 2.0
     bits_per_item: int = 10
     weight: float = 0.5

@@ -84,12 +84,13 @@ def test_a_filter_never_reads_too_low_and_seldom_too_high():
     assert not LogFrequencyFilter.of(slices).levels(keys + (1 << 32)).any()
 
 
+@pytest.mark.parametrize("min_count", [1, 2])
 @pytest.mark.parametrize("broadcast_bytes", [2**30, 0])
-def test_scores_equal_those_from_a_table_of_counts(spark, broadcast_bytes):
+def test_scores_equal_those_from_a_table_of_counts(spark, broadcast_bytes, min_count):
     chance = random.Random(0)
     training = [predictable(chance, 60) for _ in range(40)] + corpora.ODD_TEXTS
     texts = [*training[30:], predictable(chance, 200).lower(), "never seen"]
-    form = Ngrams(bits_per_item=50_000)
+    form = Ngrams(min_count=min_count, bits_per_item=50_000)
     model = train_model(documents(spark, enumerate(training)), form, shard_bytes=3000)
     scored = score_documents(documents(spark, enumerate(texts)), model, broadcast_bytes)
     expected = enumerate(scores_from_a_table(training, texts, form))
@@ -128,6 +129,20 @@ def test_further_columns_and_empty_tables(spark):
     assert unigram_baseline(scored.limit(0), F.lit(True)).collect() == []
 
 
+def test_the_query_learns_from_ngrams_that_occur_once(spark, tmp_path):
+    words = [f"word{at}" for at in range(200)]
+    training, texts = " ".join(words), [" ".join(words), " ".join(reversed(words))]
+    folds = {key: zlib.crc32(str(key).encode()) % 5 for key in range(50)}
+    held_out = [key for key, fold in folds.items() if fold == 1]
+    rows = [(min(folds.keys() - held_out), training), *zip(held_out, texts)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.language_model_scores(spark, str(tmp_path)).where("held_out")
+    scores = [score for _, score in rows_of(result, "doc_id", "score")]
+    expected = scores_from_a_table([training], texts, Ngrams(min_count=1))
+    # The filter reads about one count in fifty too high.
+    assert scores == pytest.approx(expected, rel=0.01)
+
+
 def test_the_query_on_the_sample(spark, sample_dir):
     def is_training(doc_id: int) -> bool:
         return zlib.crc32(str(doc_id).encode()) % 5 != 1
