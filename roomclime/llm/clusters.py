@@ -1,12 +1,14 @@
 """Connected components of the links between texts."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roomclime.llm.arrays import component_labels
+from roomclime.llm.tasks import prepare_tasks
 from roomclime.operators.components import connected_components
 from roomclime.sources.scratch import written_table
 
@@ -14,13 +16,13 @@ from roomclime.sources.scratch import written_table
 def components(edges: DataFrame, task_edges: int) -> DataFrame:
     """The ``component`` of each ``node`` that an edge (``a``, ``b``) links to another.
 
-    Up to ``task_edges`` edges are left to one task, which spares a dozen small shuffles.
-    More are contracted step by step across the cluster.
+    Each task contracts its own edges to stars, up to ``task_edges`` at a time. The stars are then
+    merged step by step across the cluster.
     """
-    edges = written_table(edges.select("a", "b").where("a <> b").distinct())
-    if edges.count() > task_edges:
-        return connected_components(edges)
-    return written_table(edges.coalesce(1).mapInArrow(_labelled, "node long, component long"))
+    prepare_tasks(edges.sparkSession)
+    edges = edges.select("a", "b").where("a <> b")
+    contracted = edges.mapInArrow(partial(_contracted, task_edges), "a long, b long")
+    return written_table(connected_components(contracted))
 
 
 def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -29,8 +31,20 @@ def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes, nodes[component_labels(len(nodes), *np.split(ends, 2))]
 
 
-def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        edges = pa.Table.from_batches(batches)
-        nodes, labels = stars(edges["a"].to_numpy(), edges["b"].to_numpy())
-        yield pa.record_batch({"node": nodes, "component": labels})
+def _contracted(task_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for edges in _blocks(batches, task_edges):
+        nodes, centres = stars(edges["a"].to_numpy(), edges["b"].to_numpy())
+        yield pa.record_batch({"a": nodes, "b": centres}).filter(nodes != centres)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """All rows of the batches, up to ``n_rows`` at a time."""
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        while len(rows) > n_rows:
+            yield rows[:n_rows]
+            rows = rows[n_rows:]
+        held = rows.to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
