@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -17,6 +18,8 @@ from roomclime.llm.language_model import (
     train_model,
     unigram_baseline,
 )
+from roomclime.llm.tasks import SHARD_BYTES
+from roomclime.session import session_settings
 from tests.llm import corpora
 from tests.llm.corpora import documents
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -117,6 +120,21 @@ def test_the_baseline_equals_counting_in_one_place(spark):
     assert_same_rows(result, baseline(rows, lambda key: key is not None and key % 2 == 0), 1e-9)
 
 
+def test_an_evaluation_deals_the_documents_once_for_both_scores(spark, plans_run):
+    rows = corpora.tangled_corpus()
+    docs = documents(spark, [*rows, rows[0], (rows[1][0], "other"), (None, "ONE one")])
+    is_training = F.col("doc_id") % 2 == 0
+    with session_settings(spark, {SHARD_BYTES: "50000"}):
+        model = train_model(docs.where(is_training))
+        plans_run.clear()
+        evaluated = evaluate_model(docs, model, is_training)
+    plans = [*plans_run, physical_plan(evaluated)]
+    assert sum(bool(re.search("InArrow|EvalPython", plan)) for plan in plans) == 1
+    assert "Join" not in plans[-1]
+    apart = unigram_baseline(score_documents(docs, model), is_training)
+    assert_same_rows(evaluated, apart.select(*evaluated.columns))
+
+
 def test_further_columns_and_empty_tables(spark):
     docs = corpora.with_clashing_columns(documents(spark, [(1, "text"), (None, None)]))
     untrained = train_model(docs.limit(0))
