@@ -44,14 +44,12 @@ def upsert_uploads(store: TableStore, uploads: DataFrame) -> None:
     Stored rows remember the upload that they came from, so batches may come in any order or twice.
     Only the stored rows of hours that the batch touches are shuffled.
     """
+    batch = written_table(_versioned(uploads, F.struct("received_at", "upload_id", "line_no")))
     latest_first = Window.partitionBy(*_INSTANT).orderBy(F.desc("version"))
-    winners = materialise(
-        _versioned(uploads, F.struct("received_at", "upload_id", "line_no"))
-        .withColumn("age", F.row_number().over(latest_first))
-        .where("age = 1")
-    )
+    # The winners meet the stored rows in the same shuffle that picks them.
+    winners = batch.withColumn("age", F.row_number().over(latest_first)).where("age = 1")
     draft = store.draft()
-    touched = broadcast_if_small(winners.select(*_HOUR).distinct())
+    touched = broadcast_if_small(batch.select(*_HOUR).distinct())
     stored = (
         draft.read("readings", only=touched)
         .select(*_INSTANT, "origin", F.col("version").alias("stored_version"))
@@ -70,7 +68,7 @@ def upsert_uploads(store: TableStore, uploads: DataFrame) -> None:
 
 def stored_readings(store: TableStore) -> DataFrame:
     """The current readings, with their ``origin``: ``stored``, ``updated`` or ``inserted``."""
-    return store.read("readings").select(*READING_COLUMNS, "origin")
+    return store.snapshot().reconciled("readings").select(*READING_COLUMNS, "origin")
 
 
 def store_hourly(store: TableStore, readings: DataFrame) -> None:

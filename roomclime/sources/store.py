@@ -21,13 +21,15 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from roomclime.operators.skew import fits_broadcast
 from roomclime.session import run_together
 from roomclime.sources.filesystem import Folder, literal_path
 from roomclime.sources.partitioning import Level, arranged, in_folders_of
+from roomclime.sources.scratch import written_table
 
 # This many layers of one tier are rewritten as one of the next, so that after n updates a
 # table has O(log n) layers.
@@ -77,6 +79,16 @@ class _Table:
         levels = [Level(**level) for level in table.get("levels", [])]
         return cls(table["schema"], table["file_format"], layers, levels)
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromJson(self.schema).names
+
+    def updates(self) -> Iterator[tuple[Sequence[str], list[str]]]:
+        """Each key by which rows were superseded, with the names of the layers that did so."""
+        updates = [layer for layer in self.layers[1:] if layer.key]
+        for key in sorted({tuple(layer.key) for layer in updates}):
+            yield key, [layer.name for layer in updates if tuple(layer.key) == key]
+
 
 class Snapshot:
     """The tables of a store as one version published them.
@@ -121,6 +133,20 @@ class Snapshot:
         """
         return self._read_layers(name, self._table(name), only)
 
+    def reconciled(self, name: str) -> DataFrame:
+        """The rows of :meth:`read`, for a job that goes over a long table, perhaps several times.
+
+        Updates are settled now and once, in the shared folder. Only the rows near an update are
+        shuffled for that; the others are read from their own files, in the order they have there.
+        """
+        table = self._table(name)
+        rows = everything = self._all_layers(name, table)
+        for key, names in table.updates():
+            updates = everything.where(F.col(_LAYER).isin(names))
+            clear, contested = _split_by_updates(rows, updates, key, table.levels)
+            rows = clear.union(written_table(_without_superseded(contested, updates, key)))
+        return rows.select(*table.columns)
+
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
             raise NotPublishedError(f"no table {name!r} has been published in {self._root}")
@@ -129,28 +155,29 @@ class Snapshot:
     def _folder(self, name: str, layer: _Layer) -> str:
         return f"{self._root}/{name}/{_LAYER}={layer.name}"
 
-    def _read_layers(self, name: str, table: _Table, only: DataFrame | None = None) -> DataFrame:
+    def _all_layers(self, name: str, table: _Table) -> DataFrame:
+        """Every row that was written, superseded or not, with its layer and its folders."""
         schema = StructType.fromJson(table.schema)
-        columns = list(schema.names)
         for folder in (_LAYER, *[level.name for level in table.levels]):
-            if folder not in columns:
+            if folder not in table.columns:
                 schema.add(folder, StringType())
-        wanted = everything = self._spark.read.load(
+        return self._spark.read.load(
             [literal_path(self._folder(name, layer)) for layer in table.layers],
             format=table.file_format,
             schema=schema,
             basePath=f"{self._root}/{name}",
         )
+
+    def _read_layers(self, name: str, table: _Table, only: DataFrame | None = None) -> DataFrame:
+        wanted = everything = self._all_layers(name, table)
         if only is not None:
             nearby = in_folders_of(everything, table.levels, only)
             wanted = nearby.join(only, only.columns, "left_semi")
         rows = wanted
-        updates = [layer for layer in table.layers[1:] if layer.key]
-        for key in sorted({tuple(layer.key) for layer in updates}):
-            names = [layer.name for layer in updates if tuple(layer.key) == key]
+        for key, names in table.updates():
             rivals = wanted if only is None or set(only.columns) <= set(key) else everything
             rows = _without_superseded(rows, rivals.where(F.col(_LAYER).isin(names)), key)
-        return rows.select(*columns)
+        return rows.select(*table.columns)
 
 
 class Draft(Snapshot):
@@ -310,6 +337,38 @@ def _without_superseded(rows: DataFrame, updates: DataFrame, key: Sequence[str])
     return rows.alias("stored").join(newer, [*same_key, is_older], "left_anti")
 
 
+def _split_by_updates(
+    rows: DataFrame, updates: DataFrame, key: Sequence[str], levels: Sequence[Level]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that no update can supersede, and the others, told apart without a shuffle.
+
+    The updates of one place, like a room and day, span a range of the last key column. A row is
+    clear if it lies outside that range or is as new as all of them. Places that share a hash share
+    a wider range. If the places are too many to broadcast, no row counts as clear.
+    """
+    place = F.xxhash64(F.lit(0), *[level.column for level in levels if level.column in key])
+    spans = written_table(
+        updates.groupBy(place.alias("_place")).agg(
+            F.min(key[-1]).alias("_first"),
+            F.max(key[-1]).alias("_last"),
+            F.max(_layer_number()).alias("_newest"),
+        )
+    )
+    if not fits_broadcast(spans):
+        return rows.limit(0), rows
+    is_contested = [
+        place == F.col("_place"),
+        F.col(key[-1]).between(F.col("_first"), F.col("_last")),
+        _layer_number() < F.col("_newest"),
+    ]
+    against_spans = partial(rows.join, F.broadcast(spans), is_contested)
+    return against_spans("left_anti"), against_spans("left_semi")
+
+
+def _layer_number() -> Column:
+    return F.substring_index(_LAYER, "-", 1).cast("long")
+
+
 def _is_full_tier(layers: list[_Layer]) -> bool:
     alike = all((layer.key, layer.tier) == (layers[-1].key, layers[-1].tier) for layer in layers)
     return alike and len(layers) == LAYERS_PER_TIER

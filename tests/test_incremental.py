@@ -15,8 +15,9 @@ from roomclime.plans.refresh import refresh_from_readings
 from roomclime.plans.report import report_tables
 from roomclime.queries import inputs
 from roomclime.settings import READING_COLUMNS
+from roomclime.sources import store as stores
 from roomclime.sources.store import ReservedTableError, Snapshot
-from tests.support import assert_same_rows, at, make_readings, records_read, rows_of
+from tests.support import assert_same_rows, at, make_readings, physical_plan, records_read, rows_of
 
 
 @pytest.fixture
@@ -166,3 +167,22 @@ def test_a_backfill_scans_a_plain_history_once(store, history, uploads, plans_ru
     plans_run.clear()
     incremental.backfill_detail(store, history, uploads)
     assert "".join(plans_run).count("readings.parquet") == 1
+
+
+def test_only_the_readings_near_an_upload_are_shuffled_and_only_once(spark, store, monkeypatch):
+    def measured(rows, *others):
+        contested.append(rows.count())
+        return without_superseded(rows, *others)
+
+    times = [at("2025-01-01") + timedelta(hours=hour) for hour in range(240)]
+    rows = [(room, time, 20.0, 50.0) for room in "AB" for time in times]
+    corrections = [("A", times[hour], 25.0, 50.0) for hour in (3, 5, 200)]
+    sender = {"received_at": F.col("ts"), "upload_id": F.lit(1), "line_no": F.lit(1)}
+    incremental.store_readings(store, make_readings(spark, rows))
+    incremental.upsert_uploads(store, make_readings(spark, corrections).withColumns(sender))
+    contested, without_superseded = [], stores._without_superseded
+    monkeypatch.setattr(stores, "_without_superseded", measured)
+    current = incremental.stored_readings(store)
+    assert Counter(rows_of(current, "temp", "origin")) == {(20, "stored"): 477, (25, "updated"): 3}
+    assert contested == [4]
+    assert "hashpartitioning" not in physical_plan(current)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from roomclime.operators.skew import BROADCAST_BYTES
 from roomclime.session import session_settings
 from roomclime.sources.partitioning import PARTITION_PERIOD
 from roomclime.sources.store import (
@@ -75,6 +76,23 @@ def test_many_updates_are_folded_into_few_layers(store, table, key):
     assert len(store.snapshot().folders("t")) == 4
 
 
+@pytest.mark.parametrize(
+    ("folders", "broadcast_bytes"), [([], "1000"), (["room"], "1000"), (["room"], "-1")]
+)
+def test_a_reconciled_table_has_the_current_rows(spark, store, table, folders, broadcast_bytes):
+    kept = [("a", 2, 0), ("a", 2, 0), ("a", 9, 0), ("a", None, 0), (None, 1, 0), ("c", 1, None)]
+    draft = store.draft()
+    draft.partition("t", folders)
+    draft.replace("t", table(*kept, ("a", 1, 0), ("a", 1, 0), ("a", 3, 0), ("b", 1, 0)))
+    draft.upsert("t", table(("a", 1, 1), ("a", 3, 1), ("b", 2, 1)), ["room", "day"])
+    draft.upsert("t", table(("b", 5, 2)), ["room"])
+    draft.upsert("t", table(("a", 3, 3)), ["room", "day"])
+    draft.append("t", table(("a", 3, 4)))
+    expected = [*kept, ("a", 1, 1), ("b", 5, 2), ("a", 3, 3), ("a", 3, 4)]
+    with session_settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        assert rows_of(draft.publish().reconciled("t")) == rows_of(expected)
+
+
 def test_a_compacted_table_is_one_plain_folder(store, table):
     publish(store, table(("a", 1, 1), ("b", 1, 1)))
     publish(store, table(("a", 1, 2)), key=["room"])
