@@ -2,6 +2,7 @@
 
 import io
 import math
+import threading
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime
@@ -30,6 +31,9 @@ _ARROW_TYPES = {
     "array<double>": pa.list_(pa.float64()),
 }
 
+# Jobs read tables from several threads, and one would restore the setting that another had made.
+_COUNTING = threading.Lock()
+
 at = datetime.fromisoformat
 
 
@@ -108,7 +112,7 @@ def physical_plan(result: DataFrame) -> str:
 
 def records_read(result: DataFrame) -> int:
     """Compute a result, and count the rows that its scans took from files."""
-    with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+    with _COUNTING, session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         computed = result.select("*")
         computed.collect()
     leaves = computed._jdf.queryExecution().executedPlan().collectLeaves()
